@@ -29,10 +29,14 @@ def month_end_close(payments: DataFrame, lines: DataFrame) -> DataFrame:
         "gl_credits": ledger_total("entered_credit"),
     }
     net_sent, net_booked = F.col("sent_amount") - F.col("returned_amount"), F.col("gl_debits") - F.col("gl_credits")
+    # A rollup of no rows has no total, so one row without a month or an amount is always there.
+    blank = payments.sparkSession.range(1).select()
     return (
         sent.unionByName(booked, allowMissingColumns=True)
+        .unionByName(blank, allowMissingColumns=True)
         .rollup("month", "provider_npi")
         .agg(level.alias("level"), *(figure.alias(name) for name, figure in figures.items()))
+        .where(F.col("month").isNotNull() | (F.col("level") == "TOTAL"))
         .select("level", "month", "provider_npi", *figures, (net_sent - net_booked).cast(LEDGER_GAP).alias("difference"))
     )
 

@@ -39,8 +39,10 @@ def scan_in_order(
     """
     totals = totals or {}
     # Range boundaries are sampled, so the slices are stored once for all the reads below.
-    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
-    sliced = sliced.withColumn(_GROUP, F.struct(*keys) if keys else F.lit(0))
+    labels = {_SLICE: F.spark_partition_id(), _GROUP: F.lit(0)}
+    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumns(labels))
+    if keys:
+        sliced = sliced.withColumn(_GROUP, F.struct(*keys))
     carried = _carried_over(sliced, order, totals, previous, following)
 
     inside = Window.partitionBy(_SLICE, *keys).orderBy(*order)

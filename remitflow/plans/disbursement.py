@@ -7,13 +7,13 @@ recorded ones. Each step notes its dates as done, so a new process resumes from
 
 import logging
 from collections.abc import Iterable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from remitflow.errors import ControlMismatch
-from remitflow.functions.dates import business_days
+from remitflow.errors import BatchHeld, ControlMismatch
+from remitflow.functions.dates import business_days, cutoff_has_passed
 from remitflow.functions.money import to_cents, total
 from remitflow.operators import ach, selection
 from remitflow.operators.keyed import require_unique
@@ -24,6 +24,7 @@ from remitflow.schemas import AMOUNT
 from remitflow.session import materialize
 from remitflow.sinks.bank_files import drafted_bank_files
 from remitflow.sources.bank_files import audit_files, read_back_entries, read_lines
+from remitflow.sources.tables import Inputs
 
 log = logging.getLogger(__name__)
 
@@ -92,9 +93,16 @@ class Disbursement:
                 require_agreement(audit_files(written, entries, originator), pending.recorded_payments())
             self._finish(RELEASED, days)
 
-    def run(self, adjudications: DataFrame, accounts: DataFrame, run_id: str, originator: Originator) -> None:
-        """Take every step that is still outstanding."""
-        self.price(adjudications, accounts, run_id)
+    def run(self, inputs: Inputs, run_id: str, clock: datetime, originator: Originator) -> None:
+        """Take every step that is still outstanding.
+
+        From the bank's cutoff on, a batch is priced but neither recorded nor released, and
+        `BatchHeld` is raised.
+        """
+        self.price(inputs.adjudications, inputs.provider_accounts, run_id)
+        unreleased = self.outstanding(RELEASED)
+        if cutoff_has_passed(clock) and not self.store.priced_batches.read(unreleased).isEmpty():
+            raise BatchHeld(f"the cutoff has passed; run {_listed(unreleased)} again on the next business day")
         self.record()
         self.release(originator)
 
@@ -115,7 +123,11 @@ class Disbursement:
 
     def _finish(self, step: str, days: Sequence[date]) -> None:
         self.store.mark_done(step, days)
-        log.info("batches %s: %s", step, ", ".join(map(str, days)))
+        log.info("batches %s: %s", step, _listed(days))
+
+
+def _listed(days: Sequence[date]) -> str:
+    return ", ".join(map(str, days))
 
 
 def record_batch(store: Store, batch: DataFrame) -> None:
@@ -136,9 +148,10 @@ def require_agreement(audit: DataFrame, payments: DataFrame) -> None:
 
 
 def catch_up(
-    store: Store, adjudications: DataFrame, accounts: DataFrame, first: date, last: date, originator: Originator
+    store: Store, inputs: Inputs, first: date, last: date, clock: datetime, originator: Originator
 ) -> DataFrame:
     """Disburse every business day from `first` to `last` as if each had run on time; return the new payments."""
+    store.adopt_payments(inputs.payments)
     missed = Disbursement(store, business_days(first, last))
-    missed.run(adjudications, accounts, f"scheduled__{first}", originator)
+    missed.run(inputs, f"scheduled__{first}", clock, originator)
     return missed.recorded_payments()

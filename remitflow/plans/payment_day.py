@@ -8,19 +8,18 @@ from pyspark.sql import functions as F
 
 from remitflow import policy
 from remitflow.errors import BatchHeld
-from remitflow.functions.dates import cutoff_has_passed
 from remitflow.functions.money import or_zero, total
 from remitflow.functions.states import has_status
 from remitflow.operators import selection
 from remitflow.operators.ordered import number_rows
 from remitflow.operators.payments import batch_summaries
 from remitflow.operators.reconciliation import ALERT, MATCHED, REVIEW
-from remitflow.plans.disbursement import RELEASED, Disbursement
+from remitflow.plans.disbursement import Disbursement
 from remitflow.plans.ingestion import apply_response_files
 from remitflow.plans.reconciliation import reconcile_date
 from remitflow.plans.store import Store
 from remitflow.policy import Originator
-from remitflow.schemas import TEXT
+from remitflow.schemas import AMOUNT, TEXT
 from remitflow.sources.responses import files_of_batch
 from remitflow.sources.tables import Inputs
 
@@ -40,11 +39,7 @@ def run_payment_day(
     try:
         store.adopt_payments(inputs.payments)
         log.info("%d payable rows of %s are waiting", count_waiting(store, inputs, batch_date), batch_date)
-        disbursement.price(inputs.adjudications, inputs.provider_accounts, run_id)
-        if cutoff_has_passed(clock) and disbursement.outstanding(RELEASED) and not disbursement.batch().isEmpty():
-            raise BatchHeld(f"the batch of {batch_date} missed the cutoff; run it again on the next business day")
-        disbursement.record()
-        disbursement.release(originator)
+        disbursement.run(inputs, run_id, clock, originator)
         apply_response_files(store, files_of_batch(inputs.response_files, batch_date))
         report = reconcile_date(store, store.payments.read([batch_date]), inputs.gl_pages, clock, batch_date)
     except Exception as failure:
@@ -86,7 +81,7 @@ def provider_outcomes(new_payments: DataFrame, report: DataFrame) -> DataFrame:
     paid = new_payments.groupBy("provider_npi").agg(
         F.min("claim_id").alias("first_claim_id"),
         F.count("*").alias("claim_count"),
-        total("final_payment_amount_usd").alias("batch_amount"),
+        total(AMOUNT).alias("batch_amount"),
         F.count_if(has_status(policy.SETTLED)).alias("settled_count"),
         F.count_if(has_status(policy.REJECTED)).alias("rejected_count"),
     )

@@ -31,16 +31,23 @@ def daily_payment_cycle(
 
 
 def disbursement_catch_up(
-    spark: SparkSession, data_dir: str, first: date = BATCH_DATE, last: date = date(2024, 4, 5)
+    spark: SparkSession,
+    data_dir: str,
+    first: date = BATCH_DATE,
+    last: date = date(2024, 4, 5),
+    clock: datetime = datetime(2024, 4, 5, 15),
 ) -> DataFrame:
     """Run the payment days missed in an outage, paying each claim in the first batch that selects it."""
-    inputs, store = tables(spark, data_dir), scratch_store(spark, "catch-up")
-    store.adopt_payments(inputs.payments)
-    paid = catch_up(store, inputs.adjudications, inputs.provider_accounts, first, last, EXAMPLE_ORIGINATOR)
+    paid = catch_up(scratch_store(spark, "catch-up"), tables(spark, data_dir), first, last, clock, EXAMPLE_ORIGINATOR)
     return paid.drop("payment_status", "settlement_date", "rejection_reason")
 
 
-def disbursement_restart(spark: SparkSession, data_dir: str, started_at: datetime = datetime(2024, 3, 29, 14)) -> DataFrame:
+def disbursement_restart(
+    spark: SparkSession,
+    data_dir: str,
+    started_at: datetime = datetime(2024, 3, 29, 14),
+    resumed_at: datetime = datetime(2024, 3, 29, 15),
+) -> DataFrame:
     """Rehearse a stop between recording a batch and writing its file; show that file and table then agree.
 
     The second run knows only the store and sees newer claims, yet finishes the batch as first priced.
@@ -53,7 +60,7 @@ def disbursement_restart(spark: SparkSession, data_dir: str, started_at: datetim
     stopped.record()
 
     resumed = Disbursement(Store(spark, store.root), [started_at.date()])
-    resumed.run(inputs.adjudications, inputs.provider_accounts, RUN_ID, EXAMPLE_ORIGINATOR)
+    resumed.run(inputs, RUN_ID, resumed_at, EXAMPLE_ORIGINATOR)
     return resumed.released_against_recorded(EXAMPLE_ORIGINATOR).drop("batch_date")
 
 
