@@ -38,8 +38,8 @@ def lag_percentile(percent: int) -> Column:
 
 def settlement_percentiles(payments: DataFrame, accounts: DataFrame) -> DataFrame:
     """Exact percentiles of the settlement lag per bank and month, and the share within the service level."""
-    lags = payments.select("provider_npi", month_start("payment_batch_date").alias("month"), settlement_lag().alias("lag"))
-    per_provider = lags.dropna(subset="lag").groupBy(*lags.columns).count()
+    month, lag = month_start("payment_batch_date").alias("month"), settlement_lag().alias("lag")
+    per_provider = payments.groupBy("provider_npi", month, lag).count().dropna(subset="lag")
     on_time = F.sum(F.when(F.col("lag") <= policy.SETTLEMENT_BUSINESS_DAYS, F.col("count")).otherwise(0))
     return (
         lag_histogram(attach_bank(per_provider, accounts), ["routing_number", "month"])

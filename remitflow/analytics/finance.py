@@ -11,6 +11,7 @@ from remitflow.functions.dates import age_band, month_start
 from remitflow.functions.money import ledger_total, or_zero, round_half_even, total
 from remitflow.functions.states import has_status, is_live, is_payable, is_returned
 from remitflow.operators.fact import MARK_KEY, latest_marks
+from remitflow.operators.keyed import stack
 from remitflow.operators.reconciliation import MATCHED
 from remitflow.operators.selection import adjudicated_by, adjudication_date
 from remitflow.operators.versions import newest_versions
@@ -19,8 +20,10 @@ from remitflow.schemas import AMOUNT, DOLLAR_TOTAL, INT, LEDGER_GAP
 
 def month_end_close(payments: DataFrame, lines: DataFrame) -> DataFrame:
     """Payments, returns and claim payment lines per month and provider, with monthly and overall totals."""
-    sent = payments.select(month_start("payment_batch_date").alias("month"), "provider_npi", "payment_status", AMOUNT)
-    booked = lines.select(month_start("accounting_date").alias("month"), "provider_npi", "entered_debit", "entered_credit")
+    sent = payments.withColumn("month", month_start("payment_batch_date"))
+    booked = lines.withColumn("month", month_start("accounting_date"))
+    # A rollup of no rows has no total, so one row without a month or an amount is always there.
+    blank = payments.sparkSession.range(1).select()
     level = F.get(F.lit(["PROVIDER", "MONTH", "TOTAL"]), F.grouping("month") + F.grouping("provider_npi"))
     figures = {
         "sent_amount": total(AMOUNT),
@@ -29,15 +32,13 @@ def month_end_close(payments: DataFrame, lines: DataFrame) -> DataFrame:
         "gl_credits": ledger_total("entered_credit"),
     }
     net_sent, net_booked = F.col("sent_amount") - F.col("returned_amount"), F.col("gl_debits") - F.col("gl_credits")
-    # A rollup of no rows has no total, so one row without a month or an amount is always there.
-    blank = payments.sparkSession.range(1).select()
     return (
-        sent.unionByName(booked, allowMissingColumns=True)
-        .unionByName(blank, allowMissingColumns=True)
+        stack(sent, booked, blank)
         .rollup("month", "provider_npi")
         .agg(level.alias("level"), *(figure.alias(name) for name, figure in figures.items()))
         .where(F.col("month").isNotNull() | (F.col("level") == "TOTAL"))
-        .select("level", "month", "provider_npi", *figures, (net_sent - net_booked).cast(LEDGER_GAP).alias("difference"))
+        .select("level", "month", "provider_npi", *figures)
+        .withColumn("difference", (net_sent - net_booked).cast(LEDGER_GAP))
     )
 
 
@@ -88,10 +89,11 @@ def cash_in_transit(payments: DataFrame, first: date, last: date) -> DataFrame:
     """
     sent_on = F.greatest("payment_batch_date", F.lit(first))
     arrived_on = F.when(has_status(policy.SETTLED), F.col("settlement_date"))
-    moves = F.array(*(F.struct(day.alias("day"), F.lit(sign).alias("sign")) for day, sign in [(sent_on, 1), (arrived_on, -1)]))
+    departure = F.struct(sent_on.alias("day"), F.lit(1).alias("sign"))
+    arrival = F.struct(arrived_on.alias("day"), F.lit(-1).alias("sign"))
     provider_changes = (
         payments.where(has_status(policy.SUBMITTED) | (arrived_on > sent_on))
-        .select("provider_npi", AMOUNT, F.inline(moves))
+        .select("provider_npi", AMOUNT, F.inline(F.array(departure, arrival)))
         .where(F.col("day") <= last)
         .groupBy("provider_npi", "day")
         .agg(F.sum("sign").alias("payment_count"), total(F.col(AMOUNT) * F.col("sign")).alias("amount"))
@@ -103,9 +105,7 @@ def cash_in_transit(payments: DataFrame, first: date, last: date) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in ("payment_count", "provider_count")] + [total("amount").alias("amount")]
     quiet_start = payments.sparkSession.range(1).select(F.lit(first).alias("day"))
     return (
-        changes.groupBy("day")
-        .agg(*sums)
-        .unionByName(quiet_start, allowMissingColumns=True)
+        stack(changes.groupBy("day").agg(*sums), quiet_start)
         .withColumn("calendar_date", F.explode(F.sequence("day", F.lit(last))))
         .groupBy("calendar_date")
         .agg(*sums)

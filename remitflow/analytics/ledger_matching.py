@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from remitflow import policy
 from remitflow.functions.identifiers import named_claim
 from remitflow.functions.money import ledger_total
-from remitflow.operators.keyed import first_per_key
+from remitflow.operators.keyed import first_per_key, stack
 from remitflow.operators.ordered import number_rows
 from remitflow.operators.reconciliation import matched_totals
 from remitflow.schemas import AMOUNT, LEDGER_GAP, LEDGER_TOTAL
@@ -20,7 +20,7 @@ def pair_off(left: DataFrame, right: DataFrame, keys: Sequence[str], order: Sequ
 
     Apart from the keys the sides share no column. `order` lists the sort columns of both.
     """
-    both = left.withColumn("_is_left", F.lit(True)).unionByName(right, allowMissingColumns=True)
+    both = stack(left.withColumn("_is_left", F.lit(True)), right)
     numbered = number_rows(both, [*keys, "_is_left"], order, "_turn")
     others = [name for name in (*left.columns, *right.columns) if name not in keys]
     return numbered.groupBy(*keys, "_turn").agg(*(F.max(name).alias(name) for name in others)).drop("_turn")

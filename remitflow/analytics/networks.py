@@ -13,7 +13,7 @@ from remitflow.analytics.providers import share
 from remitflow.functions.money import total
 from remitflow.functions.states import has_status, is_live
 from remitflow.operators.accounts import owned
-from remitflow.operators.keyed import lookup
+from remitflow.operators.keyed import lookup, stack
 from remitflow.schemas import AMOUNT
 from remitflow.session import materialize
 
@@ -90,15 +90,15 @@ def payee_groups(accounts: DataFrame, payments: DataFrame) -> DataFrame:
     edges = lookup(holdings.withColumnRenamed("provider_npi", "node"), first_holders, _ACCOUNT, "inner")
     components = connected_components(edges).withColumnRenamed("node", "provider_npi")
 
-    facts = (
-        owned(accounts)
-        .select("provider_npi", F.lit(True).alias("is_listed"))
-        .unionByName(first_holders.withColumnRenamed("other", "provider_npi"), allowMissingColumns=True)
-        .unionByName(payments.where(is_live()).select("provider_npi", AMOUNT), allowMissingColumns=True)
-    )
+    listed = owned(accounts).select("provider_npi", F.lit(True).alias("is_listed"))
     members = materialize(
-        facts.groupBy("provider_npi")
-        .agg(F.some("is_listed").alias("is_listed"), F.count("account_number").alias("accounts"), total(AMOUNT).alias("paid"))
+        stack(listed, first_holders.withColumnRenamed("other", "provider_npi"), payments.where(is_live()))
+        .groupBy("provider_npi")
+        .agg(
+            F.some("is_listed").alias("is_listed"),
+            F.count("account_number").alias("accounts"),
+            total(AMOUNT).alias("paid"),
+        )
         .where("is_listed")
         .join(components, "provider_npi", "left")
         .withColumn("component", F.coalesce("component", "provider_npi"))
@@ -122,8 +122,9 @@ def propagate_risk(payments: DataFrame, passes: int = 10, own_weight: float = 0.
     pairs = payments.select("provider_npi", "member_id").dropna().distinct()
     links = materialize(lookup(pairs, base, ["provider_npi"], "inner"))
 
+    member_count = F.count("*").alias("member_count")
     blended = own_weight * F.col("base_risk") + (1 - own_weight) * F.avg("member_score")
-    scores = links.groupBy("provider_npi").agg(F.count("*").alias("member_count"), F.max("base_risk").alias("risk_score"))
+    scores = links.groupBy("provider_npi").agg(member_count, F.max("base_risk").alias("risk_score"))
     for _ in range(passes):
         members = (
             lookup(links, scores.select("provider_npi", "risk_score"), ["provider_npi"], "inner")
@@ -133,7 +134,7 @@ def propagate_risk(payments: DataFrame, passes: int = 10, own_weight: float = 0.
         scores = materialize(
             lookup(links, members, ["member_id"], "inner")
             .groupBy("provider_npi", "base_risk")
-            .agg(F.count("*").alias("member_count"), blended.alias("risk_score"))
+            .agg(member_count, blended.alias("risk_score"))
             .drop("base_risk")
         )
     return base.join(scores, "provider_npi", "left").select(

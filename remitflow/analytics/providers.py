@@ -1,8 +1,7 @@
-"""Provider profiles, rankings and normal ranges."""
+"""Provider profiles, rankings and spikes."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from remitflow import policy
 from remitflow.functions.dates import month_start
@@ -11,14 +10,14 @@ from remitflow.functions.states import has_status, is_denied, is_live
 from remitflow.operators.keyed import lookup
 from remitflow.operators.ordered import number_rows, scan_in_order
 from remitflow.operators.versions import current_decisions
-from remitflow.schemas import AMOUNT, DOLLAR_TOTAL, DOLLARS
+from remitflow.schemas import AMOUNT, DOLLAR_TOTAL
 from remitflow.session import materialize
 
 
 def median_payments(payments: DataFrame) -> DataFrame:
     """Each provider's exact median amount, the lower one of an even count, without gathering its amounts."""
     tallies = payments.groupBy("provider_npi", AMOUNT).count()
-    ranked = scan_in_order(tallies, ["provider_npi"], [AMOUNT], totals={"up_to": F.col("count")})
+    ranked = scan_in_order(tallies, ["provider_npi"], [AMOUNT], totals={"up_to": F.col("count")}, sized_by=payments)
     sizes = payments.groupBy("provider_npi").agg(F.count("*").alias("size"))
     upper_half = lookup(ranked, sizes, ["provider_npi"], "inner").where(F.col("up_to") * 2 >= F.col("size"))
     return upper_half.groupBy("provider_npi").agg(F.min(AMOUNT).alias("median_payment"))
@@ -52,13 +51,13 @@ def share(condition: Column) -> Column:
 
 def top_by_month(payments: DataFrame, places: int = 20) -> DataFrame:
     """The best-paid providers of each month, with their share and their rank among all the month before."""
-    monthly = (
+    monthly = materialize(
         payments.where(is_live())
         .groupBy(month_start("payment_batch_date").alias("month"), "provider_npi")
         .agg(total(AMOUNT).alias("paid_amount"))
     )
-    ranked = materialize(number_rows(monthly, ["month"], [-F.col("paid_amount"), "provider_npi"], "provider_rank"))
-    month_totals = ranked.groupBy("month").agg(F.sum("paid_amount").cast("double").alias("month_total"))
+    ranked = number_rows(monthly, ["month"], [-F.col("paid_amount"), "provider_npi"], "provider_rank")
+    month_totals = monthly.groupBy("month").agg(F.sum("paid_amount").cast("double").alias("month_total"))
     month_before = ranked.select(
         F.add_months("month", 1).alias("month"), "provider_npi", F.col("provider_rank").alias("previous_rank")
     )
@@ -73,7 +72,8 @@ def top_by_month(payments: DataFrame, places: int = 20) -> DataFrame:
 
 def payment_spikes(payments: DataFrame, lookback_days: int = 28, min_days: int = 5, factor: int = 5) -> DataFrame:
     """Days on which a provider is paid more than `factor` times the mean of its recent paying days."""
-    history = Window.partitionBy("provider_npi").orderBy(F.unix_date("payment_batch_date")).rangeBetween(-lookback_days, -1)
+    by_day = Window.partitionBy("provider_npi").orderBy(F.unix_date("payment_batch_date"))
+    history = by_day.rangeBetween(-lookback_days, -1)
     days, amount = F.col("history_days"), F.col("history_amount")
     scaled_day = F.col("day_amount") * days
     return (
@@ -88,67 +88,3 @@ def payment_spikes(payments: DataFrame, lookback_days: int = 28, min_days: int =
         .where((days >= min_days) & (amount > 0) & (scaled_day > amount * factor))
         .withColumn("spike_ratio", scaled_day.cast("double") / amount.cast("double"))
     )
-
-
-def amount_limits(payments: DataFrame, min_payments: int = 20, deviations: int = 3, max_passes: int = 10) -> DataFrame:
-    """Each provider's normal range of positive amounts, found by repeatedly clipping high outliers.
-
-    Only a count, a sum, a sum of squares and a maximum are carried per provider. The maximum tells
-    whether another pass would remove anything, so finished providers leave the loop early.
-    """
-    cents = (F.col(AMOUNT) * 100).cast(DecimalType(18, 0))
-    tallies = materialize(payments.where(F.col(AMOUNT) > 0).groupBy("provider_npi", cents.alias("cents")).count())
-    start = tallies.groupBy("provider_npi").agg(F.sum("count").alias("payment_count"), *_moments(passes=0))
-    latest = materialize(start.where(F.col("payment_count") >= min_payments))
-
-    has_outlier = _is_outlier(F.col("largest"), deviations)
-    finished = latest.limit(0)
-    for passes in range(1, max_passes + 1):
-        unfinished = latest.where(has_outlier)
-        if unfinished.isEmpty():
-            break
-        finished = finished.unionByName(latest.where(~has_outlier))
-        kept = lookup(tallies, unfinished, ["provider_npi"], "inner").where(
-            (F.col("cents") < F.col("largest")) & ~_is_outlier(F.col("cents"), deviations)
-        )
-        latest = materialize(kept.groupBy("provider_npi", "payment_count").agg(*_moments(passes)))
-
-    size = F.col("kept_count")
-    mean = F.col("sum").cast("double") / size
-    return finished.unionByName(latest).select(
-        "provider_npi",
-        "payment_count",
-        "kept_count",
-        "rounds",
-        (mean / 100).alias("kept_mean"),
-        (F.col("largest") / 100).cast(DOLLARS).alias("kept_max"),
-        ((mean + deviations * F.sqrt(_approximate_spread()) / size) / 100).alias("upper_limit"),
-    )
-
-
-def _moments(passes: int) -> list[Column]:
-    cents, copies = F.col("cents"), F.col("count")
-    return [
-        F.lit(passes).alias("rounds"),
-        F.sum(copies).alias("kept_count"),
-        F.sum(cents * copies).alias("sum"),
-        F.sum(cents * cents * copies).alias("sum_of_squares"),
-        F.max(cents).alias("largest"),
-    ]
-
-
-def _exact_spread() -> Column:
-    """The variance times the squared count, as a whole number; null if it exceeds 38 digits."""
-    return F.try_multiply("kept_count", "sum_of_squares") - F.try_multiply("sum", "sum")
-
-
-def _approximate_spread() -> Column:
-    fallback = F.col("kept_count") * F.col("sum_of_squares").cast("double") - F.pow("sum", 2)
-    return F.coalesce(_exact_spread().cast("double"), F.greatest(fallback, F.lit(0.0)))
-
-
-def _is_outlier(cents: Column, deviations: int) -> Column:
-    """Whether an amount is strictly above the limit, in whole numbers so that one exactly on it stays."""
-    excess = cents * F.col("kept_count") - F.col("sum")
-    exactly = F.try_multiply(excess, excess) > F.try_multiply(_exact_spread(), F.lit(deviations**2))
-    return (excess > 0) & F.coalesce(exactly, F.pow(excess, 2) > _approximate_spread() * deviations**2)

@@ -24,10 +24,11 @@ def _distinct_sketch(name: str) -> Column:
 
 def members_per_provider(adjudications: DataFrame) -> DataFrame:
     """About how many different members each provider billed for in each month."""
+    members = F.hll_sketch_estimate(_distinct_sketch("member_id"))
     return (
         adjudications.dropna(subset=["provider_npi", "member_id", "adjudicated_at"])
         .groupBy("provider_npi", month_start(adjudication_date()).alias("month"))
-        .agg(F.count("*").alias("row_count"), F.hll_sketch_estimate(_distinct_sketch("member_id")).alias("member_estimate"))
+        .agg(F.count("*").alias("row_count"), members.alias("member_estimate"))
     )
 
 
@@ -79,7 +80,7 @@ def amount_quantiles(adjudications: DataFrame) -> DataFrame:
 
 
 def heavy_providers(adjudications: DataFrame, min_share: float = 0.004) -> DataFrame:
-    """The providers estimated to hold at least `min_share` of the claim feed, in one pass without a shuffle by provider."""
+    """The providers estimated to hold at least `min_share` of the claim feed, without a shuffle by provider."""
     heaviest = F.call_function("approx_top_k", "provider_npi", F.lit(2 * ceil(1 / min_share)), F.lit(_TRACKED_ITEMS))
     return (
         adjudications.dropna(subset="provider_npi")

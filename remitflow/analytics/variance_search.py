@@ -16,7 +16,7 @@ from remitflow.functions.findings import first_that_applies
 from remitflow.functions.identifiers import named_claim
 from remitflow.functions.money import ledger_total, total
 from remitflow.functions.states import is_live, is_returned
-from remitflow.operators.keyed import first_per_key, lookup
+from remitflow.operators.keyed import first_per_key, lookup, stack
 from remitflow.operators.ordered import scan_in_order
 from remitflow.operators.reconciliation import PROVIDER_DAY
 from remitflow.policy import STANDARD_BANDS
@@ -48,7 +48,7 @@ def open_items(payments: DataFrame, lines: DataFrame) -> DataFrame:
         F.when(claim.isNull() | (claim == _ADJUSTMENT), line).alias("lone_line"),
     )
     netted = materialize(
-        paid.unionByName(booked, allowMissingColumns=True)
+        stack(paid, booked)
         .groupBy(*PROVIDER_DAY, "claim_id", "lone_line")
         .agg(ledger_total("amount").alias("amount"), F.max("line").alias("line"), F.count("line").alias("line_count"))
         .where(F.col("amount") != 0)
@@ -62,17 +62,21 @@ def open_items(payments: DataFrame, lines: DataFrame) -> DataFrame:
     return netted.where(~is_unposted & ~is_anonymous).unionByName(unpaired.drop("debit"))
 
 
-def propose_explanations(payments: DataFrame, lines: DataFrame, tolerance: Decimal = STANDARD_BANDS.review) -> DataFrame:
+def propose_explanations(
+    payments: DataFrame, lines: DataFrame, tolerance: Decimal = STANDARD_BANDS.review
+) -> DataFrame:
     """One row per item proposed for each date and provider whose `gap` exceeds the tolerance.
 
     `method` says how the items were found, `item_kind` what is wrong with each, and `remainder`
     is the part of the gap that they leave, never more than the tolerance.
     """
     items = materialize(open_items(payments, lines))
-    gaps = items.groupBy(*PROVIDER_DAY).agg(total("amount", kind=LEDGER_GAP).alias("gap"))
+    gaps = items.groupBy(*PROVIDER_DAY).agg(
+        total("amount", kind=LEDGER_GAP).alias("gap"), F.min("amount").alias("lowest"), F.max("amount").alias("highest")
+    )
     suspects = lookup(items, gaps.where(F.abs("gap") > tolerance), PROVIDER_DAY, "inner")
-    totals = {"item_no": F.lit(1), "covered": F.col("amount")}
-    ranked = materialize(scan_in_order(suspects, PROVIDER_DAY, [-F.abs("amount"), *_IDENTITY], totals=totals))
+    largest_first, totals = [-F.abs("amount"), *_IDENTITY], {"item_no": F.lit(1), "covered": F.col("amount")}
+    ranked = materialize(scan_in_order(suspects, PROVIDER_DAY, largest_first, totals=totals, sized_by=items))
 
     item_no, gap = F.col("item_no"), F.col("gap")
     singles = ranked.withColumns(
@@ -81,7 +85,7 @@ def propose_explanations(payments: DataFrame, lines: DataFrame, tolerance: Decim
     largest = ranked.where(item_no > 2).withColumns(
         {"method": F.lit("LARGEST_FIRST"), "item_count": item_no, "remainder": gap - F.col("covered")}
     )
-    candidates = singles.unionByName(largest).unionByName(_pairs(ranked, tolerance), allowMissingColumns=True)
+    candidates = stack(singles, _pairs(ranked, tolerance), largest)
     fitting = candidates.where(F.abs("remainder") <= tolerance).select(
         *PROVIDER_DAY, "method", "item_count", "remainder", item_no.alias("own_no"), "partner_no"
     )
@@ -111,12 +115,13 @@ def _pairs(ranked: DataFrame, tolerance: Decimal) -> DataFrame:
     """
     width = max(tolerance, Decimal("0.000001"))
     item = F.struct("amount", "item_no")
-    extremes = ranked.groupBy(*PROVIDER_DAY, F.floor(F.col("amount") / width).alias("cell")).agg(
+    wanted = F.col("gap") - F.col("amount")
+    pairable = ranked.where(wanted.between(F.col("lowest") - tolerance, F.col("highest") + tolerance))
+    extremes = pairable.groupBy(*PROVIDER_DAY, F.floor(F.col("amount") / width).alias("cell")).agg(
         F.array(F.min(item), F.max(item)).alias("partners")
     )
-    wanted = F.col("gap") - F.col("amount")
     cells = F.array(*(F.floor(wanted / width) + step for step in (-1, 0, 1)))
-    probes = ranked.select(*PROVIDER_DAY, "item_no", wanted.alias("wanted"), F.explode(cells).alias("cell"))
+    probes = pairable.select(*PROVIDER_DAY, "item_no", wanted.alias("wanted"), F.explode(cells).alias("cell"))
     return (
         lookup(probes, extremes, [*PROVIDER_DAY, "cell"], "inner")
         .withColumn("partner", F.explode("partners"))

@@ -15,7 +15,7 @@ from remitflow.functions.findings import name_of_largest
 from remitflow.functions.identifiers import named_claim
 from remitflow.functions.money import ledger_total, total
 from remitflow.functions.states import has_status, is_live, is_returned
-from remitflow.operators.keyed import lookup
+from remitflow.operators.keyed import lookup, stack
 from remitflow.operators.reconciliation import ALERT, MATCHED, PROVIDER_DAY, classify, exceptions, gap, matched_totals
 from remitflow.policy import STANDARD_BANDS
 from remitflow.schemas import AMOUNT, LEDGER_GAP
@@ -28,8 +28,7 @@ def _provider_days() -> WindowSpec:
 def causes(payments: DataFrame, lines: DataFrame, adjudications: DataFrame) -> DataFrame:
     """Each exception of the standard report, split into the money that explains it and the rest."""
     known_claims = (
-        payments.select("claim_id", F.col("payment_batch_date").alias("paid_on"))
-        .unionByName(adjudications.select("claim_id"), allowMissingColumns=True)
+        stack(payments.withColumnRenamed("payment_batch_date", "paid_on"), adjudications.select("claim_id"))
         .groupBy("claim_id")
         .agg(F.max("paid_on").alias("paid_on"), F.max("paid_on").isNull().alias("is_unrecorded"))
     )
@@ -41,8 +40,7 @@ def causes(payments: DataFrame, lines: DataFrame, adjudications: DataFrame) -> D
     )
     paid = payments.select(F.col("payment_batch_date").alias("payment_date"), "provider_npi", "payment_status", AMOUNT)
     totals = (
-        lookup(booked, known_claims, ["claim_id"])
-        .unionByName(paid, allowMissingColumns=True)
+        stack(lookup(booked, known_claims, ["claim_id"]), paid)
         .groupBy(*PROVIDER_DAY)
         .agg(
             total(AMOUNT, has_status(policy.SUBMITTED)).alias("paid_amount"),

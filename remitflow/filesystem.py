@@ -30,7 +30,8 @@ class Folder:
         """The sorted names of the entries in the folder or a subfolder; none if it is missing."""
         if not self.exists(subfolder):
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._locate(subfolder)))
+        paths = self._hadoop.FileUtil.stat2Paths(self._system.listStatus(self._locate(subfolder)))
+        return sorted(path.getName() for path in paths)
 
     def touch(self, name: str) -> None:
         """Create an empty marker file, and the folders above it."""
@@ -40,6 +41,8 @@ class Folder:
         """Rename the file `source` to `name` in this folder, taking the place of an older version."""
         target = self._locate(name)
         self._system.mkdirs(target.getParent())
+        if not self.exists(name) and self._system.rename(self._hadoop.Path(source), target):
+            return
         rename = getattr(self._hadoop, "Options$Rename")
         options = self.spark.sparkContext._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE

@@ -65,8 +65,8 @@ def _signal_levels(payments: DataFrame, adjudications: DataFrame, accounts: Data
     facts = sized.join(decisions, "claim_id", "left")
     facts = lookup(facts, repeats, service)
     facts = lookup(facts, _size_history(sized, "member_id", "member_history"), ["member_id"])
-    providers = _size_history(sized, "provider_npi", "provider_history").join(_account_facts(accounts), "provider_npi", "left")
-    facts = lookup(facts, providers, ["provider_npi"])
+    providers = _size_history(sized, "provider_npi", "provider_history")
+    facts = lookup(facts, providers.join(_account_facts(accounts), "provider_npi", "left"), ["provider_npi"])
 
     unsupported = (
         F.when(F.col("version_count").isNull(), 4)

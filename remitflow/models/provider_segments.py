@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitflow.analytics.providers import share
@@ -40,17 +40,21 @@ def segment(profiles: DataFrame, segments: int = 4, attempts: int = 3) -> DataFr
     are numbered by rising typical amount.
     """
     profiles = materialize(profiles.orderBy("provider_npi"))
-    size, *moments = profiles.agg(F.count("*"), *(F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
-    if size < 2:
+    moments = (F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in FEATURES)
+    overall = profiles.agg(F.count("*").alias("size"), *moments).first()
+    if overall.size < 2:
         return profiles.withColumn("segment", F.lit(0))
-    standardised = [
-        F.round((F.col(name) - mean) / deviation, _STABLE_DECIMALS) if round(deviation, _STABLE_DECIMALS) else F.lit(0.0)
-        for name, (mean, deviation) in zip(FEATURES, moments)
-    ]
-    points = profiles.withColumn("features", array_to_vector(F.array(*standardised)))
+    standardised = F.array(*(_standardised(name, *overall[name]) for name in FEATURES))
+    points = profiles.withColumn("features", array_to_vector(standardised))
     runs = (KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points) for seed in range(attempts))
-    model = min(runs, key=lambda run: round(run.summary.trainingCost / size, _STABLE_DECIMALS))
+    model = min(runs, key=lambda run: round(run.summary.trainingCost / overall.size, _STABLE_DECIMALS))
 
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = [sorted(centres).index(centre) for centre in centres]
     return model.transform(points).select(*profiles.columns, F.get(F.lit(numbers), "prediction").alias("segment"))
+
+
+def _standardised(name: str, mean: float, deviation: float) -> Column:
+    if round(deviation, _STABLE_DECIMALS) == 0:
+        return F.lit(0.0)
+    return F.round((F.col(name) - mean) / deviation, _STABLE_DECIMALS)

@@ -17,7 +17,7 @@ from remitflow import policy
 from remitflow.functions.banking import institution, is_valid_account, is_valid_routing
 from remitflow.functions.findings import first_that_applies
 from remitflow.functions.states import has_status
-from remitflow.operators.accounts import ACCOUNT, ROUTING, attach_bank_details
+from remitflow.operators.accounts import chosen_accounts
 from remitflow.operators.keyed import lookup
 from remitflow.schemas import AMOUNT, TEXT
 from remitflow.session import materialize
@@ -29,20 +29,16 @@ _SCORE_DECIMALS = 6
 
 
 def _with_features(payments: DataFrame, accounts: DataFrame) -> DataFrame:
-    routing, account = F.col(ROUTING), F.col(ACCOUNT)
-    details = {
-        "NONE": routing.isNull() & account.isNull(),
-        "BAD_ROUTING": ~is_valid_routing(F.trim(routing)),
-        "BAD_ACCOUNT": ~is_valid_account(account),
-        "SOUND": F.lit(True),
-    }
-    return attach_bank_details(payments, accounts, "left").withColumns(
-        {
-            "bank": institution(routing),
-            "bank_details": first_that_applies(details),
-            "amount_digits": F.floor(F.log10(F.greatest(F.abs(AMOUNT), F.lit(1)))).cast(TEXT),
-        }
+    routing, account = F.col("routing_number"), F.col("account_number")
+    faults = {"BAD_ROUTING": ~is_valid_routing(F.trim(routing)), "BAD_ACCOUNT": ~is_valid_account(account)}
+    payees = chosen_accounts(accounts).select(
+        "provider_npi",
+        institution(routing).alias("bank"),
+        F.coalesce(first_that_applies(faults), F.lit("SOUND")).alias("bank_details"),
     )
+    digits = F.floor(F.log10(F.greatest(F.abs(AMOUNT), F.lit(1)))).cast(TEXT)
+    sized = payments.withColumn("amount_digits", digits)
+    return lookup(sized, payees, ["provider_npi"]).fillna({"bank_details": "NONE"})
 
 
 def _labelled(payments: DataFrame) -> DataFrame:

@@ -19,7 +19,8 @@ _MIN_HISTORY = {"provider_npi": 30, "bank": 3, "everyone": 1}
 
 
 def _with_levels(rows: DataFrame, accounts: DataFrame) -> DataFrame:
-    return attach_bank(rows, accounts).withColumns({"bank": institution(F.col("routing_number")), "everyone": F.lit("*")})
+    levels = {"bank": institution(F.col("routing_number")), "everyone": F.lit("*")}
+    return attach_bank(rows, accounts).withColumns(levels)
 
 
 def train(payments: DataFrame, accounts: DataFrame) -> DataFrame:

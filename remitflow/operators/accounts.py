@@ -36,10 +36,14 @@ def usable(accounts: DataFrame) -> DataFrame:
     return accounts.where(bank_details_fault(F.col("routing_number"), F.col("account_number")).isNull())
 
 
+def chosen_accounts(accounts: DataFrame) -> DataFrame:
+    """The row that each provider is paid to: its smallest routing number, then account number."""
+    return first_per_key(owned(accounts), ["provider_npi"], smallest_first(["routing_number", "account_number"]))
+
+
 def attach_bank_details(rows: DataFrame, accounts: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the provider's smallest routing and account number. By default rows without an account drop out."""
-    chosen = first_per_key(owned(accounts), ["provider_npi"], smallest_first(["routing_number", "account_number"]))
-    details = chosen.withColumnsRenamed({"routing_number": ROUTING, "account_number": ACCOUNT})
+    """Add the numbers of the provider's chosen account. By default rows without an account drop out."""
+    details = chosen_accounts(accounts).withColumnsRenamed({"routing_number": ROUTING, "account_number": ACCOUNT})
     return lookup(rows, details, ["provider_npi"], how)
 
 

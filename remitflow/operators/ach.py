@@ -31,7 +31,7 @@ def provider_totals(claims: DataFrame) -> DataFrame:
 
 def numbered_entries(claims: DataFrame) -> DataFrame:
     """`provider_totals` with `entry_seq`, which orders a file's providers by their smallest claim id."""
-    return number_rows(provider_totals(claims), ["batch_date"], ["first_claim_id"], "entry_seq")
+    return number_rows(provider_totals(claims), ["batch_date"], ["first_claim_id"], "entry_seq", sized_by=claims)
 
 
 def entries_with_claim_lists(claims: DataFrame) -> DataFrame:

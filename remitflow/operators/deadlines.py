@@ -10,7 +10,7 @@ from remitflow.functions.dates import add_business_days, as_utc, bank_time, hour
 from remitflow.functions.identifiers import confirmation_key, rejection_key
 from remitflow.functions.money import or_zero, total
 from remitflow.functions.states import has_status
-from remitflow.operators.keyed import lookup
+from remitflow.operators.keyed import lookup, stack
 from remitflow.schemas import AMOUNT, DATE, UTC_TIME
 
 
@@ -51,7 +51,7 @@ def response_arrivals(runs: DataFrame, files: DataFrame) -> DataFrame:
     deliveries = lookup(files.select("file_id", "file_key", "received_at").distinct(), expected, ["file_key"], "inner")
     confirmed_at = F.when(key == F.col("confirmation_key"), received)
     batches = (
-        deliveries.unionByName(expected, allowMissingColumns=True)
+        stack(deliveries, expected)
         .groupBy("batch_date", "confirmation_key", "rejection_key", "deadline")
         .agg(
             F.count(confirmed_at).alias("confirmation_files"),
@@ -93,7 +93,7 @@ def service_level_breaches(payments: DataFrame, runs: DataFrame, clock: datetime
             bank_time(F.col("reconciled_at")).cast(DATE).alias("done_date"),
         )
     )
-    breaches = settlements.unionByName(reconciliations, allowMissingColumns=True)
+    breaches = stack(settlements, reconciliations)
     return breaches.withColumn("days_late", F.datediff(F.coalesce(done, today), due))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from remitflow.functions.dates import utc_literal
 from remitflow.functions.identifiers import payment_id
-from remitflow.operators.keyed import lookup, newest_per_key
+from remitflow.operators.keyed import newest_per_key
 from remitflow.operators.payments import ATTEMPT
 from remitflow.operators.versions import newest_versions
 from remitflow.schemas import PAYMENT_FACT
@@ -28,7 +28,7 @@ def latest_marks(marks: DataFrame) -> DataFrame:
 
 def attach_marks(rows: DataFrame, marks: DataFrame) -> DataFrame:
     """Add the ledger marks of each row's claim and batch, or nulls. A null batch id matches nothing."""
-    return lookup(rows, marks.where(F.col("ach_batch_id").isNotNull()), MARK_KEY)
+    return rows.join(marks, MARK_KEY, "left").select(*rows.columns, *marks.drop(*MARK_KEY).columns)
 
 
 def attach_versions(records: DataFrame, adjudications: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Joining and choosing rows by key in ways that hold up when one key has a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +10,14 @@ from remitflow.errors import DuplicateKey
 from remitflow.schemas import UTC_TIME
 
 
+def stack(*tables: DataFrame) -> DataFrame:
+    """All rows of the tables, with nulls in the columns that a table lacks.
+
+    Aggregating a stack by key does the work of several aggregations and full outer joins in one shuffle.
+    """
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, in which any key may be hot, to a `table` with few rows per key. Null keys match.
 

@@ -1,8 +1,9 @@
 """Running totals, row numbers and neighbours within groups of any size.
 
-A window puts each group into one task, which fails for a provider with a third of all payments
-or for a table ordered as a whole. Here the rows are range-partitioned by group and order into
-slices of even size, the window runs inside each slice, and the few groups that straddle a slice
+A window puts each group into one task, which fails for a provider with a third of all payments or
+for a table ordered as a whole. So the group sizes are checked first. If all are modest, a plain
+window does the work in one shuffle. Otherwise the rows are range-partitioned by group and order
+into slices of even size, the window runs inside each slice, and the few groups that straddle a
 boundary are stitched together from a summary of at most two rows per slice.
 """
 
@@ -13,13 +14,30 @@ from pyspark.sql import functions as F
 
 from remitflow.session import materialize
 
+# The session setting for the largest group that one task may be given, and its default.
+GROUP_LIMIT_SETTING = "spark.remitflow.maxGroupRows"
+DEFAULT_GROUP_LIMIT = 200_000
+
+# A group on the limit shows about this many rows in the sample, which gives its size within a tenth.
+_SAMPLED_AT_LIMIT = 100
+
 _SLICE = "_slice"
 _GROUP = "_group"
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
+def has_large_group(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether some group is too large for one task, judged from a sample of the key columns."""
+    limit = int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
+    fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
+    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(F.count("*").alias("_size"))
+    return not sizes.where(F.col("_size") > limit * fraction).isEmpty()
+
+
+def number_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str, sized_by: DataFrame | None = None
+) -> DataFrame:
     """Add the column `name`, which numbers the rows of each group from 1 in ascending `order`."""
-    return scan_in_order(rows, keys, order, totals={name: F.lit(1)})
+    return scan_in_order(rows, keys, order, totals={name: F.lit(1)}, sized_by=sized_by)
 
 
 def scan_in_order(
@@ -30,30 +48,44 @@ def scan_in_order(
     totals: Mapping[str, Column] | None = None,
     previous: Sequence[str] = (),
     following: Sequence[str] = (),
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Walk each group of `keys` in ascending `order`, which must not tie within a group.
 
-    Each entry of `totals` adds a column with the sum of its expression up to and including the
-    row. `previous` and `following` add a struct of that name with the listed columns of the
+    Each entry of `totals` adds a column with the sum of its non-null expression up to and including
+    the row. `previous` and `following` add a struct of that name with the listed columns of the
     neighbouring row, null at the ends of a group. Without keys the whole table is one group.
+    `sized_by` is a cheaper table to check instead of `rows`, whose groups are at least as large.
     """
     totals = totals or {}
-    # Range boundaries are sampled, so the slices are stored once for all the reads below.
-    labels = {_SLICE: F.spark_partition_id(), _GROUP: F.lit(0)}
-    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumns(labels))
-    if keys:
-        sliced = sliced.withColumn(_GROUP, F.struct(*keys))
+
+    def walk(*partition: str) -> dict[str, Column]:
+        inside = Window.partitionBy(*partition).orderBy(*order)
+        so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        added = {name: F.sum(value).over(so_far) for name, value in totals.items()}
+        if previous:
+            added["previous"] = F.lag(F.struct(*previous)).over(inside)
+        if following:
+            added["following"] = F.lead(F.struct(*following)).over(inside)
+        return added
+
+    if keys and not has_large_group(rows if sized_by is None else sized_by, keys):
+        return rows.withColumns(walk(*keys))
+
+    sliced = _sliced(rows, keys, order)
     carried = _carried_over(sliced, order, totals, previous, following)
+    stitched = (
+        (inside + F.coalesce(name, F.lit(0)) if name in totals else F.coalesce(inside, name)).alias(name)
+        for name, inside in walk(_SLICE, *keys).items()
+    )
+    return sliced.join(F.broadcast(carried), [_SLICE, _GROUP], "left").select(*rows.columns, *stitched)
 
-    inside = Window.partitionBy(_SLICE, *keys).orderBy(*order)
-    so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    added = {name: F.sum(value).over(so_far) + F.coalesce(name, F.lit(0)) for name, value in totals.items()}
-    if previous:
-        added["previous"] = F.coalesce(F.lag(F.struct(*previous)).over(inside), "previous")
-    if following:
-        added["following"] = F.coalesce(F.lead(F.struct(*following)).over(inside), "following")
-    stitched = sliced.join(F.broadcast(carried), [_SLICE, _GROUP], "left")
-    return stitched.select(*rows.columns, *(value.alias(name) for name, value in added.items()))
+
+def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """`rows` with their slice and group. Range boundaries are sampled, so the slices are stored for all reads."""
+    labels = {_SLICE: F.spark_partition_id(), _GROUP: F.lit(0)}
+    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumns(labels))
+    return sliced.withColumn(_GROUP, F.struct(*keys)) if keys else sliced
 
 
 def _carried_over(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from remitflow import policy
 from remitflow.functions.money import dollar_text, ledger_total, total
 from remitflow.functions.states import has_status
+from remitflow.operators.keyed import stack
 from remitflow.policy import STANDARD_BANDS, VarianceBands
 from remitflow.schemas import AMOUNT, LEDGER_GAP, VARIANCES
 
@@ -57,13 +58,12 @@ def ledger_totals(lines: DataFrame) -> DataFrame:
 def matched_totals(payments: DataFrame, lines: DataFrame) -> DataFrame:
     """`paid_totals` beside `ledger_totals` for every date and provider on either side, 0 where one is missing.
 
-    Stacking the two sides and aggregating once does the work of two aggregations and a full outer
-    join in a single shuffle. Lines without a provider form one group.
+    Lines without a provider form one group.
     """
     paid = payments.select(F.col("payment_batch_date").alias("payment_date"), "provider_npi", AMOUNT)
     booked = lines.select(F.col("accounting_date").alias("payment_date"), "provider_npi", "entered_debit")
     return (
-        paid.unionByName(booked, allowMissingColumns=True)
+        stack(paid, booked)
         .groupBy(*PROVIDER_DAY)
         .agg(
             F.count(AMOUNT).alias("claim_count"),

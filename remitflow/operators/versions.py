@@ -37,6 +37,7 @@ def version_history(adjudications: DataFrame) -> DataFrame:
         totals={"version_no": F.lit(1)},
         previous=[AMOUNT],
         following=["adjudicated_at"],
+        sized_by=adjudications,
     )
     return walked.select(
         "claim_id",

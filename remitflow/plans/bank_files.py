@@ -55,7 +55,8 @@ def rebuild_bank_files(store: Store, payments: DataFrame, accounts: DataFrame, o
     manifest = (
         files.join(claim_counts, "batch_date")
         .join(skip_counts, "batch_date", "left")
-        .withColumns({"file_key": bank_file_key(F.col("batch_date"), originator.payer_tag), **or_zero("skipped_claims")})
+        .withColumns(or_zero("skipped_claims"))
+        .withColumn("file_key", bank_file_key(F.col("batch_date"), originator.payer_tag))
     )
     columns = ["file_key", "claim_count", "entry_count", "total_cents", "skipped_claims", "content_sha256"]
     return store.save("ach_manifest", manifest.select("batch_date", *columns))

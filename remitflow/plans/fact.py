@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from remitflow.operators import fact
 from remitflow.operators.keyed import lookup, require_unique
 from remitflow.plans.store import Store
-from remitflow.session import materialize
 from remitflow.sources.tables import Inputs
 
 
@@ -20,9 +19,7 @@ def build_fact(store: Store, inputs: Inputs, clock: datetime) -> None:
 
 def upsert_fact(store: Store, rows: DataFrame) -> None:
     """Replace or insert fact rows by `payment_id`, all or none. Refuses a load that repeats an id."""
-    rows = materialize(rows)
-    require_unique(rows, "payment_id")
-    store.payment_fact.upsert(rows, ["payment_id"])
+    store.payment_fact.upsert(rows, ["payment_id"], check=lambda load: require_unique(load, "payment_id"))
 
 
 def load_fact(store: Store, inputs: Inputs, clock: datetime, lookback_days: int = 0) -> None:

@@ -19,7 +19,7 @@ from remitflow.plans.ingestion import apply_response_files
 from remitflow.plans.reconciliation import reconcile_date
 from remitflow.plans.store import Store
 from remitflow.policy import Originator
-from remitflow.schemas import AMOUNT, TEXT
+from remitflow.schemas import AMOUNT, LONG, TEXT
 from remitflow.sources.responses import files_of_batch
 from remitflow.sources.tables import Inputs
 
@@ -36,16 +36,18 @@ def run_payment_day(
     batch is priced but held, and `BatchHeld` is raised. Finance gets its summary in every case.
     """
     disbursement = Disbursement(store, [batch_date])
+    waiting = None
     try:
         store.adopt_payments(inputs.payments)
-        log.info("%d payable rows of %s are waiting", count_waiting(store, inputs, batch_date), batch_date)
+        waiting = count_waiting(store, inputs, batch_date)
+        log.info("%d payable rows of %s are waiting", waiting, batch_date)
         disbursement.run(inputs, run_id, clock, originator)
         apply_response_files(store, files_of_batch(inputs.response_files, batch_date))
         report = reconcile_date(store, store.payments.read([batch_date]), inputs.gl_pages, clock, batch_date)
     except Exception as failure:
-        write_finance_summary(store, batch_date, failure)
+        write_finance_summary(store, batch_date, waiting, failure)
         raise
-    write_finance_summary(store, batch_date)
+    write_finance_summary(store, batch_date, waiting)
     return provider_outcomes(disbursement.recorded_payments(), report)
 
 
@@ -55,7 +57,9 @@ def count_waiting(store: Store, inputs: Inputs, batch_date: date) -> int:
     return selection.waiting(decided_today, store.payments.read(), batch_date).count()
 
 
-def write_finance_summary(store: Store, batch_date: date, failure: Exception | None = None) -> None:
+def write_finance_summary(
+    store: Store, batch_date: date, waiting_rows: int | None, failure: Exception | None = None
+) -> None:
     """Store the date's totals, its open variances and how the run ended, from whatever is stored."""
     outcome = "COMPLETE" if failure is None else "HELD" if isinstance(failure, BatchHeld) else "FAILED"
     run = store.spark.range(1).select(F.lit(batch_date).alias("batch_date"))
@@ -71,6 +75,7 @@ def write_finance_summary(store: Store, batch_date: date, failure: Exception | N
         batch_summaries(run, store.payments.read([batch_date]))
         .join(variances, "batch_date", "left")
         .withColumns(or_zero("review_count", "alert_count"))
+        .withColumn("waiting_rows", F.lit(waiting_rows).cast(LONG))
         .withColumns({"outcome": F.lit(outcome), "failure": F.lit(failure and repr(failure)).cast(TEXT)})
     )
     store.finance_summary.replace(summary, [batch_date])
@@ -78,7 +83,7 @@ def write_finance_summary(store: Store, batch_date: date, failure: Exception | N
 
 def provider_outcomes(new_payments: DataFrame, report: DataFrame) -> DataFrame:
     """One row per provider in a day's batch or in its variance report."""
-    paid = new_payments.groupBy("provider_npi").agg(
+    paid = new_payments.groupBy("payment_batch_date", "provider_npi").agg(
         F.min("claim_id").alias("first_claim_id"),
         F.count("*").alias("claim_count"),
         total(AMOUNT).alias("batch_amount"),
@@ -88,7 +93,7 @@ def provider_outcomes(new_payments: DataFrame, report: DataFrame) -> DataFrame:
     batch_figures = ["claim_count", "batch_amount", "settled_count", "rejected_count"]
     report_figures = ["paid_amount", "gl_amount", "variance_usd"]
     return (
-        number_rows(paid, [], ["first_claim_id"], "entry_seq")
+        number_rows(paid, ["payment_batch_date"], ["first_claim_id"], "entry_seq", sized_by=new_payments)
         .join(report, "provider_npi", "full")
         .withColumns(or_zero(*batch_figures, *report_figures))
         .fillna({"status": MATCHED})

@@ -1,6 +1,15 @@
 """DuckDB SQL for the results of the claim queries."""
 
-from remitflow.queries.common_sql import AMOUNT, HALF_EVEN, IS_NEWEST, NEWEST_FIRST, PAYABLE, dollars, pending, routing_is_valid
+from remitflow.queries.common_sql import (
+    AMOUNT,
+    HALF_EVEN,
+    IS_NEWEST,
+    NEWEST_FIRST,
+    PAYABLE,
+    dollars,
+    pending,
+    routing_is_valid,
+)
 
 _UNPAID = "claim_id NOT IN (SELECT claim_id FROM payments)"
 

@@ -33,7 +33,8 @@ def month_of(expression: str) -> str:
 
 def iso_date(expression: str) -> str:
     """The date written exactly as yyyy-MM-dd, else null."""
-    return f"CASE WHEN regexp_full_match({expression}, '\\d{{4}}-\\d\\d-\\d\\d') THEN try_cast({expression} AS DATE) END"
+    pattern = r"\d{4}-\d{2}-\d{2}"
+    return f"CASE WHEN regexp_full_match({expression}, '{pattern}') THEN try_cast({expression} AS DATE) END"
 
 
 def weekdays_after(start: str, end: str) -> str:
@@ -50,7 +51,8 @@ def routing_is_valid(expression: str) -> str:
 
 def age_band(days: str) -> str:
     """The aging bucket of a number of days."""
-    return f"CASE WHEN {days} <= 7 THEN '0-7' WHEN {days} <= 30 THEN '8-30' WHEN {days} <= 60 THEN '31-60' ELSE '61+' END"
+    return f"""CASE WHEN {days} <= 7 THEN '0-7' WHEN {days} <= 30 THEN '8-30'
+                    WHEN {days} <= 60 THEN '31-60' ELSE '61+' END"""
 
 
 def pending(day: str = "2024-03-29", versions: str = "adjudications") -> str:
@@ -70,7 +72,8 @@ def pending(day: str = "2024-03-29", versions: str = "adjudications") -> str:
 def reconciled(paid: str = "payment_status = 'SUBMITTED'", seen: str = "true") -> str:
     """The variance report of all dates, from the payments and the ledger lines that meet two conditions."""
     return f"""(
-    SELECT *, CASE WHEN variance_usd > 10000 THEN 'ALERT' WHEN variance_usd > 1 THEN 'REVIEW' ELSE 'MATCHED' END AS status
+    SELECT *,
+           CASE WHEN variance_usd > 10000 THEN 'ALERT' WHEN variance_usd > 1 THEN 'REVIEW' ELSE 'MATCHED' END AS status
     FROM (
         SELECT coalesce(p.day, g.day) AS payment_date, coalesce(p.provider_npi, g.provider_npi) AS provider_npi,
                coalesce(p.n, 0) AS claim_count, coalesce(g.n, 0) AS gl_line_count,
@@ -87,7 +90,8 @@ def reconciled(paid: str = "payment_status = 'SUBMITTED'", seen: str = "true") -
 
 def _elements(documents: str, path: str) -> str:
     return f"""(
-    SELECT * EXCLUDE (body, elements), unnest(elements) AS element, (generate_subscripts(elements, 1) - 1)::INT AS position
+    SELECT * EXCLUDE (body, elements), unnest(elements) AS element,
+           (generate_subscripts(elements, 1) - 1)::INT AS position
     FROM (SELECT *, json_extract(CASE WHEN json_valid(body) THEN body END, '$.{path}[*]') AS elements
           FROM (SELECT DISTINCT * FROM {documents}))
 )"""

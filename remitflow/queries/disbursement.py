@@ -80,7 +80,9 @@ def batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.batch_summaries(inputs.batch_runs, inputs.payments)
 
 
-def submission_rows(spark: SparkSession, data_dir: str, batch_date: date = BATCH_DATE, run_id: str = RUN_ID) -> DataFrame:
+def submission_rows(
+    spark: SparkSession, data_dir: str, batch_date: date = BATCH_DATE, run_id: str = RUN_ID
+) -> DataFrame:
     """Recording step: the day's batch as the rows that it adds to the payments table."""
     return payments.submission_rows(payments.with_batch_id(priced_batch(tables(spark, data_dir), batch_date), run_id))
 

@@ -16,9 +16,10 @@ def _fact(versions: str, records: str, marks: str, clock: str) -> str:
 def _after_loads(clocks: list[str], lookback_days: int) -> str:
     steps = [f"stored_0 AS ({PAYMENT_FACT} LIMIT 0)"]
     for done, clock in enumerate(clocks):
+        limit = f"(SELECT max(payment_batch_date) - {lookback_days} FROM stored_{done})"
         records = f"""(
             FROM payment_records WHERE recorded_at < TIMESTAMP '{clock}'
-            AND coalesce(payment_batch_date > (SELECT max(payment_batch_date) - {lookback_days} FROM stored_{done}), true)
+            AND coalesce(payment_batch_date > {limit}, true)
             QUALIFY {IS_CURRENT_RECORD})"""
         steps.append(f"load_{done} AS ({_fact(LATEST_VERSIONS, records, LATEST_MARKS, clock)})")
         kept = f"FROM stored_{done} ANTI JOIN load_{done} USING (payment_id)"

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from remitflow.analytics import networks, providers
+from remitflow.analytics import amount_limits, networks, providers
 from remitflow.queries.common import tables
 
 
@@ -24,7 +24,7 @@ def provider_payment_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def provider_amount_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive each provider's normal range of payments, to hold oversized claims for review."""
-    return providers.amount_limits(tables(spark, data_dir).payments)
+    return amount_limits.normal_ranges(tables(spark, data_dir).payments)
 
 
 def payee_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,8 +32,10 @@ PROVIDER_PAYMENT_SPIKES = f"""
 WITH days AS (SELECT provider_npi, payment_batch_date, {dollars(AMOUNT)} AS day_amount FROM payments GROUP BY ALL)
 SELECT d.*, count(*) AS history_days, {dollars("h.day_amount")} AS history_amount,
        (d.day_amount * history_days::INT)::DOUBLE / history_amount::DOUBLE AS spike_ratio
-FROM days d JOIN days h ON h.provider_npi = d.provider_npi AND d.payment_batch_date - h.payment_batch_date BETWEEN 1 AND 28
-GROUP BY 1, 2, 3 HAVING history_days >= 5 AND history_amount > 0 AND d.day_amount * history_days::INT > 5 * history_amount
+FROM days d JOIN days h
+ON h.provider_npi = d.provider_npi AND d.payment_batch_date - h.payment_batch_date BETWEEN 1 AND 28
+GROUP BY 1, 2, 3
+HAVING history_days >= 5 AND history_amount > 0 AND d.day_amount * history_days::INT > 5 * history_amount
 """
 
 _CLIPPING_PASSES = ", ".join(
@@ -62,7 +64,8 @@ WITH RECURSIVE held AS (
 ), reached AS (
     SELECT provider_npi, provider_npi AS other FROM provider_accounts WHERE provider_npi IS NOT NULL
     UNION
-    SELECT r.provider_npi, b.provider_npi FROM reached r JOIN held a ON a.provider_npi = r.other JOIN held b USING (account)
+    SELECT r.provider_npi, b.provider_npi
+    FROM reached r JOIN held a ON a.provider_npi = r.other JOIN held b USING (account)
 ), members AS (SELECT provider_npi, min(other) AS group_id, count(*) AS group_providers FROM reached GROUP BY ALL)
 SELECT m.*, group_accounts, group_paid_amount FROM members m
 JOIN (SELECT group_id, count(DISTINCT account) AS group_accounts

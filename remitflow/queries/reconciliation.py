@@ -105,7 +105,9 @@ def absolute_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(spark, data_dir).select(*PROVIDER_DAY, "variance_usd")
 
 
-def classify_variance(spark: SparkSession, data_dir: str, bands: policy.VarianceBands = policy.STANDARD_BANDS) -> DataFrame:
+def classify_variance(
+    spark: SparkSession, data_dir: str, bands: policy.VarianceBands = policy.STANDARD_BANDS
+) -> DataFrame:
     """Reconciliation step: the status that each difference gets under the given limits."""
     return reconciliation.classify(match_provider_totals(spark, data_dir), bands).select(*PROVIDER_DAY, "status")
 

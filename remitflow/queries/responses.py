@@ -65,10 +65,12 @@ def json_field_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_confirmations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Response step: the payments as confirmations alone would leave them."""
     inputs = tables(spark, data_dir)
-    return payments.apply_responses(inputs.payments, read_responses(files_of_kind(inputs.response_files, CONFIRMATIONS)))
+    files = files_of_kind(inputs.response_files, CONFIRMATIONS)
+    return payments.apply_responses(inputs.payments, read_responses(files))
 
 
 def apply_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Response step: the payments as rejections alone would leave them."""
     inputs = tables(spark, data_dir)
-    return payments.apply_responses(inputs.payments, read_responses(files_of_kind(inputs.response_files, REJECTIONS)))
+    files = files_of_kind(inputs.response_files, REJECTIONS)
+    return payments.apply_responses(inputs.payments, read_responses(files))

@@ -84,7 +84,8 @@ remaining AS (
     SELECT claim_id, 'REFERENCE' AS kind, page_id, position, entered_debit, accounting_date FROM named
     UNION ALL
     SELECT p.claim_id, 'AMOUNT', page_id, position, entered_debit, accounting_date FROM remaining p JOIN anonymous l
-    ON (p.provider_npi, payment_batch_date, p.turn) = (l.provider_npi, accounting_date, l.turn) AND {AMOUNT} = entered_debit
+    ON (p.provider_npi, payment_batch_date, p.turn) = (l.provider_npi, accounting_date, l.turn)
+    AND {AMOUNT} = entered_debit
 )
 SELECT claim_id, coalesce(kind, 'NONE') AS match_type, page_id, position,
        (entered_debit - {AMOUNT})::DECIMAL(35, 6) AS amount_difference,

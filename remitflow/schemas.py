@@ -153,6 +153,7 @@ FINANCE_SUMMARY = schema_of(
     subject=TEXT,
     review_count=LONG,
     alert_count=LONG,
+    waiting_rows=LONG,
     outcome=TEXT,
     failure=TEXT,
 )

@@ -1,6 +1,7 @@
 """Inserts, upserts and partition replacement on plain Parquet, for one writer at a time."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -23,8 +24,8 @@ class PartitionedTable:
     """A Parquet table partitioned by one column with few values, usually a date.
 
     Changes read and rewrite only the partitions that they touch. Spark replaces a partition by
-    deleting it and renaming the new one into place, and a stop in between would lose it. `replace`
-    therefore keeps a complete copy of the new rows until they are all in place. If it stops, reads
+    deleting it and renaming the new one into place, and a stop in between would lose it. A
+    complete copy of the new rows is therefore kept until they are all in place. After a stop, reads
     take those partitions from the copy and the next write finishes the job.
     """
 
@@ -46,6 +47,10 @@ class PartitionedTable:
             )
         return rows
 
+    def exists(self) -> bool:
+        """Whether any partition has been written."""
+        return bool(self._stored())
+
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that `rows` fall into."""
         return [row[0] for row in rows.select(self.partition_column).distinct().collect()]
@@ -70,33 +75,51 @@ class PartitionedTable:
         `partitions`, if given, lists all that are being replaced; those without rows are emptied.
         """
         self._finish_interrupted()
-        at_risk = self._stored(partitions or ())
-        if partitions is not None and not at_risk:
+        at_risk = self._stored(partitions)
+        if not at_risk:
             self._publish(rows)
             return
-        staging = StagingFolder(self.spark, f"{self.path}/{_STAGED}")
-        self._typed(rows).write.parquet(staging.path)
-        staging.touch(_COMPLETE)
-        staged = self._scan_staged(staging.path)
-        self._publish(staged)
-        if at_risk:
-            for path in set(at_risk) - set(self._stored(self.partitions_of(staged))):
-                no_rows(self.spark, self.schema).drop(self.partition_column).write.parquet(path, mode="overwrite")
-        staging.touch(_PUBLISHED)
-        staging.discard()
+        with self._staged(rows) as staging:
+            emptied = set()
+            if partitions is not None:
+                emptied = set(at_risk) - set(self._stored(self.partitions_of(self._scan_staged(staging))))
+        for path in emptied:
+            no_rows(self.spark, self.schema).drop(self.partition_column).write.parquet(path, mode="overwrite")
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that `changes` touch with `combine(their stored rows, changes)`."""
         touched = self.partitions_of(changes)
         if touched:
-            self.replace(combine(self.read(touched), changes), touched)
+            self.replace(combine(self.read(touched), changes))
 
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Replace or insert by `key`, all rows or none. A key must always fall into the same partition."""
-        touched = self.partitions_of(rows)
-        if touched:
-            kept = lookup(self.read(touched), rows.select(*key), key, "left_anti")
-            self.replace(kept.unionByName(self._typed(rows)))
+    def upsert(self, rows: DataFrame, key: Sequence[str], check: Callable[[DataFrame], None] | None = None) -> None:
+        """Replace or insert by `key`, all rows or none. A key must always fall into the same partition.
+
+        `check` sees the computed rows before the table changes, and can refuse them by raising.
+        """
+        self._finish_interrupted()
+        with self._staged(rows) as staging:
+            new = self._scan_staged(staging)
+            if check:
+                check(new)
+            touched = self.partitions_of(new) if self.exists() else []
+            if self._stored(touched):
+                lookup(self._scan(touched), new.select(*key), key, "left_anti").write.parquet(staging, mode="append")
+
+    @contextmanager
+    def _staged(self, rows: DataFrame) -> Iterator[str]:
+        """Write `rows` to a staging folder and yield its path. What it then holds replaces its partitions."""
+        staging = StagingFolder(self.spark, f"{self.path}/{_STAGED}")
+        try:
+            self._typed(rows).write.parquet(staging.path)
+            yield staging.path
+        except Exception:
+            staging.discard()
+            raise
+        staging.touch(_COMPLETE)
+        self._publish(self._scan_staged(staging.path))
+        staging.touch(_PUBLISHED)
+        staging.discard()
 
     def _typed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names).to(self.schema)
@@ -109,13 +132,16 @@ class PartitionedTable:
     def _publish(self, rows: DataFrame) -> None:
         self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
 
-    def _stored(self, partitions: Collection[Partition]) -> list[str]:
-        wanted = {f"{self.partition_column}={value}" for value in partitions}
-        return [f"{self.path}/{name}" for name in self._folder.names() if name in wanted] if wanted else []
+    def _stored(self, partitions: Collection[Partition] | None = None) -> list[str]:
+        """The folders of all partitions, or of those among `partitions` that exist."""
+        prefix = f"{self.partition_column}="
+        names = {name for name in self._folder.names() if name.startswith(prefix)}
+        if partitions is not None:
+            names &= {f"{prefix}{value}" for value in partitions}
+        return [f"{self.path}/{name}" for name in sorted(names)]
 
     def _scan(self, partitions: Collection[Partition] | None) -> DataFrame:
-        whole = [self.path] if self._folder.exists() else []
-        paths = whole if partitions is None else self._stored(partitions)
+        paths = self._stored(partitions)
         if not paths:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)

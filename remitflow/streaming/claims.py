@@ -39,7 +39,9 @@ _HOURS = schema_of(
     payable_amount=schemas.DOLLAR_TOTAL,
     month=DATE,
 )
-_BURSTS = schema_of(claim_id=TEXT, first_at=UTC_TIME, last_at=UTC_TIME, version_count=LONG, payable_count=LONG, bucket=INT)
+_BURSTS = schema_of(
+    claim_id=TEXT, first_at=UTC_TIME, last_at=UTC_TIME, version_count=LONG, payable_count=LONG, bucket=INT
+)
 
 
 def _claim_bucket() -> Column:
@@ -96,14 +98,17 @@ def start_payment_queue(
     """Keep each unpaid claim's newest payable version with bank details.
 
     A newest version that cannot be paid stays stored, hidden from `queued_claims`, so that an older
-    one arriving late cannot take its place.
+    one arriving late cannot take its place. Claims paid since the last start leave the queue first.
     """
+    queue = _queue(store)
+    if queue.exists():
+        queue.replace(selection.unpaid(queue.read(), payments), range(_CLAIM_BUCKETS))
 
     def handle(rows: DataFrame) -> None:
         timed = selection.payable(rows).dropna(subset="adjudicated_at")
         candidates = attach_bank_details(selection.unpaid(timed, payments), accounts)
         arrivals = materialize(candidates.withColumn("bucket", _claim_bucket()))
-        _queue(store).merge(arrivals, lambda stored, new: newest_versions(stored.unionByName(new)))
+        queue.merge(arrivals, lambda stored, new: newest_versions(stored.unionByName(new)))
 
     return start(adjudications, store, "payment_queue", handle, every)
 
@@ -137,7 +142,7 @@ def start_hourly_liability(store: Store, adjudications: DataFrame, every: str |
 
     def handle(rows: DataFrame) -> None:
         totals = hourly_totals(seen.read(_land(seen, rows))).withColumn("month", month_start("hour_start"))
-        _hours(store).upsert(materialize(totals), ["hour_start", "network_status"])
+        _hours(store).upsert(totals, ["hour_start", "network_status"])
 
     return start(adjudications, store, "liability", handle, every)
 
@@ -195,7 +200,7 @@ def start_burst_detection(store: Store, adjudications: DataFrame, every: str | N
         burst_days = F.explode(F.sequence(F.col("first_at").cast(DATE), F.col("last_at").cast(DATE)))
         known = found.read().join(claims, "claim_id", "left_semi").select(burst_days.alias("adjudication_date"))
         history = lookup(seen.read(nearby.union(seen.partitions_of(known))), claims, ["claim_id"], "left_semi")
-        found.upsert(materialize(find_bursts(history).withColumn("bucket", _claim_bucket())), ["claim_id"])
+        found.upsert(find_bursts(history).withColumn("bucket", _claim_bucket()), ["claim_id"])
 
     return start(adjudications, store, "bursts", handle, every)
 

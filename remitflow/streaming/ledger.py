@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from remitflow.functions.money import ledger_total, total
+from remitflow.operators.keyed import stack
 from remitflow.operators.reconciliation import (
     PROVIDER_DAY,
     classify,
@@ -25,7 +26,9 @@ def live_report(store: Store) -> PartitionedTable:
     return store.table("live_variance_report", VARIANCES, "payment_date")
 
 
-def start_reconciliation(store: Store, pages: DataFrame, payments: DataFrame, every: str | None = None) -> StreamingQuery:
+def start_reconciliation(
+    store: Store, pages: DataFrame, payments: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Bring the report's paid side up to date with `payments`, then follow the ledger side from `pages`.
 
     The state is small beside the lines, so Spark keeps it: the ids of the pages seen and a running
@@ -56,11 +59,11 @@ def _running_totals(pages: DataFrame) -> DataFrame:
 
 
 def _with_paid_side(stored: DataFrame, paid: DataFrame) -> DataFrame:
-    both = stored.drop("paid_amount").unionByName(paid, allowMissingColumns=True).groupBy(*PROVIDER_DAY)
+    both = stack(stored.drop("paid_amount"), paid).groupBy(*PROVIDER_DAY)
     return classify(both.agg(total("paid_amount").alias("paid_amount"), ledger_total("gl_amount").alias("gl_amount")))
 
 
 def _with_ledger_side(stored: DataFrame, changed: DataFrame) -> DataFrame:
-    both = stored.unionByName(changed, allowMissingColumns=True).groupBy(*PROVIDER_DAY)
+    both = stack(stored, changed).groupBy(*PROVIDER_DAY)
     booked = F.coalesce(F.max("running_total"), F.max("gl_amount")).cast(LEDGER_TOTAL)
     return classify(both.agg(total("paid_amount").alias("paid_amount"), booked.alias("gl_amount")))

@@ -1,14 +1,16 @@
 """Streams over the processor's response files: payment statuses, missed deadlines and rejection alerts."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType
 
-from remitflow.functions.dates import month_start, with_neighbouring_days
+from remitflow.functions.dates import month_start, utc_literal, with_neighbouring_days
 from remitflow.operators.accounts import attach_bank
 from remitflow.operators.deadlines import submitted_runs
-from remitflow.operators.keyed import lookup
+from remitflow.operators.keyed import lookup, stack
 from remitflow.operators.payments import ATTEMPT, apply_responses, keyed_by_attempt
 from remitflow.plans.ingestion import take_responses
 from remitflow.plans.store import Store
@@ -58,7 +60,9 @@ def _watched(store: Store) -> PartitionedTable:
     return store.table("response_watch", _WATCHED, "payment_batch_date")
 
 
-def start_response_watch(store: Store, payments: DataFrame, files: DataFrame, every: str | None = None) -> StreamingQuery:
+def start_response_watch(
+    store: Store, payments: DataFrame, files: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Follow a stream of payments and one of response files, noting when each payment was first answered.
 
     Both streams feed one aggregation by claim and batch date, so either side may come first.
@@ -73,16 +77,20 @@ def start_response_watch(store: Store, payments: DataFrame, files: DataFrame, ev
         sent = rows.dropna(subset="claim_id").select(*ATTEMPT, F.lit(True).alias("is_submitted"))
         responses = keyed_by_attempt(read_responses(rows.select(*RESPONSE_FILES.names)))
         answered = responses.select(*ATTEMPT, F.col("received_at").alias("first_response_at"))
-        news = materialize(sent.unionByName(answered, allowMissingColumns=True))
+        news = materialize(stack(sent, answered))
         _watched(store).merge(news, lambda stored, new: note(stored.unionByName(new)))
 
-    both = payments.select(*ATTEMPT).unionByName(files, allowMissingColumns=True)
-    return start(both, store, "response_watch", handle, every)
+    return start(stack(payments.select(*ATTEMPT), files), store, "response_watch", handle, every)
 
 
-def response_timeouts(store: Store, runs: DataFrame) -> DataFrame:
-    """The payments seen by `start_response_watch` that had no response by their batch's deadline."""
+def response_timeouts(store: Store, runs: DataFrame, clock: datetime | None = None) -> DataFrame:
+    """The payments seen by `start_response_watch` that had no response by their batch's deadline.
+
+    With a `clock`, batches whose deadline still lies ahead are left out.
+    """
     deadlines = submitted_runs(runs).select(F.col("batch_date").alias("payment_batch_date"), "deadline")
+    if clock:
+        deadlines = deadlines.where(F.col("deadline") < utc_literal(clock))
     answered_at = F.col("first_response_at")
     outcome = F.when(answered_at.isNull(), "UNANSWERED").when(answered_at > F.col("deadline"), "ANSWERED_LATE")
     return (
@@ -119,7 +127,7 @@ def start_rejection_watch(
             .withColumns({"period_start": F.col("window.start"), "month": month_start(first_day), "last_day": last_day})
             .where(first_day.isin(days) | F.col("last_day").isin(days))
         )
-        _periods(store).upsert(materialize(periods), ["period_start", "routing_number"])
+        _periods(store).upsert(periods, ["period_start", "routing_number"])
 
     return start(files, store, "rejection_watch", handle, every)
 

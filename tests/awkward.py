@@ -4,6 +4,7 @@ Values come from short lists, so that ties, repeats, nulls and amounts exactly o
 """
 
 import json
+from itertools import pairwise
 from random import Random
 
 from tests import rows
@@ -23,90 +24,110 @@ CODES = ["REJ-77", "REJ-82", "REJ-01", "REJ-77 ", "rej-82", "", None]
 ROUTINGS = [rows.ROUTING] * 3 + ["111000025", "012345678", "012345672 ", "01234567", "٠١٢٣٤٥٦٧٢", "", None]
 ACCOUNTS = ["12345", "12345", "A-1", "123456789012345678", "12 34", "Nº🧾", "", None]
 BROKEN_BODIES = [None, "", " ", "<html>", "[]", "7", '{"status": 429}', '{"items": 3, "settled_claims": {}}']
+CLAIMS = [f"C{number}" for number in range(240)] + ["c1", "C1 ", "", "Cé", "C￮", "C🧾"]
+BILLERS = PROVIDERS + [f"20000000{number:02}" for number in range(12)] + [None]
 
 
 def awkward_tables(seed):
     """The rows of every input table, by name."""
-    random = Random(seed)
-    pick = random.choice
-    claims = [f"C{number}" for number in range(240)] + ["c1", "C1 ", "", "Cé", "C￮", "C🧾"]
-    providers = PROVIDERS + [f"20000000{number:02}" for number in range(12)]
-
-    def moment(days):
-        return f"{pick(days)} {pick(TIMES)}"
-
-    def with_copies(table):
-        table = table + random.sample(table, len(table) // 8)
-        return random.sample(table, len(table))
-
-    def spoiled(delivery):
-        body = delivery[-1]
-        faults = [*BROKEN_BODIES, body[:-1], body[: len(body) // 2], body + " x", json.dumps(json.loads(body), indent=1)]
-        return (*delivery[:-1], pick(faults)) if random.random() < 0.15 else delivery
-
-    payments = [
-        rows.payment(claim, *map(pick, (AMOUNTS, DAYS, PROVIDERS, STATUSES, MEMBERS, DAYS + LATER_DAYS + [None], CODES)))
-        for claim in random.sample(claims, 160)
-    ]
-    paid = [(claim, provider, amount, day) for claim, _, provider, amount, _, day, *_ in payments]
-
-    def some_version(claim, amounts, days, payees):
-        at = pick([moment(days)] * 12 + [None])
-        return rows.version(claim, pick(amounts), at, *map(pick, (payees, DECISIONS, MEMBERS, ["IN", "OON", "oon", None])))
-
-    versions = [some_version(pick(claims), UNROUNDED, DAYS + LATER_DAYS, [*providers, None]) for _ in range(350)]
-    versions += [some_version(claim, [amount, "2.665"], [day], [payee]) for claim, payee, amount, day in paid[:110]]
-    versions += [some_version(claim, UNROUNDED, DAYS[-7:], PROVIDERS) for claim in random.sample(claims, 6) * 25]
-
-    records = [
-        rows.record(claim, pick([day, day, pick(DAYS)]), moment([day, pick(DAYS)]), *map(pick, ([*STATUSES, None], [day, None], CODES)))
-        for claim, _, _, day in [*random.choices(paid, k=260), ("unknown", None, None, DAYS[3])]
-    ]
-    records += [(*row[:2], None, *row[3:]) for row in random.sample(records, 20)]
-    marks = [
-        rows.mark(claim, *map(pick, ([day] * 4 + [DAYS[1], None], ["MATCHED", "UNMATCHED", None], [day, DAYS[-1], None], ["-3", None])))
-        for claim, _, _, day in random.choices(paid, k=170)
-    ]
-
-    files = []
-    for file_id in range(90):
-        day = pick(DAYS + ["2024-03-29"] * 2)
-        named = random.choices([claim for claim, _, _, on in paid if on == day] * 30 + claims + [None] * 9, k=pick([0, 3, 9]))
-        build, details = pick([(rows.confirmation_file, [*DAYS, "2024-02-30", "2024-3-1", "", None]), (rows.rejection_file, CODES)])
-        filed_under = pick([day] * 20 + ["2024-02-30", "today"])
-        files.append(spoiled(build(file_id, [(claim, pick(details)) for claim in named], filed_under, moment([day, DAYS[-2]]))))
-    files.append((90, "notices/2024-03-28/NOTICE.json", "2024-03-28 09:00", '{"settled_claims": [{"claim_id": "C1"}]}'))
-
-    def some_line():
-        claim, provider, amount, day = pick(paid)
-        entry = rows.line(
-            pick([claim] * 5 + [None] * 4 + ["ADJ", pick(claims), f"{claim} re: \"é\"\n", f" {claim}"]),
-            pick([amount] * 8 + [float(amount), pick(AMOUNTS), "0.000001", "100.005", "n/a", None]),
-            pick([day] * 8 + [pick(DAYS), pick(DAYS), "2024-13-01", None]),
-            pick([provider] * 9 + [pick(PROVIDERS), None]),
-            pick([None] * 8 + [amount]),
-        )
-        wording = entry["description"]
-        return {**entry, "description": pick([wording] * 15 + [wording.lower(), f" {wording}", "CLAIM PAYMENTS C1", None])}
-
-    pages = [
-        spoiled(rows.page(page_id, [some_line() for _ in range(pick([0, 6, 12]))], pick(DAYS), page_id // 2, number, more, moment(DAYS)))
-        for page_id in range(60)
-        for number, more in [pick([(page_id % 2 + 1, page_id % 2 == 0)] * 5 + [(1, False), (4, True), (0, True)])]
-    ]
+    draw = _Draw(seed)
     return {
-        "adjudications": with_copies(versions),
-        "provider_accounts": with_copies(
-            [rows.account(PROVIDERS[0], "777", "000000000")]
-            + [rows.account(*map(pick, ([*providers[4:], None], ACCOUNTS, ROUTINGS))) for _ in range(30)]
-        ),
-        "payments": payments,
-        "payment_records": with_copies(records),
-        "gl_claim_status": with_copies(marks),
-        "response_files": with_copies(files),
-        "gl_pages": with_copies(pages),
-        "batch_runs": [
-            rows.run(day, pick([moment([day])] * 6 + [None]), pick([moment(DAYS[place : place + 2])] * 3 + [None]))
-            for place, day in enumerate(sorted(set(DAYS))[1:], start=1)
-        ],
+        "adjudications": draw.with_copies(draw.versions()),
+        "provider_accounts": draw.with_copies(draw.accounts()),
+        "payments": draw.payments,
+        "payment_records": draw.with_copies([draw.record() for _ in range(280)]),
+        "gl_claim_status": draw.with_copies([draw.mark() for _ in range(170)]),
+        "response_files": draw.with_copies([draw.response_file(file_id) for file_id in range(90)]),
+        "gl_pages": draw.with_copies([draw.page(page_id) for page_id in range(60)]),
+        "batch_runs": [draw.run(*days) for days in pairwise(sorted({*DAYS[1:], "2024-04-01"}))],
     }
+
+
+class _Draw:
+    """Random rows, most of which refer to one of the same payments."""
+
+    def __init__(self, seed):
+        self.random = Random(seed)
+        choices = (AMOUNTS, DAYS, PROVIDERS, STATUSES, MEMBERS, [*DAYS, *LATER_DAYS, None], CODES)
+        self.payments = [rows.payment(claim, *map(self.any, choices)) for claim in self.random.sample(CLAIMS, 160)]
+
+    def any(self, options):
+        return self.random.choice(options)
+
+    def mostly(self, usual, *others):
+        return usual if self.random.random() < 0.75 else self.any(others)
+
+    def moment(self, *days):
+        return f"{self.any(days)} {self.any(TIMES)}"
+
+    def paid(self):
+        claim, _, provider, amount, _, day, *_ = self.any(self.payments)
+        return claim, provider, amount, day
+
+    def with_copies(self, table):
+        table = table + self.random.sample(table, len(table) // 8)
+        return self.random.sample(table, len(table))
+
+    def version(self, claim, provider, amount, day):
+        at = self.any([self.moment(day)] * 12 + [None])
+        details = map(self.any, (DECISIONS, MEMBERS, ["IN", "OON", "oon", None]))
+        return rows.version(claim, self.mostly(amount, "2.665"), at, provider, *details)
+
+    def versions(self):
+        scattered = (CLAIMS, BILLERS, UNROUNDED, DAYS + LATER_DAYS)
+        reprocessed = (self.random.sample(CLAIMS, 6), PROVIDERS, UNROUNDED, DAYS[-7:])
+        loose = [self.version(*map(self.any, choices)) for choices in [scattered] * 350 + [reprocessed] * 150]
+        return loose + [self.version(*self.paid()) for _ in range(150)]
+
+    def accounts(self):
+        choices = (BILLERS[4:], ACCOUNTS, ROUTINGS)
+        return [rows.account(PROVIDERS[0], "777"), *(rows.account(*map(self.any, choices)) for _ in range(30))]
+
+    def record(self):
+        claim, _, _, day = self.paid()
+        state = map(self.any, ([*STATUSES, None], [day, None], CODES))
+        record = rows.record(self.mostly(claim, *CLAIMS), self.mostly(day, *DAYS), self.moment(day, DAYS[-4]), *state)
+        return self.mostly(record, (*record[:2], None, *record[3:]))
+
+    def mark(self):
+        claim, _, _, day = self.paid()
+        details = map(self.any, (["MATCHED", "UNMATCHED", None], [day, DAYS[-1], None], ["-3", None]))
+        return rows.mark(claim, self.mostly(day, DAYS[1], None), *details)
+
+    def response_file(self, file_id):
+        day = self.any([*DAYS, DAYS[-1], DAYS[-1]])
+        batch = [payment[0] for payment in self.payments if payment[5] == day] or CLAIMS
+        dates = [*DAYS, "2024-02-30", "2024-3-1", "", None]
+        build, details = self.any([(rows.confirmation_file, dates), (rows.rejection_file, CODES)])
+        claims = [self.mostly(self.any(batch), self.any(CLAIMS), None) for _ in range(self.any([0, 3, 9]))]
+        elements = [(claim, self.any(details)) for claim in claims]
+        _, key, at, body = build(file_id, elements, day, self.moment(day, DAYS[-2]))
+        misfiled = [key.replace(day, "2024-02-30"), f"notices/{day}/NOTICE.json"]
+        return self.spoiled((file_id, self.any([key] * 20 + misfiled), at, body))
+
+    def line(self):
+        claim, provider, amount, day = self.paid()
+        line = rows.line(
+            self.mostly(self.any([claim, None]), "ADJ", self.any(CLAIMS), f'{claim} re: "é"\n', f" {claim}"),
+            self.mostly(amount, float(amount), self.any(AMOUNTS), "0.000001", "100.005", "n/a", None),
+            self.mostly(day, self.any(DAYS), self.any(DAYS), "2024-13-01", None),
+            self.mostly(provider, self.any(PROVIDERS), None),
+            self.mostly(None, amount),
+        )
+        wording = line["description"]
+        near_misses = [wording.lower(), f" {wording}", "CLAIM PAYMENTS C1", None]
+        return {**line, "description": self.any([wording] * 15 + near_misses)}
+
+    def page(self, page_id):
+        fetch, is_second = divmod(page_id, 2)
+        number, more = self.mostly((is_second + 1, not is_second), (1, False), (4, True), (0, True))
+        lines = [self.line() for _ in range(self.any([0, 6, 12]))]
+        return self.spoiled(rows.page(page_id, lines, self.any(DAYS), fetch, number, more, self.moment(*DAYS)))
+
+    def spoiled(self, delivery):
+        *about, body = delivery
+        variants = [body[:-1], body[: len(body) // 2], f"{body} x", json.dumps(json.loads(body), indent=1)]
+        return (*about, self.any(BROKEN_BODIES + variants) if self.random.random() < 0.15 else body)
+
+    def run(self, day, next_day):
+        return rows.run(day, self.mostly(self.moment(day), None), self.mostly(self.moment(day, next_day), None))

@@ -7,6 +7,7 @@ import pytest
 
 from remitflow.plans.store import Store
 from remitflow.session import build_session
+from tests.rows import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
@@ -46,15 +47,17 @@ def configure(spark):
 
     def apply(settings):
         for name, value in settings.items():
-            earlier.setdefault(name, spark.conf.get(name))
+            earlier.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield apply
     for name, value in earlier.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture
 def many_tasks(configure):
-    """Keep small shuffles spread over all their partitions, as large ones would be."""
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure(AS_IF_LARGE)

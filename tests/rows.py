@@ -10,12 +10,20 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DateType, DecimalType, TimestampNTZType
 
+from remitflow.operators.ordered import GROUP_LIMIT_SETTING
 from remitflow.schemas import INPUT_TABLES
 from remitflow.sources.tables import Inputs
 
 DAY = date(2024, 1, 15)
 ROUTING = "012345672"
 
+# Settings that send small tables down the paths of large ones: many tasks, sliced groups, shuffled joins.
+AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    GROUP_LIMIT_SETTING: "1",
+}
+
 _PARSERS = {DecimalType: Decimal, DateType: date.fromisoformat, TimestampNTZType: datetime.fromisoformat}
 
 

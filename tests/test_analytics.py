@@ -6,8 +6,8 @@ from itertools import combinations
 from random import Random
 
 from remitflow import policy
+from remitflow.analytics.amount_limits import normal_ranges
 from remitflow.analytics.networks import connected_components
-from remitflow.analytics.providers import amount_limits
 from remitflow.analytics.variance_search import propose_explanations
 from remitflow.operators.reconciliation import exceptions, gap, reconcile
 from remitflow.queries.common import ledger_lines
@@ -17,7 +17,8 @@ from tests.rows import inputs_of, line, page, payment, table, values
 
 def test_components_are_found_across_tasks_for_long_chains_and_hubs(spark, many_tasks):
     chain, spokes = [f"c{n:03}" for n in range(300)], [f"s{n}" for n in range(200)]
-    edges = [*zip(chain, chain[1:]), *(("hub", spoke) for spoke in spokes), ("x", "y"), ("y", "x"), ("", "é"), ("z", "z")]
+    edges = [*zip(chain, chain[1:]), *(("hub", spoke) for spoke in spokes)]
+    edges += [("x", "y"), ("y", "x"), ("", "é"), ("z", "z")]
     members = defaultdict(set)
     for node, component in connected_components(spark.createDataFrame(edges, "node string, other string")).collect():
         members[component].add(node)
@@ -32,8 +33,11 @@ def test_an_amount_exactly_on_the_limit_stays_and_clipping_stops_after_ten_passe
         "vast": ["1"] * 200 + ["9999999999999999.99"],
         "too few": ["1"] * 19 + ["0", "-1"],
     }
-    payments = [payment(f"{npi}{n}", amount, provider=npi) for npi, own in amounts.items() for n, amount in enumerate(own)]
-    assert values(amount_limits(table(spark, "payments", payments)), "provider_npi", "rounds", "kept_count", "kept_max") == [
+    payments = [
+        payment(f"{npi}{n}", amount, provider=npi) for npi, own in amounts.items() for n, amount in enumerate(own)
+    ]
+    ranges = normal_ranges(table(spark, "payments", payments))
+    assert values(ranges, "provider_npi", "rounds", "kept_count", "kept_max") == [
         ("just beyond", 1, 19, "0.1"),
         ("long tail", 10, 32, "100"),
         ("on the limit", 0, 20, "0.7"),
@@ -47,7 +51,7 @@ def propose(spark, **tables):
 
 
 def test_each_kind_of_ledger_fault_is_named(spark):
-    amounts = {"fine": "3", "anonymous": "4", "missing": "5", "twice": "20", "typo": "100", "late": "400", "astray": "1000"}
+    amounts = dict(fine="3", anonymous="4", missing="5", twice="20", typo="100", late="400", astray="1000")
     payments = [*(payment(*item) for item in amounts.items()), payment("returned", "3000", status="REJECTED")]
     lines = [
         line("fine", "3"),
@@ -79,7 +83,9 @@ def test_each_kind_of_ledger_fault_is_named(spark):
 
 def test_one_or_two_items_are_proposed_whenever_brute_force_finds_them(spark, many_tasks):
     random = Random(5)
-    debits = {f"P{n}": [Decimal(random.randrange(-40, 41, 3)) / 4 for _ in range(random.randint(1, 7))] for n in range(150)}
+    debits = {
+        f"P{n}": [Decimal(random.randrange(-40, 41, 3)) / 4 for _ in range(random.randint(1, 7))] for n in range(150)
+    }
     lines = [line("ADJ", str(debit), provider=npi) for npi, own in debits.items() for debit in own]
     proposed = defaultdict(list)
     for row in propose(spark, gl_pages=[page(1, lines)]).collect():

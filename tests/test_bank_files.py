@@ -1,7 +1,7 @@
 """Bank files and remittance documents as they end up on storage."""
 
-import hashlib
 import json
+from hashlib import sha256
 from pathlib import Path
 
 import pytest
@@ -70,7 +70,8 @@ def test_no_file_is_written_for_an_empty_batch_or_a_repeated_claim(spark, store)
 )
 def test_the_audit_notices_an_altered_file(spark, original, forged, is_sound):
     entries = ach.provider_totals(claims(spark, [payment("C1")])).withColumn("entry_seq", F.lit(1))
-    lines = ach.file_lines(entries, EXAMPLE_ORIGINATOR).withColumn("line", F.replace("line", F.lit(original), F.lit(forged)))
+    altered = F.replace("line", F.lit(original), F.lit(forged))
+    lines = ach.file_lines(entries, EXAMPLE_ORIGINATOR).withColumn("line", altered)
     assert values(audit_files(lines, entries, EXAMPLE_ORIGINATOR), "is_sound") == [is_sound]
 
 
@@ -81,7 +82,7 @@ def test_the_manifest_describes_the_files_even_when_they_are_read_in_pieces(spar
     accounts = table(spark, "provider_accounts", [account(f"P{n}", str(n)) for n in range(1, 40)])
     manifest = rebuild_bank_files(store, table(spark, "payments", payments), accounts, EXAMPLE_ORIGINATOR)
 
-    digests = {key: hashlib.sha256(text.removesuffix("\n").encode()).hexdigest() for key, text in files_in(store).items()}
+    digests = {key: sha256(text.removesuffix("\n").encode()).hexdigest() for key, text in files_in(store).items()}
     assert dict(values(manifest, "file_key", "content_sha256")) == digests
     assert values(manifest, "entry_count", "total_cents", "skipped_claims") == [(19, 38000, 1), (20, 40000, 0)]
     assert values(spark.read.parquet(store.path("quarantine/rebuilt_payments")), "claim_id") == ["C00", "alone"]
@@ -90,7 +91,8 @@ def test_the_manifest_describes_the_files_even_when_they_are_read_in_pieces(spar
 def test_remittances_are_paged_without_members_and_replaced_by_date(spark, store, many_tasks):
     def documents(day):
         parts = Path(store.path(f"remittances/date={day}")).glob("*.json")
-        return sorted((json.loads(text) for part in parts for text in part.read_text().splitlines()), key=lambda d: d["page_no"])
+        found = [json.loads(text) for part in parts for text in part.read_text().splitlines()]
+        return sorted(found, key=lambda document: document["page_no"])
 
     write_remittances(store, table(spark, "payments", [payment("old"), payment("other", day="2024-01-16")]))
     write_remittances(store, table(spark, "payments", [payment(f"C{n}", str(n)) for n in (5, 3, 1, 4, 2)]), page_size=2)

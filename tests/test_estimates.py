@@ -28,7 +28,8 @@ def test_member_estimates_are_close_for_small_and_large_providers(spark, sample_
     )
     assert all(count == n and abs(guess - true) <= max(1, 0.05 * true) for count, guess, n, true in rows.fetchall())
 
-    large = many_like(spark, "adjudications", version("C1"), 200_000).withColumn("member_id", F.md5(F.hex(F.col("id") % 80_000)))
+    member = F.md5(F.hex(F.col("id") % 80_000))
+    large = many_like(spark, "adjudications", version("C1"), 200_000).withColumn("member_id", member)
     (estimate,) = values(sketches.members_per_provider(large), "member_estimate")
     assert abs(estimate - 80_000) <= 0.03 * 80_000
 
@@ -42,7 +43,8 @@ def test_rolling_estimates_count_a_member_once_per_period(spark, sample_data):
            FULL JOIN found f ON f.payment_batch_date = day
            GROUP BY day, payment_count, member_estimate, provider_estimate"""
     )
-    assert all(exact and abs(members - 1) <= 0.05 and abs(payees - 1) <= 0.05 for exact, members, payees in rows.fetchall())
+    for count_is_exact, member_ratio, provider_ratio in rows.fetchall():
+        assert count_is_exact and abs(member_ratio - 1) <= 0.05 and abs(provider_ratio - 1) <= 0.05
 
 
 def test_daily_summaries_skip_nulls_count_empty_ids_and_hold_no_plain_ones(spark):

@@ -47,8 +47,8 @@ def test_business_day_arithmetic_equals_numpy(spark, start):
 
 
 def test_only_complete_real_dates_are_parsed(spark):
-    texts = ["2024-02-29", "2023-02-29", "2024-1-5", "2024", "2024-01-05\n", " 2024-01-05", "2024-01-05T09", "0000-01-01"]
-    assert evaluate(spark, dates.parse_iso_date, texts) == [date(2024, 2, 29)] + [None] * 7
+    invalid = ["2023-02-29", "2024-1-5", "2024", "2024-01-05\n", " 2024-01-05", "2024-01-05T09", "0000-01-01"]
+    assert evaluate(spark, dates.parse_iso_date, ["2024-02-29", *invalid]) == [date(2024, 2, 29)] + [None] * 7
 
 
 @pytest.mark.parametrize(

@@ -42,7 +42,8 @@ def test_rejection_scores_rank_unseen_payments_without_peeking(spark, store, sam
     assert reported.mean_squared_error < reported.baseline_squared_error
 
     first = values(scores, "claim_id", "rejection_probability")
-    blind = learning.score_rejection_risk(store, without_later_outcomes(sample.payments), sample.provider_accounts, MARCH)
+    unanswered = without_later_outcomes(sample.payments)
+    blind = learning.score_rejection_risk(store, unanswered, sample.provider_accounts, MARCH)
     assert values(blind, "claim_id", "rejection_probability") == first
 
 
@@ -58,7 +59,8 @@ def test_lag_predictions_beat_the_mean_without_peeking(spark, store, sample, sam
     assert reported.mean_absolute_error <= 0.75 * reported.baseline_absolute_error
 
     first = values(predictions, "claim_id", "predicted_days")
-    blind = learning.predict_settlement_lags(store, without_later_outcomes(sample.payments), sample.provider_accounts, MARCH)
+    unanswered = without_later_outcomes(sample.payments)
+    blind = learning.predict_settlement_lags(store, unanswered, sample.provider_accounts, MARCH)
     assert values(blind, "claim_id", "predicted_days") == first
 
 
@@ -71,7 +73,8 @@ def test_unseen_providers_and_odd_accounts_get_one_prediction_each(spark):
 
     lags = settlement_lag.predict(settlement_lag.train(earlier, accounts), new, accounts)
     assert values(lags, "claim_id", "predicted_days") == [("N1", 5.0), ("N2", 1.0)]
-    risks = values(rejection_risk.score(rejection_risk.train(earlier, accounts), new, accounts), "rejection_probability")
+    model = rejection_risk.train(earlier, accounts)
+    risks = values(rejection_risk.score(model, new, accounts), "rejection_probability")
     assert len(risks) == 2 and all(0 < risk < 0.5 for risk in risks)
 
 
@@ -113,7 +116,9 @@ def test_identical_providers_share_one_segment(spark):
 
 
 def test_planted_anomalies_score_highest_for_the_right_reason(spark):
-    ordinary = [(f"C{n}", f"{100 + n % 7}.{n // 7:02}", f"P{n % 10}", f"M{n % 41}" if n % 9 else None) for n in range(400)]
+    ordinary = [
+        (f"C{n}", f"{100 + n % 7}.{n // 7:02}", f"P{n % 10}", f"M{n % 41}" if n % 9 else None) for n in range(400)
+    ]
     planted = [
         ("huge", "90000", "P1", None),
         ("unknown", "101", "P2", "X1"),
@@ -127,7 +132,8 @@ def test_planted_anomalies_score_highest_for_the_right_reason(spark):
         payments=[payment(claim, amount, provider=npi, member=member) for claim, amount, npi, member in claims],
         adjudications=[version(claim, amount, provider=npi) for claim, amount, npi, _ in claims if claim != "unknown"]
         + [version("revised", str(n), "2024-01-02 09:00") for n in range(30)],
-        provider_accounts=[account(f"P{n}", str(n)) for n in range(10)] + [account(npi, "77") for npi in ("mule", "a", "b")],
+        provider_accounts=[account(f"P{n}", str(n)) for n in range(10)]
+        + [account(npi, "77") for npi in ("mule", "a", "b")],
     )
     scores = anomalies.score_payments(inputs.payments, inputs.adjudications, inputs.provider_accounts)
     ranked = scores.orderBy(F.desc("anomaly_score")).collect()

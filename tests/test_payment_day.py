@@ -26,9 +26,19 @@ from tests.rows import (
 
 NEXT_DAY = date(2024, 1, 16)
 MORNING = datetime(2024, 1, 15, 15)
-VERSIONS = [version("C0"), version("C1", "10", provider="P2"), version("C2", "20"), version("C3", "30"), version("C4", None)]
-OUTCOME_COLUMNS = ["provider_npi", "entry_seq", "batch_amount", "settled_count", "rejected_count", "variance_usd", "status"]
-OUTCOMES = [("P1", 2, "50", 0, 1, "0", "MATCHED"), ("P2", 1, "10", 1, 0, "0", "MATCHED"), (None, None, "0", 0, 0, "7", "REVIEW")]
+VERSIONS = [
+    version("C0"),
+    version("C1", "10", provider="P2"),
+    version("C2", "20"),
+    version("C3", "30"),
+    version("C4", None),
+]
+OUTCOME_COLUMNS = "provider_npi entry_seq batch_amount settled_count rejected_count variance_usd status".split()
+OUTCOMES = [
+    ("P1", 2, "50", 0, 1, "0", "MATCHED"),
+    ("P2", 1, "10", 1, 0, "0", "MATCHED"),
+    (None, None, "0", 0, 0, "7", "REVIEW"),
+]
 
 
 @pytest.fixture

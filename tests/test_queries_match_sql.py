@@ -1,4 +1,7 @@
-"""Every query with an exact result, against its SQL: on sample data, on awkward data and on none."""
+"""Every query with an exact result, against its SQL: on sample data, on awkward data and on none.
+
+The awkward data is run under the settings of a large cluster, so that both ways of planning are covered.
+"""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -7,7 +10,7 @@ import pytest
 from remitflow.queries.catalog import all_queries
 from tests.awkward import awkward_tables
 from tests.crosscheck import assert_matches_sql, sql_for
-from tests.rows import write_tables
+from tests.rows import AS_IF_LARGE, write_tables
 
 QUERIES = all_queries()
 
@@ -24,9 +27,12 @@ def folders(sample_data, tmp_path_factory):
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
     """The selected cases as futures. Small jobs mostly wait on planning, so several run side by side."""
+    strained = spark.newSession()
+    for setting in AS_IF_LARGE.items():
+        strained.conf.set(*setting)
 
     def compute(data, name):
-        return QUERIES[name](spark, folders[data]).toArrow()
+        return QUERIES[name](strained if data == "awkward" else spark, folders[data]).toArrow()
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(max_workers=5)

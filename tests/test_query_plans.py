@@ -39,7 +39,8 @@ def test_arrival_times_are_checked_without_reading_any_body(plan_of):
 
 
 @pytest.mark.parametrize(
-    "name", ["monetary_unit_sample", "ach_entry_sequence", "daily_cash_in_transit", "gl_fifo_clearing", "submission_cutoff"]
+    "name",
+    ["monetary_unit_sample", "ach_entry_sequence", "daily_cash_in_transit", "gl_fifo_clearing", "submission_cutoff"],
 )
 def test_ordered_work_needs_no_single_task_nested_loop_or_python(plan_of, name):
     plan = plan_of(name)

@@ -10,7 +10,8 @@ from tests.rows import DAY, line, page, payment, table, values
 
 
 def report_of(spark, payments, lines, **options):
-    return reconcile(table(spark, "payments", payments), read_entries(table(spark, "gl_pages", [page(1, lines)])), **options)
+    entries = read_entries(table(spark, "gl_pages", [page(1, lines)]))
+    return reconcile(table(spark, "payments", payments), entries, **options)
 
 
 def test_a_variance_exactly_on_a_limit_stays_below_it(spark):
@@ -21,7 +22,11 @@ def test_a_variance_exactly_on_a_limit_stays_below_it(spark):
 
 
 def test_one_sided_providers_are_reported_with_their_messages(spark):
-    lines = [line(None, "12000", provider=None), line(None, "345.605", provider=None, credit="9"), line(None, "5", day="never")]
+    lines = [
+        line(None, "12000", provider=None),
+        line(None, "345.605", provider=None, credit="9"),
+        line(None, "5", day="never"),
+    ]
     assert values(with_messages(report_of(spark, [payment("C1", "50")], lines)), "message") == [
         "LARGE VARIANCE for NPI None: $12,345.60 — escalate to Finance",
         "Variance for NPI P1: $50.00 — flagged for Finance review",
@@ -36,7 +41,8 @@ def test_a_settled_payment_is_a_variance_unless_it_is_counted(spark):
 
 def test_a_rerun_replaces_only_its_date_and_an_empty_one_keeps_it(spark, store):
     def reconcile_yesterday(payments, today):
-        reconcile_date(store, table(spark, "payments", payments), table(spark, "gl_pages", []), datetime(2024, 1, today, 9))
+        clock = datetime(2024, 1, today, 9)
+        reconcile_date(store, table(spark, "payments", payments), table(spark, "gl_pages", []), clock)
         return values(store.variance_report.read(), "payment_date", "provider_npi")
 
     both_days = [payment("C1"), payment("C2", provider="P2"), payment("C3", day="2024-01-16")]

@@ -12,9 +12,9 @@ def test_the_last_answer_of_each_kind_counts_and_a_rejection_wins(spark):
     ]
     files = [
         confirmation_file(1, [("later file", "2024-01-19")], at="2024-01-18 09:00"),
-        confirmation_file(2, [("later file", "2024-01-17"), ("both", "2024-01-17"), ("reversed", None), ("unknown", None)]),
+        confirmation_file(2, [("later file", "2024-01-17"), ("both", "2024-01-17"), ("reversed", None)]),
         confirmation_file(3, [("later position", "2024-01-17"), ("later position", None)]),
-        confirmation_file(4, [("wrong batch", "2024-01-17")], day="2024-01-16"),
+        confirmation_file(4, [("wrong batch", "2024-01-17"), ("unknown", None)], day="2024-01-16"),
         rejection_file(5, [("both", "REJ-77"), ("no code", None)], at="2024-01-15 23:00"),
     ]
     responses = read_responses(table(spark, "response_files", files))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from remitflow.errors import DuplicateKey
 from remitflow.operators.keyed import lookup, newest_per_key, newest_row, require_unique
-from remitflow.operators.ordered import number_rows, scan_in_order
+from remitflow.operators.ordered import DEFAULT_GROUP_LIMIT, has_large_group, number_rows, scan_in_order
 from remitflow.operators.versions import VERSION_TIES
 from tests.awkward import awkward_tables
 from tests.rows import table, values
@@ -45,9 +45,14 @@ def test_scan_equals_a_walk_through_the_sorted_rows(spark, many_tasks, keys):
     assert values(walked, "place", "so_far", "previous.value", "following.place") == sorted(expected)
 
 
+def test_a_group_is_large_only_beyond_the_limit(spark):
+    assert not has_large_group(hot_rows(spark, 2 * DEFAULT_GROUP_LIMIT), ["key"])
+    assert has_large_group(hot_rows(spark, 5 * DEFAULT_GROUP_LIMIT), ["key"])
+
+
 def test_a_hot_group_is_numbered_by_several_tasks(spark, many_tasks):
-    numbered = number_rows(hot_rows(spark, 30_000), ["key"], ["id"], "number").withColumn("task", F.spark_partition_id())
-    hot = [row for row in numbered.collect() if row.key == 0]
+    numbered = number_rows(hot_rows(spark, 30_000), ["key"], ["id"], "number")
+    hot = [row for row in numbered.withColumn("task", F.spark_partition_id()).collect() if row.key == 0]
     assert [row.number for row in sorted(hot)] == list(range(1, len(hot) + 1))
     assert len({row.task for row in hot}) > 1
 

@@ -28,7 +28,8 @@ def test_safe_types_are_converted_and_extra_columns_dropped(spark):
         "adjudicated_at": F.lit("2024-03-10 08:00:00.000001+01:00").cast("timestamp"),
         "extra": F.lit(1),
     }
-    conformed = conform(table(spark, "adjudications", [version("C1")]).withColumns(changes), ADJUDICATIONS, "adjudications")
+    versions = table(spark, "adjudications", [version("C1")])
+    conformed = conform(versions.withColumns(changes), ADJUDICATIONS, "adjudications")
     assert conformed.schema.simpleString() == ADJUDICATIONS.simpleString()
     assert values(conformed, "adjudicated_at") == ["2024-03-10 07:00:00.000001"]
 

@@ -1,7 +1,7 @@
 """Each stream must end with its batch result, however its input is divided, ordered, repeated or interrupted."""
 
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -14,7 +14,19 @@ from remitflow.streaming import claims, ledger, records, responses
 from remitflow.streaming.runner import open_stream
 from tests.awkward import awkward_tables
 from tests.crosscheck import assert_matches_sql
-from tests.rows import account, confirmation_file, deliver, line, page, payment, table, values, version, write_tables
+from tests.rows import (
+    account,
+    confirmation_file,
+    deliver,
+    line,
+    page,
+    payment,
+    run,
+    table,
+    values,
+    version,
+    write_tables,
+)
 
 RESULTS = {
     "intake": (lambda store, _: claims.accepted_adjudications(store), streams_sql.STREAM_ADJUDICATION_INTAKE),
@@ -73,7 +85,7 @@ def test_an_interrupted_stream_ends_with_the_batch_result(final_tables, job):
     assert_matches_sql(result, RESULTS[job][1], data)
 
 
-def test_an_unpayable_newest_version_keeps_older_ones_out_of_the_queue(store, tmp_path):
+def test_the_queue_holds_no_superseded_version_and_no_claim_paid_since(store, tmp_path):
     data = write_tables(tmp_path / "data", adjudications=[version("C1"), version("C2")], provider_accounts=[account()])
     deliver(data, "adjudications", [version("C1", None, "2024-01-17 09:00")])
     work_off(store, data, "payment-queue")
@@ -81,6 +93,17 @@ def test_an_unpayable_newest_version_keeps_older_ones_out_of_the_queue(store, tm
     work_off(store, data, "payment-queue")
     assert values(claims.queued_claims(store), "claim_id", "final_payment_amount_usd") == [("C2", "100")]
 
+    deliver(data, "payments", [payment("C2")])
+    work_off(store, data, "payment-queue")
+    assert claims.queued_claims(store).isEmpty()
+
+
+def test_a_payment_is_not_overdue_before_its_deadline(spark, store, tmp_path):
+    work_off(store, write_tables(tmp_path / "data", payments=[payment("C1")]), "response-watch")
+    runs = table(spark, "batch_runs", [run(submitted="2024-01-15 16:00")])
+    assert responses.response_timeouts(store, runs, datetime(2024, 1, 16, 4)).isEmpty()
+    assert values(responses.response_timeouts(store, runs, datetime(2024, 1, 16, 5)), "outcome") == ["UNANSWERED"]
+
 
 def test_a_late_row_unites_two_bursts_that_lasted_for_days(store, tmp_path):
     rows = [version("C1", at=f"{date(2024, 1, day)} {hour:02}:00") for day in range(1, 10) for hour in (0, 8, 16)]

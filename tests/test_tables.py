@@ -56,7 +56,8 @@ def test_a_failed_computation_leaves_the_table_as_it_was(spark, payments):
 
 def test_a_stop_after_the_old_partition_is_gone_loses_nothing(spark, payments, monkeypatch):
     def lose_the_partition_and_stop(self, rows):
-        rows.limit(0).drop("payment_batch_date").write.parquet(f"{self.path}/payment_batch_date={DAY}", mode="overwrite")
+        nothing = rows.limit(0).drop("payment_batch_date")
+        nothing.write.parquet(f"{self.path}/payment_batch_date={DAY}", mode="overwrite")
         raise OSError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
