@@ -65,12 +65,12 @@ def blocked_by_missing_accounts(
 
 def stale_approvals(batch: DataFrame, adjudications: DataFrame, batch_date: date) -> DataFrame:
     """Claims of a priced batch whose newest version is no longer payable or names another provider."""
-    versions = lookup(adjudicated_by(adjudications, batch_date), _as_paid(batch), ["claim_id"], "inner")
     reason = first_that_applies(
         {"NOT_PAYABLE": ~is_payable(), "PROVIDER_CHANGED": ~F.col("provider_npi").eqNullSafe(F.col("paid_provider"))}
     )
     return (
-        newest_versions(versions)
+        newest_versions(adjudicated_by(adjudications, batch_date))
+        .join(_as_paid(batch), "claim_id")
         .select(
             "claim_id",
             F.col("paid_provider").alias("provider_npi"),
@@ -99,8 +99,9 @@ def authorization_findings(payments: DataFrame, adjudications: DataFrame, runs:
     """Payments that the claim version in force at the start of their batch does not support."""
     starts = runs.select(F.col("batch_date").alias("payment_batch_date"), "started_at")
     paid = lookup(_as_paid(payments, "payment_batch_date"), starts, ["payment_batch_date"], "inner")
-    versions = lookup(adjudications, paid.select("claim_id", "started_at"), ["claim_id"], "inner")
-    in_force = newest_versions(versions.where(F.col("adjudicated_at") <= F.col("started_at")).drop("started_at"))
+    versions = _last_before_each_start(adjudications, runs).withColumnRenamed("claim_id", "decided_claim")
+    precedes_run = (F.col("decided_claim") == F.col("claim_id")) & (F.col("adjudicated_at") <= F.col("started_at"))
+    in_force = newest_versions(paid.join(versions, precedes_run, "left"))
 
     paid_amount, authorized = F.col("paid_amount"), round_half_even(AMOUNT)
     finding = first_that_applies(
@@ -112,18 +113,23 @@ def authorization_findings(payments: DataFrame, adjudications: DataFrame, runs:
             "WRONG_AMOUNT": ~paid_amount.eqNullSafe(authorized),
         }
     )
-    return (
-        paid.join(in_force, "claim_id", "left")
-        .select(
-            "claim_id",
-            "payment_batch_date",
-            finding.alias("finding"),
-            "paid_amount",
-            authorized.alias("authorized_amount"),
-            F.col("adjudicated_at").alias("version_at"),
-        )
-        .dropna(subset="finding")
+    findings = in_force.select(
+        "claim_id",
+        "payment_batch_date",
+        finding.alias("finding"),
+        "paid_amount",
+        authorized.alias("authorized_amount"),
+        F.col("adjudicated_at").alias("version_at"),
     )
+    return findings.dropna(subset="finding")
+
+
+def _last_before_each_start(adjudications: DataFrame, runs: DataFrame) -> DataFrame:
+    """The versions that any run can have seen: a claim's last in each part of a day that the starts cut it into."""
+    starts = runs.groupBy(F.col("started_at").cast(DATE).alias("day")).agg(F.collect_set("started_at").alias("starts"))
+    starts_passed = F.array_size(F.filter("starts", lambda start: start < F.col("adjudicated_at")))
+    dated = lookup(adjudications.withColumn("day", adjudication_date()), starts, ["day"])
+    return newest_versions(dated.withColumn("part", starts_passed), per=["day", "part"]).select(*adjudications.columns)
 
 
 def lifecycles(adjudications: DataFrame, payments: DataFrame, marks: DataFrame) -> DataFrame:

@@ -83,20 +83,20 @@ def _with_payments(spark: SparkSession, args: argparse.Namespace) -> tuple[Store
 
 
 def _originator(args: argparse.Namespace) -> policy.Originator:
-    return policy.Originator(args.company_id, args.company_name, args.payer_tag)
+    return policy.Originator(args.company_id, args.company_name, args.payer_tag, args.uniform_width)
 
 
 def _payment_day(spark: SparkSession, args: argparse.Namespace) -> None:
     """Disburse one date, apply its responses, reconcile it and write the finance summary."""
     store, run_id = Store(spark, args.store), args.run_id or f"manual__{args.date}"
-    run_payment_day(store, _inputs(spark, args), args.date, run_id, args.clock, _originator(args))
+    run_payment_day(store, _inputs(spark, args), args.date, run_id, args.clock, _originator(args), args.latest_first)
     store.finance_summary.read([args.date]).show(truncate=False, vertical=True)
 
 
 def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
     """Disburse every business day of a range."""
     store, inputs = Store(spark, args.store), _inputs(spark, args)
-    paid = catch_up(store, inputs, args.first, args.last, args.clock, _originator(args))
+    paid = catch_up(store, inputs, args.first, args.last, args.clock, _originator(args), args.latest_first)
     paid.groupBy("payment_batch_date").count().orderBy("payment_batch_date").show()
 
 
@@ -164,6 +164,8 @@ def _parser() -> argparse.ArgumentParser:
     payer = argparse.ArgumentParser(add_help=False)
     for option in ("--company-id", "--company-name", "--payer-tag"):
         payer.add_argument(option, required=True, help="as agreed with the bank")
+    payer.add_argument("--uniform-width", action="store_true", help="make all records 94 characters wide")
+    payer.add_argument("--latest-first", action="store_true", help="pay a claim only if its newest version is payable")
 
     parser = argparse.ArgumentParser(prog="remitflow", description="Claim payments and ledger reconciliation.")
     commands = parser.add_subparsers(dest="command", required=True)

@@ -23,7 +23,7 @@ _BATCH_HEADER = "5220%-16s%-10sCLMPAY%s   1%-8s0000001"
 _ENTRY_PAYEE = "622%s%s"
 _ENTRY_TRAILER = "CLAIM PAYMENT  %-7s0%.8s"
 _ENTRY = "%s%010d%s%07d"
-_BATCH_CONTROL = "820000000%06d%012d000000000000%-49s0000001"
+_BATCH_CONTROL = "820000000%06d%012d000000000000%-10s%s0000001"
 _FILE_CONTROL = "9000001000001      %08d%012d000000000000"
 
 
@@ -62,12 +62,14 @@ def entry_trailer(originator: Originator) -> str:
 
 def entry(payee: Column, cents: Column, sequence: Column, originator: Originator) -> Column:
     """Record type 6: one transfer to one provider."""
-    return F.format_string(_ENTRY, payee, cents, F.lit(entry_trailer(originator)), sequence)
+    record = F.format_string(_ENTRY, payee, cents, F.lit(entry_trailer(originator)), sequence)
+    return _pad(record, RECORD_WIDTH) if originator.uniform_width else record
 
 
 def batch_control(entry_count: Column, cents: Column, originator: Originator) -> Column:
     """Record type 8, which closes the batch with its totals."""
-    return _record(_BATCH_CONTROL, entry_count, cents, originator.company_id)
+    filler = " " * (38 if originator.uniform_width else 39)
+    return _record(_BATCH_CONTROL, entry_count, cents, originator.company_id, filler)
 
 
 def file_control(entry_count: Column, cents: Column) -> Column:

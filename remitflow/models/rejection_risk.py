@@ -1,44 +1,56 @@
-"""A logistic regression for the chance that a bank rejects a payment.
+"""The chance that a bank rejects a payment, as a rating table of the kind that actuaries use.
 
-It looks only at what is known before a payment is sent: the receiving bank, the soundness of the
-bank details, the size of the amount and the decision. All are categories, so payments collapse
-into weighted cells, and both training and scoring touch each cell once instead of each payment.
+A payment's log-odds are the sum of one effect per factor. The factors are fitted from the most
+general to the most specific, each on what the earlier ones left unexplained, and every effect is
+shrunk toward 0 until its level has enough history. Unlike a coefficient vector, the table has room
+for any number of providers. It looks only at what is known before a payment is sent.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitflow import policy
-from remitflow.functions.banking import institution, is_valid_account, is_valid_routing
+from remitflow.functions import banking
 from remitflow.functions.findings import first_that_applies
 from remitflow.functions.states import has_status
 from remitflow.operators.accounts import chosen_accounts
-from remitflow.operators.keyed import lookup
+from remitflow.operators.keyed import lookup, stack
 from remitflow.schemas import AMOUNT, TEXT
 from remitflow.session import materialize
 
-FEATURES = ["bank", "bank_details", "amount_digits", "adjudication_decision"]
+# The factors in fitting order, each with the number of imaginary outcomes that hold its effects near 0.
+FACTORS = {"everyone": 0.5, "bank_details": 2, "bank": 2, "amount_digits": 10, "provider_npi": 1}
 
-_HASH_BUCKETS = 2**14
-_SCORE_DECIMALS = 6
+# All factors follow from these two columns, so payments are grouped by them before anything is joined.
+_CELL = ["provider_npi", "amount_digits"]
+# Sums of doubles vary in their last digits with the order of addition. Rounding removes that noise.
+_EFFECT_DECIMALS = 6
 
 
-def _with_features(payments: DataFrame, accounts: DataFrame) -> DataFrame:
-    routing, account = F.col("routing_number"), F.col("account_number")
-    faults = {"BAD_ROUTING": ~is_valid_routing(F.trim(routing)), "BAD_ACCOUNT": ~is_valid_account(account)}
-    payees = chosen_accounts(accounts).select(
-        "provider_npi",
-        institution(routing).alias("bank"),
-        F.coalesce(first_that_applies(faults), F.lit("SOUND")).alias("bank_details"),
-    )
-    digits = F.floor(F.log10(F.greatest(F.abs(AMOUNT), F.lit(1)))).cast(TEXT)
-    sized = payments.withColumn("amount_digits", digits)
-    return lookup(sized, payees, ["provider_npi"]).fillna({"bank_details": "NONE"})
+def train(payments: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The model, learned from settled and rejected payments: the `effect` of each `factor` and `level`."""
+    answered = _sized(_labelled(payments))
+    outcomes = answered.groupBy(*_CELL).agg(F.count("*").alias("sent"), F.sum("label").alias("rejected"))
+    cells = materialize(_described(outcomes, accounts))
+    sent, observed, expected = F.sum("sent"), F.sum("rejected"), F.sum(F.col("sent") * _probability())
+    tables = []
+    for factor, prior in FACTORS.items():
+        odds_ratio = (observed + prior) / (expected + prior) * (sent - expected + prior) / (sent - observed + prior)
+        levels = cells.groupBy(F.lit(factor).alias("factor"), F.col(factor).alias("level"))
+        tables.append(materialize(levels.agg(F.round(F.log(odds_ratio), _EFFECT_DECIMALS).alias("effect"))))
+        cells = _with_effect(cells, factor, tables[-1])
+    return stack(*tables)
+
+
+def score(model: DataFrame, payments: DataFrame, accounts: DataFrame) -> DataFrame:
+    """`payments` with their `rejection_probability`. A level that the model has not seen has no effect."""
+    sized = _sized(payments)
+    cells = _described(sized.select(*_CELL).distinct(), accounts)
+    for factor in FACTORS:
+        cells = _with_effect(cells, factor, model.where(F.col("factor") == factor))
+    scores = cells.select(*_CELL, _probability().alias("rejection_probability"))
+    return lookup(sized, scores, _CELL).drop("amount_digits")
 
 
 def _labelled(payments: DataFrame) -> DataFrame:
@@ -46,28 +58,31 @@ def _labelled(payments: DataFrame) -> DataFrame:
     return answered.withColumn("label", has_status(policy.REJECTED).cast("double"))
 
 
-def train(payments: DataFrame, accounts: DataFrame) -> PipelineModel:
-    """Fit the model to the settled and rejected ones among `payments`.
-
-    Half a featureless payment of each outcome is added as a prior, which keeps the fit defined
-    when history is short or one-sided.
-    """
-    observed = _with_features(_labelled(payments), accounts).groupBy(*FEATURES, "label").count()
-    prior = payments.sparkSession.range(2).select(F.col("id").cast("double").alias("label"), F.lit(0.5).alias("count"))
-    cells = materialize(observed.unionByName(prior, allowMissingColumns=True).orderBy(*FEATURES, "label"))
-    (weight,) = cells.agg(F.sum("count")).first()
-    hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=_HASH_BUCKETS)
-    regression = LogisticRegression(weightCol="count", regParam=1 / weight, standardization=False, tol=1e-5)
-    return Pipeline(stages=[hasher, regression]).fit(cells)
-
-
-def score(model: PipelineModel, payments: DataFrame, accounts: DataFrame) -> DataFrame:
-    """`payments` with their `rejection_probability`."""
-    described = _with_features(payments, accounts)
-    probability = F.round(vector_to_array(F.col("probability"))[1], _SCORE_DECIMALS)
-    cells = model.transform(described.select(*FEATURES).distinct())
-    scored = lookup(described, cells.select(*FEATURES, probability.alias("rejection_probability")), FEATURES)
-    return scored.select(*payments.columns, "rejection_probability")
+def _sized(payments: DataFrame) -> DataFrame:
+    return payments.withColumn("amount_digits", F.floor(F.log10(F.greatest(F.abs(AMOUNT), F.lit(1)))).cast(TEXT))
+
+
+def _described(cells: DataFrame, accounts: DataFrame) -> DataFrame:
+    routing, account = F.col("routing_number"), F.col("account_number")
+    details = {
+        "NONE": routing.isNull() & account.isNull(),
+        "ACCOUNT_TOO_LONG": F.length(account) > banking.ACCOUNT_WIDTH,
+        "NO_ROUTING": routing.isNull(),
+        "BAD_ROUTING": ~banking.is_valid_routing(F.trim(routing)),
+        "BAD_ACCOUNT": ~banking.has_account_characters(account),
+        "SOUND": F.lit(True),
+    }
+    levels = {"everyone": F.lit("*"), "bank_details": first_that_applies(details), "bank": banking.institution(routing)}
+    return cells.join(chosen_accounts(accounts), "provider_npi", "left").withColumns({**levels, "log_odds": F.lit(0.0)})
+
+
+def _with_effect(cells: DataFrame, factor: str, effects: DataFrame) -> DataFrame:
+    found = lookup(cells, effects.select(F.col("level").alias(factor), "effect"), [factor])
+    return found.withColumn("log_odds", F.col("log_odds") + F.coalesce("effect", F.lit(0.0))).drop("effect")
+
+
+def _probability() -> Column:
+    return 1 / (1 + F.exp(-F.col("log_odds")))
 
 
 def quality(scored: DataFrame, training: DataFrame) -> DataFrame:

@@ -47,23 +47,31 @@ def price(claims: DataFrame) -> DataFrame:
 
 
 def select_batches(
-    adjudications: DataFrame, accounts: DataFrame, payments: DataFrame, batch_dates: Sequence[date]
+    adjudications: DataFrame,
+    accounts: DataFrame,
+    payments: DataFrame,
+    batch_dates: Sequence[date],
+    latest_first: bool = False,
 ) -> DataFrame:
     """One priced row per unpaid claim, with the `batch_date` of the first batch able to pay it.
 
-    A batch takes a claim's newest payable version that names a provider with an account, even if
-    a later version denies the claim. That version changes only on the first batch date after a new
-    one arrives, so any number of consecutive batches is settled in one pass over the feed. A claim
-    that no batch can pay keeps the `reason` and date of its first attempt.
+    A batch takes a claim's newest payable version that names a provider with an account, even if a
+    later version denies the claim. With `latest_first` only the newest version of all is considered.
+
+    Either choice changes only on the first batch date after a new version arrives, so any number of
+    consecutive batches is settled in one pass over the feed. A claim that no batch can pay keeps
+    the `reason` and date of its first attempt.
     """
     days = sorted(batch_dates)
+    per_day = ["batch_date"] if len(days) > 1 else []
     first_chance = F.coalesce(*(F.when(adjudication_date() <= day, F.lit(day)) for day in days))
-    candidates = attach_bank_details(waiting(adjudications, payments, days[-1]), accounts)
-    candidates = candidates.withColumn("batch_date", first_chance)
-    if len(days) == 1:
-        return price(newest_versions(candidates))
-    attempts = price(newest_versions(candidates, per=["batch_date"]))
-    return first_per_key(attempts, ["claim_id"], [F.col("reason").isNotNull(), "batch_date"])
+    versions = unpaid(adjudicated_by(adjudications, days[-1]), payments).withColumn("batch_date", first_chance)
+    if latest_first:
+        chosen = attach_bank_details(payable(newest_versions(versions, per_day)), accounts)
+    else:
+        chosen = newest_versions(attach_bank_details(payable(versions), accounts), per_day)
+    attempts = price(chosen)
+    return first_per_key(attempts, ["claim_id"], [F.col("reason").isNotNull(), "batch_date"]) if per_day else attempts
 
 
 def ready(priced: DataFrame) -> DataFrame:

@@ -34,11 +34,15 @@ RELEASED = "released"
 
 
 class Disbursement:
-    """The batches of some dates in a store. Every step skips the dates that it has already finished."""
+    """The batches of some dates in a store. Every step skips the dates that it has already finished.
 
-    def __init__(self, store: Store, batch_dates: Iterable[date]):
+    `latest_first` leaves out claims whose newest version no longer supports a payment.
+    """
+
+    def __init__(self, store: Store, batch_dates: Iterable[date], latest_first: bool = False):
         self.store = store
         self.batch_dates = sorted(set(batch_dates))
+        self.latest_first = latest_first
 
     def outstanding(self, step: str) -> list[date]:
         """The dates for which `step` has yet to finish."""
@@ -70,7 +74,7 @@ class Disbursement:
             payments = store.payments.read()
         reserved = store.priced_batches.read(store.dates_done(PRICED) - store.dates_done(RECORDED))
         taken = payments.select("claim_id").unionByName(reserved.select("claim_id"))
-        priced = materialize(selection.select_batches(adjudications, accounts, taken, days))
+        priced = materialize(selection.select_batches(adjudications, accounts, taken, days, self.latest_first))
         store.priced_batches.replace(with_batch_id(selection.ready(priced), run_id), days)
         store.quarantined_claims.replace(selection.quarantined(priced), days)
         self._finish(PRICED, days)
@@ -148,10 +152,16 @@ def require_agreement(audit: DataFrame, payments: DataFrame) -> None:
 
 
 def catch_up(
-    store: Store, inputs: Inputs, first: date, last: date, clock: datetime, originator: Originator
+    store: Store,
+    inputs: Inputs,
+    first: date,
+    last: date,
+    clock: datetime,
+    originator: Originator,
+    latest_first: bool = False,
 ) -> DataFrame:
     """Disburse every business day from `first` to `last` as if each had run on time; return the new payments."""
     store.adopt_payments(inputs.payments)
-    missed = Disbursement(store, business_days(first, last))
+    missed = Disbursement(store, business_days(first, last), latest_first)
     missed.run(inputs, f"scheduled__{first}", clock, originator)
     return missed.recorded_payments()

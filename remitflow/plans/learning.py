@@ -1,27 +1,33 @@
 """Jobs that learn from the past, predict what follows and store how well that went."""
 
+import logging
 from datetime import date, timedelta
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitflow.models import claim_volume, rejection_risk, settlement_lag
 from remitflow.plans.store import Store
 
+log = logging.getLogger(__name__)
+
 
 def _split(payments: DataFrame, first_scored: date) -> tuple[DataFrame, DataFrame]:
     is_earlier = F.col("payment_batch_date") < first_scored
     return payments.where(is_earlier), payments.where(~is_earlier).drop("member_id")
 
 
+def _report(store: Store, name: str, quality: DataFrame) -> None:
+    for figures in store.save(f"quality/{name}", quality).collect():
+        log.info("quality of %s: %s", name, figures.asDict())
+
+
 def score_rejection_risk(store: Store, payments: DataFrame, accounts: DataFrame, first_scored: date) -> DataFrame:
     """Train on batches before a date, store the model, and score the later payments with the stored model."""
     earlier, later = _split(payments, first_scored)
-    model_path = store.path("models/rejection_risk")
-    rejection_risk.train(earlier, accounts).write().overwrite().save(model_path)
-    scored = store.save("scores/rejection_risk", rejection_risk.score(PipelineModel.load(model_path), later, accounts))
-    store.save("quality/rejection_risk", rejection_risk.quality(scored, earlier))
+    model = store.save("models/rejection_risk", rejection_risk.train(earlier, accounts))
+    scored = store.save("scores/rejection_risk", rejection_risk.score(model, later, accounts))
+    _report(store, "rejection_risk", rejection_risk.quality(scored, earlier))
     return scored.select("claim_id", "payment_batch_date", "rejection_probability")
 
 
@@ -30,7 +36,7 @@ def predict_settlement_lags(store: Store, payments: DataFrame, accounts: DataFra
     earlier, later = _split(payments, first_scored)
     model = store.save("models/settlement_lag", settlement_lag.train(earlier, accounts))
     predicted = store.save("scores/settlement_lag", settlement_lag.predict(model, later, accounts))
-    store.save("quality/settlement_lag", settlement_lag.quality(predicted, earlier))
+    _report(store, "settlement_lag", settlement_lag.quality(predicted, earlier))
     return predicted.select("claim_id", "payment_batch_date", "predicted_days")
 
 
@@ -38,5 +44,5 @@ def forecast_claim_volume(store: Store, adjudications: DataFrame, first_day: dat
     """Forecast from `first_day` on, and store the error against the rows that those days really have."""
     forecasts = claim_volume.forecast(adjudications, first_day, horizon_days=horizon_days)
     held_back = claim_volume.daily_volumes(adjudications, first_day, first_day + timedelta(days=horizon_days - 1))
-    store.save("quality/claim_volume", claim_volume.quality(forecasts, held_back))
+    _report(store, "claim_volume", claim_volume.quality(forecasts, held_back))
     return forecasts.drop("baseline_claims")

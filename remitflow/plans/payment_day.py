@@ -27,7 +27,13 @@ log = logging.getLogger(__name__)
 
 
 def run_payment_day(
-    store: Store, inputs: Inputs, batch_date: date, run_id: str, clock: datetime, originator: Originator
+    store: Store,
+    inputs: Inputs,
+    batch_date: date,
+    run_id: str,
+    clock: datetime,
+    originator: Originator,
+    latest_first: bool = False,
 ) -> DataFrame:
     """Disburse a date, apply its responses and reconcile it; return the day's outcome per provider.
 
@@ -35,7 +41,7 @@ def run_payment_day(
     the reconciliation pick up whatever has arrived since. From the bank's cutoff on, an unreleased
     batch is priced but held, and `BatchHeld` is raised. Finance gets its summary in every case.
     """
-    disbursement = Disbursement(store, [batch_date])
+    disbursement = Disbursement(store, [batch_date], latest_first)
     waiting = None
     try:
         store.adopt_payments(inputs.payments)

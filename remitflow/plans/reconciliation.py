@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitflow.functions.dates import day_before, utc_literal
-from remitflow.operators.reconciliation import SUBMITTED_ONLY, exceptions, reconcile
-from remitflow.plans.ingestion import take_ledger_pages
+from remitflow.operators.reconciliation import SUBMITTED_ONLY, classify, counted_payments, exceptions, matched_totals
+from remitflow.plans.ingestion import take_debits, tally_pages
 from remitflow.plans.store import Store
 from remitflow.sources.ledger import pages_bearing_on
 
@@ -31,8 +31,7 @@ def reconcile_date(
 ) -> DataFrame:
     """Reconcile one date, by default the UTC day before the clock, and return its stored rows."""
     day = payment_date or day_before(clock)
-    entries = take_ledger_pages(store, pages_bearing_on(pages, day))
-    store_report(store, reconcile(payments, entries, statuses).where(F.col("payment_date") == day), clock)
+    reconcile_period(store, payments, pages, clock, (day, day), statuses)
     return store.variance_report.read([day])
 
 
@@ -46,7 +45,11 @@ def reconcile_period(
     exceptions_only: bool = False,
 ) -> None:
     """Reconcile all dates, or those from the first to the last of `period`, in one job."""
-    report = reconcile(payments, take_ledger_pages(store, pages), statuses)
     if period:
-        report = report.where(F.col("payment_date").between(*period))
+        payments = payments.where(F.col("payment_batch_date").between(*period))
+        pages = pages_bearing_on(pages, *period)
+    debits = take_debits(store, tally_pages(pages))
+    if period:
+        debits = debits.where(F.col("accounting_date").between(*period))
+    report = classify(matched_totals(counted_payments(payments, statuses), debits))
     store_report(store, exceptions(report) if exceptions_only else report, clock)

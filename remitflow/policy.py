@@ -40,11 +40,15 @@ class VarianceBands:
 
 @dataclass(frozen=True)
 class Originator:
-    """The paying company as a bank file names it. The defaults are placeholders."""
+    """The paying company as a bank file names it. The defaults are placeholders.
+
+    `uniform_width` is for a bank that wants entries and batch control as wide as the other records.
+    """
 
     company_id: str = "1234567890"
     company_name: str = "EXAMPLE HEALTH PLAN"
     payer_tag: str = "EXAMPLE"
+    uniform_width: bool = False
 
 
 STANDARD_BANDS = VarianceBands()

@@ -1,12 +1,14 @@
 """Stored pages of the general ledger as typed journal lines."""
 
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from remitflow.functions.dates import parse_iso_date
+from remitflow.functions.dates import calendar_days, parse_iso_date
 from remitflow.functions.documents import parse_document, unreadable_reason
 from remitflow.schemas import GL_ENTRIES, INT, LEDGER_AMOUNT, QUARANTINED_PAGES, TEXT, schema_of
 from remitflow.sources.documents import read_documents
@@ -15,6 +17,9 @@ from remitflow.sources.documents import read_documents
 _ITEM = schema_of(accountingDate=TEXT, description=TEXT, reference3=TEXT, enteredDebit=TEXT, enteredCredit=TEXT)
 PAGE_DOCUMENT = schema_of(items=ArrayType(_ITEM), hasMore=TEXT)
 
+# Searching a page for more dates than this costs about as much as parsing it.
+_MAX_SEARCHED_DAYS = 31
+
 
 def read_page_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A folder of JSON pages, shaped like `gl_pages`.
@@ -32,15 +37,17 @@ def read_page_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def pages_bearing_on(pages: DataFrame, accounting_date: date) -> DataFrame:
-    """The pages requested for a date or able to hold a line of it, found without parsing them.
+def pages_bearing_on(pages: DataFrame, first: date, last: date) -> DataFrame:
+    """The pages requested for a period or able to hold a line of it, found without parsing them.
 
-    A line may sit on a page of any request date, but then the page spells the date out, unless
-    it hides a digit or hyphen in a JSON escape. Such pages are kept too.
+    A line may sit on a page of any request date, but then the page spells its date out, unless it
+    hides a digit or hyphen in a JSON escape. Such pages are kept too.
     """
-    body = F.col("body")
-    may_mention = body.contains(str(accounting_date)) | body.contains("\\u002") | body.contains("\\u003")
-    return pages.where((F.col("request_date") == accounting_date) | may_mention)
+    days = calendar_days(first, last)
+    if len(days) > _MAX_SEARCHED_DAYS:
+        return pages
+    mentions = (F.col("body").contains(text) for text in [*map(str, days), "\\u002", "\\u003"])
+    return pages.where(reduce(or_, mentions, F.col("request_date").between(first, last)))
 
 
 def open_pages(pages: DataFrame) -> DataFrame:

@@ -45,8 +45,8 @@ def files_of_batch(files: DataFrame, batch_date: date) -> DataFrame:
 def parse_files(files: DataFrame) -> DataFrame:
     """Both kinds of document in one pass: a row per element, and one per file without elements.
 
-    A file delivered twice is read once. Rows that belong in quarantine carry a `reason`; split
-    the result with `accepted` and `faults`.
+    A file delivered twice is read once. Rows that belong in quarantine carry a `reason` and their
+    `file_key`; split the result with `accepted` and `faults`.
     """
     key_parts = F.split("file_key", "/", 3)
     documents = (
@@ -67,10 +67,11 @@ def parse_files(files: DataFrame) -> DataFrame:
         "*", F.posexplode_outer(F.when(is_dated, listed)).alias("position", "element")
     )
     lacks_claim = F.col("position").isNotNull() & F.col("element.claim_id").isNull()
+    reason = F.coalesce("file_fault", F.when(lacks_claim, "MISSING_CLAIM_ID"))
     code = F.coalesce("element.rejection_code", F.lit(policy.UNKNOWN_REJECTION_CODE))
     return elements.select(
         "file_id",
-        "file_key",
+        F.when(reason.isNotNull(), F.col("file_key")).alias("file_key"),
         "position",
         "batch_date",
         "received_at",
@@ -78,7 +79,7 @@ def parse_files(files: DataFrame) -> DataFrame:
         "is_rejection",
         F.when(~is_rejection, parse_iso_date(F.col("element.settlement_date"))).alias("settlement_date"),
         F.when(is_rejection, code).alias("rejection_code"),
-        F.coalesce("file_fault", F.when(lacks_claim, "MISSING_CLAIM_ID")).alias("reason"),
+        reason.alias("reason"),
     )
 
 

@@ -6,18 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from remitflow.functions.money import ledger_total, total
 from remitflow.operators.keyed import stack
-from remitflow.operators.reconciliation import (
-    PROVIDER_DAY,
-    classify,
-    counted_payments,
-    is_claim_payment_line,
-    paid_totals,
-)
+from remitflow.operators.reconciliation import PROVIDER_DAY, classify, counted_payments
+from remitflow.plans.ingestion import take_debits, tally_pages
 from remitflow.plans.store import Store
-from remitflow.schemas import LEDGER_TOTAL, QUARANTINED_PAGES, VARIANCES
-from remitflow.session import materialize
+from remitflow.schemas import AMOUNT, VARIANCES
 from remitflow.sinks.tables import PartitionedTable
-from remitflow.sources.ledger import parse_pages
 from remitflow.streaming.runner import start
 
 
@@ -35,35 +28,21 @@ def start_reconciliation(
     total per date and provider. A micro-batch hands over only the totals that changed.
     """
     report = live_report(store)
-    report.replace(_with_paid_side(report.read(), paid_totals(counted_payments(payments))))
+    report.replace(_with_paid_side(report.read(), counted_payments(payments)))
 
     def handle(changed: DataFrame) -> None:
-        changed = materialize(changed)
-        is_fault = F.col("fault").isNotNull()
-        store.quarantined_pages.insert_absent(changed.where(is_fault).select("fault.*"), ["page_id"])
-        report.merge(changed.where(~is_fault), _with_ledger_side)
+        totals = take_debits(store, changed).withColumnRenamed("accounting_date", "payment_date")
+        report.merge(totals, _with_ledger_side)
 
-    return start(_running_totals(pages), store, "reconciliation", handle, every)
+    return start(tally_pages(pages), store, "reconciliation", handle, every)
 
 
-def _running_totals(pages: DataFrame) -> DataFrame:
-    """Debits per date and provider. An unusable page passes through as a group of its own, its `fault`."""
-    is_fault = F.col("reason").isNotNull()
-    fault = F.when(is_fault, F.struct(*QUARANTINED_PAGES.names))
-    return (
-        parse_pages(pages)
-        .where(is_fault | is_claim_payment_line())
-        .groupBy(F.col("accounting_date").alias("payment_date"), "provider_npi", fault.alias("fault"))
-        .agg(ledger_total("entered_debit").alias("running_total"))
-    )
+def _with_paid_side(stored: DataFrame, payments: DataFrame) -> DataFrame:
+    both = stack(stored, payments.withColumnRenamed("payment_batch_date", "payment_date")).groupBy(*PROVIDER_DAY)
+    return classify(both.agg(total(AMOUNT).alias("paid_amount"), ledger_total("gl_amount").alias("gl_amount")))
 
 
-def _with_paid_side(stored: DataFrame, paid: DataFrame) -> DataFrame:
-    both = stack(stored.drop("paid_amount"), paid).groupBy(*PROVIDER_DAY)
-    return classify(both.agg(total("paid_amount").alias("paid_amount"), ledger_total("gl_amount").alias("gl_amount")))
-
-
-def _with_ledger_side(stored: DataFrame, changed: DataFrame) -> DataFrame:
-    both = stack(stored, changed).groupBy(*PROVIDER_DAY)
-    booked = F.coalesce(F.max("running_total"), F.max("gl_amount")).cast(LEDGER_TOTAL)
+def _with_ledger_side(stored: DataFrame, totals: DataFrame) -> DataFrame:
+    both = stack(stored, totals).groupBy(*PROVIDER_DAY)
+    booked = F.coalesce(F.max("entered_debit"), F.max("gl_amount"))
     return classify(both.agg(total("paid_amount").alias("paid_amount"), booked.alias("gl_amount")))

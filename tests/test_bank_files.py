@@ -50,6 +50,11 @@ def test_entries_follow_their_smallest_claim_and_nothing_is_cut(spark, store):
     assert files_in(store)["ach/2024-01-15/AC_ACH_20240115.ach"].startswith(f"101 {'42':<10}{'ACME':<23}240115")
 
 
+def test_records_can_all_be_given_the_same_width(spark):
+    lines = ach.file_lines(ach.numbered_entries(claims(spark, [payment("C1")])), Originator(uniform_width=True))
+    assert values(lines, F.length("line")) == [94] * 5
+
+
 def test_no_file_is_written_for_an_empty_batch_or_a_repeated_claim(spark, store):
     assert write_batch_files(store, claims(spark, []), EXAMPLE_ORIGINATOR).isEmpty()
     with pytest.raises(DuplicateKey):

@@ -7,9 +7,9 @@ from remitflow.schemas import AMOUNT
 from tests.rows import DAY, account, inputs_of, payment, values, version
 
 
-def select(spark, versions, accounts=(account(),), payments=(), days=(DAY,)):
+def select(spark, versions, accounts=(account(),), payments=(), days=(DAY,), **options):
     inputs = inputs_of(spark, adjudications=versions, provider_accounts=accounts, payments=payments)
-    return selection.select_batches(inputs.adjudications, inputs.provider_accounts, inputs.payments, days)
+    return selection.select_batches(inputs.adjudications, inputs.provider_accounts, inputs.payments, days, **options)
 
 
 def test_the_newest_payable_version_with_an_account_is_paid(spark):
@@ -28,6 +28,7 @@ def test_the_newest_payable_version_with_an_account_is_paid(spark):
         ("revised", "80"),
         ("tied", "60"),
     ]
+    assert values(select(spark, versions, latest_first=True), "claim_id") == ["revised", "tied"]
 
 
 def test_claims_that_are_paid_late_or_unroutable_are_left_out(spark):

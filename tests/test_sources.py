@@ -109,7 +109,7 @@ def test_no_page_with_a_line_of_the_date_is_skipped(spark):
         page(3, None),
         page(4, [line("C2", day=other)], other),
     ]
-    assert values(ledger.pages_bearing_on(table(spark, "gl_pages", pages), DAY), "page_id") == [1, 2, 3]
+    assert values(ledger.pages_bearing_on(table(spark, "gl_pages", pages), DAY, DAY), "page_id") == [1, 2, 3]
 
 
 def test_ledger_pages_come_from_a_folder(spark, tmp_path):
