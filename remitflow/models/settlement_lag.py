@@ -39,10 +39,12 @@ def predict(model: DataFrame, payments: DataFrame, accounts: DataFrame) -> DataF
         of_level = model.where(F.col("level") == level)
         return of_level.select(F.col("value").alias(level), F.col("median_days").alias(f"{level}_days"))
 
-    known = lookup(_with_levels(payments, accounts), medians("provider_npi"), ["provider_npi"])
+    providers = _with_levels(payments.select("provider_npi").distinct(), accounts)
+    for level in ("provider_npi", "bank"):
+        providers = lookup(providers, medians(level), [level])
     overall = medians("everyone").agg(F.max("everyone_days")).scalar()
     days = F.coalesce("provider_npi_days", "bank_days", overall, F.lit(float(policy.SETTLEMENT_BUSINESS_DAYS)))
-    return lookup(known, medians("bank"), ["bank"]).select(*payments.columns, days.alias("predicted_days"))
+    return lookup(payments, providers.select("provider_npi", days.alias("predicted_days")), ["provider_npi"])
 
 
 def quality(predicted: DataFrame, training: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     a hot key over many tasks. It refuses that split when an aggregation next to the join shares
     the join's partitioning, which is the normal case for a plain equality. A null-safe comparison
     partitions on derived expressions that no aggregation shares, so the split stays possible.
+    Two lookups in a row on the same keys would share them again; join their tables first instead.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]

@@ -12,6 +12,7 @@ from remitflow.schemas import AMOUNT, DATE, PAYMENTS, TEXT
 # A response, a record and a payment describe the same attempt when these columns agree.
 ATTEMPT = ["claim_id", "payment_batch_date"]
 
+# Wording of the subject line that finance receives.
 _SUBJECT = "Claims Payment Batch Complete — %s (%d claims)"
 
 

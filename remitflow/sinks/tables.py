@@ -1,5 +1,6 @@
 """Inserts, upserts and partition replacement on plain Parquet, for one writer at a time."""
 
+import secrets
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
@@ -19,6 +20,9 @@ _STAGED = "_staged"
 _COMPLETE = "_COMPLETE"
 _PUBLISHED = "_PUBLISHED"
 
+# Names the work folder of Hadoop's output committer.
+_ATTEMPT_SETTING = "mapreduce.job.application.attempt.id"
+
 
 class PartitionedTable:
     """A Parquet table partitioned by one column with few values, usually a date.
@@ -67,7 +71,9 @@ class PartitionedTable:
         """
         self._finish_interrupted()
         absent = lookup(rows, self.read(within).select(*key), key, "left_anti")
-        self._writer(absent).parquet(self.path, mode="append")
+        # Appends normally share one work folder, so this one would also commit what a killed one left there.
+        own_attempt = secrets.randbelow(2**31 - 1) + 1
+        self._writer(absent).option(_ATTEMPT_SETTING, own_attempt).parquet(self.path, mode="append")
 
     def replace(self, rows: DataFrame, partitions: Collection[Partition] | None = None) -> None:
         """Replace the partitions that `rows` fall into, each all or nothing.

@@ -31,6 +31,14 @@ def test_the_first_insert_of_a_key_wins(spark, payments):
     assert amounts(payments.read()) == [("C1", "100"), ("C2", "100"), ("C3", "100"), ("c1", "8")]
 
 
+def test_files_left_by_a_killed_insert_are_not_added_by_its_replay(spark, payments):
+    rows = table(spark, "payments", [payment("C4")])
+    finished_task = f"{payments.path}/_temporary/0/task_202401151400000000_0001_m_000000"
+    rows.write.partitionBy("payment_batch_date").parquet(finished_task)
+    payments.insert_absent(rows, ["claim_id"])
+    assert values(payments.read(), "claim_id") == ["C1", "C2", "C3", "C4"]
+
+
 def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, payments):
     untouched = set(Path(payments.path, f"payment_batch_date={NEXT_DAY}").iterdir())
     payments.upsert(table(spark, "payments", [payment("C1", "7"), payment("C4", "8")]), ["claim_id"])
@@ -66,6 +74,6 @@ def test_a_stop_after_the_old_partition_is_gone_loses_nothing(spark, payments, m
     assert amounts(payments.read()) == [("C1", "7"), ("C2", "100"), ("C3", "100")]
     assert amounts(payments.read([NEXT_DAY])) == [("C3", "100")]
 
-    payments.upsert(table(spark, "payments", [payment("C2", "8")]), ["claim_id"])
-    finished = [("C1", "7"), ("C2", "8"), ("C3", "100")]
+    payments.merge(table(spark, "payments", [payment("C4", "8")]), lambda stored, new: stored.unionByName(new))
+    finished = [("C1", "7"), ("C2", "100"), ("C3", "100"), ("C4", "8")]
     assert amounts(payments.read()) == amounts(spark.read.parquet(payments.path)) == finished
