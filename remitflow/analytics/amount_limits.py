@@ -1,6 +1,6 @@
 """Each provider's normal range of payments, found by repeatedly clipping high outliers.
 
-A provider is carried from pass to pass as a count, a sum, a sum of squares and a maximum, all in
+A provider is carried from pass to pass as a count, a sum, a sum of squares and a cutoff, all in
 whole cents. Whole numbers make the test exact, so an amount that lies on the limit stays.
 """
 
@@ -10,38 +10,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from remitflow.functions.money import to_cents
-from remitflow.operators.keyed import lookup
+from remitflow.functions.money import from_cents, to_cents
+from remitflow.operators.keyed import lookup, stack
 from remitflow.schemas import AMOUNT, DOLLARS, INT, LONG
-from remitflow.session import materialize
+from remitflow.session import materialize, repeat
 
 _WHOLE = DecimalType(38, 0)
-_PASSES_PER_CHECKPOINT = 5
 
 
 def normal_ranges(payments: DataFrame, min_payments: int = 20, deviations: int = 3, max_passes: int = 10) -> DataFrame:
     """Describe the positive amounts that remain once those above the mean plus `deviations` are removed."""
     positive = payments.where(F.col(AMOUNT) > 0)
     tallies = materialize(positive.groupBy("provider_npi", to_cents(F.col(AMOUNT)).alias("cents")).count())
-    moments = [F.sum(term).alias(name) for name, term in _moment_terms().items()]
-    kept = (
+    kept = materialize(
         tallies.groupBy("provider_npi")
-        .agg(*moments, F.max("cents").alias("largest"))
+        .agg(*(F.sum(term).alias(name) for name, term in _moment_terms().items()), F.max("cents").alias("cutoff"))
         .withColumns({"payment_count": F.col("kept_count"), "rounds": F.lit(0)})
         .where(F.col("payment_count") >= min_payments)
     )
-    clip = _clipping_pass(tallies, deviations)
-    for passes in range(1, max_passes + 1):
-        kept = clip(kept)
-        if passes % _PASSES_PER_CHECKPOINT == 0:
-            kept = materialize(kept)
-    return kept.select(
+    kept = repeat(_clipping_pass(stack(tallies, kept.select("provider_npi")), deviations), kept, max_passes)
+
+    largest = F.max(F.when(F.col("cents") <= F.col("cutoff"), F.col("cents")))
+    maxima = lookup(tallies, kept, ["provider_npi"]).groupBy("provider_npi").agg(largest.alias("largest"))
+    return kept.join(maxima, "provider_npi").select(
         "provider_npi",
         "payment_count",
         "kept_count",
         "rounds",
         (F.col("sum").cast("double") / F.col("kept_count") / 100).alias("kept_mean"),
-        (F.col("largest").cast(_WHOLE) / 100).cast(DOLLARS).alias("kept_max"),
+        from_cents(F.col("largest"), DOLLARS).alias("kept_max"),
         (_limit(deviations) / 100).alias("upper_limit"),
     )
 
@@ -51,20 +48,22 @@ def _moment_terms() -> dict[str, Column]:
     return {"kept_count": copies, "sum": cents * copies, "sum_of_squares": cents * cents * copies}
 
 
-def _clipping_pass(tallies: DataFrame, deviations: int) -> Callable[[DataFrame], DataFrame]:
-    """One pass over the amounts. A provider's cutoff is worked out once, and only removed amounts are summed."""
-    cents, cutoff = F.col("cents"), F.least(_cutoff(deviations), "largest").alias("cutoff")
-    is_removed = (cents > F.col("cutoff")) & (cents <= F.col("largest"))
+def _clipping_pass(amounts: DataFrame, deviations: int) -> Callable[[DataFrame], DataFrame]:
+    """One pass, which lowers each provider's cutoff and subtracts the few amounts that this removes.
+
+    `amounts` has one blank row per provider, to carry those through that lose nothing.
+    """
+    cents, lowered = F.col("cents"), F.least(_cutoff(deviations), "cutoff").alias("lowered")
+    matters = cents.isNull() | ((cents > F.col("lowered")) & (cents <= F.col("cutoff")))
     remaining = [
-        (F.first(name) - F.coalesce(F.sum(F.when(is_removed, term)), F.lit(0))).alias(name)
-        for name, term in _moment_terms().items()
+        *((F.first(name) - F.coalesce(F.sum(term), F.lit(0))).alias(name) for name, term in _moment_terms().items()),
+        (F.first("rounds") + (F.count(cents) > 0).cast(INT)).alias("rounds"),
+        F.first("lowered").alias("cutoff"),
     ]
-    largest = F.max(F.when(cents <= F.col("cutoff"), cents)).alias("largest")
-    passes = (F.first("rounds") + F.some(is_removed).cast(INT)).alias("rounds")
 
     def clip(kept: DataFrame) -> DataFrame:
-        amounts = lookup(tallies, kept.select("*", cutoff), ["provider_npi"], "inner")
-        return amounts.groupBy("provider_npi", "payment_count").agg(*remaining, largest, passes)
+        removed = lookup(amounts, kept.select("*", lowered), ["provider_npi"]).where(matters)
+        return removed.groupBy("provider_npi", "payment_count").agg(*remaining)
 
     return clip
 

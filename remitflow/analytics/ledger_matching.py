@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from remitflow import policy
+from remitflow.functions.findings import first_that_applies
 from remitflow.functions.identifiers import named_claim
 from remitflow.functions.money import ledger_total
+from remitflow.functions.states import is_returned
+from remitflow.operators.fact import attach_marks, latest_marks
 from remitflow.operators.keyed import first_per_key, stack
 from remitflow.operators.ordered import number_rows
-from remitflow.operators.reconciliation import matched_totals
+from remitflow.operators.reconciliation import MATCHED, matched_totals
 from remitflow.schemas import AMOUNT, LEDGER_GAP, LEDGER_TOTAL
 from remitflow.session import materialize
 
@@ -60,6 +63,47 @@ def match_payments(payments: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def disputed_marks(payments: DataFrame, lines: DataFrame, marks: DataFrame) -> DataFrame:
+    """Payments on which finance's latest mark and the ledger's own lines disagree.
+
+    A payment is booked when its line is less than a cent off, which allows for an unrounded
+    posting. Findings are a matched mark without a line or with a wrong one, and a booked payment
+    that finance could close.
+    """
+    is_marked = F.col("gl_reconciliation_status").eqNullSafe(MATCHED)
+    is_booked = F.abs("amount_difference") * 100 < 1
+    finding = first_that_applies(
+        {
+            "MATCHED_WITHOUT_LINE": is_marked & F.col("page_id").isNull(),
+            "MATCHED_WITH_OTHER_AMOUNT": is_marked & ~is_booked,
+            "BOOKED_BUT_NOT_MATCHED": ~is_marked & is_booked,
+        }
+    )
+    evidence = ["gl_reconciliation_status", "page_id", "position", "amount_difference"]
+    return (
+        attach_marks(payments, latest_marks(marks))
+        .join(match_payments(payments, lines), "claim_id")
+        .select("claim_id", "ach_batch_id", AMOUNT, finding.alias("finding"), *evidence)
+        .dropna(subset="finding")
+    )
+
+
+def uncredited_returns(payments: DataFrame, lines: DataFrame) -> DataFrame:
+    """Rejected and reversed payments that the ledger still shows as spent, because no credit undid their debit."""
+    booked = lines.groupBy(named_claim(F.col("description")).alias("claim_id")).agg(
+        ledger_total("entered_debit").alias("debited"),
+        ledger_total("entered_credit").alias("credited"),
+        F.max("accounting_date").alias("last_posting_date"),
+    )
+    return (
+        payments.where(is_returned())
+        .select("claim_id", "provider_npi", "payment_batch_date", "payment_status")
+        .join(booked, "claim_id")
+        .withColumn("overstated", (F.col("debited") - F.col("credited")).cast(LEDGER_GAP))
+        .where(F.col("overstated") * 100 >= 1)
+    )
+
+
 def duplicate_postings(lines: DataFrame, payments: DataFrame) -> DataFrame:
     """Payments that at least two ledger debits name, and how much too much was booked."""
     postings = (

@@ -15,7 +15,7 @@ from remitflow.functions.states import has_status, is_live
 from remitflow.operators.accounts import owned
 from remitflow.operators.keyed import lookup, stack
 from remitflow.schemas import AMOUNT
-from remitflow.session import materialize
+from remitflow.session import materialize, repeat
 
 _ACCOUNT = ["routing_number", "account_number"]
 
@@ -87,7 +87,7 @@ def payee_groups(accounts: DataFrame, payments: DataFrame) -> DataFrame:
     """
     holdings = owned(accounts).where((F.col("routing_number") != "") & (F.col("account_number") != ""))
     first_holders = holdings.groupBy(*_ACCOUNT).agg(F.min("provider_npi").alias("other"))
-    edges = lookup(holdings.withColumnRenamed("provider_npi", "node"), first_holders, _ACCOUNT, "inner")
+    edges = lookup(holdings.withColumnRenamed("provider_npi", "node"), first_holders, _ACCOUNT)
     components = connected_components(edges).withColumnRenamed("node", "provider_npi")
 
     listed = owned(accounts).select("provider_npi", F.lit(True).alias("is_listed"))
@@ -109,7 +109,7 @@ def payee_groups(accounts: DataFrame, payments: DataFrame) -> DataFrame:
         F.sum("accounts").alias("group_accounts"),
         total("paid").alias("group_paid_amount"),
     )
-    return lookup(members.select("provider_npi", "component"), groups, ["component"], "inner").drop("component")
+    return lookup(members.select("provider_npi", "component"), groups, ["component"]).drop("component")
 
 
 def propagate_risk(payments: DataFrame, passes: int = 10, own_weight: float = 0.5) -> DataFrame:
@@ -120,24 +120,18 @@ def propagate_risk(payments: DataFrame, passes: int = 10, own_weight: float = 0.
     """
     base = materialize(payments.groupBy("provider_npi").agg(share(has_status(policy.REVERSED)).alias("base_risk")))
     pairs = payments.select("provider_npi", "member_id").dropna().distinct()
-    links = materialize(lookup(pairs, base, ["provider_npi"], "inner"))
+    links = materialize(lookup(pairs, base, ["provider_npi"]))
 
     member_count = F.count("*").alias("member_count")
-    blended = own_weight * F.col("base_risk") + (1 - own_weight) * F.avg("member_score")
-    scores = links.groupBy("provider_npi").agg(member_count, F.max("base_risk").alias("risk_score"))
-    for _ in range(passes):
-        members = (
-            lookup(links, scores.select("provider_npi", "risk_score"), ["provider_npi"], "inner")
-            .groupBy("member_id")
-            .agg(F.avg("risk_score").alias("member_score"))
-        )
-        scores = materialize(
-            lookup(links, members, ["member_id"], "inner")
-            .groupBy("provider_npi", "base_risk")
-            .agg(member_count, blended.alias("risk_score"))
-            .drop("base_risk")
-        )
-    return base.join(scores, "provider_npi", "left").select(
+    blended = (own_weight * F.max("base_risk") + (1 - own_weight) * F.avg("member_score")).alias("risk_score")
+
+    def spread(scores: DataFrame) -> DataFrame:
+        sent = lookup(links, scores.select("provider_npi", "risk_score"), ["provider_npi"])
+        members = sent.groupBy("member_id").agg(F.avg("risk_score").alias("member_score"))
+        return lookup(links, members, ["member_id"]).groupBy("provider_npi").agg(member_count, blended)
+
+    start = links.groupBy("provider_npi").agg(member_count, F.max("base_risk").alias("risk_score"))
+    return base.join(repeat(spread, start, passes), "provider_npi", "left").select(
         "provider_npi",
         F.coalesce("member_count", F.lit(0)).alias("member_count"),
         "base_risk",

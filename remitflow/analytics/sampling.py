@@ -5,9 +5,10 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from remitflow.functions.money import from_cents, to_cents
 from remitflow.operators.keyed import lookup
 from remitflow.operators.ordered import scan_in_order
-from remitflow.schemas import AMOUNT, DOLLAR_TOTAL
+from remitflow.schemas import AMOUNT
 
 _STRATUM = ["payment_batch_date", "payment_status"]
 _LOT_BITS = 10
@@ -16,17 +17,21 @@ _LOT_BITS = 10
 def monetary_unit_sample(payments: DataFrame, start: Decimal, interval: Decimal) -> DataFrame:
     """The payments that hold a selection point when all positive amounts are laid end to end.
 
-    The points are `start` and every `interval` after it, so each dollar has the same chance.
+    The points are `start` and every `interval` after it, both in whole cents, so each dollar has
+    the same chance.
     """
+    first_point, step = int(start * 100), int(interval * 100)
 
-    def points_up_to(position: Column) -> Column:
-        return F.when(position < start, 0).otherwise(F.call_function("div", position - start, F.lit(interval)) + 1)
+    def points_up_to(cents: Column) -> Column:
+        return F.when(cents < first_point, 0).otherwise(F.call_function("div", cents - first_point, F.lit(step)) + 1)
 
     positive = payments.where(F.col(AMOUNT) > 0).select("claim_id", "payment_batch_date", "provider_npi", AMOUNT)
-    laid_out = scan_in_order(positive, [], ["payment_batch_date", "claim_id"], totals={"running_total": F.col(AMOUNT)})
-    end = F.col("running_total").cast(DOLLAR_TOTAL)
-    hits = points_up_to(end) - points_up_to(end - F.col(AMOUNT))
-    return laid_out.withColumns({"running_total": end, "hits": hits}).where(F.col("hits") > 0)
+    cents, end = F.col("cents"), F.col("end")
+    in_cents = positive.withColumn("cents", to_cents(F.col(AMOUNT)))
+    laid_out = scan_in_order(in_cents, [], ["payment_batch_date", "claim_id"], totals={"end": cents})
+    hits = points_up_to(end) - points_up_to(end - cents)
+    selected = laid_out.where(hits > 0)
+    return selected.select(*positive.columns, from_cents(end).alias("running_total"), hits.alias("hits"))
 
 
 def stratified_sample(payments: DataFrame, seed: int, one_in: int = 50) -> DataFrame:

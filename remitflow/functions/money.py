@@ -1,5 +1,7 @@
 """Exact arithmetic on dollar amounts."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -22,6 +24,11 @@ def to_cents(amount: Column) -> Column:
     return (amount * 100).cast(LONG)
 
 
+def from_cents(cents: Column, kind: DecimalType = DOLLAR_TOTAL) -> Column:
+    """Whole cents as exact dollars."""
+    return (cents * Decimal("0.01")).cast(kind)
+
+
 def dollar_text(amount: Column | str) -> Column:
     """An amount for people to read, such as `$12,345.60`."""
     return F.concat(F.lit("$"), F.format_number(F.bround(amount, 2), 2))

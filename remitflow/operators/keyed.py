@@ -54,9 +54,12 @@ def newest_row(time: str, ties: Sequence[str]) -> Column:
     Use it where other aggregates of the same key are needed, to get all in one shuffle.
     """
     age = F.lit("1970-01-01").cast(UTC_TIME) - F.col(time).cast(UTC_TIME)
-    criteria = [age, *map(F.col, ties)]
-    precedence = F.struct(*(part for criterion in criteria for part in (criterion.isNull(), criterion)))
-    return F.min_by(F.struct(*ties, time), precedence)
+    criteria = {"_age": age, **{name: F.col(name) for name in ties}}
+    # Structs compare with nulls first, so each value is preceded by whether it is null.
+    fields = []
+    for name, value in criteria.items():
+        fields += [value.isNull().alias(f"no_{name}"), value.alias(name)]
+    return F.min(F.struct(*fields, time)).dropFields("_age", *(f"no_{name}" for name in criteria))
 
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:

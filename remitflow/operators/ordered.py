@@ -78,7 +78,8 @@ def scan_in_order(
         (inside + F.coalesce(name, F.lit(0)) if name in totals else F.coalesce(inside, name)).alias(name)
         for name, inside in walk(_SLICE, *keys).items()
     )
-    return sliced.join(F.broadcast(carried), [_SLICE, _GROUP], "left").select(*rows.columns, *stitched)
+    one_per_task = sliced.repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _SLICE)
+    return one_per_task.join(F.broadcast(carried), [_SLICE, _GROUP], "left").select(*rows.columns, *stitched)
 
 
 def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -6,6 +6,7 @@ differently, so an encrypted column cannot be joined or grouped on.
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,4 +35,4 @@ def _secret(rows: DataFrame, key: bytes) -> Column:
     """The key as a one-row subquery. A literal would be printed in query plans and event logs."""
     if len(key) != KEY_BYTES:
         raise ValueError(f"an AES-256 key has {KEY_BYTES} bytes, not {len(key)}")
-    return rows.sparkSession.createDataFrame([(key,)], "key binary").scalar()
+    return rows.sparkSession.createDataFrame(pa.table({"key": [key]})).scalar()

@@ -32,7 +32,7 @@ def remittance_pages(payments: DataFrame, page_size: int = PAGE_SIZE) -> DataFra
     transfers = lines.groupBy(*_TRANSFER).agg(
         page_of(F.count("*")).alias("page_count"), total("amount").alias("transfer_amount")
     )
-    return lookup(pages, transfers, _TRANSFER, "inner").select(
+    return lookup(pages, transfers, _TRANSFER).select(
         *_TRANSFER,
         "page_no",
         "page_count",

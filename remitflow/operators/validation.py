@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from remitflow import policy
 from remitflow.functions import banking
 from remitflow.functions.ach_records import ENTRY_CENTS_WIDTH
-from remitflow.functions.findings import all_that_apply
+from remitflow.functions.findings import all_that_apply, first_that_applies
 from remitflow.functions.states import is_payable
 from remitflow.operators.accounts import owned
 from remitflow.operators.keyed import lookup, repeated_keys
@@ -20,9 +20,12 @@ def faulty_adjudications(adjudications: DataFrame) -> DataFrame:
     """Each distinct row of the claim feed that breaks a rule, with its `copies` and its `rules`."""
     moment = ["claim_id", "adjudicated_at"]
     versions = adjudications.groupBy(*ADJUDICATIONS.names).agg(F.count("*").alias("copies"))
-    ties = versions.groupBy(*moment).agg(F.count("adjudicated_at").alias("tied")).where(F.col("tied") > 1)
-    checked = lookup(versions, ties, moment).withColumn("rules", all_that_apply(_adjudication_rules()))
-    return checked.where(F.size("rules") > 0).drop("tied")
+    # Reading `copies` here too keeps both uses of `versions` alike, so that they share one shuffle.
+    is_timed_version = F.col("adjudicated_at").isNotNull() & (F.col("copies") > 0)
+    ties = versions.groupBy(*moment).agg(F.count_if(is_timed_version).alias("tied")).where(F.col("tied") > 1)
+    rules = _adjudication_rules()
+    faulty = lookup(versions, ties, moment).where(first_that_applies(rules).isNotNull())
+    return faulty.withColumn("rules", all_that_apply(rules)).drop("tied")
 
 
 def _adjudication_rules() -> dict[str, Column]:
@@ -115,3 +118,20 @@ def fetch_completeness(pages: DataFrame) -> DataFrame:
     ends_as_announced = F.col("first_final_page").eqNullSafe(last) & ~F.col("last_continued_page").eqNullSafe(last)
     is_complete = (F.col("missing_pages") == 0) & (F.col("bad_pages") == 0) & ends_as_announced
     return fetches.withColumn("is_complete", is_complete).drop("first_final_page", "last_continued_page")
+
+
+def refetch_plan(fetches: DataFrame, requests_per_minute: int = policy.LEDGER_REQUESTS_PER_MINUTE) -> DataFrame:
+    """Per date with incomplete fetches: the least that repeating them costs at the ledger's request limit."""
+    is_incomplete = ~F.col("is_complete")
+    requests = F.sum(F.when(is_incomplete, F.greatest("last_page_no", F.lit(1))))
+    return (
+        fetches.groupBy("request_date")
+        .agg(
+            F.count("*").alias("fetch_count"),
+            F.count_if(is_incomplete).alias("incomplete_fetches"),
+            F.sum(F.col("missing_pages") + F.col("bad_pages")).alias("lost_pages"),
+            requests.alias("requests"),
+            F.ceil(requests / requests_per_minute).alias("minutes"),
+        )
+        .where(F.col("incomplete_fetches") > 0)
+    )

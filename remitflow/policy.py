@@ -21,6 +21,9 @@ UNKNOWN_REJECTION_CODE = "UNKNOWN"
 # How the description of a ledger line for a claim payment begins.
 CLAIM_PAYMENT_PREFIX = "CLAIM PAYMENT"
 
+# How many pages the ledger service hands out per minute.
+LEDGER_REQUESTS_PER_MINUTE = 100
+
 # Service levels. Hours of the day are wall-clock hours in the bank's time zone.
 BANK_TIME_ZONE = "America/New_York"
 SUBMISSION_CUTOFF_HOUR = 17

@@ -25,6 +25,11 @@ def gl_fetch_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.fetch_completeness(tables(spark, data_dir).gl_pages)
 
 
+def gl_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say which dates to fetch again, and how many requests and minutes that takes at the ledger's rate limit."""
+    return validation.refetch_plan(gl_fetch_completeness(spark, data_dir))
+
+
 def gl_reconciliation_job(
     spark: SparkSession, data_dir: str, payment_date: date | None = None, clock: datetime = datetime(2024, 3, 29, 12)
 ) -> DataFrame:

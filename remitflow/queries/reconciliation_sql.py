@@ -24,6 +24,13 @@ FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS document, max(page_n
 GROUP BY fetch_id
 """
 
+GL_REFETCH_PLAN = f"""
+SELECT request_date, count(*) AS fetch_count, count(*) FILTER (NOT is_complete) AS incomplete_fetches,
+       sum(missing_pages + bad_pages)::BIGINT AS lost_pages,
+       (sum(greatest(last_page_no, 1)) FILTER (NOT is_complete))::BIGINT AS requests, (requests + 99) // 100 AS minutes
+FROM ({GL_FETCH_COMPLETENESS}) GROUP BY request_date HAVING NOT bool_and(is_complete)
+"""
+
 GL_RECONCILIATION_JOB = f"""
 SELECT {_REPORT}, TIMESTAMP '2024-03-29 12:00:00' AS reconciled_at
 FROM {reconciled()} WHERE payment_date = DATE '2024-03-28'

@@ -47,6 +47,18 @@ def duplicate_gl_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger_matching.duplicate_postings(ledger_lines(inputs), inputs.payments)
 
 
+def gl_mark_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test finance's marks, which the payment fact trusts, against the ledger's own lines."""
+    inputs = tables(spark, data_dir)
+    return ledger_matching.disputed_marks(inputs.payments, ledger_lines(inputs), inputs.gl_claim_status)
+
+
+def uncredited_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find returned payments that the ledger still shows as spent, which overstates claim costs."""
+    inputs = tables(spark, data_dir)
+    return ledger_matching.uncredited_returns(inputs.payments, ledger_lines(inputs))
+
+
 def gl_fifo_clearing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clear each provider's payments against its debits, oldest first, and show what stays open."""
     inputs = tables(spark, data_dir)

@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of the variance queries."""
 
-from remitflow.queries.common_sql import AMOUNT, CLAIM_LINES, LIVE, RETURNED, booked, dollars, reconciled
+from remitflow.queries.common_sql import AMOUNT, CLAIM_LINES, LATEST_MARKS, LIVE, RETURNED, booked, dollars, reconciled
 
 VARIANCE_CAUSES = f"""
 WITH parts AS (
@@ -101,6 +101,24 @@ FROM {CLAIM_LINES} JOIN payments p USING (claim_id) WHERE entered_debit > 0
 GROUP BY claim_id, p.provider_npi, {AMOUNT} HAVING count(*) >= 2
 """
 
+GL_MARK_AUDIT = f"""
+SELECT claim_id, ach_batch_id, {AMOUNT},
+       CASE WHEN gl_reconciliation_status = 'MATCHED' THEN
+                 CASE WHEN match_type = 'NONE' THEN 'MATCHED_WITHOUT_LINE'
+                      WHEN abs(amount_difference) >= 0.01 THEN 'MATCHED_WITH_OTHER_AMOUNT' END
+            WHEN abs(amount_difference) < 0.01 THEN 'BOOKED_BUT_NOT_MATCHED' END AS finding,
+       gl_reconciliation_status, page_id, position, amount_difference
+FROM payments JOIN ({CLAIM_GL_MATCH}) USING (claim_id) LEFT JOIN {LATEST_MARKS} USING (claim_id, ach_batch_id)
+WHERE finding IS NOT NULL
+"""
+
+UNCREDITED_RETURNS = f"""
+SELECT claim_id, p.provider_npi, payment_batch_date, payment_status, {booked("entered_debit")} AS debited,
+       {booked("entered_credit")} AS credited, max(accounting_date) AS last_posting_date,
+       (debited - credited)::DECIMAL(35, 6) AS overstated
+FROM payments p JOIN {CLAIM_LINES} USING (claim_id) WHERE {RETURNED} GROUP BY 1, 2, 3, 4 HAVING overstated >= 0.01
+"""
+
 GL_FIFO_CLEARING = f"""
 WITH paid AS (
     SELECT provider_npi, payment_batch_date AS payment_date, sum({AMOUNT})::DECIMAL(34, 6) AS size,

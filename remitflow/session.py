@@ -2,13 +2,14 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from remitflow.errors import RemitflowError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_PASSES_PER_CHECKPOINT = 2
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -53,3 +54,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, cutting their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def repeat(step: Callable[[DataFrame], DataFrame], state: DataFrame, times: int) -> DataFrame:
+    """Apply `step` a number of times, with a checkpoint after every other pass and after the last.
+
+    Passes between two checkpoints form one plan, so a table that each of them joins is shuffled only
+    once. `step` must use its argument only once, or that plan doubles with every pass.
+    """
+    for done in range(1, times + 1):
+        state = step(state)
+        if done % _PASSES_PER_CHECKPOINT == 0 or done == times:
+            state = materialize(state)
+    return state
