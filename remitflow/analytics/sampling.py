@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from remitflow.functions.money import from_cents, to_cents
 from remitflow.operators.keyed import lookup
-from remitflow.operators.ordered import scan_in_order
+from remitflow.operators.ordered import number_rows, scan_in_order
 from remitflow.schemas import AMOUNT
+from remitflow.session import materialize
 
 _STRATUM = ["payment_batch_date", "payment_status"]
 _LOT_BITS = 10
@@ -39,7 +40,7 @@ def stratified_sample(payments: DataFrame, seed: int, one_in: int = 50) -> DataF
 
     Every payment gets a seeded lottery ticket and the lowest tickets win. The tickets' leading bits
     divide a stratum into lots; counting the lots first shows which few can hold a winner, and only
-    those are ranked, each on its own.
+    those are ranked.
     """
     ticket = F.xxhash64(F.lit(seed), "claim_id")
     tickets = payments.select(
@@ -58,10 +59,9 @@ def stratified_sample(payments: DataFrame, seed: int, one_in: int = 50) -> DataF
         .withColumn("sample_size", F.ceil(F.col("stratum_size") / one_in))
         .where(F.col("ahead") < F.col("sample_size"))
     )
-    place = F.col("ahead") + F.row_number().over(Window.partitionBy(*_STRATUM, "lot").orderBy("ticket", "claim_id"))
+    contenders = materialize(lookup(tickets, winning_lots, [*_STRATUM, "lot"], "inner"))
     return (
-        lookup(tickets, winning_lots, [*_STRATUM, "lot"], "inner")
-        .withColumn("place", place)
+        number_rows(contenders, _STRATUM, ["ticket", "claim_id"], "place")
         .where(F.col("place") <= F.col("sample_size"))
         .select("claim_id", *_STRATUM, AMOUNT, "stratum_size", "sample_size")
     )

@@ -15,6 +15,8 @@ _REGISTER_BITS = 14
 _QUANTILE_SKETCH_SIZE = 8192
 # Tracking this many items bounds a frequency's error by about 0.02 percent of all rows.
 _TRACKED_ITEMS = 10_000
+# Large sketches of few groups are merged in two steps, so that no task receives one from every scanning task.
+_MERGE_LANES = 512
 
 
 def _distinct_sketch(name: str) -> Column:
@@ -22,6 +24,10 @@ def _distinct_sketch(name: str) -> Column:
     return F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), _REGISTER_BITS)
 
 
+def _in_lanes(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+
+
 def members_per_provider(adjudications: DataFrame) -> DataFrame:
     """About how many different members each provider billed for in each month."""
     members = F.hll_sketch_estimate(_distinct_sketch("member_id"))
@@ -63,14 +69,14 @@ def amount_quantiles(adjudications: DataFrame) -> DataFrame:
     Amounts are sketched as whole ten-thousandths, so each result is exactly an amount that occurs.
     """
     unit = 10**UNROUNDED.scale
+    amounts = payable(adjudications).dropna(subset=[AMOUNT, "adjudicated_at"])
+    units = (F.col(AMOUNT) * unit).cast(LONG)
     groups = (
-        payable(adjudications)
-        .dropna(subset=[AMOUNT, "adjudicated_at"])
-        .groupBy(month_start(adjudication_date()).alias("month"), "network_status")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.kll_sketch_agg_bigint((F.col(AMOUNT) * unit).cast(LONG), _QUANTILE_SKETCH_SIZE).alias("sketch"),
-        )
+        _in_lanes(amounts)
+        .groupBy(month_start(adjudication_date()).alias("month"), "network_status", "lane")
+        .agg(F.count("*").alias("rows"), F.kll_sketch_agg_bigint(units, _QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .groupBy("month", "network_status")
+        .agg(F.sum("rows").alias("row_count"), F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"))
     )
     quantiles = {
         f"p{percent}": F.kll_sketch_get_quantile_bigint("sketch", F.lit(percent / 100)).cast("decimal(18,0)") / unit
@@ -81,10 +87,19 @@ def amount_quantiles(adjudications: DataFrame) -> DataFrame:
 
 def heavy_providers(adjudications: DataFrame, min_share: float = 0.004) -> DataFrame:
     """The providers estimated to hold at least `min_share` of the claim feed, without a shuffle by provider."""
-    heaviest = F.call_function("approx_top_k", "provider_npi", F.lit(2 * ceil(1 / min_share)), F.lit(_TRACKED_ITEMS))
+    tracked, places = F.lit(_TRACKED_ITEMS), F.lit(2 * ceil(1 / min_share))
+    sketch = F.call_function("approx_top_k_accumulate", "provider_npi", tracked)
+    heaviest = F.call_function("approx_top_k_estimate", "sketch", places)
     return (
-        adjudications.dropna(subset="provider_npi")
-        .agg(heaviest.alias("heaviest"), F.count("*").alias("total_rows"))
-        .select(F.inline("heaviest").alias("provider_npi", "row_estimate"), "total_rows")
+        _in_lanes(adjudications.dropna(subset="provider_npi"))
+        .groupBy("lane")
+        .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
+        # An ungrouped merge fails on a task without rows; a constant key leaves such tasks out.
+        .groupBy(F.lit("all"))
+        .agg(
+            F.sum("rows").alias("total_rows"),
+            F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"),
+        )
+        .select(F.inline(heaviest).alias("provider_npi", "row_estimate"), "total_rows")
         .where(F.col("row_estimate") >= F.col("total_rows") * min_share)
     )

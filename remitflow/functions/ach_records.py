@@ -13,7 +13,6 @@ from remitflow.functions.identifiers import compact_date
 from remitflow.policy import Originator
 
 RECORD_WIDTH = 94
-ENTRY_TYPE = "6"
 ENTRY_CENTS_WIDTH = 10
 HEADER_LINES = 2
 

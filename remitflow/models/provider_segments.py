@@ -1,5 +1,7 @@
 """Peer groups of providers with similar billing behaviour, found by k-means."""
 
+from math import ceil
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -14,6 +16,7 @@ FEATURES = ["mean_log_amount", "oon_share", "denied_share"]
 
 # Sums of doubles vary in their last digits with the order of addition. Rounding removes that noise.
 _STABLE_DECIMALS = 9
+_PROVIDERS_PER_TASK = 20_000
 
 
 def billing_profiles(adjudications: DataFrame, min_rows: int = 20) -> DataFrame:
@@ -36,16 +39,17 @@ def billing_profiles(adjudications: DataFrame, min_rows: int = 20) -> DataFrame:
 def segment(profiles: DataFrame, segments: int = 4, attempts: int = 3) -> DataFrame:
     """`profiles` with a `segment` number, from the tightest of several k-means runs on standardised features.
 
-    The profiles are sorted and the seeds fixed, so the same input gives the same segments. Segments
-    are numbered by rising typical amount.
+    The seeds and the layout of the rows are fixed, so the same input gives the same segments.
+    Segments are numbered by rising typical amount.
     """
-    profiles = materialize(profiles.orderBy("provider_npi"))
+    profiles = materialize(profiles)
     moments = (F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in FEATURES)
     overall = profiles.agg(F.count("*").alias("size"), *moments).first()
     if overall.size < 2:
         return profiles.withColumn("segment", F.lit(0))
-    standardised = F.array(*(_standardised(name, *overall[name]) for name in FEATURES))
-    points = profiles.withColumn("features", array_to_vector(standardised))
+    standardised = array_to_vector(F.array(*(_standardised(name, *overall[name]) for name in FEATURES)))
+    laid_out = profiles.repartition(ceil(overall.size / _PROVIDERS_PER_TASK), "provider_npi")
+    points = materialize(laid_out.sortWithinPartitions("provider_npi").withColumn("features", standardised))
     runs = (KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points) for seed in range(attempts))
     model = min(runs, key=lambda run: round(run.summary.trainingCost / overall.size, _STABLE_DECIMALS))
 

@@ -47,12 +47,13 @@ def read_back_entries(lines: DataFrame, entries: DataFrame, originator: Originat
     """
     line, trailer = F.col("line"), ach_records.entry_trailer(originator)
     sequence = F.substring_index(line, trailer, -1)
-    written = lines.where(line.startswith(ach_records.ENTRY_TYPE)).select(
+    written = lines.where(line.contains(trailer)).select(
         "batch_date",
         sequence.try_cast(LONG).alias("entry_seq"),
         F.left(line, F.length(line) - F.length(sequence) - len(trailer)).alias("payee_and_cents"),
     )
-    payee = ach_records.entry_payee(F.col("routing_number"), F.col("account_number"))
+    # A faulty account may hold a line break, in which case only its end shares a line with the amount.
+    payee = F.substring_index(ach_records.entry_payee(F.col("routing_number"), F.col("account_number")), "\n", -1)
     text = F.col("payee_and_cents")
     cents = F.when(text.startswith(payee), F.substr(text, F.length(payee) + 1).try_cast(LONG))
     paired = entries.join(written, ["batch_date", "entry_seq"], "full")
@@ -75,7 +76,7 @@ def audit_files(lines: DataFrame, entries: DataFrame, originator: Originator) ->
         )
     )
     line, count, cents = F.col("line"), F.col("entry_count"), F.col("total_cents")
-    controls = lines.where(~line.startswith(ach_records.ENTRY_TYPE)).select("batch_date", "line")
+    controls = lines.where(~line.contains(ach_records.entry_trailer(originator))).select("batch_date", "line")
     states_totals = F.some(line.eqNullSafe(ach_records.batch_control(count, cents, originator))) & F.some(
         line.eqNullSafe(ach_records.file_control(count, cents))
     )

@@ -11,7 +11,7 @@ from remitflow.errors import DuplicateKey
 from remitflow.operators import ach
 from remitflow.plans.bank_files import rebuild_bank_files, recorded_claims, write_batch_files, write_remittances
 from remitflow.policy import EXAMPLE_ORIGINATOR, Originator
-from remitflow.sources.bank_files import audit_files
+from remitflow.sources.bank_files import audit_files, read_lines
 from tests.rows import account, payment, table, values
 
 # Written by hand for one provider owed 123.46. A dot stands for a space.
@@ -51,8 +51,10 @@ def test_entries_follow_their_smallest_claim_and_nothing_is_cut(spark, store):
 
 
 def test_records_can_all_be_given_the_same_width(spark):
-    lines = ach.file_lines(ach.numbered_entries(claims(spark, [payment("C1")])), Originator(uniform_width=True))
+    entries, originator = ach.numbered_entries(claims(spark, [payment("C1")])), Originator(uniform_width=True)
+    lines = ach.file_lines(entries, originator)
     assert values(lines, F.length("line")) == [94] * 5
+    assert values(audit_files(lines, entries, originator), "is_sound") == [True]
 
 
 def test_no_file_is_written_for_an_empty_batch_or_a_repeated_claim(spark, store):
@@ -80,6 +82,14 @@ def test_the_audit_notices_an_altered_file(spark, original, forged, is_sound):
     assert values(audit_files(lines, entries, EXAMPLE_ORIGINATOR), "is_sound") == [is_sound]
 
 
+@pytest.mark.parametrize(("number", "is_sound"), [("12\n34", True), (f"12\n{GOLDEN_FILE.splitlines()[2]}\n", False)])
+def test_a_line_break_in_an_account_cannot_smuggle_in_an_entry(spark, store, number, is_sound):
+    batch = claims(spark, [payment("C1")], [account(number=number)])
+    write_batch_files(store, batch, EXAMPLE_ORIGINATOR)
+    audit = audit_files(read_lines(spark, store.bank_file_folder), ach.numbered_entries(batch), EXAMPLE_ORIGINATOR)
+    assert values(audit, "is_sound") == [is_sound]
+
+
 def test_the_manifest_describes_the_files_even_when_they_are_read_in_pieces(spark, store, configure, many_tasks):
     configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     payments = [payment(f"C{n:02}", str(n), f"2024-01-1{5 + n % 2}", f"P{n}") for n in range(40)]

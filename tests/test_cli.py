@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from remitflow.cli import EXIT_HELD, main
+from remitflow.queries.catalog import all_queries, purpose
 from remitflow.streaming.records import record_states
 from tests.rows import account, confirmation_file, line, page, payment, record, values, version, write_tables
 
@@ -62,3 +63,8 @@ def test_queries_are_listed_and_run_by_name(spark, data, tmp_path, capsys):
     assert "pending_claim_count: Count the payable" in capsys.readouterr().out
     assert main(["query", "pending_claim_count", "--data", data, "--output", str(tmp_path / "out")], spark) == 0
     assert values(spark.read.parquet(str(tmp_path / "out")), "pending_rows") == [1, 1]
+
+
+def test_every_query_is_documented_with_its_purpose():
+    catalog = (Path(__file__).parent.parent / "docs" / "queries.md").read_text()
+    assert [name for name, query in all_queries().items() if f"| `{name}` | {purpose(query)} |" not in catalog] == []
