@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitflow import policy
-from remitflow.analytics.providers import share
+from remitflow.functions.findings import share
 from remitflow.functions.money import total
 from remitflow.functions.states import has_status, is_live
 from remitflow.operators.accounts import owned

@@ -1,10 +1,11 @@
 """Provider profiles, rankings and spikes."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from remitflow import policy
 from remitflow.functions.dates import month_start
+from remitflow.functions.findings import share
 from remitflow.functions.money import or_zero, total
 from remitflow.functions.states import has_status, is_denied, is_live
 from remitflow.operators.keyed import lookup
@@ -44,11 +45,6 @@ def scorecards(adjudications: DataFrame, payments: DataFrame) -> DataFrame:
     return profile.withColumns(or_zero("claim_count", "payment_count", "paid_amount"))
 
 
-def share(condition: Column) -> Column:
-    """Aggregate: the fraction of a group's rows for which `condition` is true."""
-    return F.count_if(condition) / F.count("*")
-
-
 def top_by_month(payments: DataFrame, places: int = 20) -> DataFrame:
     """The best-paid providers of each month, with their share and their rank among all the month before."""
     monthly = materialize(

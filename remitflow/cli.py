@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from remitflow import policy
 from remitflow.errors import BatchHeld, RemitflowError
@@ -20,7 +20,7 @@ from remitflow.plans.ingestion import apply_response_files
 from remitflow.plans.payment_day import run_payment_day
 from remitflow.plans.reconciliation import reconcile_date, reconcile_period
 from remitflow.plans.store import Store
-from remitflow.queries.catalog import all_queries, purpose
+from remitflow.queries.catalog import all_queries, parse_arguments, purpose
 from remitflow.session import build_session
 from remitflow.sources.ledger import read_page_folder
 from remitflow.sources.responses import files_of_batch, read_response_folder
@@ -76,6 +76,14 @@ def _inputs(spark: SparkSession, args: argparse.Namespace) -> Inputs:
     return inputs
 
 
+def _feed(spark: SparkSession, args: argparse.Namespace, table: str) -> DataFrame:
+    if table == "response_files" and args.response_folder:
+        return read_response_folder(spark, args.response_folder, streaming=True)
+    if table == "gl_pages" and args.ledger_folder:
+        return read_page_folder(spark, args.ledger_folder, streaming=True)
+    return open_stream(spark, args.data, table)
+
+
 def _with_payments(spark: SparkSession, args: argparse.Namespace) -> tuple[Store, Inputs]:
     store, inputs = Store(spark, args.store), _inputs(spark, args)
     store.adopt_payments(inputs.payments)
@@ -135,18 +143,19 @@ def _protect(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a streaming job over a folder of Parquet tables, once or at an interval."""
+    """Run a streaming job over Parquet tables or folders of JSON documents, once or at an interval."""
     start, followed, standing = STREAMS[args.job]
     store, inputs = Store(spark, args.store), _inputs(spark, args)
     if start is responses.start_status_updates:
         store.adopt_payments(inputs.payments)
-    feeds = [open_stream(spark, args.data, name) for name in followed]
+    feeds = [_feed(spark, args, name) for name in followed]
     start(store, *feeds, *(getattr(inputs, name) for name in standing), every=args.every).awaitTermination()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query, and write its result as Parquet or show its first rows."""
-    result = all_queries()[args.name](spark, args.data)
+    query = all_queries()[args.name]
+    result = query(spark, args.data, **parse_arguments(query, args.set))
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -205,4 +214,5 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("--data", required=True, help="folder of the input tables, in Parquet")
     query.add_argument("--output", help="new folder for the result")
+    query.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="such as as_of=2024-05-01")
     return parser

@@ -1,4 +1,4 @@
-"""Turning named checks into labels."""
+"""Turning checks into labels and rates."""
 
 from collections.abc import Mapping
 
@@ -20,3 +20,8 @@ def name_of_largest(values: Mapping[str, Column]) -> Column:
     """The name of the largest value; ties go to the first named."""
     largest = F.greatest(*values.values())
     return first_that_applies({name: value == largest for name, value in values.items()})
+
+
+def share(condition: Column) -> Column:
+    """Aggregate: the fraction of a group's rows for which `condition` is true."""
+    return F.count_if(condition) / F.count("*")

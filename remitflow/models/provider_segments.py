@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from remitflow.analytics.providers import share
+from remitflow.functions.findings import share
 from remitflow.functions.states import is_denied
 from remitflow.schemas import AMOUNT
 from remitflow.session import materialize

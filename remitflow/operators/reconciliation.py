@@ -10,7 +10,8 @@ from remitflow.functions.money import dollar_text, ledger_total, total
 from remitflow.functions.states import has_status
 from remitflow.operators.keyed import stack
 from remitflow.policy import STANDARD_BANDS, VarianceBands
-from remitflow.schemas import AMOUNT, LEDGER_GAP, VARIANCES
+from remitflow.schemas import AMOUNT, LEDGER_GAP, QUARANTINED_PAGES, VARIANCES
+from remitflow.sources.ledger import parse_pages
 
 MATCHED = "MATCHED"
 REVIEW = "REVIEW"
@@ -55,6 +56,22 @@ def ledger_totals(lines: DataFrame) -> DataFrame:
     )
 
 
+def tally_pages(pages: DataFrame) -> DataFrame:
+    """Claim payment debits per accounting date and provider, from a table or a stream of pages.
+
+    An unusable page passes through as a group of its own, its `fault`, so one parse serves both
+    the report and the quarantine.
+    """
+    is_fault = F.col("reason").isNotNull()
+    fault = F.when(is_fault, F.struct(*QUARANTINED_PAGES.names))
+    return (
+        parse_pages(pages)
+        .where(is_fault | is_claim_payment_line())
+        .groupBy("accounting_date", "provider_npi", fault.alias("fault"))
+        .agg(ledger_total("entered_debit").alias("entered_debit"))
+    )
+
+
 def matched_totals(payments: DataFrame, lines: DataFrame) -> DataFrame:
     """`paid_totals` beside `ledger_totals` for every date and provider on either side, 0 where one is missing.
 

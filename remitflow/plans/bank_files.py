@@ -7,12 +7,11 @@ from remitflow.errors import ControlMismatch
 from remitflow.functions.identifiers import bank_file_key
 from remitflow.functions.money import or_zero
 from remitflow.operators import ach
-from remitflow.operators.accounts import ACCOUNT, ROUTING, attach_bank_details, usable
+from remitflow.operators.accounts import ACCOUNT, ROUTING
 from remitflow.operators.keyed import require_unique
 from remitflow.operators.remittances import PAGE_SIZE, remittance_pages
 from remitflow.plans.store import Store
 from remitflow.policy import Originator
-from remitflow.schemas import AMOUNT
 from remitflow.session import materialize
 from remitflow.sinks.bank_files import drafted_bank_files, write_bank_files
 from remitflow.sources.bank_files import audit_files, checksums
@@ -26,18 +25,12 @@ def write_batch_files(store: Store, batch: DataFrame, originator: Originator) ->
     return lines
 
 
-def recorded_claims(payments: DataFrame, accounts: DataFrame, how: str = "inner") -> DataFrame:
-    """Recorded payments as priced claims again. Bank details are not stored, so they get today's usable ones."""
-    recorded = payments.select("claim_id", "provider_npi", AMOUNT, F.col("payment_batch_date").alias("batch_date"))
-    return attach_bank_details(recorded, usable(accounts), how)
-
-
 def rebuild_bank_files(store: Store, payments: DataFrame, accounts: DataFrame, originator: Originator) -> DataFrame:
     """Write the file of every recorded batch, check each as read back, and return the stored manifest.
 
     Payments whose provider has no usable account today are left out and quarantined.
     """
-    claims = recorded_claims(payments, accounts, "left")
+    claims = ach.recorded_claims(payments, accounts, "left")
     has_account = F.col(ROUTING).isNotNull()
     left_out = claims.where(~has_account).drop(ROUTING, ACCOUNT).withColumn("reason", F.lit("NO_USABLE_ACCOUNT"))
     skipped = store.save("quarantine/rebuilt_payments", left_out)

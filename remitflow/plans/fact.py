@@ -3,7 +3,6 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from remitflow.operators import fact
 from remitflow.operators.keyed import lookup, require_unique
@@ -28,7 +27,7 @@ def load_fact(store: Store, inputs: Inputs, clock: datetime, lookback_days: int
     A later load concerns few claims, so the versions and marks are cut down to those claims before
     they are ranked.
     """
-    (newest_stored,) = store.payment_fact.read().agg(F.max("payment_batch_date")).first()
+    newest_stored = store.payment_fact.newest_date()
     records = fact.records_due(inputs.payment_records, clock, newest_stored, lookback_days)
     versions, marks = inputs.adjudications, inputs.gl_claim_status
     if newest_stored is not None:

@@ -3,11 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from remitflow.functions.money import ledger_total
 from remitflow.operators.payments import apply_responses, keyed_by_attempt
-from remitflow.operators.reconciliation import is_claim_payment_line
 from remitflow.plans.store import Store
-from remitflow.schemas import QUARANTINED_PAGES
 from remitflow.session import materialize
 from remitflow.sources import ledger, responses
 
@@ -27,22 +24,6 @@ def load_gl_entries(store: Store, pages: DataFrame) -> DataFrame:
     return store.gl_entries.read()
 
 
-def tally_pages(pages: DataFrame) -> DataFrame:
-    """Claim payment debits per accounting date and provider, from a table or a stream of pages.
-
-    An unusable page passes through as a group of its own, its `fault`, so one parse serves both
-    the report and the quarantine.
-    """
-    is_fault = F.col("reason").isNotNull()
-    fault = F.when(is_fault, F.struct(*QUARANTINED_PAGES.names))
-    return (
-        ledger.parse_pages(pages)
-        .where(is_fault | is_claim_payment_line())
-        .groupBy("accounting_date", "provider_npi", fault.alias("fault"))
-        .agg(ledger_total("entered_debit").alias("entered_debit"))
-    )
-
-
 def take_debits(store: Store, tallies: DataFrame) -> DataFrame:
     """Quarantine the faults among rows of `tally_pages` and return the debits."""
     tallies, is_fault = materialize(tallies), F.col("fault").isNotNull()

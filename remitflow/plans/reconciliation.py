@@ -7,8 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitflow.functions.dates import day_before, utc_literal
-from remitflow.operators.reconciliation import SUBMITTED_ONLY, classify, counted_payments, exceptions, matched_totals
-from remitflow.plans.ingestion import take_debits, tally_pages
+from remitflow.operators.reconciliation import (
+    SUBMITTED_ONLY,
+    classify,
+    counted_payments,
+    exceptions,
+    matched_totals,
+    tally_pages,
+)
+from remitflow.plans.ingestion import take_debits
 from remitflow.plans.store import Store
 from remitflow.sources.ledger import pages_bearing_on
 

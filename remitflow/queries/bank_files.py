@@ -49,7 +49,7 @@ def provider_remittances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _recorded_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = tables(spark, data_dir)
-    return bank_files.recorded_claims(inputs.payments, inputs.provider_accounts)
+    return ach.recorded_claims(inputs.payments, inputs.provider_accounts)
 
 
 def ach_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,22 @@
-"""Finding the ready-made queries by name."""
+"""Finding the ready-made queries by name, and giving them arguments as text."""
 
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
+from datetime import date, datetime
+from decimal import Decimal
 from importlib import import_module
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
 from remitflow import queries
+from remitflow.errors import RemitflowError
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+_PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, Decimal: Decimal, int: int, str: str}
+
 
 def all_queries() -> dict[str, Query]:
     """Every public function in this package that takes `spark` and `data_dir`, by name."""
@@ -25,3 +31,27 @@ def all_queries() -> dict[str, Query]:
 def purpose(query: Query) -> str:
     """The first line of a query's description."""
     return inspect.getdoc(query).splitlines()[0]
+
+
+def settable(query: Query) -> dict[str, Callable[[str], object]]:
+    """The query's optional arguments that can be given as text, each with its parser. Lists take commas."""
+    parsers = {}
+    for name, parameter in list(inspect.signature(query).parameters.items())[2:]:
+        kind = parameter.annotation
+        if parse := _PARSERS.get(next(iter(get_args(kind)), kind)):
+            parsers[name] = _each(parse) if get_origin(kind) in (Sequence, tuple) else parse
+    return parsers
+
+
+def _each(parse: Callable[[str], object]) -> Callable[[str], tuple]:
+    return lambda text: tuple(map(parse, text.split(",")))
+
+
+def parse_arguments(query: Query, settings: Iterable[str]) -> dict[str, object]:
+    """Keyword arguments for a query from `name=value` texts."""
+    parsers, arguments = settable(query), {}
+    for name, _, text in (setting.partition("=") for setting in settings):
+        if name not in parsers:
+            raise RemitflowError(f"{query.__name__} has no setting {name!r}; it takes {sorted(parsers)}")
+        arguments[name] = parsers[name](text)
+    return arguments

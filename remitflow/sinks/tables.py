@@ -55,6 +55,11 @@ class PartitionedTable:
         """Whether any partition has been written."""
         return bool(self._stored())
 
+    def newest_date(self) -> date | None:
+        """The latest partition of a table partitioned by date, from folder names alone. For the table's writer."""
+        self._finish_interrupted()
+        return max((date.fromisoformat(path.rpartition("=")[2]) for path in self._stored()), default=None)
+
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that `rows` fall into."""
         return [row[0] for row in rows.select(self.partition_column).distinct().collect()]

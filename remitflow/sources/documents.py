@@ -9,16 +9,19 @@ from remitflow.schemas import LONG, TEXT, UTC_TIME, schema_of
 from remitflow.sources.tables import no_rows
 
 DOCUMENTS = schema_of(document_id=LONG, path=TEXT, modified_at=UTC_TIME, body=TEXT)
+_BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
 
 
-def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per non-empty `.json` file at any depth under `folder`; none if the folder is missing.
+def read_documents(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
+    """One row per non-empty `.json` file at any depth under `folder`, as a table or as a stream of new files.
 
-    The id is a hash of the file's path, so it is the same on every read.
+    A missing folder is an empty table. The id is a hash of the file's path, so it is the same on
+    every read.
     """
-    if not Folder(spark, folder).exists():
+    if not streaming and not Folder(spark, folder).exists():
         return no_rows(spark, DOCUMENTS)
-    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True, pathGlobFilter="*.json")
+    reader = (spark.readStream if streaming else spark.read).format("binaryFile").schema(_BINARY_FILES)
+    files = reader.load(folder, recursiveFileLookup=True, pathGlobFilter="*.json")
     return files.select(
         F.xxhash64("path").alias("document_id"),
         "path",

@@ -21,13 +21,13 @@ PAGE_DOCUMENT = schema_of(items=ArrayType(_ITEM), hasMore=TEXT)
 _MAX_SEARCHED_DAYS = 31
 
 
-def read_page_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_page_folder(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """A folder of JSON pages, shaped like `gl_pages`.
 
     The files of one subfolder are one fetch. The request date is the last folder named like a
     date and the page number the digits that end the file name; each is null if there is none.
     """
-    return read_documents(spark, folder).select(
+    return read_documents(spark, folder, streaming).select(
         F.col("document_id").alias("page_id"),
         F.xxhash64(F.regexp_replace("path", "/[^/]*$", "")).alias("fetch_id"),
         parse_iso_date(F.regexp_extract("path", r".*/(\d{4}-\d{2}-\d{2})/", 1)).alias("request_date"),

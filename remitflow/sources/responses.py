@@ -19,9 +19,9 @@ RESPONSE_DOCUMENT = schema_of(settled_claims=_ELEMENTS, rejected_claims=_ELEMENT
 _ELEMENT_COLUMNS = ["file_id", "position", "batch_date", "received_at", "claim_id"]
 
 
-def read_response_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_response_folder(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """Files laid out as `<folder>/<kind>/<batch date>/<name>.json`, shaped like `response_files`."""
-    return read_documents(spark, folder).select(
+    return read_documents(spark, folder, streaming).select(
         F.col("document_id").alias("file_id"),
         F.substring_index("path", "/", -3).alias("file_key"),
         F.col("modified_at").alias("received_at"),

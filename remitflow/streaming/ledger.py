@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from remitflow.functions.money import ledger_total, total
 from remitflow.operators.keyed import stack
-from remitflow.operators.reconciliation import PROVIDER_DAY, classify, counted_payments
-from remitflow.plans.ingestion import take_debits, tally_pages
+from remitflow.operators.reconciliation import PROVIDER_DAY, classify, counted_payments, tally_pages
+from remitflow.plans.ingestion import take_debits
 from remitflow.plans.store import Store
 from remitflow.schemas import AMOUNT, VARIANCES
 from remitflow.sinks.tables import PartitionedTable

@@ -108,6 +108,13 @@ def deliver(folder, name, rows):
     pq.write_table(arrow_table(name, rows), target / f"part-{len(list(target.iterdir()))}.parquet")
 
 
+def drop_file(folder, response_file):
+    """Write a row of `response_files` as the JSON file that it stands for."""
+    _, key, _, body = response_file
+    (folder / key).parent.mkdir(parents=True)
+    (folder / key).write_text(body.replace(", ", ",\n"))
+
+
 def write_tables(folder, **tables):
     """A data folder holding the given rows; the other tables are empty."""
     for name in INPUT_TABLES:

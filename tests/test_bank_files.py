@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from remitflow.errors import DuplicateKey
 from remitflow.operators import ach
-from remitflow.plans.bank_files import rebuild_bank_files, recorded_claims, write_batch_files, write_remittances
+from remitflow.plans.bank_files import rebuild_bank_files, write_batch_files, write_remittances
 from remitflow.policy import EXAMPLE_ORIGINATOR, Originator
 from remitflow.sources.bank_files import audit_files, read_lines
 from tests.rows import account, payment, table, values
@@ -25,7 +25,7 @@ GOLDEN_FILE = """\
 
 
 def claims(spark, payments, accounts=(account(),)):
-    return recorded_claims(table(spark, "payments", payments), table(spark, "provider_accounts", accounts))
+    return ach.recorded_claims(table(spark, "payments", payments), table(spark, "provider_accounts", accounts))
 
 
 def files_in(store):

@@ -4,11 +4,24 @@ from pathlib import Path
 
 import pytest
 
-from remitflow.cli import EXIT_HELD, main
+from remitflow.cli import EXIT_HELD, EXIT_REFUSED, main
 from remitflow.queries.catalog import all_queries, purpose
 from remitflow.streaming.records import record_states
-from tests.rows import account, confirmation_file, line, page, payment, record, values, version, write_tables
-
+from tests.rows import (
+    account,
+    confirmation_file,
+    drop_file,
+    line,
+    page,
+    payment,
+    record,
+    rejection_file,
+    values,
+    version,
+    write_tables,
+)
+
+DAY = "2024-01-15"
 PAYER = "--company-id 42 --company-name ACME --payer-tag ACME"
 
 
@@ -37,9 +50,7 @@ def test_a_held_day_is_caught_up_answered_and_reconciled(store, job, tmp_path, c
         "ACME_ACH_20240116.ach",
     ]
 
-    _, key, _, body = confirmation_file(1, [("C1", "2024-01-17")])
-    (tmp_path / "inbox" / key).parent.mkdir(parents=True)
-    (tmp_path / "inbox" / key).write_text(body)
+    drop_file(tmp_path / "inbox", confirmation_file(1, [("C1", "2024-01-17")]))
     assert job(f"apply-responses --date 2024-01-15 --response-folder {tmp_path}/inbox") == 0
     assert job("reconcile --clock 2024-01-16T12:00") == 0
     assert "Variance for NPI P1: $100.00" in capsys.readouterr().out
@@ -65,6 +76,22 @@ def test_queries_are_listed_and_run_by_name(spark, data, tmp_path, capsys):
     assert values(spark.read.parquet(str(tmp_path / "out")), "pending_rows") == [1, 1]
 
 
+def test_a_query_takes_other_dates(spark, data, tmp_path):
+    command = f"query unpaid_liability_aging --data {data} --output {tmp_path}/out --set".split()
+    assert main([*command, "year=2024"], spark) == EXIT_REFUSED
+    assert main([*command, "month_ends=2024-01-15,2024-06-30"], spark) == 0
+    owed = spark.read.parquet(str(tmp_path / "out"))
+    assert values(owed, "month_end", "age_band", "claim_count") == [("2024-01-15", "0-7", 1), ("2024-06-30", "61+", 2)]
+
+
+def test_json_files_are_applied_as_they_land_and_an_earlier_rejection_holds(store, job, tmp_path):
+    answers = [rejection_file(1, [("C0", "REJ-01")], "2024-01-12"), confirmation_file(2, [("C0", DAY)], "2024-01-12")]
+    for answer in answers:
+        drop_file(tmp_path / "inbox", answer)
+        assert job(f"stream status-updates --response-folder {tmp_path}/inbox") == 0
+    assert values(store.payments.read(), "payment_status", "settlement_date") == [("REJECTED", DAY)]
+
+
 def test_every_query_is_documented_with_its_purpose():
     catalog = (Path(__file__).parent.parent / "docs" / "queries.md").read_text()
     assert [name for name, query in all_queries().items() if f"| `{name}` | {purpose(query)} |" not in catalog] == []

@@ -10,7 +10,7 @@ from remitflow.plans.ingestion import load_gl_entries, take_responses
 from remitflow.schemas import ADJUDICATIONS, AMOUNT
 from remitflow.sources import ledger, responses
 from remitflow.sources.tables import Inputs, conform
-from tests.rows import DAY, confirmation_file, line, page, rejection_file, table, values, version
+from tests.rows import DAY, confirmation_file, drop_file, line, page, rejection_file, table, values, version
 
 
 def test_unsafe_or_missing_columns_are_refused(spark):
@@ -76,9 +76,8 @@ def test_response_faults_are_quarantined_once_and_spoil_nothing_else(spark, stor
 
 
 def test_responses_come_from_a_folder_and_a_missing_one_is_empty(spark, tmp_path):
-    for _, key, _, body in [confirmation_file(1, [("Cé", "2024-01-17")]), rejection_file(2, [("C2", "REJ-77")])]:
-        (tmp_path / key).parent.mkdir(parents=True)
-        (tmp_path / key).write_text(body.replace(", ", ",\n"))
+    drop_file(tmp_path, confirmation_file(1, [("Cé", "2024-01-17")]))
+    drop_file(tmp_path, rejection_file(2, [("C2", "REJ-77")]))
     files = responses.files_of_batch(responses.read_response_folder(spark, str(tmp_path)), DAY)
     assert values(responses.read_responses(files), "claim_id", "batch_date", "settlement_date", "rejection_code") == [
         ("C2", "2024-01-15", None, "REJ-77"),
