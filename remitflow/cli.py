@@ -64,7 +64,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     return 0
 
 
-def _inputs(spark: SparkSession, args: argparse.Namespace) -> Inputs:
+def _open(spark: SparkSession, args: argparse.Namespace) -> tuple[Store, Inputs]:
+    """The store and the inputs. Once the store has a payments table, that takes the place of the input one."""
+    store = Store(spark, args.store)
     if args.format == "catalog":
         inputs = Inputs.from_catalog(spark, args.data)
     else:
@@ -73,7 +75,9 @@ def _inputs(spark: SparkSession, args: argparse.Namespace) -> Inputs:
         inputs = inputs.replacing(response_files=read_response_folder(spark, args.response_folder))
     if args.ledger_folder:
         inputs = inputs.replacing(gl_pages=read_page_folder(spark, args.ledger_folder))
-    return inputs
+    if store.has_payments():
+        inputs = inputs.replacing(payments=store.payments.read())
+    return store, inputs
 
 
 def _feed(spark: SparkSession, args: argparse.Namespace, table: str) -> DataFrame:
@@ -84,40 +88,37 @@ def _feed(spark: SparkSession, args: argparse.Namespace, table: str) -> DataFram
     return open_stream(spark, args.data, table)
 
 
-def _with_payments(spark: SparkSession, args: argparse.Namespace) -> tuple[Store, Inputs]:
-    store, inputs = Store(spark, args.store), _inputs(spark, args)
-    store.adopt_payments(inputs.payments)
-    return store, inputs
-
-
 def _originator(args: argparse.Namespace) -> policy.Originator:
     return policy.Originator(args.company_id, args.company_name, args.payer_tag, args.uniform_width)
 
 
 def _payment_day(spark: SparkSession, args: argparse.Namespace) -> None:
     """Disburse one date, apply its responses, reconcile it and write the finance summary."""
-    store, run_id = Store(spark, args.store), args.run_id or f"manual__{args.date}"
-    run_payment_day(store, _inputs(spark, args), args.date, run_id, args.clock, _originator(args), args.latest_first)
+    store, inputs = _open(spark, args)
+    run_id = args.run_id or f"manual__{args.date}"
+    run_payment_day(store, inputs, args.date, run_id, args.clock, _originator(args), args.latest_first)
     store.finance_summary.read([args.date]).show(truncate=False, vertical=True)
 
 
 def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
     """Disburse every business day of a range."""
-    store, inputs = Store(spark, args.store), _inputs(spark, args)
+    store, inputs = _open(spark, args)
     paid = catch_up(store, inputs, args.first, args.last, args.clock, _originator(args), args.latest_first)
     paid.groupBy("payment_batch_date").count().orderBy("payment_batch_date").show()
 
 
 def _apply_responses(spark: SparkSession, args: argparse.Namespace) -> None:
     """Update the stored payments from the response files of one batch date, or of all."""
-    store, inputs = _with_payments(spark, args)
+    store, inputs = _open(spark, args)
+    store.adopt_payments(inputs.payments)
     files = inputs.response_files
     apply_response_files(store, files_of_batch(files, args.date) if args.date else files)
 
 
 def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
     """Reconcile the stored payments of a date, by default yesterday, or of a range."""
-    store, inputs = _with_payments(spark, args)
+    store, inputs = _open(spark, args)
+    store.adopt_payments(inputs.payments)
     day = args.date or day_before(args.clock)
     statuses = policy.LIVE_STATUSES if args.count_settled else SUBMITTED_ONLY
     if args.through:
@@ -129,7 +130,7 @@ def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load_fact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring the payment fact up to date, or rebuild it in full."""
-    store, inputs = Store(spark, args.store), _inputs(spark, args)
+    store, inputs = _open(spark, args)
     if args.full:
         build_fact(store, inputs, args.clock)
     else:
@@ -137,15 +138,15 @@ def _load_fact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _protect(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Store a copy of the input payments with encrypted member ids."""
-    encrypted = encrypt_columns(_inputs(spark, args).payments, ["member_id"], args.key_file.read_bytes())
-    Store(spark, args.store).save("protected_payments", encrypted)
+    """Store a copy of the payments with encrypted member ids."""
+    store, inputs = _open(spark, args)
+    store.save("protected_payments", encrypt_columns(inputs.payments, ["member_id"], args.key_file.read_bytes()))
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job over Parquet tables or folders of JSON documents, once or at an interval."""
     start, followed, standing = STREAMS[args.job]
-    store, inputs = Store(spark, args.store), _inputs(spark, args)
+    store, inputs = _open(spark, args)
     if start is responses.start_status_updates:
         store.adopt_payments(inputs.payments)
     feeds = [_feed(spark, args, name) for name in followed]

@@ -56,15 +56,19 @@ class Store:
         rows.write.parquet(self.path(name), mode="overwrite")
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
+    def has_payments(self) -> bool:
+        """Whether the store has taken over the payment history."""
+        return self._progress.exists(_ADOPTED)
+
     def adopt_payments(self, history: DataFrame) -> None:
         """Start the payments table from the payments made so far. Later calls do nothing."""
-        if not self._progress.exists(_ADOPTED):
+        if not self.has_payments():
             self.payments.insert_absent(history, ["claim_id"])
             self._progress.touch(_ADOPTED)
 
     def require_payments(self) -> None:
         """Refuse to work on a store without the payment history, where every claim would look unpaid."""
-        if not self._progress.exists(_ADOPTED):
+        if not self.has_payments():
             raise RemitflowError(f"{self.root} has no payments table yet; call adopt_payments first")
 
     def dates_done(self, step: str) -> set[date]:
