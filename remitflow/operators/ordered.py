@@ -1,13 +1,14 @@
 """Running totals, row numbers and neighbours within groups of any size.
 
 A window puts each group into one task, which fails for a provider with a third of all payments or
-for a table ordered as a whole. So the group sizes are checked first. If all are modest, a plain
-window does the work in one shuffle. Otherwise the rows are range-partitioned by group and order
-into slices of even size, the window runs inside each slice, and the few groups that straddle a
-boundary are stitched together from a summary of at most two rows per slice.
+for a table ordered as a whole. So the group sizes are checked first, and only modest groups get a
+plain window. Large ones are range-partitioned by group and order into slices of even size. The
+window runs inside each slice, and the parts of a group are stitched together from a summary of at
+most two rows per slice.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from remitflow.session import materialize
 # The session setting for the largest group that one task may be given, and its default.
 GROUP_LIMIT_SETTING = "spark.remitflow.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 200_000
+# Up to this many large groups are picked out. If there are more, all groups are sliced.
+MAX_PICKED_GROUPS = 1000
 
 # A group on the limit shows about this many rows in the sample, which gives its size within a tenth.
 _SAMPLED_AT_LIMIT = 100
@@ -25,12 +28,13 @@ _SLICE = "_slice"
 _GROUP = "_group"
 
 
-def has_large_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some group is too large for one task, judged from a sample of the key columns."""
+def large_groups(rows: DataFrame, keys: Sequence[str]) -> list[int] | None:
+    """Key hashes of the groups too large for one task, judged from a sample; None if they are too many to list."""
     limit = int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
     fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(F.count("*").alias("_size"))
-    return not sizes.where(F.col("_size") > limit * fraction).isEmpty()
+    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
+    found = sizes.where(F.col("count") > limit * fraction).take(MAX_PICKED_GROUPS + 1)
+    return [row[0] for row in found] if len(found) <= MAX_PICKED_GROUPS else None
 
 
 def number_rows(
@@ -56,60 +60,72 @@ def scan_in_order(
     the row. `previous` and `following` add a struct of that name with the listed columns of the
     neighbouring row, null at the ends of a group. Without keys the whole table is one group.
     `sized_by` is a cheaper table to check instead of `rows`, whose groups are at least as large.
+    The size check decides only how a group is processed, never what comes out.
     """
-    totals = totals or {}
-
-    def walk(*partition: str) -> dict[str, Column]:
-        inside = Window.partitionBy(*partition).orderBy(*order)
+    walk = _Walk(keys, order, totals or {}, previous, following)
+    large = large_groups(rows if sized_by is None else sized_by, keys) if keys else None
+    if large is None:
+        return walk.in_slices(rows)
+    if not large:
+        return walk.in_windows(rows)
+    is_large = F.xxhash64(*keys).isin(large)
+    return walk.in_slices(rows.where(is_large)).unionByName(walk.in_windows(rows.where(~is_large)))
+
+
+@dataclass(frozen=True)
+class _Walk:
+    """The arguments of `scan_in_order`, and its two ways of working."""
+
+    keys: Sequence[str]
+    order: Sequence[Column | str]
+    totals: Mapping[str, Column]
+    previous: Sequence[str]
+    following: Sequence[str]
+
+    def in_windows(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns(self._within(*self.keys))
+
+    def in_slices(self, rows: DataFrame) -> DataFrame:
+        # Range boundaries are sampled, so the slices are stored once for all the reads below.
+        labels = {_SLICE: F.spark_partition_id(), _GROUP: F.lit(0)}
+        sliced = materialize(rows.repartitionByRange(*self.keys, *self.order).withColumns(labels))
+        if self.keys:
+            sliced = sliced.withColumn(_GROUP, F.struct(*self.keys))
+        stitched = (
+            (inside + F.coalesce(name, F.lit(0)) if name in self.totals else F.coalesce(inside, name)).alias(name)
+            for name, inside in self._within(_SLICE, *self.keys).items()
+        )
+        return (
+            sliced.repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _SLICE)
+            .join(F.broadcast(self._carried_over(sliced)), [_SLICE, _GROUP], "left")
+            .select(*rows.columns, *stitched)
+        )
+
+    def _within(self, *partition: str) -> dict[str, Column]:
+        inside = Window.partitionBy(*partition).orderBy(*self.order)
         so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        added = {name: F.sum(value).over(so_far) for name, value in totals.items()}
-        if previous:
-            added["previous"] = F.lag(F.struct(*previous)).over(inside)
-        if following:
-            added["following"] = F.lead(F.struct(*following)).over(inside)
+        added = {name: F.sum(value).over(so_far) for name, value in self.totals.items()}
+        if self.previous:
+            added["previous"] = F.lag(F.struct(*self.previous)).over(inside)
+        if self.following:
+            added["following"] = F.lead(F.struct(*self.following)).over(inside)
         return added
 
-    if keys and not has_large_group(rows if sized_by is None else sized_by, keys):
-        return rows.withColumns(walk(*keys))
-
-    sliced = _sliced(rows, keys, order)
-    carried = _carried_over(sliced, order, totals, previous, following)
-    stitched = (
-        (inside + F.coalesce(name, F.lit(0)) if name in totals else F.coalesce(inside, name)).alias(name)
-        for name, inside in walk(_SLICE, *keys).items()
-    )
-    one_per_task = sliced.repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _SLICE)
-    return one_per_task.join(F.broadcast(carried), [_SLICE, _GROUP], "left").select(*rows.columns, *stitched)
-
-
-def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """`rows` with their slice and group. Range boundaries are sampled, so the slices are stored for all reads."""
-    labels = {_SLICE: F.spark_partition_id(), _GROUP: F.lit(0)}
-    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumns(labels))
-    return sliced.withColumn(_GROUP, F.struct(*keys)) if keys else sliced
-
-
-def _carried_over(
-    sliced: DataFrame,
-    order: Sequence[Column | str],
-    totals: Mapping[str, Column],
-    previous: Sequence[str],
-    following: Sequence[str],
-) -> DataFrame:
-    """What the first and last group of each slice inherit from their parts in other slices.
-
-    Both broadcasts in this module are bounded by twice the number of shuffle partitions.
-    """
-    ends = sliced.groupBy(_SLICE).agg(F.array(F.min(_GROUP), F.max(_GROUP)).alias("_ends"))
-    ends = ends.select(_SLICE, F.explode("_ends").alias(_GROUP))
-    parts = sliced.join(F.broadcast(ends), [_SLICE, _GROUP], "left_semi").groupBy(_SLICE, _GROUP)
-
-    across = Window.partitionBy(_GROUP).orderBy(_SLICE)
-    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    place = F.struct(*order)
-    inherited = [F.sum(F.sum(value)).over(earlier).alias(name) for name, value in totals.items()]
-    if previous:
-        inherited.append(F.lag(F.max_by(F.struct(*previous), place)).over(across).alias("previous"))
-    if following:
-        inherited.append(F.lead(F.min_by(F.struct(*following), place)).over(across).alias("following"))
-    return parts.agg(*inherited)
+    def _carried_over(self, sliced: DataFrame) -> DataFrame:
+        """What the first and last group of each slice inherit from their parts in other slices.
+
+        Both broadcasts in this module are bounded by twice the number of shuffle partitions.
+        """
+        ends = sliced.groupBy(_SLICE).agg(F.array(F.min(_GROUP), F.max(_GROUP)).alias("_ends"))
+        ends = ends.select(_SLICE, F.explode("_ends").alias(_GROUP))
+        parts = sliced.join(F.broadcast(ends), [_SLICE, _GROUP], "left_semi").groupBy(_SLICE, _GROUP)
+
+        across = Window.partitionBy(_GROUP).orderBy(_SLICE)
+        earlier = across.rowsBetween(Window.unboundedPreceding, -1)
+        place = F.struct(*self.order)
+        inherited = [F.sum(F.sum(value)).over(earlier).alias(name) for name, value in self.totals.items()]
+        if self.previous:
+            inherited.append(F.lag(F.max_by(F.struct(*self.previous), place)).over(across).alias("previous"))
+        if self.following:
+            inherited.append(F.lead(F.min_by(F.struct(*self.following), place)).over(across).alias("following"))
+        return parts.agg(*inherited)

@@ -23,7 +23,8 @@ def drafted_bank_files(lines: DataFrame, folder: str, payer_tag: str) -> Iterato
     drafts = StagingFolder(spark, f"{folder}_drafts")
     try:
         in_order = lines.repartition("batch_date").sortWithinPartitions("batch_date", "line_no")
-        in_order.select("batch_date", "line").write.partitionBy("batch_date").text(drafts.path, compression="none")
+        writer = in_order.select("batch_date", "line").write.partitionBy("batch_date")
+        writer.option("maxRecordsPerFile", 0).text(drafts.path, compression="none")
         yield read_lines(spark, drafts.path)
         _release(drafts, Folder(spark, folder), payer_tag)
     finally:

@@ -92,6 +92,7 @@ def test_a_line_break_in_an_account_cannot_smuggle_in_an_entry(spark, store, num
 
 def test_the_manifest_describes_the_files_even_when_they_are_read_in_pieces(spark, store, configure, many_tasks):
     configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    configure({"spark.sql.files.maxRecordsPerFile": "5"})
     payments = [payment(f"C{n:02}", str(n), f"2024-01-1{5 + n % 2}", f"P{n}") for n in range(40)]
     payments.append(payment("alone", day="2024-01-17", provider="P0"))
     accounts = table(spark, "provider_accounts", [account(f"P{n}", str(n)) for n in range(1, 40)])

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from remitflow.errors import DuplicateKey
 from remitflow.operators.keyed import lookup, newest_per_key, newest_row, require_unique
-from remitflow.operators.ordered import DEFAULT_GROUP_LIMIT, has_large_group, number_rows, scan_in_order
+from remitflow.operators.ordered import (
+    DEFAULT_GROUP_LIMIT,
+    GROUP_LIMIT_SETTING,
+    large_groups,
+    number_rows,
+    scan_in_order,
+)
 from remitflow.operators.versions import VERSION_TIES
 from tests.awkward import awkward_tables
 from tests.rows import table, values
@@ -25,8 +31,14 @@ def hot_rows(spark, size):
     return spark.range(size, numPartitions=8).select("id", key.alias("key"), F.xxhash64("id").alias("value"))
 
 
-@pytest.mark.parametrize("keys", [["key"], []])
-def test_scan_equals_a_walk_through_the_sorted_rows(spark, many_tasks, keys):
+@pytest.mark.parametrize(
+    ("keys", "group_limit"),
+    [(["key"], 1000), (["key"], 60), (["key"], 1), ([], 1000)],
+    ids=["no large group", "two large groups", "too many to pick out", "whole table"],
+)
+def test_scan_equals_a_walk_through_the_sorted_rows(spark, many_tasks, configure, monkeypatch, keys, group_limit):
+    configure({GROUP_LIMIT_SETTING: group_limit})
+    monkeypatch.setattr("remitflow.operators.ordered.MAX_PICKED_GROUPS", 3)
     random = Random(3)
     groups = ["hot"] * 6 + [None, None, "a", "b", "z"]
     rows = [(random.choice(groups), place, random.choice([None, -2, 5])) for place in random.sample(range(999), 400)]
@@ -46,8 +58,8 @@ def test_scan_equals_a_walk_through_the_sorted_rows(spark, many_tasks, keys):
 
 
 def test_a_group_is_large_only_beyond_the_limit(spark):
-    assert not has_large_group(hot_rows(spark, 2 * DEFAULT_GROUP_LIMIT), ["key"])
-    assert has_large_group(hot_rows(spark, 5 * DEFAULT_GROUP_LIMIT), ["key"])
+    assert large_groups(hot_rows(spark, 2 * DEFAULT_GROUP_LIMIT), ["key"]) == []
+    assert len(large_groups(hot_rows(spark, 5 * DEFAULT_GROUP_LIMIT), ["key"])) == 1
 
 
 def test_a_hot_group_is_numbered_by_several_tasks(spark, many_tasks):
