@@ -1,10 +1,5 @@
 """Providers as a network, linked by the bank accounts and the members that they share."""
 
-from collections.abc import Iterator
-from itertools import count
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +8,7 @@ from remitflow.functions.findings import share
 from remitflow.functions.money import total
 from remitflow.functions.states import has_status, is_live
 from remitflow.operators.accounts import owned
+from remitflow.operators.components import connected_components
 from remitflow.operators.keyed import lookup, stack
 from remitflow.schemas import AMOUNT
 from remitflow.session import materialize, repeat
@@ -20,65 +16,6 @@ from remitflow.session import materialize, repeat
 _ACCOUNT = ["routing_number", "account_number"]
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Each `node` of an edge list (`node`, `other`) with a `component` label that connected nodes share.
-
-    The graph is contracted in passes. Every task merges what its own edges connect, each node then
-    joins the best-ranked root that any task gave it, and the edges between different roots form the
-    next, smaller graph. Ranks are hashed anew in every pass, so the graph shrinks by a constant
-    factor whatever its shape (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). Edges are spread by both ends, so a hub never lands in one task.
-    """
-    levels = []
-    edges = edges.where(F.col("node") != F.col("other"))
-    for seed in count():
-        stars = materialize(_merge_within_tasks(edges.select("node", "other").distinct(), seed))
-        best_root = F.min_by("root", F.struct(F.xxhash64(F.lit(seed), "root"), "root"))
-        levels.append(stars.groupBy("node").agg(best_root.alias("component")))
-        edges = materialize(_contracted(stars, levels[-1]))
-        if edges.isEmpty():
-            break
-
-    labels = levels.pop()
-    while levels:
-        above = labels.select(F.col("node").alias("component"), F.col("component").alias("merged_into"))
-        resolved = lookup(levels.pop(), above, ["component"])
-        labels = materialize(resolved.select("node", F.coalesce("merged_into", "component").alias("component")))
-    return labels
-
-
-def _contracted(stars: DataFrame, labels: DataFrame) -> DataFrame:
-    """The links from nodes to roots, with both ends replaced by their labels, where those differ."""
-    one_end = lookup(stars, labels, ["node"]).select(F.col("root").alias("node"), F.col("component").alias("other"))
-    both_ends = lookup(one_end, labels, ["node"]).select(F.col("component").alias("node"), "other")
-    return both_ends.where(F.col("node") != F.col("other"))
-
-
-def _merge_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node of a task's edges with the `root`, the best-ranked node, of its component within that task."""
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = list(batches)
-        if not parts:
-            return
-        ends = pa.concat_arrays([part[side] for side in ("node", "other") for part in parts]).dictionary_encode()
-        end_ranks = np.concatenate([part[f"{side}_rank"] for side in ("node", "other") for part in parts])
-        _, first_seen = np.unique(ends.indices, return_index=True)
-        by_rank = np.argsort(end_ranks[first_seen])
-        left, right = np.split(np.argsort(by_rank)[ends.indices], 2)
-
-        root = np.arange(len(by_rank))
-        while (root[left] != root[right]).any():
-            np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-            while (root != root[root]).any():
-                root = root[root]
-        names = ends.dictionary.take(by_rank)
-        yield pa.record_batch({"node": names, "root": names.take(root)})
-
-    ranks = {f"{side}_rank": F.xxhash64(F.lit(seed), side) for side in ("node", "other")}
-    return edges.withColumns(ranks).mapInArrow(merge, "node string, root string")
-
-
 def payee_groups(accounts: DataFrame, payments: DataFrame) -> DataFrame:
     """Each provider with the group that chains of shared bank accounts tie it to, and that group's totals.
 

@@ -1,12 +1,13 @@
 """Folder operations on whichever file system the session's Hadoop settings give a path."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder that need not exist yet. Only names pass through here, never file contents."""
+    """A folder that need not exist yet. Rows never pass through here."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -37,6 +38,15 @@ class Folder:
         """Create an empty marker file, and the folders above it."""
         self._system.createNewFile(self._locate(name))
 
+    def write(self, name: str, content: bytes) -> None:
+        """Create a small file, and the folders above it."""
+        with closing(self._system.create(self._locate(name))) as stream:
+            stream.write(content)
+
+    def uri(self, name: str) -> str:
+        """The full address of an entry, with its file system."""
+        return self._system.makeQualified(self._locate(name)).toUri().toString()
+
     def move_in(self, source: str, name: str) -> None:
         """Rename the file `source` to `name` in this folder, taking the place of an older version."""
         target = self._locate(name)
@@ -56,6 +66,11 @@ class StagingFolder(Folder):
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/{uuid.uuid4().hex}")
 
+    def publish(self, parent: Folder, name: str) -> None:
+        """Become the subfolder `name` of an existing `parent` in one rename. That name must be free."""
+        if parent.exists(name) or not self._system.rename(self._locate(), parent._locate(name)):
+            raise FileExistsError(f"{parent.path}/{name}")
+
     def discard(self) -> None:
         """Remove the folder and what was staged in it."""
         self._system.delete(self._locate(), True)

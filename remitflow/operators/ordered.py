@@ -72,6 +72,13 @@ def scan_in_order(
     return walk.in_slices(rows.where(is_large)).unionByName(walk.in_windows(rows.where(~is_large)))
 
 
+def running_totals(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], totals: Mapping[str, Column]
+) -> DataFrame:
+    """The `totals` of `scan_in_order` for groups that are known to be few and large, without the size check."""
+    return _Walk(keys, order, totals, (), ()).in_slices(rows)
+
+
 @dataclass(frozen=True)
 class _Walk:
     """The arguments of `scan_in_order`, and its two ways of working."""

@@ -1,14 +1,22 @@
 """Spark sessions, and the shared folder where jobs keep what must outlive an executor."""
 
+import io
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+import zipfile
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from pathlib import Path
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
 from remitflow.errors import RemitflowError
+from remitflow.filesystem import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# For loops that checkpoint every pass: a pass's shuffle files go as soon as its checkpoint is written.
+FREE_SHUFFLES_EARLY = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _PASSES_PER_CHECKPOINT = 2
 
 SETTINGS = {
@@ -21,6 +29,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_contexts_with_package = WeakSet()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the settings the jobs are tuned for. They also run on any other session."""
@@ -28,6 +38,22 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach: the session's checkpoint folder.
 
@@ -56,6 +82,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute `rows` once into a Parquet table in the shared folder.
+
+    Unlike a checkpoint, the table can be read one column at a time, and Spark knows its true size.
+    """
+    path = fresh_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers, whether or not it is installed there."""
+    if spark.sparkContext in _contexts_with_package:
+        return
+    package, content = Path(__file__).parent, io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+        for module in package.rglob("*.py"):
+            archive.write(module, module.relative_to(package.parent))
+    folder, name = Folder(spark, fresh_folder(spark, "code")), f"{package.name}-modules.zip"
+    folder.write(name, content.getvalue())
+    spark.sparkContext.addPyFile(folder.uri(name))
+    _contexts_with_package.add(spark.sparkContext)
+
+
 def repeat(step: Callable[[DataFrame], DataFrame], state: DataFrame, times: int) -> DataFrame:
     """Apply `step` a number of times, with a checkpoint after every other pass and after the last.
 

@@ -7,8 +7,8 @@ from random import Random
 
 from remitflow import policy
 from remitflow.analytics.amount_limits import normal_ranges
-from remitflow.analytics.networks import connected_components
 from remitflow.analytics.variance_search import propose_explanations
+from remitflow.operators.components import connected_components
 from remitflow.operators.reconciliation import exceptions, gap, reconcile
 from remitflow.queries.common import ledger_lines
 from tests.awkward import awkward_tables
