@@ -3,21 +3,16 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, StructType
 from xxhash import xxh3_64_intdigest
 
-from remitflow.llm.arrays import owners_of, row_sums, to_lists
-from remitflow.llm.batches import Batches, chunks, map_batches, per_text, readable
+from remitflow.llm.arrays import owners_of, row_sums
+from remitflow.llm.batches import chunks, per_text, readable
 from remitflow.llm.documents import with_fields
 from remitflow.llm.text import SPACES, Characters, Words, gram_hashes
 from remitflow.session import materialize
@@ -30,7 +25,6 @@ _VERDICT = (
     "struct<n_words: long, word_chars: long, n_symbols: long, n_dup_lines: long, n_repeat_words: long, "
     "base_failed: boolean, kept: boolean, probability: double, grade: string>"
 )
-_EXAMPLES = StructType().add("label", DoubleType()).add("calibrates", BooleanType()).add("features", VectorUDT())
 _CALIBRATION_EVERY = 4
 _EXAMPLES_PER_TASK = 1000
 
@@ -54,22 +48,22 @@ class QualityTraining:
     """The classifier has 2**`hash_bits` weights, fitted on at most `sample_size` labelled whole texts."""
 
     sample_size: int = 8000
-    hash_bits: int = 17
-    regularization: float = 1e-6
-    iterations: int = 30
+    hash_bits: int = 18
+    epochs: int = 20
+    learning_rate: float = 20.0
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Calibrated log-odds of good quality: `intercept` plus, for each kind of n-gram, the mean of their `weights`."""
+    """The log-odds of good quality: `intercept` plus, for each kind of n-gram, the mean of their `weights`."""
 
     weights: np.ndarray
     intercept: float
 
-    def probabilities(self, characters: Characters, words: Words) -> np.ndarray:
+    def log_odds(self, characters: Characters, words: Words) -> np.ndarray:
         families = _families(characters, words, len(self.weights).bit_length() - 1)
         means = (row_sums(self.weights.take(slots), bounds) / np.diff(bounds).clip(1) for slots, bounds in families)
-        return _logistic(self.intercept + sum(means))
+        return self.intercept + sum(means)
 
 
 def judge_quality(docs: DataFrame, model: QualityModel | None, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -99,22 +93,25 @@ def learn_quality(
 
     It learns only from texts that pass the fixed rules, since it decides on no others. Null labels and ids with
     contradicting labels are ignored, an id with several texts gives one, and copies of a text count once.
-    Gives None unless both good and bad examples remain.
+    Gives None unless both good and bad examples remain. The sample is dealt out by hash in shards of about a
+    thousand texts, whose weights are averaged (Zinkevich and others, "Parallelized stochastic gradient descent", 2010).
     """
-    featurize = partial(_examples, rules=rules, bits=training.hash_bits)
-    examples = materialize(map_batches(_sample(docs, labels, training.sample_size), featurize, _EXAMPLES))
-    present = {tuple(row) for row in examples.select("label", "calibrates").distinct().collect()}
-    if len({label for label, _ in present}) < 2:
+    judged = judge_quality(_sample(docs, labels, training.sample_size), None, rules)
+    sample = materialize(judged.where("kept").select("label", "text", F.xxhash64("text").alias("draw")))
+    held_back = F.col("draw") % _CALIBRATION_EVERY == 0
+    counts = sample.groupBy("label", held_back).count().collect()
+    if len({row.label for row in counts}) < 2:
         return None
-    can_calibrate = len(present) == 4
-    regression = LogisticRegression(maxIter=training.iterations, regParam=training.regularization, standardization=False)
-    fitted = regression.fit(examples.where("NOT calibrates") if can_calibrate else examples)
+    shards = math.ceil(sum(row["count"] for row in counts) / _EXAMPLES_PER_TASK)
+    both_parts_have_both_labels = len(counts) == 4
+    if not both_parts_have_both_labels:
+        return _fitted(sample, shards, training)
 
-    slope, shift = 1.0, 0.0
-    if can_calibrate:
-        unseen = fitted.transform(examples.where("calibrates")).select(vector_to_array("rawPrediction")[1], "label")
-        slope, shift = platt_scaling(*np.array(unseen.collect()).T)
-    return QualityModel(slope * fitted.coefficients.toArray(), slope * fitted.intercept + shift)
+    model = _fitted(sample.where(~held_back), shards, training)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    margin = per_text(sample, lambda texts: pa.array(shared.value.log_odds(*_split(texts))), "double")
+    slope, shift = platt_scaling(*np.array(sorted(sample.where(held_back).select(margin, "label").collect())).T)
+    return QualityModel(slope * model.weights, shift)
 
 
 def platt_scaling(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
@@ -144,8 +141,21 @@ def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     chosen = known.orderBy(F.xxhash64("doc_id")).limit(size)
     texts = docs.select("doc_id", readable("text").alias("text")).join(F.broadcast(chosen), "doc_id")
     once = texts.groupBy("doc_id", "label").agg(F.max("text").alias("text")).select("label", "text").distinct()
-    calibrates = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_EVERY)) == 0
-    return once.withColumn("calibrates", calibrates).repartition(math.ceil(size / _EXAMPLES_PER_TASK))
+    return once.repartition(math.ceil(size / _EXAMPLES_PER_TASK))
+
+
+def _fitted(sample: DataFrame, shards: int, training: QualityTraining) -> QualityModel:
+    def descend(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by([("draw", "ascending"), ("label", "ascending")])
+        vectors = list(_frequency_vectors(shard["text"].combine_chunks(), training.hash_bits))
+        weights = np.zeros(1 << training.hash_bits)
+        for rate in np.linspace(training.learning_rate, 0, training.epochs, endpoint=False):
+            for (slots, shares), label in zip(vectors, shard["label"].to_numpy()):
+                weights[slots] += rate * (label - _logistic(weights[slots] @ shares)) * shares
+        return pa.table({"weights": [weights.tobytes()]})
+
+    parts = sample.groupBy(F.pmod(F.hash("draw"), F.lit(shards))).applyInArrow(descend, "weights binary")
+    return QualityModel(np.mean([np.frombuffer(part.weights) for part in sorted(parts.collect())], axis=0), 0.0)
 
 
 def _split(texts: pa.Array) -> tuple[Characters, Words]:
@@ -191,31 +201,22 @@ def _families(characters: Characters, words: Words, bits: int) -> Iterator[tuple
 def _verdicts(texts: pa.Array, model: QualityModel | None, rules: QualityRules) -> pa.StructArray:
     characters, words = _split(texts)
     columns = _figures(texts, characters, words, rules)
-    probability = model.probabilities(characters, words) if model else np.full(len(texts), np.nan)
+    probability = _logistic(model.log_odds(characters, words)) if model else np.full(len(texts), np.nan)
     columns["kept"] = ~columns["base_failed"] & ~(probability < rules.keep_from)
     columns["probability"] = pa.array(probability, from_pandas=True)
     columns["grade"] = np.select([~columns["kept"], probability >= rules.high_from], ["low", "high"], "medium")
     return pa.record_batch(columns).to_struct_array()
 
 
-def _examples(batches: Batches, rules: QualityRules, bits: int) -> Batches:
-    """The texts that pass the rules, as sparse vectors of the relative frequencies of their hashed n-grams."""
-    for batch in batches:
-        for chunk in chunks(batch["text"]):
-            part = batch[chunk]
-            characters, words = _split(part["text"])
-            cells, shares = [], []
-            for slots, bounds in _families(characters, words, bits):
-                owners = owners_of(bounds)
-                cells.append((owners << bits) + slots)
-                shares.append(1 / np.diff(bounds)[owners])
-            same_cell, cells = pd.factorize(np.concatenate(cells), sort=True)
-            bounds = np.searchsorted(cells >> bits, np.arange(len(part) + 1))
-            vectors = {
-                "type": np.zeros(len(part), np.int8),
-                "size": np.full(len(part), 1 << bits, np.int32),
-                "indices": to_lists((cells % (1 << bits)).astype(np.int32), bounds),
-                "values": to_lists(np.bincount(same_cell, np.concatenate(shares)).astype(np.float64), bounds),
-            }
-            found = part.drop_columns("text").append_column("features", pa.record_batch(vectors).to_struct_array())
-            yield found.filter(~_figures(part["text"], characters, words, rules)["base_failed"])
+def _frequency_vectors(texts: pa.Array, bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each text as a sparse vector: the weights that its n-grams hash to, and their relative frequencies."""
+    for chunk in chunks(texts):
+        cells, shares = [], []
+        for slots, bounds in _families(*_split(texts[chunk]), bits):
+            owners = owners_of(bounds)
+            cells.append((owners << bits) + slots)
+            shares.append(1 / np.diff(bounds)[owners])
+        same_cell, cells = pd.factorize(np.concatenate(cells), sort=True)
+        slots, frequencies = (cells % (1 << bits)).astype(np.int32), np.bincount(same_cell, np.concatenate(shares))
+        cuts = np.searchsorted(cells >> bits, np.arange(1, chunk.stop - chunk.start))
+        yield from zip(np.split(slots, cuts), np.split(frequencies, cuts))
