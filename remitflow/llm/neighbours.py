@@ -60,8 +60,9 @@ def build_graph(rows: DataFrame, degree: int = 32, settled: float = 0.3, max_pas
             replaced = graph.agg(F.sum(F.size(F.array_remove("fresh", False)))).first()[0] or 0
             if replaced <= settled * count * degree:
                 break
-        around = _neighbourhoods(graph, degree).groupBy("pivot").agg(F.collect_list(F.struct("member", "code")).alias("all"))
-        links = materialize(around.select("pivot", F.col("all.member").alias("ids"), F.col("all.code").alias("codes")))
+        members = F.collect_list(F.struct("member", "code"))
+        around = _neighbourhoods(graph, degree).groupBy("pivot")
+        links = materialize(around.agg(members["member"].alias("ids"), members["code"].alias("codes")))
     return NeighbourGraph(vectors, links, entries, dimensions)
 
 
@@ -159,8 +160,8 @@ def _ranked_exactly(asked: DataFrame, beams: DataFrame, vectors: DataFrame, k: i
     scores = F.col("scores")
     rounding = 1e-4 * F.greatest(F.abs(F.array_max(scores)), F.abs(F.array_min(scores)))
     cutoff = F.coalesce(F.get(scores, 2 * k - 1) - rounding, F.lit(float("-inf")))
-    entries = beams.select("node", cutoff.alias("cutoff"), F.inline(F.arrays_zip(F.col("ids").alias("found"), "scores")))
-    finalists = entries.where(F.col("scores") >= F.col("cutoff")).groupBy("node").agg(F.collect_list("found").alias("all"))
+    entries = beams.select("node", cutoff.alias("cutoff"), F.inline(F.arrays_zip("ids", "scores")))
+    finalists = entries.where(scores >= F.col("cutoff")).groupBy("node").agg(F.collect_list("ids").alias("all"))
 
     queries = asked.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), "node")
     wanted = lookup(queries, finalists, ["node"], "inner").select("query_id", "query", F.explode("all").alias("node"))

@@ -27,7 +27,9 @@ _ENDS = {
     "tr": {"td", "th", "tr"},
 }
 # Elements whose content a reader never sees as text.
-_UNSEEN = set("script style title template noscript iframe object svg canvas audio video button select textarea".split())
+_UNSEEN = set(
+    "script style title template noscript iframe object svg canvas audio video button select textarea".split()
+)
 # Tags, ARIA roles and words of a class or id by which a page marks what is not its article.
 _FURNITURE_TAGS = set("nav menu header footer aside form dialog".split())
 _FURNITURE_ROLES = set("navigation menu menubar banner contentinfo complementary search form dialog alert".split())

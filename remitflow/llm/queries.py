@@ -50,7 +50,7 @@ def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every license wording in every document, with its coverage and span. A document without one has a row of nulls."""
+    """Every license wording in every document, with its coverage and span; nulls for a document without one."""
     return licenses.scan_licenses(table(spark, data_dir, "documents")).select("doc_id", F.inline_outer("matches"))
 
 

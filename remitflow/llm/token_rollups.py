@@ -30,7 +30,7 @@ class ImpossibleTotals(RemitflowError):
 
 
 def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """The counts of each row: `doc_id`, `source`, `lang`, `tokenizer` (its version), `documents` (1), `tokens`, `bytes`.
+    """Each row's counts: `doc_id`, `source`, `lang`, `tokenizer` (its version), `documents` (1), `tokens`, `bytes`.
 
     `tokenizer` is the path of a vocabulary file. A null text counts as a document without tokens, and a
     repeated row counts again. Keep these rows: they are what a later delete or revision has to take back.

@@ -50,7 +50,7 @@ def test_the_model_is_interpolated_kneser_ney():
 
 def test_new_texts_are_identified_and_foreign_ones_rejected(identifier):
     known = [prose(f"new {lang}", 30, lang).upper() + " 123 !!!" for lang in SYLLABLES]
-    foreign = ["this sentence is in a language which no model has ever seen " * 3, "совсем другой язык " * 5]
+    foreign = ["a sentence in a language which no model has seen " * 3, "совсем другой язык " * 5]
     verdicts = identifier.verdicts(pa.array(known + foreign), 0.5).to_pylist()
     assert [verdict["lang_pred"] for verdict in verdicts[:3]] == list(SYLLABLES)
     assert [verdict["rejected"] for verdict in verdicts] == [False, False, False, True, True]

@@ -25,7 +25,8 @@ def recall(found, vectors, asked, k):
         scores = vectors.astype(float) @ query.astype(float)
         own = [row for row in found if row[0] == query_id]
         assert [row[1] for row in own] == list(range(1, k + 1))
-        assert [row[3] for row in own] == pytest.approx(sorted(scores[[row[2] for row in own]], reverse=True), rel=1e-12)
+        exact = sorted(scores[[row[2] for row in own]], reverse=True)
+        assert [row[3] for row in own] == pytest.approx(exact, rel=1e-12)
         nearest = [vec_id for vec_id in np.argsort(-scores, kind="stable")[: k + 1] if vec_id != query_id][:k]
         hits += len({row[2] for row in own}.intersection(nearest))
     return hits / (k * len(asked))

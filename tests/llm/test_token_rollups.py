@@ -28,7 +28,8 @@ def counts_of(spark, tokens):
 
 def test_inserts_deletes_and_revisions_end_in_a_recount(spark, tmp_path):
     old, new = tokenizer_path(), tokenizer_path("byte_bpe_50k.json")
-    gone, draft, final = doc(1, prose(1), source="gone"), doc(2, prose(2), lang=None), doc(2, prose(3, 9), "or", "books")
+    gone = doc(1, prose(1), source="gone")
+    draft, final = doc(2, prose(2), lang=None), doc(2, prose(3, 9), "or", "books")
 
     def counts(rows, path=old):
         return materialize(count_tokens(cluttered(documents(spark, rows)).coalesce(1), path))
