@@ -1,20 +1,28 @@
 """Strict, lossless reading of JSON documents held in a text column."""
 
-from pyspark.sql import Column
+import secrets
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Spark reads this setting whenever it plans a query, so it has to stay on for the session.
+_REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+_SEAL = secrets.token_hex(16)
+
 
-def parse_document(body: Column, schema: StructType) -> Column:
-    """`body` as a struct of the declared `schema`; null unless it is one complete JSON object.
+def with_document(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Add `document`: `body` as a struct of the declared `schema`; null unless it is one complete JSON object.
 
     The text is read as a variant, which keeps every digit of a number and lets one value of the
-    wrong type become null without spoiling the array around it; `from_json` does neither. Spark
-    ignores whatever follows the first JSON value, so the body is parsed inside an envelope, where
-    trailing text is a syntax error.
+    wrong type become null without spoiling the array around it; `from_json` does neither. Of a repeated
+    key the last value counts. Spark ignores whatever follows the first JSON value, so the body is parsed
+    as the first element of an array whose second must be a seal that no document can know.
     """
-    envelope = F.concat(F.lit('[{"document":'), body, F.lit(',"end":0}]'))
-    return F.try_variant_get(F.try_parse_json(envelope), "$[0].document", schema.simpleString())
+    rows.sparkSession.conf.set(_REPEATED_KEYS_SETTING, "true")
+    parsed = rows.withColumn("document", F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{_SEAL}"]'))))
+    is_whole = F.try_variant_get("document", "$[1]", "string") == _SEAL
+    return parsed.withColumn("document", F.when(is_whole, F.try_variant_get("document", "$[0]", schema.simpleString())))
 
 
 def unreadable_reason(body: Column, document: Column) -> Column:

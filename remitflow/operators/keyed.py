@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 from remitflow.errors import DuplicateKey
 from remitflow.schemas import UTC_TIME
 
+# The session setting for the most 64-bit keys that may be broadcast, and its default.
+BROADCAST_LIMIT_SETTING = "spark.remitflow.maxBroadcastKeys"
+DEFAULT_BROADCAST_LIMIT = 5_000_000
+
 
 def stack(*tables: DataFrame) -> DataFrame:
     """All rows of the tables, with nulls in the columns that a table lacks.
@@ -32,6 +36,34 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def few_enough(keys: DataFrame) -> bool:
+    """Whether a column of 64-bit keys has been counted and may be broadcast."""
+    return keys.count() <= int(keys.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
+def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`rows` ready to be joined with `wanted`: if that is small, the scan drops the rows that cannot match.
+
+    A long history is then read but not shuffled. Rows without a match may remain.
+    """
+    hashes = wanted.select(F.xxhash64(*keys).alias("_wanted"))
+    if not few_enough(hashes):
+        return rows
+    return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+
+
+def once_each(rows: DataFrame, key: str) -> DataFrame:
+    """One row for each value of a 64-bit `key`, where rows with equal keys are copies and may be large.
+
+    The repeated keys are found from that column alone. Unless they are too many to broadcast, only their
+    rows are shuffled.
+    """
+    if rows.isStreaming or not few_enough(repeated := repeated_keys(rows, key).select(key)):
+        return rows.dropDuplicates([key])
+    single, copies = (rows.join(F.broadcast(repeated), key, how) for how in ("left_anti", "left_semi"))
+    return single.unionByName(copies.dropDuplicates([key]))
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key in `order`. Every task drops its losing rows before the shuffle."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))

@@ -5,6 +5,7 @@ session's time zone.
 """
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     DecimalType,
@@ -21,8 +22,10 @@ DATE = DateType()
 UTC_TIME = TimestampNTZType()
 INT = IntegerType()
 LONG = LongType()
+FLAG = BooleanType()
 
 UNROUNDED = DecimalType(18, 4)
+FINEST_AMOUNT = DecimalType(38, 18)
 DOLLARS = DecimalType(18, 2)
 DOLLAR_TOTAL = DecimalType(28, 2)
 LEDGER_AMOUNT = DecimalType(24, 6)
@@ -38,6 +41,11 @@ def schema_of(*bases: StructType, **types: DataType) -> StructType:
     return StructType(inherited + [StructField(name, kind) for name, kind in types.items()])
 
 
+def with_unrounded_type(schema: StructType, kind: DecimalType) -> StructType:
+    """`schema` with its unrounded amounts held in another type."""
+    return schema_of(**{field.name: kind if field.dataType == UNROUNDED else field.dataType for field in schema})
+
+
 ADJUDICATIONS = schema_of(
     claim_id=TEXT,
     member_id=TEXT,
@@ -118,6 +126,64 @@ GL_ENTRIES = schema_of(
     entered_debit=LEDGER_AMOUNT,
     entered_credit=LEDGER_AMOUNT,
 )
+LEDGER_PAGES_TAKEN = schema_of(
+    page_id=LONG, accounting_date=DATE, new_lines=LONG, is_quarantined=FLAG, loaded_at=UTC_TIME, load_no=INT
+)
+LEDGER_LOADS = schema_of(
+    loaded_at=UTC_TIME,
+    accounting_date=DATE,
+    new_lines=LONG,
+    stored_lines=LONG,
+    gl_amount=LEDGER_TOTAL,
+    variance_usd=LEDGER_GAP,
+    exception_count=LONG,
+    quarantined_pages=LONG,
+    load_no=INT,
+)
+RESPONSES = schema_of(
+    file_id=LONG,
+    position=INT,
+    batch_date=DATE,
+    received_at=UTC_TIME,
+    claim_id=TEXT,
+    is_rejection=FLAG,
+    settlement_date=DATE,
+    rejection_code=TEXT,
+)
+RESPONSE_FILES_TAKEN = schema_of(file_id=LONG, batch_date=DATE, swept_at=UTC_TIME, sweep_no=INT)
+PAYMENT_CHANGES = schema_of(
+    swept_at=UTC_TIME,
+    batch_date=DATE,
+    claim_id=TEXT,
+    status_before=TEXT,
+    status_after=TEXT,
+    settlement_date=DATE,
+    rejection_reason=TEXT,
+    manual_reviews=LONG,
+    sweep_no=INT,
+)
+MANUAL_REVIEWS = schema_of(
+    file_id=LONG,
+    position=INT,
+    batch_date=DATE,
+    claim_id=TEXT,
+    rejection_code=TEXT,
+    provider_npi=TEXT,
+    final_payment_amount_usd=DOLLARS,
+)
+PROVIDER_DEBTS = schema_of(
+    provider_npi=TEXT, net_amount=DOLLAR_TOTAL, debt_before=DOLLAR_TOTAL, debt_after=DOLLAR_TOTAL, batch_date=DATE
+)
+REISSUES = schema_of(
+    claim_id=TEXT,
+    provider_npi=TEXT,
+    outcome=TEXT,
+    final_payment_amount_usd=DOLLARS,
+    provider_routing_number=TEXT,
+    provider_account_number=TEXT,
+    ach_batch_id=TEXT,
+    batch_date=DATE,
+)
 VARIANCES = schema_of(
     payment_date=DATE,
     provider_npi=TEXT,

@@ -1,30 +1,33 @@
 """A folder of JSON files as a table of documents."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitflow.filesystem import Folder
 from remitflow.functions.dates import instant_as_utc
+from remitflow.operators.keyed import stack
 from remitflow.schemas import LONG, TEXT, UTC_TIME, schema_of
 from remitflow.sources.tables import no_rows
 
-DOCUMENTS = schema_of(document_id=LONG, path=TEXT, modified_at=UTC_TIME, body=TEXT)
-_BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
+DOCUMENTS = schema_of(path=TEXT, modified_at=UTC_TIME, length=LONG, body=TEXT)
 
 
-def read_documents(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """One row per non-empty `.json` file at any depth under `folder`, as a table or as a stream of new files.
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per `.json` file at any depth under `folder`. A missing folder is an empty table.
 
-    A missing folder is an empty table. The id is a hash of the file's path, so it is the same on
-    every read.
+    Spark lists a file of no bytes but never opens it, so its row has a path and nothing else.
     """
-    if not streaming and not Folder(spark, folder).exists():
+    if not Folder(spark, folder).exists():
         return no_rows(spark, DOCUMENTS)
-    reader = (spark.readStream if streaming else spark.read).format("binaryFile").schema(_BINARY_FILES)
-    files = reader.load(folder, recursiveFileLookup=True, pathGlobFilter="*.json")
-    return files.select(
-        F.xxhash64("path").alias("document_id"),
-        "path",
+    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True, pathGlobFilter="*.json")
+    opened = files.select(
+        F.col("_metadata.file_path").alias("path"),
         instant_as_utc(F.col("modificationTime")).alias("modified_at"),
+        "length",
         F.col("content").cast(TEXT).alias("body"),
     )
+    listed = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
+    # The listing spells an address without a host as scheme:///path, and the rows as scheme:/path.
+    listed = listed.withColumn("path", F.regexp_replace("path", r"^([^:/]+):///", "$1:/"))
+    return stack(opened, listed.join(opened, "path", "left_anti"))

@@ -1,15 +1,12 @@
 """Stored pages of the general ledger as typed journal lines."""
 
-from datetime import date
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from remitflow.functions.dates import calendar_days, parse_iso_date
-from remitflow.functions.documents import parse_document, unreadable_reason
+from remitflow.functions.dates import parse_iso_date
+from remitflow.functions.documents import unreadable_reason, with_document
+from remitflow.operators.keyed import once_each
 from remitflow.schemas import GL_ENTRIES, INT, LEDGER_AMOUNT, QUARANTINED_PAGES, TEXT, schema_of
 from remitflow.sources.documents import read_documents
 
@@ -17,46 +14,32 @@ from remitflow.sources.documents import read_documents
 _ITEM = schema_of(accountingDate=TEXT, description=TEXT, reference3=TEXT, enteredDebit=TEXT, enteredCredit=TEXT)
 PAGE_DOCUMENT = schema_of(items=ArrayType(_ITEM), hasMore=TEXT)
 
-# Searching a page for more dates than this costs about as much as parsing it.
-_MAX_SEARCHED_DAYS = 31
+# The end of a page's path: a file name ending in the page's number, or any file in a folder page_no=<number>.
+_PAGE_NAME = r"/(?:page_no=(\d+)/[^/]*|[^/]*?(\d*)\.json)$"
 
 
-def read_page_folder(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """A folder of JSON pages, shaped like `gl_pages`.
+def read_page_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder of JSON pages, shaped like `gl_pages`. A page is known by its path.
 
     The files of one subfolder are one fetch. The request date is the last folder named like a
-    date and the page number the digits that end the file name; each is null if there is none.
+    date and the page number the digits that end the page's name; each is null if there is none.
     """
-    return read_documents(spark, folder, streaming).select(
-        F.col("document_id").alias("page_id"),
-        F.xxhash64(F.regexp_replace("path", "/[^/]*$", "")).alias("fetch_id"),
+    return read_documents(spark, folder).select(
+        F.xxhash64("path").alias("page_id"),
+        F.xxhash64(F.regexp_replace("path", _PAGE_NAME, "")).alias("fetch_id"),
         parse_iso_date(F.regexp_extract("path", r".*/(\d{4}-\d{2}-\d{2})/", 1)).alias("request_date"),
-        F.regexp_extract("path", r"(\d+)\.json$", 1).try_cast(INT).alias("page_no"),
+        F.concat(*(F.regexp_extract("path", _PAGE_NAME, form) for form in (1, 2))).try_cast(INT).alias("page_no"),
         F.col("modified_at").alias("fetched_at"),
         "body",
     )
 
 
-def pages_bearing_on(pages: DataFrame, first: date, last: date) -> DataFrame:
-    """The pages requested for a period or able to hold a line of it, found without parsing them.
-
-    A line may sit on a page of any request date, but then the page spells its date out, unless it
-    hides a digit or hyphen in a JSON escape. Such pages are kept too.
-    """
-    days = calendar_days(first, last)
-    if len(days) > _MAX_SEARCHED_DAYS:
-        return pages
-    mentions = (F.col("body").contains(text) for text in [*map(str, days), "\\u002", "\\u003"])
-    return pages.where(reduce(or_, mentions, F.col("request_date").between(first, last)))
-
-
 def open_pages(pages: DataFrame) -> DataFrame:
     """Each page once, with its `items`, `has_more`, and a `reason` if it cannot be used."""
     items = F.col("document.items")
     unreadable = unreadable_reason(F.col("body"), F.col("document"))
     return (
-        pages.dropDuplicates(["page_id"])
-        .withColumn("document", parse_document(F.col("body"), PAGE_DOCUMENT))
+        with_document(once_each(pages, "page_id"), PAGE_DOCUMENT)
         .withColumns(
             {
                 "items": items,

@@ -8,8 +8,9 @@ from pyspark.sql.types import ArrayType
 
 from remitflow import policy
 from remitflow.functions.dates import parse_iso_date
-from remitflow.functions.documents import parse_document, unreadable_reason
+from remitflow.functions.documents import unreadable_reason, with_document
 from remitflow.functions.identifiers import CONFIRMATIONS, REJECTIONS
+from remitflow.operators.keyed import once_each
 from remitflow.schemas import QUARANTINED_RESPONSES, TEXT, schema_of
 from remitflow.sources.documents import read_documents
 
@@ -19,10 +20,13 @@ RESPONSE_DOCUMENT = schema_of(settled_claims=_ELEMENTS, rejected_claims=_ELEMENT
 _ELEMENT_COLUMNS = ["file_id", "position", "batch_date", "received_at", "claim_id"]
 
 
-def read_response_folder(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """Files laid out as `<folder>/<kind>/<batch date>/<name>.json`, shaped like `response_files`."""
-    return read_documents(spark, folder, streaming).select(
-        F.col("document_id").alias("file_id"),
+def read_response_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Files laid out as `<folder>/<kind>/<batch date>/<name>.json`, shaped like `response_files`.
+
+    The processor reuses a name for further deliveries, so a file gets a new id whenever it is written again.
+    """
+    return read_documents(spark, folder).select(
+        F.xxhash64("path", "modified_at", "length").alias("file_id"),
         F.substring_index("path", "/", -3).alias("file_key"),
         F.col("modified_at").alias("received_at"),
         "body",
@@ -49,16 +53,12 @@ def parse_files(files: DataFrame) -> DataFrame:
     `file_key`; split the result with `accepted` and `faults`.
     """
     key_parts = F.split("file_key", "/", 3)
-    documents = (
-        files.where(F.substring_index("file_key", "/", 1).isin(CONFIRMATIONS, REJECTIONS))
-        .dropDuplicates(["file_id"])
-        .withColumns(
-            {
-                "is_rejection": F.get(key_parts, 0) == REJECTIONS,
-                "batch_date": F.when(F.size(key_parts) == 3, parse_iso_date(F.get(key_parts, 1))),
-                "document": parse_document(F.col("body"), RESPONSE_DOCUMENT),
-            }
-        )
+    answers = files.where(F.substring_index("file_key", "/", 1).isin(CONFIRMATIONS, REJECTIONS))
+    documents = with_document(once_each(answers, "file_id"), RESPONSE_DOCUMENT).withColumns(
+        {
+            "is_rejection": F.get(key_parts, 0) == REJECTIONS,
+            "batch_date": F.when(F.size(key_parts) == 3, parse_iso_date(F.get(key_parts, 1))),
+        }
     )
     is_rejection, is_dated = F.col("is_rejection"), F.col("batch_date").isNotNull()
     file_fault = F.when(is_dated, unreadable_reason(F.col("body"), F.col("document"))).otherwise("UNDATED_KEY")

@@ -22,9 +22,13 @@ def conform(rows: DataFrame, schema: StructType, name: str) -> DataFrame:
     """`rows` with exactly the declared columns.
 
     A column of another type is converted only where no value can change; anything else, such as
-    money held as a double, raises `SchemaMismatch` before a job has read a row.
+    money held as a double, raises `SchemaMismatch` before a job has read a row. Unrounded amounts
+    with more digits than declared keep their own type, so that they are rounded only once.
     """
     found = {field.name: field.dataType for field in rows.schema}
+    amounts = found.get(schemas.AMOUNT)
+    if isinstance(amounts, DecimalType) and not _converts_safely(amounts, schemas.UNROUNDED):
+        schema = schemas.with_unrounded_type(schema, amounts)
     faults = [
         f"{field.name} should be {field.dataType.simpleString()} but is "
         + (found[field.name].simpleString() if field.name in found else "missing")
@@ -64,9 +68,13 @@ class Inputs:
     gl_pages: DataFrame
     batch_runs: DataFrame
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
-        """`open_table` maps a table's name to its rows, from any source that Spark can read."""
+    def __init__(self, open_table: Callable[[str], DataFrame], folder: str | None = None):
+        """`open_table` maps a table's name to its rows, from any source that Spark can read.
+
+        `folder` is where the tables lie, if they are files.
+        """
         self._open_table = open_table
+        self.folder = folder
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in schemas.INPUT_TABLES:
@@ -77,7 +85,7 @@ class Inputs:
 
     def replacing(self, **tables: DataFrame) -> "Inputs":
         """These inputs with some tables taken from elsewhere, such as a folder of JSON documents."""
-        return Inputs(lambda name: tables[name] if name in tables else self._open_table(name))
+        return Inputs(lambda name: tables[name] if name in tables else self._open_table(name), self.folder)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, file_format: str = "parquet") -> "Inputs":
@@ -86,12 +94,13 @@ class Inputs:
         def open_table(name: str) -> DataFrame:
             reader = spark.read.format(file_format)
             if file_format not in _SELF_DESCRIBING_FORMATS:
-                reader = reader.schema(schemas.INPUT_TABLES[name]).option("mode", "FAILFAST")
+                schema = schemas.with_unrounded_type(schemas.INPUT_TABLES[name], schemas.FINEST_AMOUNT)
+                reader = reader.schema(schema).option("mode", "FAILFAST")
             if file_format == "csv":
                 reader = reader.options(header=True, enforceSchema=False, multiLine=True)
             return reader.load(f"{folder}/{name}.{file_format}")
 
-        return cls(open_table)
+        return cls(open_table, folder)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, namespace: str) -> "Inputs":
