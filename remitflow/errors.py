@@ -17,5 +17,9 @@ class ControlMismatch(RemitflowError):
     """A bank file disagrees with its own control records or with the recorded payments."""
 
 
+class WrongKey(RemitflowError, ValueError):
+    """An encryption key is malformed, missing, or not the one that a store is under."""
+
+
 class BatchHeld(RemitflowError):
     """The bank's cutoff has passed, so a priced batch waits for the next business day."""

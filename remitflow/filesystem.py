@@ -66,9 +66,9 @@ class StagingFolder(Folder):
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/{uuid.uuid4().hex}")
 
-    def publish(self, parent: Folder, name: str) -> None:
-        """Become the subfolder `name` of an existing `parent` in one rename. That name must be free."""
-        if parent.exists(name) or not self._system.rename(self._locate(), parent._locate(name)):
+    def publish(self, parent: Folder, name: str, part: str = "") -> None:
+        """Make this folder, or a `part` of it, the new subfolder `name` of an existing `parent` in one rename."""
+        if parent.exists(name) or not self._system.rename(self._locate(part), parent._locate(name)):
             raise FileExistsError(f"{parent.path}/{name}")
 
     def discard(self) -> None:

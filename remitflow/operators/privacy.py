@@ -4,16 +4,20 @@ A stored value is a random 12-byte nonce, the ciphertext and a 16-byte tag. Equa
 differently, so an encrypted column cannot be joined or grouped on.
 """
 
+import hmac
 from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from remitflow.errors import WrongKey
 from remitflow.schemas import TEXT
 
 KEY_BYTES = 32
 ENCRYPTED_SUFFIX = "_encrypted"
+MEMBER = "member_id"
+ENCRYPTED_MEMBER = MEMBER + ENCRYPTED_SUFFIX
 
 
 def encrypt_columns(rows: DataFrame, names: Sequence[str], key: bytes) -> DataFrame:
@@ -31,8 +35,28 @@ def decrypt_columns(rows: DataFrame, names: Sequence[str], key: bytes) -> DataFr
     )
 
 
+def opens_with(rows: DataFrame, name: str, key: bytes) -> Column:
+    """Whether the encrypted column `name` of `rows` holds a value under this key."""
+    return F.try_aes_decrypt(name, _secret(rows, key), F.lit("GCM")).isNotNull()
+
+
+def reencrypted(rows: DataFrame, name: str, old_key: bytes, new_key: bytes) -> DataFrame:
+    """`rows` with the values of `name` that are under the old key put under the new one. Others stay as they are."""
+    plain = F.try_aes_decrypt(name, _secret(rows, old_key), F.lit("GCM"))
+    return rows.withColumn(name, F.coalesce(F.aes_encrypt(plain, _secret(rows, new_key), F.lit("GCM")), name))
+
+
+def fingerprint(key: bytes) -> str:
+    """A name for a key that gives nothing of it away."""
+    return hmac.digest(_checked(key), b"key fingerprint", "sha256").hex()
+
+
+def _checked(key: bytes) -> bytes:
+    if len(key) != KEY_BYTES:
+        raise WrongKey(f"an AES-256 key has {KEY_BYTES} bytes, not {len(key)}")
+    return key
+
+
 def _secret(rows: DataFrame, key: bytes) -> Column:
     """The key as a one-row subquery. A literal would be printed in query plans and event logs."""
-    if len(key) != KEY_BYTES:
-        raise ValueError(f"an AES-256 key has {KEY_BYTES} bytes, not {len(key)}")
-    return rows.sparkSession.createDataFrame(pa.table({"key": [key]})).scalar()
+    return rows.sparkSession.createDataFrame(pa.table({"key": [_checked(key)]})).scalar()

@@ -13,24 +13,34 @@ from remitflow.sources.tables import Inputs
 def build_fact(store: Store, inputs: Inputs, clock: datetime) -> None:
     """Replace the fact with every combination of claim version, payment record and ledger mark."""
     rows = fact.full_fact(inputs.adjudications, inputs.payment_records, inputs.gl_claim_status, clock)
+    store.note_amount_type(inputs.adjudications)
     store.payment_fact.overwrite(rows)
 
 
 def upsert_fact(store: Store, rows: DataFrame) -> None:
     """Replace or insert fact rows by `payment_id`, all or none. Refuses a load that repeats an id."""
-    store.payment_fact.upsert(rows, ["payment_id"], check=lambda load: require_unique(load, "payment_id"))
+    store.payment_fact.upsert(rows, ["payment_id"], check=_require_unique_ids)
+
+
+def _require_unique_ids(load: DataFrame) -> None:
+    require_unique(load, "payment_id")
 
 
 def load_fact(store: Store, inputs: Inputs, clock: datetime, lookback_days: int = 0) -> None:
     """Load the batches after the newest stored one, or after `lookback_days` before it.
 
     A later load concerns few claims, so the versions and marks are cut down to those claims before
-    they are ranked.
+    they are ranked. Without a look-back all its dates are new, and are written only once.
     """
-    newest_stored = store.payment_fact.newest_date()
+    store.note_amount_type(inputs.adjudications)
+    newest_stored = max(store.payment_fact.partitions(), default=None)
     records = fact.records_due(inputs.payment_records, clock, newest_stored, lookback_days)
     versions, marks = inputs.adjudications, inputs.gl_claim_status
     if newest_stored is not None:
         claims = records.select("claim_id").distinct()
         versions, marks = (lookup(rows, claims, ["claim_id"], "left_semi") for rows in (versions, marks))
-    upsert_fact(store, fact.current_fact(versions, records, marks, clock))
+    rows = fact.current_fact(versions, records, marks, clock)
+    if lookback_days and newest_stored:
+        upsert_fact(store, rows)
+    else:
+        store.payment_fact.add_partitions(rows, check=_require_unique_ids)

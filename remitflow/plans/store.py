@@ -2,16 +2,23 @@
 
 from collections.abc import Iterable
 from datetime import date
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from remitflow import schemas
 from remitflow.errors import RemitflowError
 from remitflow.filesystem import Folder
+from remitflow.operators.privacy import ENCRYPTED_MEMBER, MEMBER, decrypt_columns, encrypt_columns
+from remitflow.plans.key_history import KeyHistory
+from remitflow.session import materialize
+from remitflow.sinks.encrypted import EncryptedTable
 from remitflow.sinks.tables import PartitionedTable
+from remitflow.sources.tables import Inputs
 
 _ADOPTED = "payments_adopted"
+_FACT_AMOUNT_TYPE = "fact_amount_type"
 
 
 class _Table:
@@ -25,23 +32,49 @@ class _Table:
 
 
 class Store:
-    """Everything that the jobs write under one root folder. One job at a time may write a table."""
+    """Everything that the jobs write under one root folder. One job at a time may write a table.
+
+    A store first opened with a `key` keeps all member ids encrypted, and from then on opens only with that key.
+    """
 
     payments = _Table("payments", schemas.PAYMENTS, "payment_batch_date")
     priced_batches = _Table("priced_batches", schemas.PRICED_BATCHES, "batch_date")
+    provider_debts = _Table("provider_debts", schemas.PROVIDER_DEBTS, "batch_date")
+    reissues = _Table("reissues", schemas.REISSUES, "batch_date")
+    payment_records = _Table("payment_records", schemas.PAYMENT_RECORDS, "payment_batch_date")
+    response_log = _Table("response_log", schemas.RESPONSES, "batch_date")
+    response_files_taken = _Table("response_files_taken", schemas.RESPONSE_FILES_TAKEN, "sweep_no")
+    payment_changes = _Table("payment_changes", schemas.PAYMENT_CHANGES, "sweep_no")
+    manual_reviews = _Table("manual_reviews", schemas.MANUAL_REVIEWS, "rejection_code")
     gl_entries = _Table("gl_entries", schemas.GL_ENTRIES, "accounting_date")
+    ledger_pages_taken = _Table("ledger_pages_taken", schemas.LEDGER_PAGES_TAKEN, "load_no")
+    ledger_loads = _Table("ledger_loads", schemas.LEDGER_LOADS, "load_no")
     variance_report = _Table("variance_report", schemas.VARIANCE_REPORT, "payment_date")
-    payment_fact = _Table("payment_fact", schemas.PAYMENT_FACT, "payment_batch_date")
     finance_summary = _Table("finance_summary", schemas.FINANCE_SUMMARY, "batch_date")
     quarantined_claims = _Table("quarantine/claims", schemas.QUARANTINED_CLAIMS, "batch_date")
     quarantined_responses = _Table("quarantine/responses", schemas.QUARANTINED_RESPONSES, "reason")
     quarantined_pages = _Table("quarantine/ledger_pages", schemas.QUARANTINED_PAGES, "reason")
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, key: bytes | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.bank_file_folder = self.path("ach")
         self._progress = Folder(spark, self.path("progress"))
+        self._key = key
+        self._admit(KeyHistory(Folder(spark, self.root)))
+
+    def _admit(self, keys: KeyHistory) -> None:
+        keys.require(self._key)
+
+    @property
+    def payment_fact(self) -> PartitionedTable:
+        """The fact, whose unrounded amounts have the type noted by `note_amount_type`."""
+        kind = DataType.fromDDL(self.noted(_FACT_AMOUNT_TYPE) or schemas.UNROUNDED.simpleString())
+        return self.table("payment_fact", schemas.with_unrounded_type(schemas.PAYMENT_FACT, kind), "payment_batch_date")
+
+    def note_amount_type(self, adjudications: DataFrame) -> None:
+        """Give the fact the amount type of the claim feed that is loaded first."""
+        self.note(_FACT_AMOUNT_TYPE, adjudications.schema[schemas.AMOUNT].dataType.simpleString())
 
     def path(self, name: str) -> str:
         """The path of something in the store."""
@@ -49,13 +82,23 @@ class Store:
 
     def table(self, name: str, schema: StructType, partition_column: str) -> PartitionedTable:
         """A partitioned table in the store."""
-        return PartitionedTable(self.spark, self.path(name), schema, partition_column)
+        layout = (self.spark, self.path(name), schema, partition_column)
+        return EncryptedTable(*layout, self._key) if self._key and MEMBER in schema.names else PartitionedTable(*layout)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a result in place of its earlier version, and return it as stored."""
+        if self._key and {MEMBER, ENCRYPTED_MEMBER}.intersection(rows.columns):
+            raise RemitflowError(f"{name} holds member ids, which an encrypted store keeps only in its tables")
         rows.write.parquet(self.path(name), mode="overwrite")
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Checkpoint rows that hold member ids, as well protected as the store's tables."""
+        if not self._key:
+            return materialize(rows)
+        protected = materialize(encrypt_columns(rows, [MEMBER], self._key))
+        return decrypt_columns(protected, [MEMBER], self._key).select(*rows.columns)
+
     def has_payments(self) -> bool:
         """Whether the store has taken over the payment history."""
         return self._progress.exists(_ADOPTED)
@@ -66,6 +109,14 @@ class Store:
             self.payments.insert_absent(history, ["claim_id"])
             self._progress.touch(_ADOPTED)
 
+    def live(self, inputs: Inputs) -> Inputs:
+        """`inputs` with the store's payments in place of their own, once the store has taken them over."""
+        return inputs.replacing(payments=self.payments.read()) if self.has_payments() else inputs
+
+    def adopt_records(self, records: DataFrame) -> None:
+        """Add the payment records that the store's copy lacks."""
+        self.payment_records.insert_absent(records, schemas.PAYMENT_RECORDS.names)
+
     def require_payments(self) -> None:
         """Refuse to work on a store without the payment history, where every claim would look unpaid."""
         if not self.has_payments():
@@ -79,3 +130,12 @@ class Store:
         """Note that a step has finished for some batch dates."""
         for day in sorted(batch_dates):
             self._progress.touch(f"{step}/{day}")
+
+    def note(self, subject: str, value: object) -> None:
+        """Keep a short value for good. The first one noted for a subject stays."""
+        if self.noted(subject) is None:
+            self._progress.touch(f"{subject}/{quote(str(value), safe='')}")
+
+    def noted(self, subject: str) -> str | None:
+        """The value noted for a subject, as text."""
+        return next(map(unquote, self._progress.names(subject)), None)

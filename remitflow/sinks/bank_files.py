@@ -12,11 +12,11 @@ _PARTITION_PREFIX = "batch_date="
 
 
 @contextmanager
-def drafted_bank_files(lines: DataFrame, folder: str, payer_tag: str) -> Iterator[DataFrame]:
+def drafted_bank_files(lines: DataFrame, folder: str, payer_tag: str, suffix: str = "") -> Iterator[DataFrame]:
     """Write `lines` as draft files and yield them as read back, for the caller to check.
 
     If the block raises, nothing is released. Otherwise each draft is renamed to
-    `<folder>/<date>/<payer tag>_ACH_<yyyyMMdd>.ach`, taking the place of that date's earlier file.
+    `<folder>/<date>/<payer tag>_ACH_<yyyyMMdd><suffix>.ach`, taking the place of that date's earlier file.
     A bank takes one file per day, so one task streams each date's provider-level lines to disk.
     """
     spark = lines.sparkSession
@@ -26,7 +26,7 @@ def drafted_bank_files(lines: DataFrame, folder: str, payer_tag: str) -> Iterato
         writer = in_order.select("batch_date", "line").write.partitionBy("batch_date")
         writer.option("maxRecordsPerFile", 0).text(drafts.path, compression="none")
         yield read_lines(spark, drafts.path)
-        _release(drafts, Folder(spark, folder), payer_tag)
+        _release(drafts, Folder(spark, folder), payer_tag, suffix)
     finally:
         drafts.discard()
 
@@ -37,9 +37,10 @@ def write_bank_files(lines: DataFrame, folder: str, payer_tag: str) -> None:
         pass
 
 
-def _release(drafts: Folder, outbox: Folder, payer_tag: str) -> None:
+def _release(drafts: Folder, outbox: Folder, payer_tag: str, suffix: str) -> None:
     for partition in drafts.names():
         if partition.startswith(_PARTITION_PREFIX):
             day = partition.removeprefix(_PARTITION_PREFIX)
             (draft,) = (name for name in drafts.names(partition) if name.startswith("part-"))
-            outbox.move_in(f"{drafts.path}/{partition}/{draft}", f"{day}/{payer_tag}_ACH_{day.replace('-', '')}.ach")
+            name = f"{payer_tag}_ACH_{day.replace('-', '')}{suffix}.ach"
+            outbox.move_in(f"{drafts.path}/{partition}/{draft}", f"{day}/{name}")

@@ -7,18 +7,22 @@ from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, DecimalType, IntegerType, StructType
 
+from remitflow.errors import SchemaMismatch
 from remitflow.filesystem import Folder, StagingFolder
-from remitflow.operators.keyed import lookup
+from remitflow.operators.keyed import lookup, narrowed_to
 from remitflow.sources.tables import no_rows
 
-Partition = date | int | str
+Partition = date | int | str | None
 
 # Spark skips names that start with an underscore, so staged rows are no part of the table.
 _STAGED = "_staged"
 _COMPLETE = "_COMPLETE"
 _PUBLISHED = "_PUBLISHED"
+# What Spark calls the partition of the null value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_PARSERS = {DateType(): date.fromisoformat, IntegerType(): int}
 
 # Names the work folder of Hadoop's output committer.
 _ATTEMPT_SETTING = "mapreduce.job.application.attempt.id"
@@ -55,10 +59,17 @@ class PartitionedTable:
         """Whether any partition has been written."""
         return bool(self._stored())
 
-    def newest_date(self) -> date | None:
-        """The latest partition of a table partitioned by date, from folder names alone. For the table's writer."""
+    def partitions(self) -> list[Partition]:
+        """The non-null partitions in ascending order, from folder names alone. For the table's writer."""
         self._finish_interrupted()
-        return max((date.fromisoformat(path.rpartition("=")[2]) for path in self._stored()), default=None)
+        return sorted(self._partitions_in(self._folder).keys() - {None})
+
+    def leftovers(self) -> list[str]:
+        """Folders that stopped writers have left behind. Nothing needs them, and the operator may remove them."""
+        self._finish_interrupted()
+        hidden = (name for name in self._folder.names() if name.startswith(("_temporary", ".spark-staging")))
+        staged = (f"{_STAGED}/{name}" for name in self._folder.names(_STAGED))
+        return [f"{self.path}/{name}" for name in (*hidden, *staged)]
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that `rows` fall into."""
@@ -75,10 +86,33 @@ class PartitionedTable:
         `within` narrows the search for stored keys to the partitions that can hold them.
         """
         self._finish_interrupted()
-        absent = lookup(rows, self.read(within).select(*key), key, "left_anti")
+        if self._stored(within):
+            rows = lookup(rows, narrowed_to(self.read(within), rows, key).select(*key), key, "left_anti")
+        self.append(rows)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows as they are. A stop may leave only some of them added."""
+        self._finish_interrupted()
         # Appends normally share one work folder, so this one would also commit what a killed one left there.
         own_attempt = secrets.randbelow(2**31 - 1) + 1
-        self._writer(absent).option(_ATTEMPT_SETTING, own_attempt).parquet(self.path, mode="append")
+        self._writer(rows).option(_ATTEMPT_SETTING, own_attempt).parquet(self.path, mode="append")
+
+    def add_partitions(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> None:
+        """Add partitions that do not exist yet. They are written once, and renamed into place in ascending order.
+
+        `check` sees the computed rows before the table changes, and can refuse them by raising.
+        """
+        self._finish_interrupted()
+        staging = StagingFolder(self.spark, f"{self.path}/{_STAGED}")
+        try:
+            self._writer(rows).parquet(staging.path)
+            if check:
+                check(self._scan_staged(staging.path))
+            new = self._partitions_in(staging)
+            for value in sorted(new, key=lambda value: (value is not None, value)):
+                staging.publish(self._folder, new[value], part=new[value])
+        finally:
+            staging.discard()
 
     def replace(self, rows: DataFrame, partitions: Collection[Partition] | None = None) -> None:
         """Replace the partitions that `rows` fall into, each all or nothing.
@@ -106,7 +140,7 @@ class PartitionedTable:
     def upsert(self, rows: DataFrame, key: Sequence[str], check: Callable[[DataFrame], None] | None = None) -> None:
         """Replace or insert by `key`, all rows or none. A key must always fall into the same partition.
 
-        `check` sees the computed rows before the table changes, and can refuse them by raising.
+        `check` is as in `add_partitions`.
         """
         self._finish_interrupted()
         with self._staged(rows) as staging:
@@ -133,7 +167,11 @@ class PartitionedTable:
         staging.discard()
 
     def _typed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.schema.names).to(self.schema)
+        rows = rows.select(*self.schema.names)
+        for found, declared in zip(rows.schema, self.schema):
+            if isinstance(found.dataType, DecimalType) and found.dataType.scale > declared.dataType.scale:
+                raise SchemaMismatch(f"{self.path} would round {found.name} to {declared.dataType.scale} decimals")
+        return rows.to(self.schema)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
@@ -143,13 +181,16 @@ class PartitionedTable:
     def _publish(self, rows: DataFrame) -> None:
         self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
 
+    def _partitions_in(self, folder: Folder) -> dict[Partition, str]:
+        """The name of each partition's subfolder."""
+        prefix, parse = f"{self.partition_column}=", _PARSERS.get(self.schema[self.partition_column].dataType, str)
+        texts = {name.removeprefix(prefix): name for name in folder.names() if name.startswith(prefix)}
+        return {None if text == _NULL_PARTITION else parse(text): name for text, name in texts.items()}
+
     def _stored(self, partitions: Collection[Partition] | None = None) -> list[str]:
         """The folders of all partitions, or of those among `partitions` that exist."""
-        prefix = f"{self.partition_column}="
-        names = {name for name in self._folder.names() if name.startswith(prefix)}
-        if partitions is not None:
-            names &= {f"{prefix}{value}" for value in partitions}
-        return [f"{self.path}/{name}" for name in sorted(names)]
+        found = self._partitions_in(self._folder)
+        return [f"{self.path}/{name}" for value, name in found.items() if partitions is None or value in partitions]
 
     def _scan(self, partitions: Collection[Partition] | None) -> DataFrame:
         paths = self._stored(partitions)
