@@ -1,16 +1,18 @@
 """The life of a payment row: submitted with its batch, then settled or rejected by the processor."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitflow import policy
 from remitflow.functions.identifiers import ach_batch_id
 from remitflow.functions.money import or_zero, total
-from remitflow.operators.keyed import lookup
+from remitflow.operators.keyed import lookup, narrowed_to
 from remitflow.schemas import AMOUNT, DATE, PAYMENTS, TEXT
 
 # A response, a record and a payment describe the same attempt when these columns agree.
 ATTEMPT = ["claim_id", "payment_batch_date"]
+# What a response can change.
+STATE = ["payment_status", "settlement_date", "rejection_reason"]
 
 # Wording of the subject line that finance receives.
 _SUBJECT = "Claims Payment Batch Complete — %s (%d claims)"
@@ -23,6 +25,11 @@ def with_batch_id(claims: DataFrame, run_id: str) -> DataFrame:
 
 def submission_rows(batch: DataFrame) -> DataFrame:
     """A priced batch as rows of the payments table. Bank details are left behind."""
+    return as_submitted(batch).select(*PAYMENTS.names)
+
+
+def as_submitted(batch: DataFrame) -> DataFrame:
+    """Add the `payment_batch_date` and `STATE` of claims that have just been sent."""
     return batch.withColumns(
         {
             "payment_batch_date": F.col("batch_date"),
@@ -30,7 +37,7 @@ def submission_rows(batch: DataFrame) -> DataFrame:
             "settlement_date": F.lit(None).cast(DATE),
             "rejection_reason": F.lit(None).cast(TEXT),
         }
-    ).select(*PAYMENTS.names)
+    )
 
 
 def keyed_by_attempt(responses: DataFrame) -> DataFrame:
@@ -64,9 +71,32 @@ def apply_responses(payments: DataFrame, responses: DataFrame) -> DataFrame:
     return payments.join(last, ATTEMPT, "left").withColumns(updated).select(*payments.columns)
 
 
+def effects_of(new: DataFrame, log: DataFrame, payments: DataFrame) -> DataFrame:
+    """For each attempt that the `new` responses name: its `STATE` `before` and `after`, and its `manual_reviews`.
+
+    `log` holds all responses so far, the new ones included. Only the named attempts are worked out.
+    Both states are null where there is no such payment.
+    """
+    named = keyed_by_attempt(new).groupBy(*ATTEMPT).agg(F.count_if(_needs_a_person()).alias("manual_reviews"))
+    concerned, answers = (narrowed_to(rows, new, ["claim_id"]) for rows in (payments, log))
+    answered = apply_responses(concerned.withColumn("before", F.struct(*STATE)), answers)
+    return named.join(answered.select(*ATTEMPT, "before", F.struct(*STATE).alias("after")), ATTEMPT, "left")
+
+
+def with_states(payments: DataFrame, changes: DataFrame) -> DataFrame:
+    """`payments` with the state `after` of each attempt in `changes`."""
+    after = F.col("after")
+    updated = {name: F.when(after.isNull(), F.col(name)).otherwise(after[name]) for name in STATE}
+    return payments.join(changes.select(*ATTEMPT, after), ATTEMPT, "left").withColumns(updated).drop("after")
+
+
+def _needs_a_person() -> Column:
+    return F.col("rejection_code").isin(*policy.MANUAL_REJECTION_CODES)
+
+
 def manual_review_queue(rejections: DataFrame, payments: DataFrame) -> DataFrame:
     """The rejections whose codes a person must handle, with the payment at stake if there is one."""
-    manual = keyed_by_attempt(rejections.where(F.col("rejection_code").isin(*policy.MANUAL_REJECTION_CODES)))
+    manual = keyed_by_attempt(rejections.where(_needs_a_person()))
     return lookup(manual, payments.select(*ATTEMPT, "provider_npi", AMOUNT), ATTEMPT).select(
         "file_id",
         "position",

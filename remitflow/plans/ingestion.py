@@ -1,14 +1,36 @@
 """Taking in processor responses and ledger pages, with what cannot be read set aside."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from remitflow.operators.payments import apply_responses, keyed_by_attempt
+from remitflow.functions.dates import utc_literal
+from remitflow.operators.keyed import few_enough
 from remitflow.plans.store import Store
 from remitflow.session import materialize
+from remitflow.sinks.tables import PartitionedTable
 from remitflow.sources import ledger, responses
 
 
+def not_yet_taken(documents: DataFrame, taken: DataFrame, key: str) -> DataFrame:
+    """The `documents` whose 64-bit `key` is not in `taken`.
+
+    The new keys are found from that column alone. Their range reaches the scan, and unless they are too many to
+    broadcast, no body is shuffled to pick them.
+    """
+    new = materialize(documents.select(key).distinct().join(taken, key, "left_anti"))
+    lowest, highest = new.agg(F.min(key), F.max(key)).first()
+    candidates = documents.where(F.col(key).between(lowest, highest))
+    return candidates.join(F.broadcast(new) if few_enough(new) else new, key, "left_semi")
+
+
+def next_delivery(documents: DataFrame, taken: PartitionedTable, key: str) -> tuple[int, DataFrame]:
+    """The number for the next partition of a table of `taken` documents, and the documents that it lacks."""
+    earlier = taken.partitions()
+    return (earlier[-1] + 1, not_yet_taken(documents, taken.read(), key)) if earlier else (1, documents)
+
+
 def take_responses(store: Store, files: DataFrame) -> DataFrame:
     """Parse response files once, quarantine their faults and return the usable responses."""
     parsed = materialize(responses.parse_files(files))
@@ -16,12 +38,21 @@ def take_responses(store: Store, files: DataFrame) -> DataFrame:
     return responses.accepted(parsed)
 
 
-def load_gl_entries(store: Store, pages: DataFrame) -> DataFrame:
-    """Rebuild the table of journal lines by accounting date, quarantine unusable pages and return the table."""
-    parsed = materialize(ledger.parse_pages(pages))
+def load_gl_entries(store: Store, pages: DataFrame, clock: datetime) -> None:
+    """Add the lines of all pages not loaded before to the stored ones, and quarantine each that is unusable.
+
+    The pages are noted as taken last, in one rename. A load that stops earlier is repeated and adds nothing twice.
+    """
+    load_no, new = next_delivery(pages, store.ledger_pages_taken, "page_id")
+    parsed = materialize(ledger.parse_pages(new))
+    lines, entries = ledger.accepted(parsed), store.gl_entries
     store.quarantined_pages.insert_absent(ledger.faults(parsed), ["page_id"])
-    store.gl_entries.overwrite(ledger.accepted(parsed))
-    return store.gl_entries.read()
+    entries.insert_absent(lines, ["page_id", "position"], entries.partitions_of(lines) if entries.exists() else [])
+    taken = parsed.groupBy("page_id", "accounting_date").agg(
+        F.count("position").alias("new_lines"), (F.count("reason") > 0).alias("is_quarantined")
+    )
+    stamps = {"loaded_at": utc_literal(clock), "load_no": F.lit(load_no)}
+    store.ledger_pages_taken.add_partitions(taken.withColumns(stamps))
 
 
 def take_debits(store: Store, tallies: DataFrame) -> DataFrame:
@@ -29,12 +60,3 @@ def take_debits(store: Store, tallies: DataFrame) -> DataFrame:
     tallies, is_fault = materialize(tallies), F.col("fault").isNotNull()
     store.quarantined_pages.insert_absent(tallies.where(is_fault).select("fault.*"), ["page_id"])
     return tallies.where(~is_fault).drop("fault")
-
-
-def apply_response_files(store: Store, files: DataFrame) -> None:
-    """Update the stored payments from response files, rewriting only the batches that they answer.
-
-    Pass all the files of a batch together, since the last response among them wins.
-    """
-    store.require_payments()
-    store.payments.merge(keyed_by_attempt(take_responses(store, files)), apply_responses)

@@ -1,4 +1,4 @@
-"""Jobs that keep the stored variance report."""
+"""Jobs that keep the stored variance report, and draft the journal that corrects the ledger."""
 
 from collections.abc import Sequence
 from datetime import date, datetime
@@ -6,18 +6,14 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from remitflow.functions.dates import day_before, utc_literal
-from remitflow.operators.reconciliation import (
-    SUBMITTED_ONLY,
-    classify,
-    counted_payments,
-    exceptions,
-    matched_totals,
-    tally_pages,
-)
-from remitflow.plans.ingestion import take_debits
+from remitflow.analytics import journal
+from remitflow.functions.dates import calendar_days, day_before, utc_literal
+from remitflow.functions.money import ledger_total, total
+from remitflow.operators.keyed import lookup, stack
+from remitflow.operators.reconciliation import MATCHED, SUBMITTED_ONLY, exceptions, reconcile
+from remitflow.plans.ingestion import load_gl_entries
 from remitflow.plans.store import Store
-from remitflow.sources.ledger import pages_bearing_on
+from remitflow.schemas import LEDGER_GAP
 
 
 def store_report(store: Store, report: DataFrame, clock: datetime, clear: Sequence[date] | None = None) -> None:
@@ -51,12 +47,52 @@ def reconcile_period(
     statuses: Sequence[str] = SUBMITTED_ONLY,
     exceptions_only: bool = False,
 ) -> None:
-    """Reconcile all dates, or those from the first to the last of `period`, in one job."""
-    if period:
-        payments = payments.where(F.col("payment_batch_date").between(*period))
-        pages = pages_bearing_on(pages, *period)
-    debits = take_debits(store, tally_pages(pages))
-    if period:
-        debits = debits.where(F.col("accounting_date").between(*period))
-    report = classify(matched_totals(counted_payments(payments, statuses), debits))
+    """Load the new `pages`, then reconcile all dates or those from the first to the last of `period`."""
+    load_gl_entries(store, pages, clock)
+    report = reconcile_stored(store, payments, calendar_days(*period) if period else None, statuses)
     store_report(store, exceptions(report) if exceptions_only else report, clock)
+
+
+def reconcile_stored(
+    store: Store, payments: DataFrame, days: Sequence[date] | None, statuses: Sequence[str] = SUBMITTED_ONLY
+) -> DataFrame:
+    """The report of some dates or of all, from the stored ledger lines of just those dates."""
+    if days is not None:
+        payments = payments.where(F.col("payment_batch_date").isin(days))
+    return reconcile(payments, store.gl_entries.read(days), statuses)
+
+
+def follow_ledger(
+    store: Store, payments: DataFrame, pages: DataFrame, clock: datetime, statuses: Sequence[str] = SUBMITTED_ONLY
+) -> None:
+    """Load the new `pages`, reconcile every date that has gained lines, and log the outcome in `ledger_loads`.
+
+    Loads that are not in that log yet are included, whether another job made them or this one was stopped.
+    """
+    load_gl_entries(store, pages, clock)
+    logged = max(store.ledger_loads.partitions(), default=0)
+    taken = store.ledger_pages_taken.read([load for load in store.ledger_pages_taken.partitions() if load > logged])
+    gained = taken.where(F.col("new_lines") > 0)
+    days = store.gl_entries.partitions_of(gained)
+    dated = [day for day in days if day]
+    store_report(store, reconcile_stored(store, payments, dated, statuses), clock)
+
+    report = store.variance_report.read(dated).where(F.col("reconciled_at") == utc_literal(clock))
+    both = stack(store.gl_entries.read(days), report.withColumnRenamed("payment_date", "accounting_date"))
+    by_date = both.groupBy("accounting_date").agg(
+        F.count("position").alias("stored_lines"),
+        ledger_total("gl_amount").alias("gl_amount"),
+        total("variance_usd", kind=LEDGER_GAP).alias("variance_usd"),
+        F.count_if(F.col("status") != MATCHED).alias("exception_count"),
+    )
+    by_load = taken.groupBy("load_no").agg(F.count_if("is_quarantined").alias("quarantined_pages"))
+    gains = gained.groupBy("load_no", "loaded_at", "accounting_date").agg(F.sum("new_lines").alias("new_lines"))
+    store.ledger_loads.add_partitions(lookup(gains, by_date, ["accounting_date"]).join(by_load, "load_no"))
+
+
+def draft_journal(store: Store, payments: DataFrame, lines: DataFrame, accounting_date: date) -> DataFrame:
+    """Write the correcting journal as `journals/<date>/page_no=<n>/`, in place of that date's earlier one."""
+    corrections = journal.corrections(payments, lines)
+    writer = journal.journal_pages(corrections, accounting_date).write.partitionBy("page_no")
+    writer.option("partitionOverwriteMode", "static").json(store.path(f"journals/{accounting_date}"), mode="overwrite")
+    return corrections
