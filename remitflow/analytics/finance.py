@@ -163,23 +163,3 @@ def member_year_to_date(payments: DataFrame) -> DataFrame:
             "year_to_date_providers": F.sum("new_providers").over(year_so_far),
         }
     ).drop("new_providers")
-
-
-def carry_forward(payments: DataFrame) -> DataFrame:
-    """Each provider's batch totals with earlier negative totals netted off, since a bank credit cannot be negative.
-
-    Payouts are never taken back, so their sum is the highest that the running net total has been.
-    The debt is the distance below that peak, which needs no row-by-row recursion.
-    """
-    days = Window.partitionBy("provider_npi").orderBy("payment_batch_date")
-    peak = F.greatest(F.max("running_net").over(days), F.lit(0))
-    payout = F.col("net_amount") - F.col("debt_before") + F.col("debt_after")
-    return (
-        payments.groupBy("provider_npi", "payment_batch_date")
-        .agg(total(AMOUNT).alias("net_amount"))
-        .withColumn("running_net", F.sum("net_amount").over(days).cast(DOLLAR_TOTAL))
-        .withColumn("debt_after", (peak - F.col("running_net")).cast(DOLLAR_TOTAL))
-        .withColumn("debt_before", F.lag("debt_after", 1, 0).over(days))
-        .withColumn("payout", payout.cast(DOLLAR_TOTAL))
-        .select("provider_npi", "payment_batch_date", "net_amount", "debt_before", "payout", "debt_after")
-    )

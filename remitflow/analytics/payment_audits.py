@@ -8,12 +8,18 @@ from pyspark.sql import functions as F
 from remitflow import policy
 from remitflow.functions.dates import as_utc, business_days_between, utc_literal
 from remitflow.functions.findings import all_that_apply, first_that_applies
-from remitflow.functions.states import has_status, is_live, is_returned
+from remitflow.functions.money import round_half_even
+from remitflow.functions.states import has_status, is_live, is_payable, is_returned
+from remitflow.operators.accounts import ROUTING, attach_bank_details
 from remitflow.operators.fact import RECORD_STATE, current_records
 from remitflow.operators.ordered import scan_in_order
 from remitflow.operators.payments import ATTEMPT, keyed_by_attempt
+from remitflow.operators.validation import checked_accounts
+from remitflow.operators.versions import newest_versions
 from remitflow.schemas import AMOUNT, DOLLAR_TOTAL
 
+REISSUED = "REISSUED"
+
 
 def double_paid(records: DataFrame, payments: DataFrame) -> DataFrame:
     """Claims live in several batches, and the money paid too often. A reissue after a return doesn't count."""
@@ -95,6 +101,26 @@ def reissue_candidates(payments: DataFrame, records: DataFrame, as_of: date) ->
     )
 
 
+def reissue_outcomes(candidates: DataFrame, adjudications: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each of some `reissue_candidates` with its `outcome`, and for those to pay again the amount and account.
+
+    A claim is paid again only at its current amount, to the same provider, and to an account beyond doubt.
+    """
+    current = newest_versions(adjudications).where(is_payable() & (round_half_even(AMOUNT) > 0))
+    entitled = current.select("claim_id", "provider_npi", round_half_even(AMOUNT).alias("entitled"))
+    sound = checked_accounts(accounts).where("routing_ok AND account_ok AND NOT conflicting").select(*accounts.columns)
+    outcome = first_that_applies(
+        {
+            "MANUAL_REVIEW": F.col("rejection_reason").isin(*policy.MANUAL_REJECTION_CODES),
+            "NOT_PAYABLE": F.col("entitled").isNull(),
+            "BAD_ACCOUNT": F.col(ROUTING).isNull(),
+            REISSUED: F.lit(True),
+        }
+    )
+    known = attach_bank_details(candidates.join(entitled, ["claim_id", "provider_npi"], "left"), sound, "left")
+    return known.withColumns({"outcome": outcome, AMOUNT: F.when(outcome == REISSUED, F.col("entitled"))})
+
+
 def response_exceptions(responses: DataFrame, payments: DataFrame) -> DataFrame:
     """Responses that match no payment, name the wrong batch, contradict each other or repeat."""
     counts = responses.groupBy("batch_date", "claim_id").agg(

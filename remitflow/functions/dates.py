@@ -1,6 +1,6 @@
 """Business days, bank time and date parsing. A business day is Monday to Friday, without holidays."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date, datetime, timedelta, timezone
 from zoneinfo import ZoneInfo
 
@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from remitflow import policy
 from remitflow.schemas import DATE, INT, LONG, UTC_TIME
 
+# A fixed time, or a function that tells the time whenever it is asked.
+Clock = datetime | Callable[[], datetime]
+
 _FIRST_MONDAY = date(1970, 1, 5)
 _EPOCH = datetime(1970, 1, 1)
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -20,6 +23,16 @@ def as_utc(clock: datetime) -> datetime:
     return clock.astimezone(timezone.utc).replace(tzinfo=None) if clock.tzinfo else clock
 
 
+def real_time() -> datetime:
+    """The clock on the wall."""
+    return datetime.now(timezone.utc)
+
+
+def now(clock: Clock) -> datetime:
+    """A clock's reading at this moment, as zoneless UTC."""
+    return as_utc(clock() if callable(clock) else clock)
+
+
 def day_before(clock: datetime) -> date:
     """The UTC calendar day before a clock reading."""
     return as_utc(clock).date() - timedelta(days=1)

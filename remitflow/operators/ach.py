@@ -37,7 +37,12 @@ def provider_totals(claims: DataFrame) -> DataFrame:
 
 def numbered_entries(claims: DataFrame) -> DataFrame:
     """`provider_totals` with `entry_seq`, which orders a file's providers by their smallest claim id."""
-    return number_rows(provider_totals(claims), ["batch_date"], ["first_claim_id"], "entry_seq", sized_by=claims)
+    return in_file_order(provider_totals(claims), sized_by=claims)
+
+
+def in_file_order(transfers: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
+    """Add `entry_seq` to some of the `provider_totals`."""
+    return number_rows(transfers, ["batch_date"], ["first_claim_id"], "entry_seq", sized_by=sized_by)
 
 
 def entries_with_claim_lists(claims: DataFrame) -> DataFrame:
@@ -47,8 +52,15 @@ def entries_with_claim_lists(claims: DataFrame) -> DataFrame:
     remittance documents give the same information for providers of any size.
     """
     keys = ["batch_date", "provider_npi"]
-    lists = claims.groupBy(*keys).agg(F.sort_array(F.collect_list("claim_id")).alias("claim_ids"))
-    return numbered_entries(claims).join(lists, keys)
+    in_order = F.flatten(F.sort_array(F.collect_list("claim_ids"))).alias("claim_ids")
+    return numbered_entries(claims).join(sorted_claim_runs(claims).groupBy(*keys).agg(in_order), keys)
+
+
+def sorted_claim_runs(claims: DataFrame) -> DataFrame:
+    """Each transfer's `claim_ids` as sorted runs that do not overlap. Many tasks share a dominant provider's sort."""
+    ranged = claims.repartitionByRange("batch_date", "provider_npi", "claim_id")
+    runs = ranged.withColumn("run", F.spark_partition_id()).groupBy("batch_date", "provider_npi", "run")
+    return runs.agg(F.sort_array(F.collect_list("claim_id")).alias("claim_ids"))
 
 
 def control_totals(entries: DataFrame) -> DataFrame:
@@ -58,11 +70,16 @@ def control_totals(entries: DataFrame) -> DataFrame:
     )
 
 
+def entry_line_no() -> Column:
+    """The line of its file that a numbered entry stands on."""
+    return (F.col("entry_seq") + ach_records.HEADER_LINES).alias("line_no")
+
+
 def entry_lines(entries: DataFrame, originator: Originator) -> DataFrame:
     """The entry records of numbered entries."""
     payee = ach_records.entry_payee(F.col("routing_number"), F.col("account_number"))
     record = ach_records.entry(payee, F.col("total_cents"), F.col("entry_seq"), originator)
-    return _as_lines(entries, F.col("entry_seq") + ach_records.HEADER_LINES, record)
+    return _as_lines(entries, entry_line_no(), record)
 
 
 def framing_lines(totals: DataFrame, originator: Originator) -> DataFrame:

@@ -40,10 +40,10 @@ def waiting(adjudications: DataFrame, payments: DataFrame, day: date) -> DataFra
 
 
 def price(claims: DataFrame) -> DataFrame:
-    """Round each amount to cents, and add the `reason` why a claim cannot be paid, null if it can."""
+    """Round each `source_amount` to cents, and add the `reason` why a claim cannot be paid, null if it can."""
     missing_amount = F.when(F.col(AMOUNT).isNull(), "MISSING_AMOUNT")
     reason = F.coalesce(missing_amount, bank_details_fault(F.col(ROUTING), F.col(ACCOUNT)))
-    return claims.withColumns({AMOUNT: round_half_even(AMOUNT), "reason": reason})
+    return claims.withColumns({"source_amount": F.col(AMOUNT), AMOUNT: round_half_even(AMOUNT), "reason": reason})
 
 
 def select_batches(

@@ -1,61 +1,43 @@
-"""Paying out: price a batch, record its payments, release its bank file.
+"""The daily batch: price the unpaid claims, optionally net providers' debts, and send it as a `Payout`."""
 
-The order is what prevents double payment. The priced batch is stored first and never changes, the
-payments are recorded before any file exists, and a file is released only when its totals equal the
-recorded ones. Each step notes its dates as done, so a new process resumes from storage alone.
-"""
-
-import logging
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from remitflow.errors import BatchHeld, ControlMismatch
-from remitflow.functions.dates import business_days, cutoff_has_passed
-from remitflow.functions.money import to_cents, total
-from remitflow.operators import ach, selection
+from remitflow.functions.dates import Clock, business_days
+from remitflow.operators import ach, netting, selection
 from remitflow.operators.keyed import require_unique
 from remitflow.operators.payments import submission_rows, with_batch_id
+from remitflow.plans.payout import PRICED, Payout
 from remitflow.plans.store import Store
 from remitflow.policy import Originator
-from remitflow.schemas import AMOUNT
-from remitflow.session import materialize
-from remitflow.sinks.bank_files import drafted_bank_files
-from remitflow.sources.bank_files import audit_files, read_back_entries, read_lines
 from remitflow.sources.tables import Inputs
 
-log = logging.getLogger(__name__)
-
-PRICED = "priced"
-RECORDED = "recorded"
-RELEASED = "released"
+NETTED = "netted"
 
 
-class Disbursement:
-    """The batches of some dates in a store. Every step skips the dates that it has already finished.
+class Disbursement(Payout):
+    """The daily batches of some dates.
 
-    `latest_first` leaves out claims whose newest version no longer supports a payment.
+    `latest_first` leaves out claims whose newest version no longer supports a payment. With `net_debts`, a
+    provider's transfer is its total less what it still owes from negative totals, and is left out unless
+    that is above 0. Both are settled when a batch is priced; sending it later needs neither.
     """
 
-    def __init__(self, store: Store, batch_dates: Iterable[date], latest_first: bool = False):
-        self.store = store
-        self.batch_dates = sorted(set(batch_dates))
+    def __init__(self, store: Store, batch_dates: Iterable[date], latest_first: bool = False, net_debts: bool = False):
+        super().__init__(store, batch_dates)
         self.latest_first = latest_first
-
-    def outstanding(self, step: str) -> list[date]:
-        """The dates for which `step` has yet to finish."""
-        done = self.store.dates_done(step)
-        return [day for day in self.batch_dates if day not in done]
-
-    def batch(self) -> DataFrame:
-        """The stored priced claims."""
-        return self.store.priced_batches.read(self.batch_dates)
+        self.net_debts = net_debts
 
     def recorded_payments(self) -> DataFrame:
         """The rows that these batches added to the payments table, in their current state."""
-        return self.store.payments.read(self.batch_dates).join(self.batch(), "claim_id", "left_semi")
+        return self._recorded(self.batch_dates)
+
+    def entries(self) -> DataFrame:
+        """The numbered transfers of the bank files."""
+        return self._entries(self.batch_dates)
 
     def price(
         self, adjudications: DataFrame, accounts: DataFrame, run_id: str, payments: DataFrame | None = None
@@ -72,66 +54,49 @@ class Disbursement:
         if payments is None:
             store.require_payments()
             payments = store.payments.read()
-        reserved = store.priced_batches.read(store.dates_done(PRICED) - store.dates_done(RECORDED))
-        taken = payments.select("claim_id").unionByName(reserved.select("claim_id"))
-        priced = materialize(selection.select_batches(adjudications, accounts, taken, days, self.latest_first))
-        store.priced_batches.replace(with_batch_id(selection.ready(priced), run_id), days)
+        taken = payments.unionByName(submission_rows(self._claims(self._unrecorded())))
+        priced = store.materialize(selection.select_batches(adjudications, accounts, taken, days, self.latest_first))
+        batches = with_batch_id(selection.ready(priced), run_id)
+        store.priced_batches.replace(batches, days)
         store.quarantined_claims.replace(selection.quarantined(priced), days)
+        for day in days:
+            if self.net_debts or day in self._done(NETTED):
+                self._net(day, taken.unionByName(submission_rows(batches)))
         self._finish(PRICED, days)
 
-    def record(self) -> None:
-        """Insert the priced claims into the payments table as submitted. Stops if a claim repeats."""
-        days = self._due(RECORDED, after=PRICED)
-        if days:
-            record_batch(self.store, self.store.priced_batches.read(days))
-            self._finish(RECORDED, days)
-
-    def release(self, originator: Originator) -> None:
-        """Write one bank file per date that has claims, once it agrees with the recorded payments."""
-        days = self._due(RELEASED, after=RECORDED)
-        if days:
-            pending = Disbursement(self.store, days)
-            entries = materialize(ach.numbered_entries(pending.batch()))
-            lines = ach.file_lines(entries, originator)
-            with drafted_bank_files(lines, self.store.bank_file_folder, originator.payer_tag) as written:
-                require_agreement(audit_files(written, entries, originator), pending.recorded_payments())
-            self._finish(RELEASED, days)
-
-    def run(self, inputs: Inputs, run_id: str, clock: datetime, originator: Originator) -> None:
-        """Take every step that is still outstanding.
-
-        From the bank's cutoff on, a batch is priced but neither recorded nor released, and
-        `BatchHeld` is raised.
-        """
+    def run(self, inputs: Inputs, run_id: str, clock: Clock, originator: Originator) -> None:
+        """Take every step that is still outstanding. After the cutoff a batch is priced, and `BatchHeld` raised."""
         self.price(inputs.adjudications, inputs.provider_accounts, run_id)
-        unreleased = self.outstanding(RELEASED)
-        if cutoff_has_passed(clock) and not self.store.priced_batches.read(unreleased).isEmpty():
-            raise BatchHeld(f"the cutoff has passed; run {_listed(unreleased)} again on the next business day")
-        self.record()
-        self.release(originator)
+        self.send(clock, originator)
+
+    def netted_lines(self, originator: Originator) -> DataFrame:
+        """The lines of the bank files beside the balances behind them, and the balances of providers without a line."""
+        entries = self.entries()
+        positions = entries.select("batch_date", "provider_npi", ach.entry_line_no())
+        lines = ach.file_lines(entries, originator).join(positions, ["batch_date", "line_no"], "left")
+        return lines.join(self.store.provider_debts.read(self.batch_dates), ["batch_date", "provider_npi"], "full")
 
-    def released_against_recorded(self, originator: Originator) -> DataFrame:
-        """Per date and provider: its entry as read from the released file, beside its recorded payments."""
-        lines = read_lines(self.store.spark, self.store.bank_file_folder, self.batch_dates)
-        released = read_back_entries(lines, ach.numbered_entries(self.batch()), originator)
-        recorded = (
-            self.recorded_payments()
-            .groupBy(F.col("payment_batch_date").alias("batch_date"), "provider_npi")
-            .agg(F.count("*").alias("recorded_claims"), total(AMOUNT).alias("recorded_amount"))
-        )
-        transfer = ["batch_date", "provider_npi"]
-        return released.select(*transfer, "entry_seq", "entry_cents").join(recorded, transfer, "full")
+    def _net(self, day: date, payments: DataFrame) -> None:
+        """Store a date's balances, starting from the last stored ones so that older payments are not read again."""
+        debts, paid_on = self.store.provider_debts, F.col("payment_batch_date")
+        since = max((netted for netted in self._done(NETTED) if netted < day), default=None)
+        later = payments.where(paid_on > since) if since else payments
+        owed = netting.debts_after(debts.read([since]), later.where(paid_on < day))
+        debts.replace(netting.balances(self._claims([day]), owed).withColumn("batch_date", F.lit(day)), [day])
+        self._finish(NETTED, [day])
 
-    def _due(self, step: str, after: str) -> list[date]:
-        return sorted(self.store.dates_done(after).intersection(self.outstanding(step)))
+    def _claims(self, days: Sequence[date]) -> DataFrame:
+        return self.store.priced_batches.read(days)
 
-    def _finish(self, step: str, days: Sequence[date]) -> None:
-        self.store.mark_done(step, days)
-        log.info("batches %s: %s", step, _listed(days))
+    def _record(self, claims: DataFrame, moment: datetime) -> None:
+        record_batch(self.store, claims)
 
+    def _recorded(self, days: Sequence[date]) -> DataFrame:
+        return self.store.payments.read(days).join(self._claims(days), "claim_id", "left_semi")
 
-def _listed(days: Sequence[date]) -> str:
-    return ", ".join(map(str, days))
+    def _payouts(self, totals: DataFrame) -> DataFrame:
+        netted = sorted(self._done(NETTED).intersection(self.batch_dates))
+        return netting.payouts(totals, self.store.provider_debts.read(netted)) if netted else totals
 
 
 def record_batch(store: Store, batch: DataFrame) -> None:
@@ -140,28 +105,18 @@ def record_batch(store: Store, batch: DataFrame) -> None:
     store.payments.insert_absent(submission_rows(batch), ["claim_id"])
 
 
-def require_agreement(audit: DataFrame, payments: DataFrame) -> None:
-    """Raise `ControlMismatch` unless every audited file is sound and pays exactly its date's `payments`."""
-    owed = payments.groupBy(F.col("payment_batch_date").alias("batch_date")).agg(
-        F.count_distinct("provider_npi").alias("providers"), to_cents(total(AMOUNT)).alias("cents")
-    )
-    agrees = F.col("is_sound") & (F.col("entry_count") == F.col("providers")) & (F.col("total_cents") == F.col("cents"))
-    failures = audit.join(owed, "batch_date", "full").where(~agrees.eqNullSafe(True)).collect()
-    if failures:
-        raise ControlMismatch(f"bank files withheld: {[row.asDict() for row in failures]}")
-
-
 def catch_up(
     store: Store,
     inputs: Inputs,
     first: date,
     last: date,
-    clock: datetime,
+    clock: Clock,
     originator: Originator,
     latest_first: bool = False,
+    net_debts: bool = False,
 ) -> DataFrame:
     """Disburse every business day from `first` to `last` as if each had run on time; return the new payments."""
     store.adopt_payments(inputs.payments)
-    missed = Disbursement(store, business_days(first, last), latest_first)
+    missed = Disbursement(store, business_days(first, last), latest_first, net_debts)
     missed.run(inputs, f"scheduled__{first}", clock, originator)
     return missed.recorded_payments()

@@ -1,22 +1,23 @@
 """One payment day, from adjudicated claims to the summary for finance."""
 
 import logging
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitflow import policy
 from remitflow.errors import BatchHeld
+from remitflow.functions.dates import Clock, now
 from remitflow.functions.money import or_zero, total
 from remitflow.functions.states import has_status
 from remitflow.operators import selection
-from remitflow.operators.ordered import number_rows
+from remitflow.operators.keyed import narrowed_to
 from remitflow.operators.payments import batch_summaries
 from remitflow.operators.reconciliation import ALERT, MATCHED, REVIEW
 from remitflow.plans.disbursement import Disbursement
-from remitflow.plans.ingestion import apply_response_files
 from remitflow.plans.reconciliation import reconcile_date
+from remitflow.plans.responses import apply_response_files
 from remitflow.plans.store import Store
 from remitflow.policy import Originator
 from remitflow.schemas import AMOUNT, LONG, TEXT
@@ -31,9 +32,10 @@ def run_payment_day(
     inputs: Inputs,
     batch_date: date,
     run_id: str,
-    clock: datetime,
+    clock: Clock,
     originator: Originator,
     latest_first: bool = False,
+    net_debts: bool = False,
 ) -> DataFrame:
     """Disburse a date, apply its responses and reconcile it; return the day's outcome per provider.
 
@@ -41,7 +43,7 @@ def run_payment_day(
     the reconciliation pick up whatever has arrived since. From the bank's cutoff on, an unreleased
     batch is priced but held, and `BatchHeld` is raised. Finance gets its summary in every case.
     """
-    disbursement = Disbursement(store, [batch_date], latest_first)
+    disbursement = Disbursement(store, [batch_date], latest_first, net_debts)
     waiting = None
     try:
         store.adopt_payments(inputs.payments)
@@ -49,18 +51,26 @@ def run_payment_day(
         log.info("%d payable rows of %s are waiting", waiting, batch_date)
         disbursement.run(inputs, run_id, clock, originator)
         apply_response_files(store, files_of_batch(inputs.response_files, batch_date))
-        report = reconcile_date(store, store.payments.read([batch_date]), inputs.gl_pages, clock, batch_date)
+        report = reconcile_date(store, store.payments.read([batch_date]), inputs.gl_pages, now(clock), batch_date)
     except Exception as failure:
         write_finance_summary(store, batch_date, waiting, failure)
         raise
     write_finance_summary(store, batch_date, waiting)
-    return provider_outcomes(disbursement.recorded_payments(), report)
+    return provider_outcomes(disbursement.recorded_payments(), disbursement.entries(), report)
 
 
 def count_waiting(store: Store, inputs: Inputs, batch_date: date) -> int:
-    """The payable, unpaid rows adjudicated on the date itself, without the backlog."""
-    decided_today = inputs.adjudications.where(selection.adjudication_date() == batch_date)
-    return selection.waiting(decided_today, store.payments.read(), batch_date).count()
+    """The payable, unpaid rows adjudicated on the date itself, without the backlog, as its first run found them."""
+    subject = f"waiting/{batch_date}"
+    if store.noted(subject) is None:
+        store.note(subject, waiting_today(inputs.adjudications, store.payments.read(), batch_date).count())
+    return int(store.noted(subject))
+
+
+def waiting_today(adjudications: DataFrame, payments: DataFrame, day: date) -> DataFrame:
+    """The payable, unpaid rows of one date. The payments are cut down to that date's claims before any shuffle."""
+    decided = selection.payable(adjudications).where(selection.adjudication_date() == day)
+    return selection.unpaid(decided, narrowed_to(payments, decided, ["claim_id"]))
 
 
 def write_finance_summary(
@@ -87,10 +97,9 @@ def write_finance_summary(
     store.finance_summary.replace(summary, [batch_date])
 
 
-def provider_outcomes(new_payments: DataFrame, report: DataFrame) -> DataFrame:
+def provider_outcomes(new_payments: DataFrame, entries: DataFrame, report: DataFrame) -> DataFrame:
     """One row per provider in a day's batch or in its variance report."""
-    paid = new_payments.groupBy("payment_batch_date", "provider_npi").agg(
-        F.min("claim_id").alias("first_claim_id"),
+    paid = new_payments.groupBy("provider_npi").agg(
         F.count("*").alias("claim_count"),
         total(AMOUNT).alias("batch_amount"),
         F.count_if(has_status(policy.SETTLED)).alias("settled_count"),
@@ -99,7 +108,7 @@ def provider_outcomes(new_payments: DataFrame, report: DataFrame) -> DataFrame:
     batch_figures = ["claim_count", "batch_amount", "settled_count", "rejected_count"]
     report_figures = ["paid_amount", "gl_amount", "variance_usd"]
     return (
-        number_rows(paid, ["payment_batch_date"], ["first_claim_id"], "entry_seq", sized_by=new_payments)
+        paid.join(entries.select("provider_npi", "entry_seq"), "provider_npi", "left")
         .join(report, "provider_npi", "full")
         .withColumns(or_zero(*batch_figures, *report_figures))
         .fillna({"status": MATCHED})

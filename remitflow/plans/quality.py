@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from remitflow.analytics import replay
 from remitflow.operators import selection, validation
 from remitflow.plans.store import Store
 from remitflow.sources.tables import Inputs
@@ -39,3 +40,11 @@ def check_staged_batch(store: Store, inputs: Inputs, batch_date: date) -> DataFr
     if not may_be_sent:
         log.warning("the rows staged for %s must not be sent as they are: %d claims repeat", batch_date, count)
     return duplicates
+
+
+def check_history(store: Store, inputs: Inputs) -> DataFrame:
+    """Replay all past runs, store the comparison with the payments and its totals per outcome, and return the first."""
+    replayed = replay.replayed_batches(inputs.adjudications, inputs.provider_accounts, inputs.batch_runs)
+    comparison = store.save("checks/replay/claims", replay.compare_with_payments(replayed, inputs.payments))
+    store.save("checks/replay/outcomes", replay.outcome_totals(comparison))
+    return comparison

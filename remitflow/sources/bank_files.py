@@ -20,16 +20,19 @@ from remitflow.sources.tables import no_rows
 _LINES = schema_of(batch_date=DATE, place=schema_of(file_block_start=LONG, row=LONG), line=TEXT)
 
 
-def read_lines(spark: SparkSession, folder: str, batch_dates: Collection[date] | None = None) -> DataFrame:
+def read_lines(
+    spark: SparkSession, folder: str, batch_dates: Collection[date] | None = None, names: str = "*"
+) -> DataFrame:
     """The lines of all or some dates' files, each in a subfolder of `folder` whose name ends with its date.
 
-    Large files are read by several tasks; `place` sorts a file's lines as they stand in it.
+    Only files whose `names` match a pattern are read, large ones by several tasks.
+    `place` sorts a file's lines as they stand in it.
     """
     endings = tuple(digits if batch_dates is None else map(str, batch_dates))
     paths = [f"{folder}/{name}" for name in Folder(spark, folder).names() if name.endswith(endings)]
     if not paths:
         return no_rows(spark, _LINES)
-    text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+    text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=names)
     subfolder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
     return text.select(
         F.substring(subfolder, -10, 10).cast(DATE).alias("batch_date"),
