@@ -2,6 +2,7 @@
 
 In payments nothing is ever too late: a copy or a correction may come months after the original.
 No watermark can then bound the state store, so state as large as a feed lives in partitioned
-tables, of which a micro-batch reads and rewrites only the parts that it touches. Every update
+tables, of which a micro-batch reads only the parts that it touches and shuffles only the
+claims that it names. Tables keyed by claim alone are changed by appending. Every update
 gives the same table when applied twice, which makes a replay from the checkpoint harmless.
 """

@@ -3,7 +3,7 @@
 from datetime import date
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,47 +14,58 @@ from remitflow.functions.money import round_half_even, total
 from remitflow.functions.states import is_payable
 from remitflow.operators import selection
 from remitflow.operators.accounts import attach_bank_details
-from remitflow.operators.keyed import lookup
+from remitflow.operators.keyed import first_per_key, lookup, narrowed_to, stack
 from remitflow.operators.versions import newest_versions
 from remitflow.plans.store import Store
 from remitflow.schemas import ADJUDICATIONS, AMOUNT, DATE, INT, LONG, TEXT, UTC_TIME, schema_of
-from remitflow.session import materialize
+from remitflow.sinks.change_log import ChangeLog
 from remitflow.sinks.tables import PartitionedTable
 from remitflow.streaming.runner import start
 
 BURST_GAP_HOURS = 12
 BURST_MIN_VERSIONS = 3
 
-# Tables keyed by claim alone are spread over this many partitions. It is fixed for the life of a store.
-_CLAIM_BUCKETS = 16
+_ACCEPTED, _SEEN_FOR_LIABILITY, _SEEN_FOR_BURSTS = "intake/accepted", "liability/seen", "bursts/seen"
+_HOUR = ["hour_start", "network_status"]
+_HOURLY_FIGURES = ["decision_count", "payable_count", "payable_amount"]
 
-_LANDED = schema_of(ADJUDICATIONS, adjudication_date=DATE)
+_LANDED = schema_of(ADJUDICATIONS, batch_id=LONG, adjudication_date=DATE)
 _INCOMPLETE = schema_of(ADJUDICATIONS, reason=TEXT)
-_QUEUE = schema_of(ADJUDICATIONS, provider_routing_number=TEXT, provider_account_number=TEXT, bucket=INT)
+_QUEUE = schema_of(ADJUDICATIONS, provider_routing_number=TEXT, provider_account_number=TEXT, log=INT)
 _HOURS = schema_of(
     hour_start=UTC_TIME,
     network_status=TEXT,
     decision_count=LONG,
     payable_count=LONG,
     payable_amount=schemas.DOLLAR_TOTAL,
+    batch_id=LONG,
     month=DATE,
 )
-_BURSTS = schema_of(
-    claim_id=TEXT, first_at=UTC_TIME, last_at=UTC_TIME, version_count=LONG, payable_count=LONG, bucket=INT
+_SPANS = schema_of(
+    claim_id=TEXT, slot=UTC_TIME, first_at=UTC_TIME, last_at=UTC_TIME, version_count=LONG, payable_count=LONG, log=INT
 )
 
 
-def _claim_bucket() -> Column:
-    return F.pmod(F.xxhash64("claim_id"), _CLAIM_BUCKETS).cast(INT)
+def tables_with_members(store: Store) -> list[PartitionedTable]:
+    """The tables of these streams that hold member ids."""
+    landings = (_landing(store, name) for name in (_ACCEPTED, _SEEN_FOR_LIABILITY, _SEEN_FOR_BURSTS))
+    return [*landings, incomplete_adjudications(store), _queue_table(store)]
+
+
+def compact(store: Store, payments: DataFrame) -> None:
+    """Rid the queue and the bursts of superseded rows, and the queue of paid claims. Stop their streams first."""
+    _queue(store).compact(lambda rows: selection.unpaid(rows, payments))
+    _burst_spans(store).compact()
 
 
 def _landing(store: Store, name: str) -> PartitionedTable:
     return store.table(name, _LANDED, "adjudication_date")
 
 
-def _land(table: PartitionedTable, rows: DataFrame) -> list[date]:
+def _land(table: PartitionedTable, rows: DataFrame, batch_id: int) -> list[date]:
     """Append the timed rows that `table` does not hold yet, and return their dates. A copy has its original's date."""
-    dated = rows.withColumn("adjudication_date", selection.adjudication_date()).dropna(subset="adjudicated_at")
+    stamps = {"adjudication_date": selection.adjudication_date(), "batch_id": F.lit(batch_id)}
+    dated = rows.dropna(subset="adjudicated_at").withColumns(stamps)
     days = table.partitions_of(dated)
     table.insert_absent(dated.distinct(), ADJUDICATIONS.names, within=days)
     return days
@@ -70,8 +81,8 @@ def start_intake(store: Store, adjudications: DataFrame, every: str | None = Non
         }
     )
 
-    def handle(rows: DataFrame) -> None:
-        _land(_landing(store, "intake/accepted"), rows.where(fault.isNull()))
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        _land(_landing(store, _ACCEPTED), rows.where(fault.isNull()), batch_id)
         incomplete = rows.withColumn("reason", fault).dropna(subset="reason").distinct()
         incomplete_adjudications(store).insert_absent(incomplete, ADJUDICATIONS.names)
 
@@ -80,7 +91,7 @@ def start_intake(store: Store, adjudications: DataFrame, every: str | None = Non
 
 def accepted_adjudications(store: Store) -> DataFrame:
     """The rows landed by `start_intake`."""
-    return _landing(store, "intake/accepted").read().drop("adjudication_date")
+    return _landing(store, _ACCEPTED).read().select(*ADJUDICATIONS.names)
 
 
 def incomplete_adjudications(store: Store) -> PartitionedTable:
@@ -88,34 +99,33 @@ def incomplete_adjudications(store: Store) -> PartitionedTable:
     return store.table("quarantine/intake", _INCOMPLETE, "reason")
 
 
-def _queue(store: Store) -> PartitionedTable:
-    return store.table("payment_queue", _QUEUE, "bucket")
+def _queue_table(store: Store) -> PartitionedTable:
+    return store.table("payment_queue", _QUEUE, "log")
+
+
+def _queue(store: Store) -> ChangeLog:
+    return ChangeLog(_queue_table(store), newest_versions)
 
 
 def start_payment_queue(
-    store: Store, adjudications: DataFrame, accounts: DataFrame, payments: DataFrame, every: str | None = None
+    store: Store, adjudications: DataFrame, accounts: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each unpaid claim's newest payable version with bank details.
+    """Keep each claim's newest payable version with bank details. A micro-batch reads neither queue nor payments.
 
     A newest version that cannot be paid stays stored, hidden from `queued_claims`, so that an older
-    one arriving late cannot take its place. Claims paid since the last start leave the queue first.
+    one arriving late cannot take its place.
     """
-    queue = _queue(store)
-    if queue.exists():
-        queue.replace(selection.unpaid(queue.read(), payments), range(_CLAIM_BUCKETS))
 
-    def handle(rows: DataFrame) -> None:
-        timed = selection.payable(rows).dropna(subset="adjudicated_at")
-        candidates = attach_bank_details(selection.unpaid(timed, payments), accounts)
-        arrivals = materialize(candidates.withColumn("bucket", _claim_bucket()))
-        queue.merge(arrivals, lambda stored, new: newest_versions(stored.unionByName(new)))
+    def handle(rows: DataFrame, _: int) -> None:
+        _queue(store).append(attach_bank_details(selection.payable(rows).dropna(subset="adjudicated_at"), accounts))
 
     return start(adjudications, store, "payment_queue", handle, every)
 
 
-def queued_claims(store: Store) -> DataFrame:
-    """The claims that `start_payment_queue` holds ready, priced."""
-    return selection.ready(selection.price(_queue(store).read())).select(*schemas.PENDING_PAYMENTS.names)
+def queued_claims(store: Store, payments: DataFrame) -> DataFrame:
+    """The claims that `start_payment_queue` holds ready and that are not among `payments`, priced."""
+    waiting = selection.unpaid(_queue(store).read(), payments)
+    return selection.ready(selection.price(waiting)).select(*schemas.PENDING_PAYMENTS.names)
 
 
 def hourly_totals(versions: DataFrame) -> DataFrame:
@@ -137,74 +147,79 @@ def _hours(store: Store) -> PartitionedTable:
 
 
 def start_hourly_liability(store: Store, adjudications: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep `hourly_totals` current. A late row counts in its own hour, and a copy never counts."""
-    seen = _landing(store, "liability/seen")
+    """Keep `hourly_totals` current. A late row counts in its own hour, and a copy never counts.
+
+    Only the rows that a micro-batch landed are summed. An hour remembers the last micro-batch that
+    added to it, so a replay does not add again.
+    """
+    seen, kept = _landing(store, _SEEN_FOR_LIABILITY), _hours(store)
 
-    def handle(rows: DataFrame) -> None:
-        totals = hourly_totals(seen.read(_land(seen, rows))).withColumn("month", month_start("hour_start"))
-        _hours(store).upsert(totals, ["hour_start", "network_status"])
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        days, is_current = _land(seen, rows, batch_id), F.col("batch_id") == batch_id
+        stored = kept.read({day.replace(day=1) for day in days})
+        added = lookup(hourly_totals(seen.read(days).where(is_current)), stored.where(is_current), _HOUR, "left_anti")
+        both = stack(stored, added.withColumn("batch_id", F.lit(batch_id))).groupBy(*_HOUR)
+        sums = both.agg(*(F.sum(name).alias(name) for name in _HOURLY_FIGURES), F.max("batch_id").alias("batch_id"))
+        kept.replace(sums.withColumn("month", month_start("hour_start")))
 
     return start(adjudications, store, "liability", handle, every)
 
 
 def hourly_liability(store: Store) -> DataFrame:
     """The totals kept by `start_hourly_liability`."""
-    return _hours(store).read().drop("month")
+    return _hours(store).read().select(*_HOUR, *_HOURLY_FIGURES)
 
 
-def find_bursts(versions: DataFrame) -> DataFrame:
-    """Runs of one claim's distinct rows that follow each other within the gap and are long enough.
+def _spans(versions: DataFrame) -> DataFrame:
+    """One claim's distinct rows in one fixed `slot` as long as the gap. They always belong to the same burst.
 
-    Rows in one fixed window as long as the gap always belong together. They are aggregated first,
-    so a claim with millions of versions brings only two rows per day into its own window function.
+    A claim with millions of versions thus brings only two rows per day into its own window function.
     """
-    figures = [
-        F.min("first_at").alias("first_at"),
-        F.max("last_at").alias("last_at"),
-        F.sum("version_count").alias("version_count"),
-        F.sum("payable_count").alias("payable_count"),
-    ]
-    moment = F.col("adjudicated_at")
-    single_rows = versions.withColumns(
-        {"first_at": moment, "last_at": moment, "version_count": F.lit(1), "payable_count": is_payable().cast(INT)}
+    slots = versions.withColumn("slot", F.window("adjudicated_at", f"{BURST_GAP_HOURS} hours")["start"])
+    return slots.groupBy("claim_id", "slot").agg(
+        F.min("adjudicated_at").alias("first_at"),
+        F.max("adjudicated_at").alias("last_at"),
+        F.count("*").alias("version_count"),
+        F.count_if(is_payable()).alias("payable_count"),
     )
-    spans = single_rows.groupBy("claim_id", F.window(moment, f"{BURST_GAP_HOURS} hours")).agg(*figures)
+
+
+def _chained(spans: DataFrame) -> DataFrame:
+    """Add `run`, which is equal for the spans of a claim that follow each other within the gap."""
     in_time = Window.partitionBy("claim_id").orderBy("first_at")
     follows_gap = F.col("first_at") >= F.lag("last_at").over(in_time) + hours(BURST_GAP_HOURS)
-    return (
-        spans.withColumn("follows_gap", follows_gap)
-        .withColumn("burst", F.count_if("follows_gap").over(in_time))
-        .groupBy("claim_id", "burst")
-        .agg(*figures)
-        .where(F.col("version_count") >= BURST_MIN_VERSIONS)
-        .drop("burst")
-    )
+    return spans.withColumn("run", follows_gap).withColumn("run", F.count_if("run").over(in_time))
+
 
+def _burst_spans(store: Store) -> ChangeLog:
+    def fullest(spans: DataFrame) -> DataFrame:
+        return first_per_key(spans, ["claim_id", "slot"], [F.desc("version_count")])
 
-def _bursts(store: Store) -> PartitionedTable:
-    return store.table("bursts/found", _BURSTS, "bucket")
+    return ChangeLog(store.table("bursts/spans", _SPANS, "log"), fullest)
 
 
 def start_burst_detection(store: Store, adjudications: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep `find_bursts` current by working out the bursts of each micro-batch's claims again.
+    """Find runs of one claim's distinct rows that follow each other within the gap and are long enough.
 
-    A burst is made of new rows, stored bursts and runs too short to have been stored. Such a run
-    lies close to a new row, so only the nearby dates and those of stored bursts need to be read.
+    Whether a row lies in such a run shows within a day of it. So a micro-batch looks only at its own claims on
+    nearby dates, and appends the spans that it finds to be part of a burst, however far that burst reaches.
     """
-    seen, found = _landing(store, "bursts/seen"), _bursts(store)
+    seen = _landing(store, _SEEN_FOR_BURSTS)
     reach_days = ceil(BURST_GAP_HOURS * (BURST_MIN_VERSIONS - 1) / 24)
 
-    def handle(rows: DataFrame) -> None:
-        nearby = with_neighbouring_days(_land(seen, rows), reach_days)
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        nearby = seen.read(with_neighbouring_days(_land(seen, rows, batch_id), reach_days))
         claims = rows.select("claim_id").distinct()
-        burst_days = F.explode(F.sequence(F.col("first_at").cast(DATE), F.col("last_at").cast(DATE)))
-        known = found.read().join(claims, "claim_id", "left_semi").select(burst_days.alias("adjudication_date"))
-        history = lookup(seen.read(nearby.union(seen.partitions_of(known))), claims, ["claim_id"], "left_semi")
-        found.upsert(find_bursts(history).withColumn("bucket", _claim_bucket()), ["claim_id"])
+        spans = _spans(narrowed_to(nearby, rows, ["claim_id"])).join(claims, "claim_id", "left_semi")
+        length = F.sum("version_count").over(Window.partitionBy("claim_id", "run"))
+        runs = _chained(spans).withColumn("length", length)
+        _burst_spans(store).append(runs.where(F.col("length") >= BURST_MIN_VERSIONS))
 
     return start(adjudications, store, "bursts", handle, every)
 
 
 def reprocessing_bursts(store: Store) -> DataFrame:
-    """The bursts kept by `start_burst_detection`."""
-    return _bursts(store).read().drop("bucket")
+    """The bursts found by `start_burst_detection`."""
+    counts = (F.sum(name).alias(name) for name in ("version_count", "payable_count"))
+    runs = _chained(_burst_spans(store).read()).groupBy("claim_id", "run")
+    return runs.agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), *counts).drop("run")

@@ -10,9 +10,17 @@ from remitflow.operators.reconciliation import PROVIDER_DAY, classify, counted_p
 from remitflow.plans.ingestion import take_debits
 from remitflow.plans.store import Store
 from remitflow.schemas import AMOUNT, VARIANCES
+from remitflow.session import using_settings
 from remitflow.sinks.tables import PartitionedTable
 from remitflow.streaming.runner import start
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def live_report(store: Store) -> PartitionedTable:
     """The report kept by `start_reconciliation`."""
@@ -26,15 +34,17 @@ def start_reconciliation(
 
     The state is small beside the lines, so Spark keeps it: the ids of the pages seen and a running
     total per date and provider. A micro-batch hands over only the totals that changed.
+    No page is too late, so that state never shrinks, and it is kept in RocksDB instead of on the heap.
     """
     report = live_report(store)
     report.replace(_with_paid_side(report.read(), counted_payments(payments)))
 
-    def handle(changed: DataFrame) -> None:
+    def handle(changed: DataFrame, _: int) -> None:
         totals = take_debits(store, changed).withColumnRenamed("accounting_date", "payment_date")
         report.merge(totals, _with_ledger_side)
 
-    return start(tally_pages(pages), store, "reconciliation", handle, every)
+    with using_settings(pages.sparkSession, _STATE_ON_DISK):
+        return start(tally_pages(pages), store, "reconciliation", handle, every)
 
 
 def _with_paid_side(stored: DataFrame, payments: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ def record_states(store: Store) -> PartitionedTable:
 def start_record_merge(store: Store, records: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the latest record of each claim and batch date, and the time of its first."""
 
-    def handle(rows: DataFrame) -> None:
+    def handle(rows: DataFrame, _: int) -> None:
         record_states(store).merge(rows.withColumn("first_recorded_at", F.col("recorded_at")), _latest_and_first)
 
     return start(records, store, "record_merge", handle, every)

@@ -5,32 +5,22 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType
 
 from remitflow.functions.dates import month_start, utc_literal, with_neighbouring_days
 from remitflow.operators.accounts import attach_bank
 from remitflow.operators.deadlines import submitted_runs
 from remitflow.operators.keyed import lookup, stack
-from remitflow.operators.payments import ATTEMPT, apply_responses, keyed_by_attempt
+from remitflow.operators.payments import ATTEMPT, keyed_by_attempt
 from remitflow.plans.ingestion import take_responses
+from remitflow.plans.responses import apply_new_responses
 from remitflow.plans.store import Store
-from remitflow.schemas import DATE, INT, LONG, RESPONSE_FILES, TEXT, UTC_TIME, schema_of
+from remitflow.schemas import DATE, FLAG, LONG, RESPONSE_FILES, TEXT, UTC_TIME, schema_of
 from remitflow.session import materialize
 from remitflow.sinks.tables import PartitionedTable
 from remitflow.sources.responses import read_responses
 from remitflow.streaming.runner import start
 
-_RESPONSE_LOG = schema_of(
-    file_id=LONG,
-    position=INT,
-    batch_date=DATE,
-    received_at=UTC_TIME,
-    claim_id=TEXT,
-    is_rejection=BooleanType(),
-    settlement_date=DATE,
-    rejection_code=TEXT,
-)
-_WATCHED = schema_of(claim_id=TEXT, payment_batch_date=DATE, is_submitted=BooleanType(), first_response_at=UTC_TIME)
+_WATCHED = schema_of(claim_id=TEXT, payment_batch_date=DATE, is_submitted=FLAG, first_response_at=UTC_TIME)
 _FILE_TALLIES = schema_of(
     file_id=LONG, received_at=UTC_TIME, routing_number=TEXT, response_count=LONG, rejection_count=LONG, received_on=DATE
 )
@@ -38,20 +28,11 @@ _PERIODS = schema_of(period_start=UTC_TIME, routing_number=TEXT, response_count=
 
 
 def start_status_updates(store: Store, files: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Apply response files to the store's payments as they arrive, and quarantine the unreadable ones.
-
-    Responses are logged, and each answered batch is worked out from its whole log. A file that
-    arrives out of order therefore cannot override a later answer.
-    """
+    """Apply response files to the store's payments as they arrive, and quarantine the unreadable ones."""
     store.require_payments()
-    response_log = store.table("response_log", _RESPONSE_LOG, "batch_date")
 
-    def handle(new_files: DataFrame) -> None:
-        responses = take_responses(store, new_files)
-        batches = response_log.partitions_of(responses)
-        if batches:
-            response_log.insert_absent(responses, ["file_id", "position"], within=batches)
-            store.payments.replace(apply_responses(store.payments.read(batches), response_log.read(batches)))
+    def handle(new_files: DataFrame, _: int) -> None:
+        apply_new_responses(store, take_responses(store, new_files))
 
     return start(files, store, "status_updates", handle, every)
 
@@ -73,7 +54,7 @@ def start_response_watch(
             F.some("is_submitted").alias("is_submitted"), F.min("first_response_at").alias("first_response_at")
         )
 
-    def handle(rows: DataFrame) -> None:
+    def handle(rows: DataFrame, _: int) -> None:
         sent = rows.dropna(subset="claim_id").select(*ATTEMPT, F.lit(True).alias("is_submitted"))
         responses = keyed_by_attempt(read_responses(rows.select(*RESPONSE_FILES.names)))
         answered = responses.select(*ATTEMPT, F.col("received_at").alias("first_response_at"))
@@ -114,7 +95,7 @@ def start_rejection_watch(
     """
     tallies = store.table("rejection_watch/files", _FILE_TALLIES, "received_on")
 
-    def handle(new_files: DataFrame) -> None:
+    def handle(new_files: DataFrame, _: int) -> None:
         counted = materialize(_tally_by_bank(materialize(read_responses(new_files)), payments, accounts))
         days = tallies.partitions_of(counted)
         tallies.insert_absent(counted, ["file_id", "routing_number"], within=days)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from remitflow.filesystem import Folder
+from remitflow.plans.ingestion import not_yet_taken
 from remitflow.plans.store import Store
 from remitflow.schemas import INPUT_TABLES
 
@@ -25,10 +26,24 @@ def open_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
     return spark.readStream.schema(INPUT_TABLES[table]).options(**limit).parquet(path)
 
 
+def land(documents: DataFrame, folder: str, table: str) -> None:
+    """Append the new ones among `documents`, whose first column is their id, to a table for `open_stream`.
+
+    Spark's own file stream knows a file by its path, so it would miss one that is empty or written again.
+    """
+    spark, path = documents.sparkSession, f"{folder}/{table}.parquet"
+    if Folder(spark, path).exists():
+        landed = spark.read.schema(INPUT_TABLES[table]).parquet(path)
+        documents = not_yet_taken(documents, landed, documents.columns[0])
+        if documents.isEmpty():
+            return
+    documents.write.parquet(path, mode="append")
+
+
 def start(
-    stream: DataFrame, store: Store, name: str, handle: Callable[[DataFrame], None], every: str | None
+    stream: DataFrame, store: Store, name: str, handle: Callable[[DataFrame, int], None], every: str | None
 ) -> StreamingQuery:
-    """Call `handle` for each micro-batch, resuming from the checkpoint `name` in the store.
+    """Call `handle` with each micro-batch and its number, resuming from the checkpoint `name` in the store.
 
     With an interval such as "5 minutes" the query keeps running. Without one it works off what has
     arrived and ends.
@@ -36,7 +51,7 @@ def start(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
-        .foreachBatch(lambda rows, _: handle(rows))
+        .foreachBatch(handle)
         .option("checkpointLocation", store.path(f"checkpoints/{name}"))
         .trigger(**trigger)
         .start()
