@@ -1,9 +1,9 @@
 """Proposing which payments and ledger lines account for a variance.
 
 Trying subsets is exponential and mostly finds coincidences. Instead everything that agrees is
-cancelled first, which leaves open items that sum exactly to the variance. The proposal is then the
-simplest explanation among them: one item, else two, else the fewest largest ones. All open items
-together always qualify, so every variance gets an answer and no candidate is ever cut off.
+cancelled first, which leaves open items that sum exactly to the variance. Then whatever the variance
+does not need is struck out. If one or two items account for it, all others go together. Otherwise
+items and pairs that amount to nothing go, until no proposal of any size has one left to remove.
 """
 
 from decimal import Decimal
@@ -17,7 +17,7 @@ from remitflow.functions.identifiers import named_claim
 from remitflow.functions.money import ledger_total, total
 from remitflow.functions.states import is_live, is_returned
 from remitflow.operators.keyed import first_per_key, lookup, stack
-from remitflow.operators.ordered import scan_in_order
+from remitflow.operators.ordered import number_rows, scan_in_order
 from remitflow.operators.reconciliation import PROVIDER_DAY
 from remitflow.policy import STANDARD_BANDS
 from remitflow.schemas import AMOUNT, LEDGER_GAP
@@ -75,30 +75,21 @@ def propose_explanations(
         total("amount", kind=LEDGER_GAP).alias("gap"), F.min("amount").alias("lowest"), F.max("amount").alias("highest")
     )
     suspects = lookup(items, gaps.where(F.abs("gap") > tolerance), PROVIDER_DAY, "inner")
-    largest_first, totals = [-F.abs("amount"), *_IDENTITY], {"item_no": F.lit(1), "covered": F.col("amount")}
-    ranked = materialize(scan_in_order(suspects, PROVIDER_DAY, largest_first, totals=totals, sized_by=items))
-
-    item_no, gap = F.col("item_no"), F.col("gap")
-    singles = ranked.withColumns(
-        {"method": F.lit("SINGLE"), "item_count": F.lit(1), "remainder": gap - F.col("amount")}
-    )
-    largest = ranked.where(item_no > 2).withColumns(
-        {"method": F.lit("LARGEST_FIRST"), "item_count": item_no, "remainder": gap - F.col("covered")}
-    )
-    candidates = stack(singles, _pairs(ranked, tolerance), largest)
-    fitting = candidates.where(F.abs("remainder") <= tolerance).select(
-        *PROVIDER_DAY, "method", "item_count", "remainder", item_no.alias("own_no"), "partner_no"
-    )
-    best = first_per_key(fitting, PROVIDER_DAY, ["item_count", F.abs("remainder"), "own_no", "partner_no"])
-
-    is_among_largest = (F.col("method") == "LARGEST_FIRST") & (item_no <= F.col("own_no"))
-    is_proposed = is_among_largest | item_no.isin(F.col("own_no"), F.col("partner_no"))
-    return _with_item_kind(lookup(ranked, best, PROVIDER_DAY, "inner").where(is_proposed), payments).select(
+    largest_first = [-F.abs("amount"), "amount", *_IDENTITY]
+    ranked = materialize(number_rows(suspects, PROVIDER_DAY, largest_first, "item_no", sized_by=items))
+
+    item_no = F.col("item_no")
+    ranked = materialize(lookup(ranked, _simplest(ranked, tolerance), PROVIDER_DAY))
+    simple = ranked.where(item_no.isin(F.col("own_no"), F.col("partner_no")))
+    others = _uncancelled(ranked.where(F.col("method").isNull()), tolerance).withColumn("method", F.lit("UNCANCELLED"))
+    proposed = materialize(stack(simple, others))
+    sums = proposed.groupBy(*PROVIDER_DAY).agg(F.count("*").alias("item_count"), F.sum("amount").alias("explained"))
+    return _with_item_kind(lookup(proposed, sums, PROVIDER_DAY), payments).select(
         *PROVIDER_DAY,
         "gap",
         "method",
         "item_count",
-        F.col("remainder").cast(LEDGER_GAP),
+        (F.col("gap") - F.col("explained")).cast(LEDGER_GAP).alias("remainder"),
         "item_kind",
         F.nullif("claim_id", F.lit(_ADJUSTMENT)).alias("claim_id"),
         "line.page_id",
@@ -107,6 +98,69 @@ def propose_explanations(
     )
 
 
+def _simplest(ranked: DataFrame, tolerance: Decimal) -> DataFrame:
+    """Where one item or two account for a gap: the `method`, `own_no` and `partner_no` of the closest fit."""
+    alone = {"method": F.lit("SINGLE"), "item_count": F.lit(1), "remainder": F.col("gap") - F.col("amount")}
+    fitting = stack(ranked.withColumns(alone), _pairs(ranked, tolerance)).where(F.abs("remainder") <= tolerance)
+    best = first_per_key(fitting, PROVIDER_DAY, ["item_count", F.abs("remainder"), "item_no", "partner_no"])
+    return best.select(*PROVIDER_DAY, "method", F.col("item_no").alias("own_no"), "partner_no")
+
+
+def _uncancelled(items: DataFrame, tolerance: Decimal) -> DataFrame:
+    """The `items` left when no item and no pair can be removed without leaving more than the tolerance unexplained.
+
+    Equal amounts are counted together. A pass makes all removals of one sign that fit, so it takes few
+    passes however many items there are, and a variance with nothing to remove takes no part in later ones.
+    """
+    level = [*PROVIDER_DAY, "amount"]
+    active = items.groupBy(*level, "gap").agg(F.count("*").alias("copies"), F.min("item_no").alias("first_no"))
+    active, settled, side = materialize(active), [], -1
+    while True:
+        removals = materialize(_removals(active, tolerance))
+        sides = [row.side for row in removals.select("side").distinct().collect()]
+        if not sides:
+            break
+        side = -side if -side in sides else side
+        unsettled = removals.select(*PROVIDER_DAY).distinct()
+        settled.append(lookup(active, unsettled, PROVIDER_DAY, "left_anti"))
+        removed = _made(removals.where(F.col("side") == side))
+        left = lookup(lookup(active, unsettled, PROVIDER_DAY, "left_semi"), removed, level)
+        left = left.withColumn("copies", F.col("copies") - F.coalesce("removed", F.lit(0))).drop("removed")
+        active = materialize(left.where(F.col("copies") > 0))
+    kept = lookup(items, stack(active, *settled).drop("gap"), level, "inner")
+    return kept.where(F.col("item_no") < F.col("first_no") + F.col("copies")).drop("first_no", "copies")
+
+
+def _removals(levels: DataFrame, tolerance: Decimal) -> DataFrame:
+    """Each amount that can go, with the next smaller one if that has the other sign, and the `room` on its `side`.
+
+    If any pair can be removed, then so can an item or two neighbours in this order. Removals of one side
+    share no amount. Each uses up its `cost` of the room, and there are items for it `times` over.
+    """
+    explained = levels.groupBy(*PROVIDER_DAY).agg(F.sum(F.col("amount") * F.col("copies")).alias("explained"))
+    walked = scan_in_order(levels, PROVIDER_DAY, [F.abs("amount"), "amount"], previous=["amount", "copies"])
+    side = F.signum("amount").cast("int")
+    partner = F.when(F.signum("previous.amount") != side, F.col("previous"))
+    offers = lookup(walked, explained, PROVIDER_DAY).select(
+        *PROVIDER_DAY,
+        "amount",
+        side.alias("side"),
+        partner["amount"].alias("partner"),
+        F.abs(F.col("amount") + F.coalesce(partner["amount"], F.lit(0))).alias("cost"),
+        F.least("copies", partner["copies"]).alias("times"),
+        (tolerance - side * (F.col("gap") - F.col("explained"))).alias("room"),
+    )
+    return offers.where(F.col("cost") <= F.col("room"))
+
+
+def _made(removals: DataFrame) -> DataFrame:
+    """How many items of each amount are `removed` by making `removals`, cheapest first, while there is room."""
+    in_turn = scan_in_order(removals, PROVIDER_DAY, ["cost", "amount"], totals={"spent": F.expr("cost * times")})
+    removed = F.expr("IF(spent <= room, times, (room - spent + cost * times) DIV cost)").alias("removed")
+    amounts = F.explode(F.array_compact(F.array("amount", "partner"))).alias("amount")
+    return in_turn.select(*PROVIDER_DAY, amounts, removed).where(F.col("removed") > 0)
+
+
 def _pairs(ranked: DataFrame, tolerance: Decimal) -> DataFrame:
     """Candidate pairs that include a fitting one whenever any exists, at most six per item.
 

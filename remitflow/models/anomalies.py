@@ -16,7 +16,7 @@ from remitflow.operators.keyed import lookup
 from remitflow.operators.validation import checked_accounts
 from remitflow.operators.versions import current_decisions
 from remitflow.schemas import AMOUNT, INT
-from remitflow.session import materialize
+from remitflow.session import materialize, stored
 
 # The signals behind each part of the score.
 SIGNALS = {
@@ -29,15 +29,18 @@ SIGNALS = {
 # A short history is blended with this many payments' worth of the overall distribution.
 _PRIOR_WEIGHT = 5
 _MIN_DEVIATION = 0.1
-_TOP_LEVEL = 24
+# Having no account ranks above having all three faults of one.
+_NO_ACCOUNT_LEVEL = 4
 
 
 def score_payments(payments: DataFrame, adjudications: DataFrame, accounts: DataFrame) -> DataFrame:
     """Every payment with its `anomaly_score`, the four parts of that score and its strongest signal."""
     names = [name for signals in SIGNALS.values() for name in signals]
     levels = materialize(_signal_levels(payments, adjudications, accounts))
-    scores = {name: F.get(F.lit(table), name) for name, table in _surprise_tables(levels, names).items()}
-    scored = levels.withColumns(scores)
+    surprises, scored = stored(_surprises(levels, names), "surprises"), levels
+    for name in names:
+        own = surprises.where(F.col("signal") == name).select(F.col("level").alias(name), "surprise")
+        scored = lookup(scored, own, [name]).withColumn(name, F.col("surprise")).drop("surprise")
     overall = sum(map(F.col, names))
     return scored.select(
         "claim_id",
@@ -79,15 +82,12 @@ def _signal_levels(payments: DataFrame, adjudications: DataFrame, accounts: Data
         "amount_high_for_member": _excess_level(F.col("member_history"), variance),
         "service_paid_repeatedly": F.log2("count"),
         "account_shared": F.log2("holders"),
-        "account_unsound": F.coalesce("faults", F.lit(_TOP_LEVEL)),
+        "account_unsound": F.coalesce("faults", F.lit(_NO_ACCOUNT_LEVEL)),
         "claim_often_revised": F.log2("version_count"),
         "payment_unsupported": unsupported,
     }
-    bounded = (
-        F.least(F.greatest(F.floor(level), F.lit(0)), F.lit(_TOP_LEVEL)).cast(INT).alias(name)
-        for name, level in levels.items()
-    )
-    return facts.select("claim_id", "provider_npi", "payment_batch_date", AMOUNT, *bounded)
+    whole = (F.greatest(F.floor(level), F.lit(0)).cast(INT).alias(name) for name, level in levels.items())
+    return facts.select("claim_id", "provider_npi", "payment_batch_date", AMOUNT, *whole)
 
 
 def _size_history(sized: DataFrame, key: str, name: str) -> DataFrame:
@@ -113,12 +113,9 @@ def _account_facts(accounts: DataFrame) -> DataFrame:
     return checked.groupBy("provider_npi").agg(F.max("holders").alias("holders"), F.max(faults).alias("faults"))
 
 
-def _surprise_tables(levels: DataFrame, names: list[str]) -> dict[str, list[float]]:
-    """For each signal, the score of each of its few levels."""
+def _surprises(levels: DataFrame, names: list[str]) -> DataFrame:
+    """The `surprise` of each `level` that a `signal` takes."""
     signal = Window.partitionBy("signal")
     surprise = F.log(F.sum("count").over(signal) / F.sum("count").over(signal.orderBy(F.desc("level"))))
     counts = levels.unpivot([], names, "signal", "level").groupBy("signal", "level").count()
-    tables = {name: [0.0] * (_TOP_LEVEL + 1) for name in names}
-    for name, level, score in counts.select("signal", "level", surprise).collect():
-        tables[name][level] = score
-    return tables
+    return counts.select("signal", "level", surprise.alias("surprise"))

@@ -1,6 +1,6 @@
 """The iterative and searching analyses, against brute force."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from decimal import Decimal
 from itertools import combinations
 from random import Random
@@ -98,6 +98,28 @@ def test_one_or_two_items_are_proposed_whenever_brute_force_finds_them(spark, ma
     assert {1, 2, 3} <= set(map(len, proposed.values()))
 
 
+def test_items_that_cancel_each_other_are_left_out(spark):
+    lines = [line("ADJ", debit) for debit in ("5000", "-5000", "900", "-900", "40", "20", "10")]
+    assert values(propose(spark, gl_pages=[page(1, lines)]), "amount") == ["10", "20", "40"]
+
+
+def test_no_proposal_of_any_size_holds_an_item_or_pair_that_could_be_removed(spark):
+    random = Random(6)
+    sizes = ["0.004", "0.3", "0.7", "1.5", "5", "5.01", "5.6", "6.9", "40", "41.2", "300"]
+    debits = {f"P{n}": [random.choice(["", "", "-"]) + random.choice(sizes) for _ in range(n)] for n in range(1, 60)}
+    debits["crowded"] = ["5"] * 700 + ["-5.001"] * 690 + ["0.0001"] * 500
+    lines = [line("ADJ", debit, provider=npi) for npi, own in debits.items() for debit in own]
+    proposed = defaultdict(list)
+    for row in propose(spark, gl_pages=[page(1, lines)]).collect():
+        proposed[row.provider_npi].append(row.amount)
+
+    for npi, own in debits.items():
+        remainder = sum(map(Decimal, own)) - sum(proposed[npi])
+        assert abs(remainder) <= 1 and Counter(proposed[npi]) <= Counter(map(Decimal, own))
+        assert all(abs(remainder + sum(part)) > 1 for size in (1, 2) for part in combinations(proposed[npi], size))
+    assert proposed["crowded"] == [5] * 10
+
+
 def test_every_exception_gets_a_proposal_that_adds_up(spark):
     tables = awkward_tables(seed=4)
     inputs = inputs_of(spark, **tables)
