@@ -4,21 +4,25 @@ import argparse
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timezone
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from remitflow import policy
 from remitflow.errors import BatchHeld, RemitflowError
-from remitflow.functions.dates import day_before
+from remitflow.functions.dates import day_before, now, real_time
 from remitflow.operators.privacy import encrypt_columns
-from remitflow.operators.reconciliation import SUBMITTED_ONLY, with_messages
-from remitflow.plans.disbursement import catch_up
+from remitflow.operators.reconciliation import SUBMITTED_ONLY, claim_payment_lines, with_messages
+from remitflow.plans.disbursement import Disbursement, catch_up
 from remitflow.plans.fact import build_fact, load_fact
-from remitflow.plans.ingestion import apply_response_files
+from remitflow.plans.ingestion import load_gl_entries
+from remitflow.plans.key_rotation import KeyRotation
 from remitflow.plans.payment_day import run_payment_day
-from remitflow.plans.reconciliation import reconcile_date, reconcile_period
+from remitflow.plans.reconciliation import draft_journal, follow_ledger, reconcile_date, reconcile_period
+from remitflow.plans.reissue import Reissue
+from remitflow.plans.responses import apply_response_files, sweep_responses
+from remitflow.plans.runbook import CHECKS, run_checks
 from remitflow.plans.store import Store
 from remitflow.queries.catalog import all_queries, parse_arguments, purpose
 from remitflow.session import build_session
@@ -26,15 +30,17 @@ from remitflow.sources.ledger import read_page_folder
 from remitflow.sources.responses import files_of_batch, read_response_folder
 from remitflow.sources.tables import Inputs
 from remitflow.streaming import claims, ledger, records, responses
-from remitflow.streaming.runner import open_stream
+from remitflow.streaming.runner import land, open_stream
 
 EXIT_REFUSED = 1
 EXIT_HELD = 3
+# How often a running stream looks for new JSON documents in a folder.
+FOLDER_POLL_SECONDS = 60
 
 # Each streaming job with the tables that it follows and the tables that it takes as they stand.
 STREAMS = {
     "intake": (claims.start_intake, ["adjudications"], []),
-    "payment-queue": (claims.start_payment_queue, ["adjudications"], ["provider_accounts", "payments"]),
+    "payment-queue": (claims.start_payment_queue, ["adjudications"], ["provider_accounts"]),
     "hourly-liability": (claims.start_hourly_liability, ["adjudications"], []),
     "bursts": (claims.start_burst_detection, ["adjudications"], []),
     "status-updates": (responses.start_status_updates, ["response_files"], []),
@@ -66,26 +72,43 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _open(spark: SparkSession, args: argparse.Namespace) -> tuple[Store, Inputs]:
     """The store and the inputs. Once the store has a payments table, that takes the place of the input one."""
-    store = Store(spark, args.store)
+    store = Store(spark, args.store, args.store_key)
     if args.format == "catalog":
         inputs = Inputs.from_catalog(spark, args.data)
     else:
         inputs = Inputs.from_folder(spark, args.data, args.format)
-    if args.response_folder:
-        inputs = inputs.replacing(response_files=read_response_folder(spark, args.response_folder))
-    if args.ledger_folder:
-        inputs = inputs.replacing(gl_pages=read_page_folder(spark, args.ledger_folder))
-    if store.has_payments():
-        inputs = inputs.replacing(payments=store.payments.read())
-    return store, inputs
+    return store, store.live(inputs.replacing(**_document_folders(spark, args)))
 
 
-def _feed(spark: SparkSession, args: argparse.Namespace, table: str) -> DataFrame:
-    if table == "response_files" and args.response_folder:
-        return read_response_folder(spark, args.response_folder, streaming=True)
-    if table == "gl_pages" and args.ledger_folder:
-        return read_page_folder(spark, args.ledger_folder, streaming=True)
-    return open_stream(spark, args.data, table)
+def _open_with_payments(spark: SparkSession, args: argparse.Namespace) -> tuple[Store, Inputs]:
+    """Like `_open`, after the store has taken over the payments."""
+    store, inputs = _open(spark, args)
+    store.adopt_payments(inputs.payments)
+    return store, store.live(inputs)
+
+
+def _document_folders(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
+    """The tables that come from folders of JSON documents, as those stand now."""
+    readers = {
+        "response_files": (read_response_folder, args.response_folder),
+        "gl_pages": (read_page_folder, args.ledger_folder),
+    }
+    return {table: read(spark, folder) for table, (read, folder) in readers.items() if folder}
+
+
+def _key_in(path: str) -> bytes:
+    return Path(path).read_bytes()
+
+
+def _statuses(args: argparse.Namespace) -> Sequence[str]:
+    return policy.LIVE_STATUSES if args.count_settled else SUBMITTED_ONLY
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=60)
 
 
 def _originator(args: argparse.Namespace) -> policy.Originator:
@@ -95,125 +118,204 @@ def _originator(args: argparse.Namespace) -> policy.Originator:
 def _payment_day(spark: SparkSession, args: argparse.Namespace) -> None:
     """Disburse one date, apply its responses, reconcile it and write the finance summary."""
     store, inputs = _open(spark, args)
-    run_id = args.run_id or f"manual__{args.date}"
-    run_payment_day(store, inputs, args.date, run_id, args.clock, _originator(args), args.latest_first)
+    payer = _originator(args)
+    run_payment_day(store, inputs, args.date, args.run_id, args.clock, payer, args.latest_first, args.net_debts)
     store.finance_summary.read([args.date]).show(truncate=False, vertical=True)
 
 
 def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
     """Disburse every business day of a range."""
     store, inputs = _open(spark, args)
-    paid = catch_up(store, inputs, args.first, args.last, args.clock, _originator(args), args.latest_first)
+    payer = _originator(args)
+    paid = catch_up(store, inputs, args.first, args.last, args.clock, payer, args.latest_first, args.net_debts)
     paid.groupBy("payment_batch_date").count().orderBy("payment_batch_date").show()
 
 
+def _release(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Send a held batch as it was priced, from the store alone."""
+    Disbursement(Store(spark, args.store, args.store_key), [args.date]).send(args.clock, _originator(args))
+
+
+def _reissue(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Pay returned claims again in a batch of their own."""
+    store, inputs = _open(spark, args)
+    Reissue(store, args.date).run(inputs, args.run_id, args.clock, _originator(args))
+    store.reissues.read([args.date]).groupBy("outcome").count().orderBy("outcome").show()
+
+
+def _checks(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List what has to be cleared between a payment day and the next batch."""
+    store, inputs = _open(spark, args)
+    _deliver(run_checks(store, inputs, args.date, args.next_date, args.only or CHECKS), args.output)
+
+
 def _apply_responses(spark: SparkSession, args: argparse.Namespace) -> None:
     """Update the stored payments from the response files of one batch date, or of all."""
-    store, inputs = _open(spark, args)
-    store.adopt_payments(inputs.payments)
+    store, inputs = _open_with_payments(spark, args)
     files = inputs.response_files
     apply_response_files(store, files_of_batch(files, args.date) if args.date else files)
 
 
+def _sweep_responses(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply the response files that have come since the last sweep, and log what they change."""
+    store, inputs = _open_with_payments(spark, args)
+    sweep_responses(store, inputs.response_files, now(args.clock))
+
+
 def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
     """Reconcile the stored payments of a date, by default yesterday, or of a range."""
-    store, inputs = _open(spark, args)
-    store.adopt_payments(inputs.payments)
-    day = args.date or day_before(args.clock)
-    statuses = policy.LIVE_STATUSES if args.count_settled else SUBMITTED_ONLY
+    (store, inputs), clock = _open_with_payments(spark, args), now(args.clock)
+    day = args.date or day_before(clock)
     if args.through:
-        reconcile_period(store, store.payments.read(), inputs.gl_pages, args.clock, (day, args.through), statuses)
+        reconcile_period(store, inputs.payments, inputs.gl_pages, clock, (day, args.through), _statuses(args))
     else:
-        report = reconcile_date(store, store.payments.read([day]), inputs.gl_pages, args.clock, day, statuses)
+        report = reconcile_date(store, inputs.payments, inputs.gl_pages, clock, day, _statuses(args))
         with_messages(report).orderBy("variance_usd", ascending=False).select("message").show(truncate=False)
 
 
+def _load_ledger(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the new ledger pages, and reconcile every date that has gained lines."""
+    store, inputs = _open(spark, args)
+    follow_ledger(store, inputs.payments, inputs.gl_pages, now(args.clock), _statuses(args))
+
+
+def _draft_journal(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Draft the journal pages that bring the ledger to what the stored payments say."""
+    store, inputs = _open(spark, args)
+    load_gl_entries(store, inputs.gl_pages, now(args.clock))
+    draft_journal(store, inputs.payments, claim_payment_lines(store.gl_entries.read()), args.date)
+
+
 def _load_fact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring the payment fact up to date, or rebuild it in full."""
     store, inputs = _open(spark, args)
     if args.full:
-        build_fact(store, inputs, args.clock)
+        build_fact(store, inputs, now(args.clock))
     else:
-        load_fact(store, inputs, args.clock, args.lookback_days)
+        load_fact(store, inputs, now(args.clock), args.lookback_days)
+
+
+def _rotate_key(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Put all member ids of an encrypted store under a new key."""
+    KeyRotation(spark, args.store, args.old_key, args.new_key).run()
 
 
 def _protect(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store a copy of the payments with encrypted member ids."""
     store, inputs = _open(spark, args)
-    store.save("protected_payments", encrypt_columns(inputs.payments, ["member_id"], args.key_file.read_bytes()))
+    store.save("protected_payments", encrypt_columns(inputs.payments, ["member_id"], args.key_file))
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job over Parquet tables or folders of JSON documents, once or at an interval."""
     start, followed, standing = STREAMS[args.job]
+    store, inputs = (_open_with_payments if start is responses.start_status_updates else _open)(spark, args)
+    inbox = store.path(f"inbox/{args.job}")
+
+    def land_documents() -> list[str]:
+        documents = {table: rows for table, rows in _document_folders(spark, args).items() if table in followed}
+        for table, rows in documents.items():
+            land(rows, inbox, table)
+        return list(documents)
+
+    landed = land_documents()
+    feeds = [open_stream(spark, inbox if table in landed else args.data, table) for table in followed]
+    query = start(store, *feeds, *(getattr(inputs, table) for table in standing), every=args.every)
+    while not query.awaitTermination(FOLDER_POLL_SECONDS):
+        land_documents()
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rid the tables of the payment-queue and bursts streams of superseded rows and paid claims."""
     store, inputs = _open(spark, args)
-    if start is responses.start_status_updates:
-        store.adopt_payments(inputs.payments)
-    feeds = [_feed(spark, args, name) for name in followed]
-    start(store, *feeds, *(getattr(inputs, name) for name in standing), every=args.every).awaitTermination()
+    claims.compact(store, inputs.payments)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query, and write its result as Parquet or show its first rows."""
-    query = all_queries()[args.name]
-    result = query(spark, args.data, **parse_arguments(query, args.set))
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=60)
+    query, inputs = all_queries()[args.name], Inputs.from_folder(spark, args.data)
+    if args.store:
+        store = Store(spark, args.store, args.store_key)
+        store.require_payments()
+        inputs = store.live(inputs)
+    _deliver(query(spark, inputs, **parse_arguments(query, args.set)), args.output)
 
 
 def _parser() -> argparse.ArgumentParser:
-    job = argparse.ArgumentParser(add_help=False)
+    keyed = argparse.ArgumentParser(add_help=False)
+    keyed.add_argument("--store-key", type=_key_in, metavar="FILE", help="32 raw bytes that encrypt the member ids")
+    stored = argparse.ArgumentParser(add_help=False, parents=[keyed])
+    stored.add_argument("--store", required=True, help="folder in which the jobs keep their tables and files")
+    stored.add_argument("--clock", type=datetime.fromisoformat, default=real_time, help="default: the real time")
+    job = argparse.ArgumentParser(add_help=False, parents=[stored])
     job.add_argument("--data", required=True, help="folder or catalog namespace of the input tables")
     job.add_argument("--format", default="parquet", choices=["parquet", "orc", "json", "csv", "catalog"])
     job.add_argument("--response-folder", help="take the response files from this folder of JSON documents")
     job.add_argument("--ledger-folder", help="take the ledger pages from this folder of JSON documents")
-    job.add_argument("--store", required=True, help="folder in which the jobs keep their tables and files")
-    job.add_argument("--clock", type=datetime.fromisoformat, default=datetime.now(timezone.utc), help="default: now")
+    dated = argparse.ArgumentParser(add_help=False)
+    dated.add_argument("--date", type=date.fromisoformat, required=True)
+    run = argparse.ArgumentParser(add_help=False, parents=[dated])
+    run.add_argument("--run-id", default="manual__", help="its first eight characters end the batch id")
+    counting = argparse.ArgumentParser(add_help=False)
+    counting.add_argument("--count-settled", action="store_true", help="count settled payments as paid")
     payer = argparse.ArgumentParser(add_help=False)
     for option in ("--company-id", "--company-name", "--payer-tag"):
         payer.add_argument(option, required=True, help="as agreed with the bank")
     payer.add_argument("--uniform-width", action="store_true", help="make all records 94 characters wide")
-    payer.add_argument("--latest-first", action="store_true", help="pay a claim only if its newest version is payable")
+    rules = argparse.ArgumentParser(add_help=False)
+    rules.add_argument("--latest-first", action="store_true", help="pay a claim only if its newest version is payable")
+    rules.add_argument("--net-debts", action="store_true", help="net negative totals against later transfers")
 
     parser = argparse.ArgumentParser(prog="remitflow", description="Claim payments and ledger reconciliation.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the ready-made queries.")
 
-    def command(name: str, run: Command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
-        added.set_defaults(run=run)
+    def command(name: str, action: Command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, parents=parents, help=action.__doc__, description=action.__doc__)
+        added.set_defaults(run=action)
         return added
 
-    day = command("payment-day", _payment_day, job, payer)
-    day.add_argument("--date", type=date.fromisoformat, required=True)
-    day.add_argument("--run-id", help="its first eight characters end the batch id")
+    command("payment-day", _payment_day, job, run, payer, rules)
+    command("release", _release, stored, dated, payer)
+    command("reissue", _reissue, job, run, payer)
 
-    missed = command("catch-up", _catch_up, job, payer)
+    missed = command("catch-up", _catch_up, job, payer, rules)
     missed.add_argument("--first", type=date.fromisoformat, required=True)
     missed.add_argument("--last", type=date.fromisoformat, required=True)
 
+    checks = command("checks", _checks, job, dated)
+    checks.add_argument("--next-date", type=date.fromisoformat, required=True)
+    checks.add_argument("--only", action="append", choices=CHECKS)
+    checks.add_argument("--output", help="new folder for the findings")
+
     command("apply-responses", _apply_responses, job).add_argument("--date", type=date.fromisoformat)
+    command("sweep-responses", _sweep_responses, job)
 
-    reconcile = command("reconcile", _reconcile, job)
+    reconcile = command("reconcile", _reconcile, job, counting)
     reconcile.add_argument("--date", type=date.fromisoformat)
     reconcile.add_argument("--through", type=date.fromisoformat, help="last date of a range")
-    reconcile.add_argument("--count-settled", action="store_true", help="count settled payments as paid")
+    command("load-ledger", _load_ledger, job, counting)
+    command("draft-journal", _draft_journal, job, dated)
 
     fact = command("load-fact", _load_fact, job)
     fact.add_argument("--lookback-days", type=int, default=0)
     fact.add_argument("--full", action="store_true")
 
-    command("protect", _protect, job).add_argument("--key-file", type=Path, required=True, help="32 raw bytes")
+    command("protect", _protect, job).add_argument("--key-file", type=_key_in, required=True, help="32 raw bytes")
+    rotation = command("rotate-key", _rotate_key)
+    rotation.add_argument("--store", required=True)
+    for option in ("--old-key", "--new-key"):
+        rotation.add_argument(option, type=_key_in, metavar="FILE", required=True, help="32 raw bytes")
 
     stream = command("stream", _stream, job)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--every", help='keep running, with a micro-batch at this interval, such as "5 minutes"')
+    command("compact", _compact, job)
 
-    query = command("query", _query)
+    query = command("query", _query, keyed)
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("--data", required=True, help="folder of the input tables, in Parquet")
+    query.add_argument("--store", help="take the payments from this store, which is only read")
     query.add_argument("--output", help="new folder for the result")
     query.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="such as as_of=2024-05-01")
     return parser

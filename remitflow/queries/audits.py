@@ -5,21 +5,22 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from remitflow.analytics import claim_audits, payment_audits
-from remitflow.queries.common import BATCH_DATE, priced_batch, tables
+from remitflow.plans.quality import check_history
+from remitflow.queries.common import BATCH_DATE, Data, priced_batch, scratch_store, tables
 
 
-def late_adjudications(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_adjudications(spark: SparkSession, data_dir: Data) -> DataFrame:
     """List payable, unpaid claims decided after their day's batch had started."""
     inputs = tables(spark, data_dir)
     return claim_audits.late_adjudications(inputs.adjudications, inputs.payments, inputs.batch_runs)
 
 
-def rounding_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def rounding_drift(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Measure per provider how far half-up rounding moves totals from the ledger's half-even rounding."""
     return claim_audits.rounding_drift(tables(spark, data_dir).adjudications)
 
 
-def claims_without_accounts(spark: SparkSession, data_dir: str, batch_date: date = BATCH_DATE) -> DataFrame:
+def claims_without_accounts(spark: SparkSession, data_dir: Data, batch_date: date = BATCH_DATE) -> DataFrame:
     """Show the approved money that a batch skips because a provider has no bank account on file."""
     inputs = tables(spark, data_dir)
     return claim_audits.blocked_by_missing_accounts(
@@ -27,48 +28,53 @@ def claims_without_accounts(spark: SparkSession, data_dir: str, batch_date: date
     )
 
 
-def stale_approvals(spark: SparkSession, data_dir: str, batch_date: date = BATCH_DATE) -> DataFrame:
+def stale_approvals(spark: SparkSession, data_dir: Data, batch_date: date = BATCH_DATE) -> DataFrame:
     """Warn of claims in the day's batch whose newest version no longer supports the payment."""
     inputs = tables(spark, data_dir)
     return claim_audits.stale_approvals(priced_batch(inputs, batch_date), inputs.adjudications, batch_date)
 
 
-def payment_corrections_due(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_corrections_due(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Work out what to recover or top up for paid claims whose current decision gives another amount."""
     inputs = tables(spark, data_dir)
     return claim_audits.corrections_due(inputs.payments, inputs.adjudications)
 
 
-def payment_authorization_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_authorization_audit(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Test every payment against the claim version in force when its batch started."""
     inputs = tables(spark, data_dir)
     return claim_audits.authorization_findings(inputs.payments, inputs.adjudications, inputs.batch_runs)
 
 
-def claim_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_history_replay(spark: SparkSession, data_dir: Data) -> DataFrame:
+    """Replay every past run from the claim feed, and compare it claim by claim with what was recorded."""
+    return check_history(scratch_store(spark, "replay"), tables(spark, data_dir))
+
+
+def claim_lifecycle(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Follow every claim from first decision through payment and settlement to ledger posting."""
     inputs = tables(spark, data_dir)
     return claim_audits.lifecycles(inputs.adjudications, inputs.payments, inputs.gl_claim_status)
 
 
-def double_paid_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+def double_paid_claims(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Find claims that are live in more than one batch, and the money paid too often."""
     inputs = tables(spark, data_dir)
     return payment_audits.double_paid(inputs.payment_records, inputs.payments)
 
 
-def suspected_duplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def suspected_duplicate_payments(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Find the same service paid again under a new claim id, which no claim id guard can see."""
     return payment_audits.suspected_duplicates(tables(spark, data_dir).payments)
 
 
-def payment_record_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_record_drift(spark: SparkSession, data_dir: Data) -> DataFrame:
     """List every disagreement between the payments table and the records that feed the fact."""
     inputs = tables(spark, data_dir)
     return payment_audits.record_drift(inputs.payments, inputs.payment_records)
 
 
-def reissue_candidates(spark: SparkSession, data_dir: str, as_of: date = date(2024, 4, 8)) -> DataFrame:
+def reissue_candidates(spark: SparkSession, data_dir: Data, as_of: date = date(2024, 4, 8)) -> DataFrame:
     """List rejected and reversed payments that were never paid again."""
     inputs = tables(spark, data_dir)
     return payment_audits.reissue_candidates(inputs.payments, inputs.payment_records, as_of)

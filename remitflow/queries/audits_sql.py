@@ -2,6 +2,7 @@
 
 from remitflow.queries.common_sql import (
     AMOUNT,
+    CAN_BE_PAID,
     CURRENT_RECORDS,
     HALF_EVEN,
     HALF_UP,
@@ -80,6 +81,28 @@ FROM (FROM paid LEFT JOIN adjudications ON claim_id = paid_claim AND adjudicated
 WHERE finding IS NOT NULL
 """
 
+BATCH_HISTORY_REPLAY = f"""
+WITH attempts AS (
+    FROM adjudications JOIN provider_accounts USING (provider_npi)
+    JOIN batch_runs ON adjudicated_at <= started_at AND adjudicated_at::DATE <= batch_date WHERE {PAYABLE}
+    QUALIFY row_number() OVER (
+        PARTITION BY claim_id, batch_date ORDER BY {NEWEST_FIRST}, routing_number, account_number) = 1
+), replayed AS (
+    SELECT claim_id, batch_date AS replay_date, provider_npi AS replay_provider_npi, {HALF_EVEN} AS replay_amount
+    FROM attempts WHERE {CAN_BE_PAID} QUALIFY row_number() OVER (PARTITION BY claim_id ORDER BY batch_date) = 1
+), paid AS (
+    SELECT claim_id, payment_batch_date AS paid_date, provider_npi AS paid_provider_npi, {AMOUNT} AS paid_amount
+    FROM payments
+)
+SELECT claim_id,
+       CASE WHEN paid_date IS NULL THEN 'NOT_RECORDED' WHEN replay_date IS NULL THEN 'NOT_SELECTED'
+            WHEN paid_date < replay_date THEN 'PAID_EARLIER' WHEN paid_date > replay_date THEN 'PAID_LATER'
+            WHEN paid_provider_npi <> replay_provider_npi THEN 'OTHER_PROVIDER'
+            WHEN paid_amount <> replay_amount THEN 'OTHER_AMOUNT' ELSE 'SAME' END AS outcome,
+       * EXCLUDE (claim_id)
+FROM replayed FULL JOIN paid USING (claim_id)
+"""
+
 CLAIM_LIFECYCLE = f"""
 SELECT claim_id,
        CASE WHEN payment_status = 'SETTLED' AND gl_posting_date IS NOT NULL THEN 'POSTED'

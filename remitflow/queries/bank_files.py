@@ -10,94 +10,94 @@ from remitflow.operators import ach, validation
 from remitflow.operators.ordered import number_rows
 from remitflow.plans import bank_files
 from remitflow.policy import EXAMPLE_ORIGINATOR, Originator
-from remitflow.queries.common import BATCH_DATE, priced_batch, scratch_store, tables
+from remitflow.queries.common import BATCH_DATE, Data, priced_batch, scratch_store, tables
 from remitflow.session import materialize
 from remitflow.sources.bank_files import read_lines
 
 
 def ach_batch_lines(
-    spark: SparkSession, data_dir: str, batch_date: date = BATCH_DATE, originator: Originator = EXAMPLE_ORIGINATOR
+    spark: SparkSession, data_dir: Data, batch_date: date = BATCH_DATE, originator: Originator = EXAMPLE_ORIGINATOR
 ) -> DataFrame:
     """Write the day's fixed-width bank file, one entry per provider, and return its lines."""
     batch = materialize(priced_batch(tables(spark, data_dir), batch_date))
     return bank_files.write_batch_files(scratch_store(spark, "bank-file"), batch, originator)
 
 
-def rebuild_ach_files(spark: SparkSession, data_dir: str, originator: Originator = EXAMPLE_ORIGINATOR) -> DataFrame:
+def rebuild_ach_files(spark: SparkSession, data_dir: Data, originator: Originator = EXAMPLE_ORIGINATOR) -> DataFrame:
     """Write the bank file of every recorded batch, and return a manifest of control totals and checksums."""
     inputs, store = tables(spark, data_dir), scratch_store(spark, "bank-files")
     return bank_files.rebuild_bank_files(store, inputs.payments, inputs.provider_accounts, originator)
 
 
-def ach_preflight_checks(spark: SparkSession, data_dir: str, batch_date: date = BATCH_DATE) -> DataFrame:
+def ach_preflight_checks(spark: SparkSession, data_dir: Data, batch_date: date = BATCH_DATE) -> DataFrame:
     """List the entries of the day's file that a bank would refuse or that break the layout."""
     inputs = tables(spark, data_dir)
     return validation.preflight_issues(ach.provider_totals(priced_batch(inputs, batch_date)), inputs.provider_accounts)
 
 
-def provider_disbursements(spark: SparkSession, data_dir: str, batch_date: date = BATCH_DATE) -> DataFrame:
+def provider_disbursements(spark: SparkSession, data_dir: Data, batch_date: date = BATCH_DATE) -> DataFrame:
     """Say how much each provider is owed in the day's batch, for which claims and to which account."""
     entries = ach.entries_with_claim_lists(materialize(priced_batch(tables(spark, data_dir), batch_date)))
     payee = ["provider_npi", "entry_seq", "routing_number", "account_number"]
     return entries.select(*payee, "claim_count", "total_amount", "total_cents", "claim_ids")
 
 
-def provider_remittances(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_remittances(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Write the documents that tell each provider which claims make up each transfer."""
     return bank_files.write_remittances(scratch_store(spark, "remittances"), tables(spark, data_dir).payments)
 
 
-def _recorded_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+def _recorded_claims(spark: SparkSession, data_dir: Data) -> DataFrame:
     inputs = tables(spark, data_dir)
     return ach.recorded_claims(inputs.payments, inputs.provider_accounts)
 
 
-def ach_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def ach_control_totals(spark: SparkSession, data_dir: Data) -> DataFrame:
     """File step: the entry count and total cents of every recorded batch."""
     return ach.control_totals(ach.provider_totals(_recorded_claims(spark, data_dir)))
 
 
-def ach_entry_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+def ach_entry_sequence(spark: SparkSession, data_dir: Data) -> DataFrame:
     """File step: the transfers of every recorded batch, numbered by their smallest claim id."""
     return ach.numbered_entries(_recorded_claims(spark, data_dir))
 
 
-def ach_entry_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def ach_entry_records(spark: SparkSession, data_dir: Data) -> DataFrame:
     """File step: the entry records of every recorded batch."""
     return ach.entry_lines(ach_entry_sequence(spark, data_dir), EXAMPLE_ORIGINATOR)
 
 
-def _framing_records(spark: SparkSession, data_dir: str, record_type: str) -> DataFrame:
+def _framing_records(spark: SparkSession, data_dir: Data, record_type: str) -> DataFrame:
     framing = ach.framing_lines(ach_control_totals(spark, data_dir), EXAMPLE_ORIGINATOR)
     return framing.where(F.col("record_type") == record_type)
 
 
-def ach_file_header(spark: SparkSession, data_dir: str) -> DataFrame:
+def ach_file_header(spark: SparkSession, data_dir: Data) -> DataFrame:
     """File step: the file header of every recorded batch."""
     return _framing_records(spark, data_dir, "1")
 
 
-def ach_batch_header(spark: SparkSession, data_dir: str) -> DataFrame:
+def ach_batch_header(spark: SparkSession, data_dir: Data) -> DataFrame:
     """File step: the batch header of every recorded batch."""
     return _framing_records(spark, data_dir, "5")
 
 
-def ach_batch_control(spark: SparkSession, data_dir: str) -> DataFrame:
+def ach_batch_control(spark: SparkSession, data_dir: Data) -> DataFrame:
     """File step: the batch control record of every recorded batch."""
     return _framing_records(spark, data_dir, "8")
 
 
-def ach_file_control(spark: SparkSession, data_dir: str) -> DataFrame:
+def ach_file_control(spark: SparkSession, data_dir: Data) -> DataFrame:
     """File step: the file control record of every recorded batch."""
     return _framing_records(spark, data_dir, "9")
 
 
-def ach_record_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def ach_record_order(spark: SparkSession, data_dir: Data) -> DataFrame:
     """File step: all lines of every recorded batch, numbered in file order."""
     return ach.file_lines(ach_entry_sequence(spark, data_dir), EXAMPLE_ORIGINATOR)
 
 
-def write_ach_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_ach_files(spark: SparkSession, data_dir: Data) -> DataFrame:
     """File step: write every recorded batch, and return the lines in the order found on storage."""
     store = scratch_store(spark, "bank-files")
     bank_files.write_batch_files(store, _recorded_claims(spark, data_dir), EXAMPLE_ORIGINATOR)
@@ -105,7 +105,7 @@ def write_ach_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.select("batch_date", "line_no", "line")
 
 
-def batch_file_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_file_keys(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Name, for each payment, the bank file that carried it and the two files that may answer it."""
     day = F.col("payment_batch_date")
     return tables(spark, data_dir).payments.select(

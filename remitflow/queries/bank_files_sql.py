@@ -14,7 +14,8 @@ _RECORDED = f"""(
 )"""
 
 
-def _entries(claims: str) -> str:
+def entries_of(claims: str) -> str:
+    """The numbered transfers of some priced claims."""
     return f"""(
     SELECT batch_date, provider_npi, count(*) AS claim_count, {dollars(AMOUNT)} AS total_amount,
            (total_amount * 100)::BIGINT AS total_cents, min(claim_id) AS first_claim_id,
@@ -26,9 +27,10 @@ def _entries(claims: str) -> str:
 )"""
 
 
-def _lines(claims: str) -> str:
+def lines_of(claims: str) -> str:
+    """The lines of the bank files of some priced claims."""
     return f"""(
-    WITH entries AS {_entries(claims)},
+    WITH entries AS {entries_of(claims)},
     files AS (
         SELECT batch_date, strftime(batch_date, '%y%m%d') AS day, count(*) AS n, sum(total_cents)::BIGINT AS cents
         FROM entries GROUP BY batch_date
@@ -49,7 +51,7 @@ def _lines(claims: str) -> str:
 )"""
 
 
-ACH_BATCH_LINES = f"SELECT * FROM {_lines(_TODAY)}"
+ACH_BATCH_LINES = f"SELECT * FROM {lines_of(_TODAY)}"
 
 REBUILD_ACH_FILES = f"""
 SELECT batch_date, strftime(batch_date, 'ach/%Y-%m-%d/EXAMPLE_ACH_%Y%m%d.ach') AS file_key, claim_count, entry_count,
@@ -58,7 +60,7 @@ FROM (SELECT batch_date, count(*) AS claim_count, count(DISTINCT provider_npi) A
              (sum({AMOUNT}) * 100)::BIGINT AS total_cents FROM {_RECORDED} GROUP BY ALL)
 JOIN (SELECT payment_batch_date AS batch_date, count(*) AS recorded FROM payments GROUP BY ALL) USING (batch_date)
 JOIN (SELECT batch_date, sha256(string_agg(line, chr(10) ORDER BY line_no)) AS content_sha256
-      FROM {_lines(_RECORDED)} GROUP BY ALL) USING (batch_date)
+      FROM {lines_of(_RECORDED)} GROUP BY ALL) USING (batch_date)
 """
 
 ACH_PREFLIGHT_CHECKS = f"""
@@ -71,14 +73,14 @@ SELECT provider_npi, issue, claim_count, total_amount FROM (
         CASE WHEN NOT regexp_full_match(account_number, '[A-Za-z0-9-]+') THEN 'BAD_ACCOUNT' END,
         CASE WHEN NOT {routing_is_valid("routing_number[:9]")} THEN 'BAD_ROUTING' END,
         CASE WHEN accounts > 1 THEN 'AMBIGUOUS_ACCOUNT' END]) AS issue
-    FROM {_entries(_TODAY)}
+    FROM {entries_of(_TODAY)}
     JOIN (SELECT provider_npi, count(DISTINCT a) AS accounts FROM provider_accounts a GROUP BY 1) USING (provider_npi)
 ) WHERE issue IS NOT NULL
 """
 
 PROVIDER_DISBURSEMENTS = f"""
 SELECT provider_npi, entry_seq, routing_number, account_number, claim_count, total_amount, total_cents, claim_ids
-FROM {_entries(_TODAY)}
+FROM {entries_of(_TODAY)}
 """
 
 PROVIDER_REMITTANCES = f"""
@@ -96,16 +98,16 @@ SELECT batch_date, count(DISTINCT provider_npi) AS entry_count, (sum({AMOUNT}) *
 FROM {_RECORDED} GROUP BY ALL
 """
 
-ACH_ENTRY_SEQUENCE = f"SELECT * EXCLUDE claim_ids FROM {_entries(_RECORDED)}"
+ACH_ENTRY_SEQUENCE = f"SELECT * EXCLUDE claim_ids FROM {entries_of(_RECORDED)}"
 
-ACH_RECORD_ORDER = f"SELECT * FROM {_lines(_RECORDED)}"
+ACH_RECORD_ORDER = f"SELECT * FROM {lines_of(_RECORDED)}"
 ACH_FILE_HEADER = f"{ACH_RECORD_ORDER} WHERE record_type = '1'"
 ACH_BATCH_HEADER = f"{ACH_RECORD_ORDER} WHERE record_type = '5'"
 ACH_ENTRY_RECORDS = f"{ACH_RECORD_ORDER} WHERE record_type = '6'"
 ACH_BATCH_CONTROL = f"{ACH_RECORD_ORDER} WHERE record_type = '8'"
 ACH_FILE_CONTROL = f"{ACH_RECORD_ORDER} WHERE record_type = '9'"
 
-WRITE_ACH_FILES = f"SELECT batch_date, line_no, line FROM {_lines(_RECORDED)}"
+WRITE_ACH_FILES = f"SELECT batch_date, line_no, line FROM {lines_of(_RECORDED)}"
 
 BATCH_FILE_KEYS = """
 SELECT claim_id, strftime(payment_batch_date, 'ach/%Y-%m-%d/EXAMPLE_ACH_%Y%m%d.ach') AS bank_file_key,

@@ -9,11 +9,11 @@ from remitflow.functions.money import round_half_even, to_cents
 from remitflow.operators import accounts, selection, versions
 from remitflow.plans import quality
 from remitflow.plans.disbursement import Disbursement
-from remitflow.queries.common import BATCH_DATE, RUN_ID, scratch_store, tables
+from remitflow.queries.common import BATCH_DATE, RUN_ID, Data, scratch_store, tables
 from remitflow.schemas import AMOUNT, PENDING_PAYMENTS
 
 
-def pending_payments(spark: SparkSession, data_dir: str, batch_date: date = BATCH_DATE) -> DataFrame:
+def pending_payments(spark: SparkSession, data_dir: Data, batch_date: date = BATCH_DATE) -> DataFrame:
     """Price and store a date's approved, unpaid claims with their bank details, quarantining the unpayable."""
     inputs = tables(spark, data_dir)
     disbursement = Disbursement(scratch_store(spark, "pricing"), [batch_date])
@@ -21,70 +21,70 @@ def pending_payments(spark: SparkSession, data_dir: str, batch_date: date = BATC
     return disbursement.batch().select(*PENDING_PAYMENTS.names)
 
 
-def pending_claim_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def pending_claim_count(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Count the payable, unpaid adjudications of each date, which tells whether that day's run has work."""
     inputs = tables(spark, data_dir)
     return selection.waiting_counts(inputs.adjudications, inputs.payments)
 
 
-def duplicate_claims(spark: SparkSession, data_dir: str, batch_date: date = BATCH_DATE) -> DataFrame:
+def duplicate_claims(spark: SparkSession, data_dir: Data, batch_date: date = BATCH_DATE) -> DataFrame:
     """List the claims staged more than once before deduplication, and warn against sending them so."""
     return quality.check_staged_batch(scratch_store(spark, "staging-check"), tables(spark, data_dir), batch_date)
 
 
-def latest_adjudication(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_adjudication(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Reduce the versioned claim feed to each claim's current decision."""
     return versions.current_decisions(tables(spark, data_dir).adjudications)
 
 
-def claim_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def claim_version_history(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Store each claim's versions with validity periods, for point-in-time questions."""
     history = versions.version_history(tables(spark, data_dir).adjudications)
     return scratch_store(spark, "history").save("claim_version_history", history)
 
 
-def validate_adjudications(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_adjudications(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Quarantine and count the feed's rows that would be dropped silently, be paid wrongly or stop a batch."""
     return quality.check_adjudications(scratch_store(spark, "feed-check"), tables(spark, data_dir).adjudications)
 
 
-def validate_provider_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_provider_accounts(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Sort bank details into sound ones and those with bad numbers or conflicts."""
     return quality.check_accounts(scratch_store(spark, "account-check"), tables(spark, data_dir).provider_accounts)
 
 
-def scan_table(spark: SparkSession, data_dir: str, table: str = "adjudications") -> DataFrame:
+def scan_table(spark: SparkSession, data_dir: Data, table: str = "adjudications") -> DataFrame:
     """Read an input table after checking it against its declared schema."""
     return getattr(tables(spark, data_dir), table)
 
 
-def payable_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def payable_decisions(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Selection step: the versions that approve a claim in full or in part."""
     return selection.payable(tables(spark, data_dir).adjudications)
 
 
-def adjudicated_as_of(spark: SparkSession, data_dir: str, batch_date: date = BATCH_DATE) -> DataFrame:
+def adjudicated_as_of(spark: SparkSession, data_dir: Data, batch_date: date = BATCH_DATE) -> DataFrame:
     """Selection step: the versions decided by a batch date, backlog included."""
     return selection.adjudicated_by(tables(spark, data_dir).adjudications, batch_date)
 
 
-def unpaid_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+def unpaid_claims(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Selection step: the versions of claims that have no payment of any status."""
     inputs = tables(spark, data_dir)
     return selection.unpaid(inputs.adjudications, inputs.payments)
 
 
-def attach_bank_details(spark: SparkSession, data_dir: str) -> DataFrame:
+def attach_bank_details(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Selection step: each version with the account that would be paid; those without one drop out."""
     inputs = tables(spark, data_dir)
     return accounts.attach_bank_details(inputs.adjudications, inputs.provider_accounts)
 
 
-def round_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+def round_payment(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Pricing step: each adjudicated amount beside its half-even rounding to cents."""
     return tables(spark, data_dir).adjudications.select("claim_id", AMOUNT, round_half_even(AMOUNT).alias("rounded"))
 
 
-def amount_to_cents(spark: SparkSession, data_dir: str) -> DataFrame:
+def amount_to_cents(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Pricing step: each payment's amount in the whole cents that a bank file states."""
     return tables(spark, data_dir).payments.select("claim_id", AMOUNT, to_cents(F.col(AMOUNT)).alias("cents"))

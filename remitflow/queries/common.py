@@ -3,26 +3,46 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from remitflow.functions.dates import utc_literal
 from remitflow.operators import selection
 from remitflow.operators.reconciliation import claim_payment_lines
 from remitflow.plans.store import Store
 from remitflow.session import fresh_folder
 from remitflow.sources.ledger import read_entries
 from remitflow.sources.tables import Inputs
+from remitflow.streaming.runner import open_stream
 
 # The quarter's last payment day and its run.
 BATCH_DATE = date(2024, 3, 29)
 RUN_ID = "scheduled__2024-03-29"
+RUN_TIME = datetime(2024, 3, 29, 15)
 # The time by which all of the quarter's records and ledger pages are in.
 BOOKS_CLOSED = datetime(2024, 4, 15)
 
-tables = Inputs.from_folder
+# A folder of Parquet tables, or inputs that are already open, such as those with a store's live payments.
+Data = str | Inputs
 
 
-def scratch_store(spark: SparkSession, purpose: str) -> Store:
+def tables(spark: SparkSession, data: Data) -> Inputs:
+    """The input tables of a query."""
+    return data if isinstance(data, Inputs) else Inputs.from_folder(spark, data)
+
+
+def feed(spark: SparkSession, data: Data, table: str) -> DataFrame:
+    """An input table of a query, as a stream of its files."""
+    return open_stream(spark, tables(spark, data).folder, table)
+
+
+def known_at(inputs: Inputs, moment: datetime) -> Inputs:
+    """`inputs` with only the claim versions decided before a moment."""
+    return inputs.replacing(adjudications=inputs.adjudications.where(F.col("adjudicated_at") < utc_literal(moment)))
+
+
+def scratch_store(spark: SparkSession, purpose: str, key: bytes | None = None) -> Store:
     """A new, empty store in the shared folder."""
-    return Store(spark, fresh_folder(spark, purpose))
+    return Store(spark, fresh_folder(spark, purpose), key)
 
 
 def priced_batch(inputs: Inputs, batch_date: date) -> DataFrame:

@@ -13,6 +13,7 @@ HALF_UP = f"round({AMOUNT}, 2)::DECIMAL(18, 2)"
 NEWEST_FIRST = (
     f"adjudicated_at DESC NULLS LAST, {AMOUNT}, provider_npi, member_id, adjudication_decision, network_status"
 )
+CAN_BE_PAID = f"coalesce({AMOUNT} IS NOT NULL AND account_number IS NOT NULL AND length(routing_number) >= 9, false)"
 IS_NEWEST = f"row_number() OVER (PARTITION BY claim_id ORDER BY {NEWEST_FIRST}) = 1"
 
 
@@ -55,17 +56,21 @@ def age_band(days: str) -> str:
                     WHEN {days} <= 60 THEN '31-60' ELSE '61+' END"""
 
 
+def chosen(day: str = "2024-03-29", versions: str = "adjudications") -> str:
+    """The version and account that a date's batch picks for each unpaid claim, whether or not it can pay them."""
+    return f"""(
+    SELECT * FROM {versions} JOIN provider_accounts USING (provider_npi)
+    WHERE {PAYABLE} AND adjudicated_at::DATE <= DATE '{day}' AND claim_id NOT IN (SELECT claim_id FROM payments)
+    QUALIFY row_number() OVER (PARTITION BY claim_id ORDER BY {NEWEST_FIRST}, routing_number, account_number) = 1
+)"""
+
+
 def pending(day: str = "2024-03-29", versions: str = "adjudications") -> str:
     """The priced batch of a date, given only the stored payments."""
     return f"""(
     SELECT claim_id, member_id, provider_npi, {HALF_EVEN} AS {AMOUNT}, adjudication_decision, network_status,
            routing_number AS provider_routing_number, account_number AS provider_account_number
-    FROM (
-        SELECT * FROM {versions} JOIN provider_accounts USING (provider_npi)
-        WHERE {PAYABLE} AND adjudicated_at::DATE <= DATE '{day}' AND claim_id NOT IN (SELECT claim_id FROM payments)
-        QUALIFY row_number() OVER (PARTITION BY claim_id ORDER BY {NEWEST_FIRST}, routing_number, account_number) = 1
-    )
-    WHERE {AMOUNT} IS NOT NULL AND account_number IS NOT NULL AND length(routing_number) >= 9
+    FROM {chosen(day, versions)} WHERE {CAN_BE_PAID}
 )"""
 
 

@@ -8,30 +8,39 @@ from pyspark.sql import functions as F
 
 from remitflow.analytics import sampling
 from remitflow.operators import deadlines, privacy
-from remitflow.queries.common import scratch_store, tables
-
-# A made-up, public key that lets the encryption be tried out. It protects nothing.
+from remitflow.operators.keyed import stack
+from remitflow.operators.payments import keyed_by_attempt
+from remitflow.plans.fact import load_fact
+from remitflow.plans.key_rotation import KeyRotation
+from remitflow.plans.payment_day import run_payment_day
+from remitflow.plans.store import Store
+from remitflow.policy import EXAMPLE_ORIGINATOR
+from remitflow.queries.common import BATCH_DATE, BOOKS_CLOSED, RUN_ID, RUN_TIME, Data, scratch_store, tables
+from remitflow.sinks.encrypted import EncryptedTable
+
+# Made-up, public keys that let the encryption be tried out. They protect nothing.
 DEMONSTRATION_KEY = bytes(range(privacy.KEY_BYTES))
+NEXT_DEMONSTRATION_KEY = bytes(range(privacy.KEY_BYTES, 2 * privacy.KEY_BYTES))
 
 
-def submission_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+def submission_cutoff(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Flag batches sent at or after the bank's cutoff, with their processing date and the money held up."""
     inputs = tables(spark, data_dir)
     return deadlines.cutoff_report(inputs.batch_runs, inputs.payments)
 
 
-def sla_breaches(spark: SparkSession, data_dir: str, clock: datetime = datetime(2024, 4, 1, 12)) -> DataFrame:
+def sla_breaches(spark: SparkSession, data_dir: Data, clock: datetime = datetime(2024, 4, 1, 12)) -> DataFrame:
     """List the payments not settled in time and the reconciliations not finished in time."""
     inputs = tables(spark, data_dir)
     return deadlines.service_level_breaches(inputs.payments, inputs.batch_runs, clock)
 
 
-def retention_status(spark: SparkSession, data_dir: str, as_of: date = date(2031, 2, 28)) -> DataFrame:
+def retention_status(spark: SparkSession, data_dir: Data, as_of: date = date(2031, 2, 28)) -> DataFrame:
     """Give every payment its keep-until date and say which may be disposed of, deleting nothing."""
     return deadlines.retention(tables(spark, data_dir).payments, as_of)
 
 
-def protect_member_ids(spark: SparkSession, data_dir: str, key: bytes = DEMONSTRATION_KEY) -> DataFrame:
+def protect_member_ids(spark: SparkSession, data_dir: Data, key: bytes = DEMONSTRATION_KEY) -> DataFrame:
     """Store the payments with encrypted member ids, and restore the ids from the stored table."""
     encrypted = privacy.encrypt_columns(tables(spark, data_dir).payments, ["member_id"], key)
     stored = scratch_store(spark, "protected").save("protected_payments", encrypted)
@@ -39,13 +48,45 @@ def protect_member_ids(spark: SparkSession, data_dir: str, key: bytes = DEMONSTR
     return restored.select("claim_id", "member_id_encrypted", F.col("member_id").alias("member_id_restored"))
 
 
+def encrypted_payment_store(spark: SparkSession, data_dir: Data, key: bytes = DEMONSTRATION_KEY) -> DataFrame:
+    """Run a payment day and the fact load with member ids encrypted at rest, and restore them from every table."""
+    inputs, store = tables(spark, data_dir), scratch_store(spark, "encrypted", key)
+    run_payment_day(store, inputs, BATCH_DATE, RUN_ID, RUN_TIME, EXAMPLE_ORIGINATOR)
+    load_fact(store, inputs, BOOKS_CLOSED)
+    batches = {"PRICED_BATCH": store.priced_batches, "QUARANTINE": store.quarantined_claims}
+    return _ids_at_rest(PAYMENTS=store.payments, PAYMENT_FACT=store.payment_fact, **batches)
+
+
+def member_key_rotation(
+    spark: SparkSession, data_dir: Data, old_key: bytes = DEMONSTRATION_KEY, new_key: bytes = NEXT_DEMONSTRATION_KEY
+) -> DataFrame:
+    """Rehearse a change of key that stops after one table and is run again, then restore the ids with the new key."""
+    inputs, store = tables(spark, data_dir), scratch_store(spark, "rotation", old_key)
+    store.adopt_payments(inputs.payments)
+    load_fact(store, inputs, BOOKS_CLOSED)
+    stopped = KeyRotation(spark, store.root, old_key, new_key)
+    if work := stopped.begin():
+        stopped.rewrite(*work[0])
+
+    KeyRotation(spark, store.root, old_key, new_key).run()
+    rotated = Store(spark, store.root, new_key)
+    return _ids_at_rest(PAYMENTS=rotated.payments, PAYMENT_FACT=rotated.payment_fact)
+
+
+def _ids_at_rest(**named: EncryptedTable) -> DataFrame:
+    parts = (table.read_with_ciphertext().withColumn("stored_table", F.lit(name)) for name, table in named.items())
+    ids = "member_id_encrypted", F.col("member_id").alias("member_id_restored")
+    rows = stack(*map(keyed_by_attempt, parts))
+    return rows.select("stored_table", "claim_id", "payment_batch_date", "payment_status", *ids)
+
+
 def monetary_unit_sample(
-    spark: SparkSession, data_dir: str, start: Decimal = Decimal("12345.67"), interval: Decimal = Decimal("25000")
+    spark: SparkSession, data_dir: Data, start: Decimal = Decimal("12345.67"), interval: Decimal = Decimal("25000")
 ) -> DataFrame:
     """Draw the auditors' systematic sample, in which every dollar paid has the same chance."""
     return sampling.monetary_unit_sample(tables(spark, data_dir).payments, start, interval)
 
 
-def stratified_audit_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+def stratified_audit_sample(spark: SparkSession, data_dir: Data, seed: int = 0) -> DataFrame:
     """Draw a repeatable random two-percent sample that covers every batch and status."""
     return sampling.stratified_sample(tables(spark, data_dir).payments, seed)

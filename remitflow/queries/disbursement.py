@@ -1,28 +1,33 @@
 """Queries that run the payout: a whole day, a catch-up, a restart and their bookkeeping."""
 
+from contextlib import suppress
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from remitflow.errors import BatchHeld
 from remitflow.functions import identifiers
 from remitflow.functions.dates import utc_literal
 from remitflow.operators import payments
-from remitflow.operators.keyed import lookup
+from remitflow.operators.keyed import lookup, stack
 from remitflow.plans.disbursement import Disbursement, catch_up, record_batch
 from remitflow.plans.payment_day import run_payment_day
+from remitflow.plans.reissue import Reissue
+from remitflow.plans.runbook import CHECKS, run_checks
 from remitflow.plans.store import Store
 from remitflow.policy import EXAMPLE_ORIGINATOR
-from remitflow.queries.common import BATCH_DATE, RUN_ID, priced_batch, scratch_store, tables
+from remitflow.queries.common import BATCH_DATE, RUN_ID, RUN_TIME, Data, known_at, priced_batch, scratch_store, tables
+from remitflow.schemas import AMOUNT
 from remitflow.session import fresh_folder, materialize
 
 
 def daily_payment_cycle(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     batch_date: date = BATCH_DATE,
     run_id: str = RUN_ID,
-    clock: datetime = datetime(2024, 3, 29, 15),
+    clock: datetime = RUN_TIME,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Run one payment day, from claims through the bank file and responses to the ledger report."""
@@ -32,7 +37,7 @@ def daily_payment_cycle(
 
 def disbursement_catch_up(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     first: date = BATCH_DATE,
     last: date = date(2024, 4, 5),
     clock: datetime = datetime(2024, 4, 5, 15),
@@ -44,7 +49,7 @@ def disbursement_catch_up(
 
 def disbursement_restart(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     started_at: datetime = datetime(2024, 3, 29, 14),
     resumed_at: datetime = datetime(2024, 3, 29, 15),
 ) -> DataFrame:
@@ -54,17 +59,82 @@ def disbursement_restart(
     """
     inputs, store = tables(spark, data_dir), scratch_store(spark, "restart")
     store.adopt_payments(inputs.payments)
-    known_at_start = inputs.adjudications.where(F.col("adjudicated_at") < utc_literal(started_at))
     stopped = Disbursement(store, [started_at.date()])
-    stopped.price(known_at_start, inputs.provider_accounts, RUN_ID)
-    stopped.record()
+    stopped.price(known_at(inputs, started_at).adjudications, inputs.provider_accounts, RUN_ID)
+    stopped.record(started_at)
 
     resumed = Disbursement(Store(spark, store.root), [started_at.date()])
     resumed.run(inputs, RUN_ID, resumed_at, EXAMPLE_ORIGINATOR)
     return resumed.released_against_recorded(EXAMPLE_ORIGINATOR).drop("batch_date")
 
 
-def record_submissions(spark: SparkSession, data_dir: str, batch_date: date = BATCH_DATE) -> DataFrame:
+def held_batch_release(
+    spark: SparkSession,
+    data_dir: Data,
+    late_run: tuple[datetime, datetime] = (datetime(2024, 3, 29, 20, 50), datetime(2024, 3, 29, 21)),
+    next_run: tuple[datetime, datetime] = (datetime(2024, 4, 1, 14), datetime(2024, 4, 1, 14, 30)),
+    released_at: datetime = datetime(2024, 4, 1, 15),
+) -> DataFrame:
+    """Hold a batch that reaches the cutoff, send the next day's, then release the held one; list their payments.
+
+    Each run is given by the time at which it selects its claims and the time at which it would send them.
+    """
+    inputs, store = tables(spark, data_dir), scratch_store(spark, "held-batch")
+    store.adopt_payments(inputs.payments)
+    for started_at, sends_at in (late_run, next_run):
+        day, known = started_at.date(), known_at(inputs, started_at)
+        with suppress(BatchHeld):
+            Disbursement(store, [day]).run(known, f"scheduled__{day}", sends_at, EXAMPLE_ORIGINATOR)
+    Disbursement(Store(spark, store.root), [late_run[0].date()]).send(released_at, EXAMPLE_ORIGINATOR)
+    return stack(*(_as_sent(store, started_at.date()) for started_at, _ in (late_run, next_run)))
+
+
+def _as_sent(store: Store, day: date) -> DataFrame:
+    batch = Disbursement(store, [day])
+    paid = batch.recorded_payments().join(batch.released_against_recorded(EXAMPLE_ORIGINATOR), "provider_npi")
+    history = F.lit(batch.was_held(day)).alias("was_held"), utc_literal(batch.sent_at(day)).alias("sent_at")
+    return paid.select("claim_id", "provider_npi", AMOUNT, "payment_batch_date", "ach_batch_id", *history, "entry_seq")
+
+
+def netted_ach_file(
+    spark: SparkSession, data_dir: Data, batch_date: date = BATCH_DATE, run_id: str = RUN_ID, clock: datetime = RUN_TIME
+) -> DataFrame:
+    """Send the day's batch net of providers' debts, and return the file's lines with each provider's balance."""
+    inputs, store = tables(spark, data_dir), scratch_store(spark, "netted-batch")
+    store.adopt_payments(inputs.payments)
+    batch = Disbursement(store, [batch_date], net_debts=True)
+    batch.run(inputs, run_id, clock, EXAMPLE_ORIGINATOR)
+    lines = batch.netted_lines(EXAMPLE_ORIGINATOR)
+    return lines.select("line_no", "provider_npi", "line", "net_amount", "debt_before", "debt_after")
+
+
+def reissue_batch(
+    spark: SparkSession,
+    data_dir: Data,
+    batch_date: date = date(2024, 4, 8),
+    run_id: str = "manual__2024-04-08",
+    clock: datetime = datetime(2024, 4, 8, 14),
+) -> DataFrame:
+    """Pay returned claims again in a batch of their own, and say why the others must wait."""
+    reissue = Reissue(scratch_store(spark, "reissue"), batch_date)
+    reissue.run(tables(spark, data_dir), run_id, clock, EXAMPLE_ORIGINATOR)
+    return reissue.outcomes(EXAMPLE_ORIGINATOR)
+
+
+def live_runbook_checks(
+    spark: SparkSession,
+    data_dir: Data,
+    batch_date: date = BATCH_DATE,
+    next_date: date = date(2024, 4, 1),
+    checks: tuple[str, ...] = CHECKS,
+) -> DataFrame:
+    """Run a payment day, then list what has to be cleared before the next batch, judged by the live payments."""
+    inputs, store = tables(spark, data_dir), scratch_store(spark, "checks")
+    run_payment_day(store, inputs, batch_date, f"scheduled__{batch_date}", RUN_TIME, EXAMPLE_ORIGINATOR)
+    return run_checks(store, inputs, batch_date, next_date, checks)
+
+
+def record_submissions(spark: SparkSession, data_dir: Data, batch_date: date = BATCH_DATE) -> DataFrame:
     """Insert the day's batch as submitted, replay it under a manual run id, and return the unharmed table."""
     inputs, store = tables(spark, data_dir), scratch_store(spark, "submissions")
     store.adopt_payments(inputs.payments)
@@ -74,20 +144,20 @@ def record_submissions(spark: SparkSession, data_dir: str, batch_date: date = BA
     return store.payments.read()
 
 
-def batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_summary(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Give finance each run's batch id, claim count, total and subject line."""
     inputs = tables(spark, data_dir)
     return payments.batch_summaries(inputs.batch_runs, inputs.payments)
 
 
 def submission_rows(
-    spark: SparkSession, data_dir: str, batch_date: date = BATCH_DATE, run_id: str = RUN_ID
+    spark: SparkSession, data_dir: Data, batch_date: date = BATCH_DATE, run_id: str = RUN_ID
 ) -> DataFrame:
     """Recording step: the day's batch as the rows that it adds to the payments table."""
     return payments.submission_rows(payments.with_batch_id(priced_batch(tables(spark, data_dir), batch_date), run_id))
 
 
-def ach_batch_id(spark: SparkSession, data_dir: str) -> DataFrame:
+def ach_batch_id(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Recording step: each payment's batch id beside the one that its date's run gives."""
     inputs = tables(spark, data_dir)
     runs = inputs.batch_runs.select(

@@ -8,56 +8,56 @@ from remitflow.analytics import sketches
 from remitflow.models import anomalies
 from remitflow.models.provider_segments import billing_profiles, segment
 from remitflow.plans import learning
-from remitflow.queries.common import scratch_store, tables
+from remitflow.queries.common import Data, scratch_store, tables
 
 FIRST_SCORED = date(2024, 3, 1)
 
 
-def approx_members_per_provider(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_members_per_provider(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Estimate how many different members each provider billed for in each month."""
     return sketches.members_per_provider(tables(spark, data_dir).adjudications)
 
 
-def approx_rolling_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_rolling_members(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Estimate the distinct members and providers paid over a rolling four weeks, from stored daily summaries."""
     summaries = sketches.daily_summaries(tables(spark, data_dir).payments)
     return sketches.rolling_estimates(scratch_store(spark, "sketches").save("daily_summaries", summaries))
 
 
-def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_amount_quantiles(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Estimate the spread of approved amounts per month and network, to set review thresholds."""
     return sketches.amount_quantiles(tables(spark, data_dir).adjudications)
 
 
-def approx_heavy_providers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_providers(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Find the few providers that dominate the claim feed, with estimated volumes."""
     return sketches.heavy_providers(tables(spark, data_dir).adjudications)
 
 
-def rejection_risk_model(spark: SparkSession, data_dir: str, first_scored: date = FIRST_SCORED) -> DataFrame:
+def rejection_risk_model(spark: SparkSession, data_dir: Data, first_scored: date = FIRST_SCORED) -> DataFrame:
     """Learn which payments the banks reject, and score the payments from a date on."""
     inputs, store = tables(spark, data_dir), scratch_store(spark, "rejection-risk")
     return learning.score_rejection_risk(store, inputs.payments, inputs.provider_accounts, first_scored)
 
 
-def settlement_lag_model(spark: SparkSession, data_dir: str, first_scored: date = FIRST_SCORED) -> DataFrame:
+def settlement_lag_model(spark: SparkSession, data_dir: Data, first_scored: date = FIRST_SCORED) -> DataFrame:
     """Predict how many business days each payment from a date on will take to settle."""
     inputs, store = tables(spark, data_dir), scratch_store(spark, "settlement-lag")
     return learning.predict_settlement_lags(store, inputs.payments, inputs.provider_accounts, first_scored)
 
 
-def claim_volume_forecast(spark: SparkSession, data_dir: str, first_day: date = date(2024, 3, 25)) -> DataFrame:
+def claim_volume_forecast(spark: SparkSession, data_dir: Data, first_day: date = date(2024, 3, 25)) -> DataFrame:
     """Forecast each provider's payable claims for two weeks, to plan funding."""
     store = scratch_store(spark, "claim-volume")
     return learning.forecast_claim_volume(store, tables(spark, data_dir).adjudications, first_day)
 
 
-def provider_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_segments(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Sort providers into four peer groups by billing behaviour, so that like is compared with like."""
     return segment(billing_profiles(tables(spark, data_dir).adjudications))
 
 
-def payment_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_anomaly_scores(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Score how unusual each payment is for its provider, member, bank account and claim history."""
     inputs = tables(spark, data_dir)
     return anomalies.score_payments(inputs.payments, inputs.adjudications, inputs.provider_accounts)

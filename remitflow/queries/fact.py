@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from remitflow.operators import fact
 from remitflow.plans.fact import build_fact, load_fact, upsert_fact
-from remitflow.queries.common import BOOKS_CLOSED, scratch_store, tables
+from remitflow.queries.common import BOOKS_CLOSED, Data, scratch_store, tables
 
 _MARCH_LOAD = datetime(2024, 3, 1)
 
 
-def payment_fact_build(spark: SparkSession, data_dir: str, clock: datetime = BOOKS_CLOSED) -> DataFrame:
+def payment_fact_build(spark: SparkSession, data_dir: Data, clock: datetime = BOOKS_CLOSED) -> DataFrame:
     """Build and store the fact in full, from every claim version, payment record and ledger mark."""
     store = scratch_store(spark, "fact")
     build_fact(store, tables(spark, data_dir), clock)
@@ -20,7 +20,7 @@ def payment_fact_build(spark: SparkSession, data_dir: str, clock: datetime = BOO
 
 
 def payment_fact_incremental(
-    spark: SparkSession, data_dir: str, load_times: Sequence[datetime] = (_MARCH_LOAD, BOOKS_CLOSED)
+    spark: SparkSession, data_dir: Data, load_times: Sequence[datetime] = (_MARCH_LOAD, BOOKS_CLOSED)
 ) -> DataFrame:
     """Load an empty fact at each time in turn, taking only batches newer than the newest stored."""
     return payment_fact_lookback(spark, data_dir, load_times, lookback_days=0)
@@ -28,7 +28,7 @@ def payment_fact_incremental(
 
 def payment_fact_lookback(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     load_times: Sequence[datetime] = (datetime(2024, 2, 15), datetime(2024, 3, 15), BOOKS_CLOSED),
     lookback_days: int = 14,
 ) -> DataFrame:
@@ -39,43 +39,43 @@ def payment_fact_lookback(
     return store.payment_fact.read()
 
 
-def payment_fact(spark: SparkSession, data_dir: str, clock: datetime = BOOKS_CLOSED) -> DataFrame:
+def payment_fact(spark: SparkSession, data_dir: Data, clock: datetime = BOOKS_CLOSED) -> DataFrame:
     """The rows of the full fact, without storing them."""
     inputs = tables(spark, data_dir)
     return fact.full_fact(inputs.adjudications, inputs.payment_records, inputs.gl_claim_status, clock)
 
 
-def claims_with_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def claims_with_payments(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Fact step: every payment record with every version of its claim."""
     inputs = tables(spark, data_dir)
     return fact.attach_versions(inputs.payment_records, inputs.adjudications)
 
 
-def attach_gl_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def attach_gl_status(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Fact step: every payment record with the ledger marks of its claim and batch."""
     inputs = tables(spark, data_dir)
     return fact.attach_marks(inputs.payment_records, inputs.gl_claim_status)
 
 
-def payment_id(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_id(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Fact step: every payment record with its key in the fact."""
     return fact.with_payment_id(tables(spark, data_dir).payment_records)
 
 
-def audit_columns(spark: SparkSession, data_dir: str, clock: datetime = BOOKS_CLOSED) -> DataFrame:
+def audit_columns(spark: SparkSession, data_dir: Data, clock: datetime = BOOKS_CLOSED) -> DataFrame:
     """Fact step: every payment record stamped with the time of its load."""
     return fact.stamped(tables(spark, data_dir).payment_records, clock)
 
 
 def incremental_batches(
-    spark: SparkSession, data_dir: str, newest_stored: date = date(2024, 2, 29), clock: datetime = BOOKS_CLOSED
+    spark: SparkSession, data_dir: Data, newest_stored: date = date(2024, 2, 29), clock: datetime = BOOKS_CLOSED
 ) -> DataFrame:
     """Fact step: the records that a load takes, given the newest batch date already stored."""
     return fact.records_due(tables(spark, data_dir).payment_records, clock, newest_stored)
 
 
 def upsert_payment_fact(
-    spark: SparkSession, data_dir: str, load_times: Sequence[datetime] = (_MARCH_LOAD, BOOKS_CLOSED)
+    spark: SparkSession, data_dir: Data, load_times: Sequence[datetime] = (_MARCH_LOAD, BOOKS_CLOSED)
 ) -> DataFrame:
     """Fact step: upsert everything visible at each time in turn, a full refresh that misses no late record."""
     inputs, store = tables(spark, data_dir), scratch_store(spark, "fact")

@@ -6,16 +6,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from remitflow.analytics import banks, finance
-from remitflow.queries.common import ledger_lines, tables
+from remitflow.operators.netting import carry_forward
+from remitflow.queries.common import Data, ledger_lines, tables
 
 
-def month_end_close(spark: SparkSession, data_dir: str) -> DataFrame:
+def month_end_close(spark: SparkSession, data_dir: Data) -> DataFrame:
     """State payments, returns and ledger postings per month and provider, with monthly and overall totals."""
     inputs = tables(spark, data_dir)
     return finance.month_end_close(inputs.payments, ledger_lines(inputs))
 
 
-def gl_status_aging(spark: SparkSession, data_dir: str, as_of: date = date(2024, 4, 1)) -> DataFrame:
+def gl_status_aging(spark: SparkSession, data_dir: Data, as_of: date = date(2024, 4, 1)) -> DataFrame:
     """Age the payments that finance has not yet marked as matched in the ledger."""
     inputs = tables(spark, data_dir)
     return finance.unmatched_mark_aging(inputs.payments, inputs.gl_claim_status, as_of)
@@ -23,7 +24,7 @@ def gl_status_aging(spark: SparkSession, data_dir: str, as_of: date = date(2024,
 
 def unpaid_liability_aging(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     month_ends: Sequence[date] = (date(2024, 1, 31), date(2024, 2, 29), date(2024, 3, 31)),
 ) -> DataFrame:
     """State at each month end what was approved but not yet paid, per provider and age, for the accrual."""
@@ -32,35 +33,35 @@ def unpaid_liability_aging(
 
 
 def daily_cash_in_transit(
-    spark: SparkSession, data_dir: str, first: date = date(2024, 1, 1), last: date = date(2024, 4, 7)
+    spark: SparkSession, data_dir: Data, first: date = date(2024, 1, 1), last: date = date(2024, 4, 7)
 ) -> DataFrame:
     """Show for every day the money sent to providers and not yet settled."""
     return finance.cash_in_transit(tables(spark, data_dir).payments, first, last)
 
 
-def payment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_cube(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Total the payments by month, decision, network and status, with every subtotal."""
     inputs = tables(spark, data_dir)
     return finance.payment_cube(inputs.payments, inputs.adjudications)
 
 
-def member_year_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def member_year_to_date(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Keep each member's monthly and year-to-date paid totals, for benefit statements."""
     return finance.member_year_to_date(tables(spark, data_dir).payments)
 
 
-def negative_balance_carry_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+def negative_balance_carry_forward(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Net a provider's negative batch totals against its later batches."""
-    return finance.carry_forward(tables(spark, data_dir).payments)
+    return carry_forward(tables(spark, data_dir).payments)
 
 
-def bank_rejection_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def bank_rejection_rates(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Show week by week which receiving banks reject payments, and with which codes."""
     inputs = tables(spark, data_dir)
     return banks.rejection_rates(inputs.payments, inputs.provider_accounts)
 
 
-def settlement_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def settlement_lag_percentiles(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Measure how many business days each bank takes to settle, against the service level."""
     inputs = tables(spark, data_dir)
     return banks.settlement_percentiles(inputs.payments, inputs.provider_accounts)

@@ -3,36 +3,36 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from remitflow.analytics import amount_limits, networks, providers
-from remitflow.queries.common import tables
+from remitflow.queries.common import Data, tables
 
 
-def provider_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_scorecard(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Profile each provider's claims, denials, revisions, payments and rejections in one row."""
     inputs = tables(spark, data_dir)
     return providers.scorecards(inputs.adjudications, inputs.payments)
 
 
-def top_providers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_providers_by_month(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Rank the twenty best-paid providers of each month, with their share and their previous rank."""
     return providers.top_by_month(tables(spark, data_dir).payments)
 
 
-def provider_payment_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_payment_spikes(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Flag days on which a provider is paid far more than in its own recent history."""
     return providers.payment_spikes(tables(spark, data_dir).payments)
 
 
-def provider_amount_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_amount_limits(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Derive each provider's normal range of payments, to hold oversized claims for review."""
     return amount_limits.normal_ranges(tables(spark, data_dir).payments)
 
 
-def payee_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def payee_groups(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Group providers that shared bank accounts link, directly or through others, and total their pay."""
     inputs = tables(spark, data_dir)
     return networks.payee_groups(inputs.provider_accounts, inputs.payments)
 
 
-def provider_risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_risk_propagation(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Rank providers for audit by spreading reversal rates over the members that they share."""
     return networks.propagate_risk(tables(spark, data_dir).payments)

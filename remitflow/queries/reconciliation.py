@@ -1,5 +1,6 @@
 """Queries that read the general ledger and reconcile the payments with it."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,30 +9,53 @@ from pyspark.sql import functions as F
 from remitflow import policy
 from remitflow.functions.dates import utc_literal
 from remitflow.operators import reconciliation, validation
+from remitflow.operators.payments import apply_responses
 from remitflow.operators.reconciliation import PROVIDER_DAY
 from remitflow.plans.ingestion import load_gl_entries
-from remitflow.plans.reconciliation import reconcile_date, reconcile_period
-from remitflow.queries.common import BOOKS_CLOSED, ledger_lines, scratch_store, tables
+from remitflow.plans.reconciliation import draft_journal, follow_ledger, reconcile_date, reconcile_period
+from remitflow.queries.common import BOOKS_CLOSED, Data, ledger_lines, scratch_store, tables
 from remitflow.sources.ledger import read_entries
+from remitflow.sources.responses import read_responses
 
 
-def read_gl_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_gl_entries(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Turn the stored ledger pages into a table of journal lines with exact amounts."""
-    return load_gl_entries(scratch_store(spark, "ledger"), tables(spark, data_dir).gl_pages)
+    store = scratch_store(spark, "ledger")
+    load_gl_entries(store, tables(spark, data_dir).gl_pages, BOOKS_CLOSED)
+    return store.gl_entries.read()
 
 
-def gl_fetch_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def gl_entries_incremental(
+    spark: SparkSession,
+    data_dir: Data,
+    load_times: Sequence[datetime] = (datetime(2024, 3, 1), datetime(2024, 3, 29), BOOKS_CLOSED),
+) -> DataFrame:
+    """At each time in turn, load only the new ledger pages and reconcile the dates that gained lines."""
+    inputs, store = tables(spark, data_dir), scratch_store(spark, "ledger")
+    for clock in load_times:
+        follow_ledger(store, inputs.payments, inputs.gl_pages.where(F.col("fetched_at") < utc_literal(clock)), clock)
+    return store.ledger_loads.read().drop("load_no")
+
+
+def gl_correcting_journal(spark: SparkSession, data_dir: Data, accounting_date: date = date(2024, 4, 15)) -> DataFrame:
+    """Draft, as ledger pages, the journal lines that bring each payment's postings to what was paid."""
+    inputs, store = tables(spark, data_dir), scratch_store(spark, "journal")
+    answered = apply_responses(inputs.payments, read_responses(inputs.response_files))
+    return draft_journal(store, answered, ledger_lines(inputs), accounting_date)
+
+
+def gl_fetch_completeness(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Find ledger fetches that lost pages or gave up early, whose dates must be fetched again."""
     return validation.fetch_completeness(tables(spark, data_dir).gl_pages)
 
 
-def gl_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def gl_refetch_plan(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Say which dates to fetch again, and how many requests and minutes that takes at the ledger's rate limit."""
     return validation.refetch_plan(gl_fetch_completeness(spark, data_dir))
 
 
 def gl_reconciliation_job(
-    spark: SparkSession, data_dir: str, payment_date: date | None = None, clock: datetime = datetime(2024, 3, 29, 12)
+    spark: SparkSession, data_dir: Data, payment_date: date | None = None, clock: datetime = datetime(2024, 3, 29, 12)
 ) -> DataFrame:
     """Reconcile one date, by default the day before the clock, and store its variance report."""
     inputs = tables(spark, data_dir)
@@ -40,7 +64,7 @@ def gl_reconciliation_job(
 
 def variance_report_rerun(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     backfilled_at: datetime = datetime(2024, 3, 25),
     redone_at: datetime = BOOKS_CLOSED,
     redone: tuple[date, date] = (date(2024, 3, 18), date(2024, 3, 28)),
@@ -53,76 +77,76 @@ def variance_report_rerun(
     return store.variance_report.read()
 
 
-def reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Reconcile the submitted payments of all dates, without storing the report."""
     inputs = tables(spark, data_dir)
     return reconciliation.reconcile(inputs.payments, read_entries(inputs.gl_pages))
 
 
-def reconcile_with_settled(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_with_settled(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Reconcile all dates counting settled payments too, so that settlement doesn't show as a variance."""
     inputs = tables(spark, data_dir)
     return reconciliation.reconcile(inputs.payments, read_entries(inputs.gl_pages), policy.LIVE_STATUSES)
 
 
-def variance_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+def variance_exceptions(spark: SparkSession, data_dir: Data) -> DataFrame:
     """List the variances that need a person, each with its review or escalation message."""
     return reconciliation.with_messages(reconcile(spark, data_dir))
 
 
-def reconciliation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconciliation_summary(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Summarise each date's reconciliation by status, for finance."""
     return reconciliation.status_summary(reconcile(spark, data_dir))
 
 
-def submitted_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def submitted_payments(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Reconciliation step: the payments that count as paid."""
     return reconciliation.counted_payments(tables(spark, data_dir).payments)
 
 
-def claim_payment_gl_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def claim_payment_gl_lines(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Reconciliation step: the dated ledger lines that book claim payments."""
     return ledger_lines(tables(spark, data_dir))
 
 
-def provider_paid_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_paid_totals(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Reconciliation step: the paid side per date and provider."""
     return reconciliation.paid_totals(submitted_payments(spark, data_dir))
 
 
-def provider_gl_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_gl_totals(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Reconciliation step: the ledger side per date and provider."""
     return reconciliation.ledger_totals(claim_payment_gl_lines(spark, data_dir))
 
 
-def match_provider_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_provider_totals(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Reconciliation step: both sides together, 0 where one is missing."""
     return reconciliation.matched_totals(submitted_payments(spark, data_dir), claim_payment_gl_lines(spark, data_dir))
 
 
-def reconciled_providers(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconciled_providers(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Reconciliation step: the providers of each date that occur on either side."""
     return match_provider_totals(spark, data_dir).select(*PROVIDER_DAY)
 
 
-def absolute_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+def absolute_variance(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Reconciliation step: the unsigned, unrounded difference of the two sides."""
     return reconcile(spark, data_dir).select(*PROVIDER_DAY, "variance_usd")
 
 
 def classify_variance(
-    spark: SparkSession, data_dir: str, bands: policy.VarianceBands = policy.STANDARD_BANDS
+    spark: SparkSession, data_dir: Data, bands: policy.VarianceBands = policy.STANDARD_BANDS
 ) -> DataFrame:
     """Reconciliation step: the status that each difference gets under the given limits."""
     return reconciliation.classify(match_provider_totals(spark, data_dir), bands).select(*PROVIDER_DAY, "status")
 
 
-def variance_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def variance_messages(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Reconciliation step: the messages that remain when settled payments count as paid."""
     return reconciliation.with_messages(reconcile_with_settled(spark, data_dir)).select(*PROVIDER_DAY, "message")
 
 
-def write_variance_report(spark: SparkSession, data_dir: str, clock: datetime = BOOKS_CLOSED) -> DataFrame:
+def write_variance_report(spark: SparkSession, data_dir: Data, clock: datetime = BOOKS_CLOSED) -> DataFrame:
     """Reconciliation step: store the report of all dates and read it back."""
     inputs, store = tables(spark, data_dir), scratch_store(spark, "report")
     reconcile_period(store, inputs.payments, inputs.gl_pages, clock)

@@ -1,6 +1,9 @@
 """DuckDB SQL for the results of the reconciliation queries."""
 
-from remitflow.queries.common_sql import AMOUNT, CLAIM_LINES, GL_ENTRIES, LIVE, booked, dollars, reconciled
+from itertools import pairwise, starmap
+
+from remitflow.queries.common_sql import AMOUNT, CLAIM_LINES, GL_ENTRIES, LIVE, answered, booked, dollars, reconciled
+from remitflow.queries.variances_sql import CLAIM_GL_MATCH
 
 _REPORT = "payment_date, provider_npi, paid_amount, gl_amount, variance_usd, status"
 _CENTS = "(round_even(variance_usd, 2) * 100)::BIGINT"
@@ -11,6 +14,44 @@ _MESSAGE = f"""
 
 READ_GL_ENTRIES = f"SELECT * FROM {GL_ENTRIES}"
 
+
+def _load(since: str, clock: str) -> str:
+    seen = f"page_id IN (SELECT page_id FROM gl_pages WHERE fetched_at < TIMESTAMP '{clock}')"
+    new = f"{seen} AND page_id IN (SELECT page_id FROM gl_pages WHERE fetched_at >= TIMESTAMP '{since}')"
+    is_unusable = "json_type(CASE WHEN json_valid(body) THEN body END, '$.items') IS DISTINCT FROM 'ARRAY'"
+    return f"""
+    SELECT TIMESTAMP '{clock}' AS loaded_at, accounting_date, new_lines, stored_lines,
+           {booked("gl_amount")} AS gl_amount, coalesce(sum(variance_usd), 0)::DECIMAL(35, 6) AS variance_usd,
+           count(*) FILTER (status <> 'MATCHED') AS exception_count,
+           (SELECT count(DISTINCT page_id) FROM gl_pages WHERE {new} AND {is_unusable}) AS quarantined_pages
+    FROM (SELECT accounting_date, count(*) FILTER ({new}) AS new_lines, count(*) AS stored_lines
+          FROM {GL_ENTRIES} WHERE {seen} GROUP BY accounting_date)
+    LEFT JOIN {reconciled(seen=seen)} ON payment_date = accounting_date
+    WHERE new_lines > 0 GROUP BY accounting_date, new_lines, stored_lines"""
+
+
+GL_ENTRIES_INCREMENTAL = " UNION ALL ".join(
+    starmap(_load, pairwise(["-infinity", "2024-03-01", "2024-03-29", "2024-04-15"]))
+)
+
+GL_CORRECTING_JOURNAL = f"""
+WITH lines AS {CLAIM_LINES}, postings AS (
+    SELECT claim_id, provider_npi, 0 AS due, entered_debit - entered_credit AS posted
+    FROM lines SEMI JOIN payments USING (claim_id)
+    UNION ALL
+    SELECT m.claim_id, provider_npi, 0, entered_debit - entered_credit
+    FROM lines JOIN ({CLAIM_GL_MATCH}) m USING (page_id, position) WHERE match_type = 'AMOUNT'
+    UNION ALL
+    SELECT claim_id, provider_npi, if({LIVE}, {AMOUNT}, 0), 0 FROM {answered()}
+)
+SELECT *, greatest(due_amount - posted_amount, 0)::DECIMAL(35, 6) AS entered_debit,
+       greatest(posted_amount - due_amount, 0)::DECIMAL(35, 6) AS entered_credit,
+       ((row_number() OVER (ORDER BY claim_id, provider_npi) + 499) // 500)::INT AS page_no
+FROM (SELECT claim_id, provider_npi, sum(due)::DECIMAL(18, 2) AS due_amount, {booked("posted")} AS posted_amount
+      FROM postings GROUP BY ALL)
+WHERE abs(due_amount - posted_amount) > 1
+"""
+
 GL_FETCH_COMPLETENESS = """
 SELECT fetch_id, min(request_date) AS request_date, count(*) AS page_count, max(page_no) AS last_page_no,
        greatest(max(page_no), 0) - count(DISTINCT page_no) FILTER (page_no >= 1) AS missing_pages,

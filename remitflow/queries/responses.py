@@ -1,75 +1,92 @@
 """Queries on the processor's confirmations and rejections."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from remitflow.analytics import payment_audits
+from remitflow.functions.dates import utc_literal
 from remitflow.functions.identifiers import CONFIRMATIONS, REJECTIONS
 from remitflow.operators import deadlines, payments
 from remitflow.plans import ingestion
-from remitflow.queries.common import scratch_store, tables
+from remitflow.plans.responses import apply_response_files, sweep_responses
+from remitflow.queries.common import BOOKS_CLOSED, Data, scratch_store, tables
 from remitflow.sources.responses import confirmations, files_of_kind, read_responses, rejections
 
 
-def read_confirmations(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_confirmations(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Read the confirmation documents into one row per settled claim, quarantining what is unreadable."""
     files = files_of_kind(tables(spark, data_dir).response_files, CONFIRMATIONS)
     return confirmations(ingestion.take_responses(scratch_store(spark, "confirmations"), files))
 
 
-def read_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_rejections(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Read the rejection documents into one row per rejected claim, quarantining what is unreadable."""
     files = files_of_kind(tables(spark, data_dir).response_files, REJECTIONS)
     return rejections(ingestion.take_responses(scratch_store(spark, "rejections"), files))
 
 
-def apply_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_responses(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Update a stored copy of the payments to settled or rejected from all response files."""
     inputs, store = tables(spark, data_dir), scratch_store(spark, "responses")
     store.adopt_payments(inputs.payments)
-    ingestion.apply_response_files(store, inputs.response_files)
+    apply_response_files(store, inputs.response_files)
     return store.payments.read()
 
 
-def manual_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+def response_sweep(
+    spark: SparkSession,
+    data_dir: Data,
+    sweep_times: Sequence[datetime] = (datetime(2024, 3, 1), datetime(2024, 3, 27), BOOKS_CLOSED),
+) -> DataFrame:
+    """At each time in turn, apply only the new response files, and log each payment changed or queued for review."""
+    inputs, store = tables(spark, data_dir), scratch_store(spark, "sweeps")
+    store.adopt_payments(inputs.payments)
+    for clock in sweep_times:
+        sweep_responses(store, inputs.response_files.where(F.col("received_at") < utc_literal(clock)), clock)
+    return store.payment_changes.read().drop("sweep_no")
+
+
+def manual_review_queue(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Queue the rejections whose codes have no automatic handling, with the payment at stake."""
     inputs = tables(spark, data_dir)
     rejected = rejections(read_responses(files_of_kind(inputs.response_files, REJECTIONS)))
     return payments.manual_review_queue(rejected, inputs.payments)
 
 
-def response_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+def response_exceptions(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Report responses that match no payment, name the wrong batch, contradict each other or repeat."""
     inputs = tables(spark, data_dir)
     return payment_audits.response_exceptions(read_responses(inputs.response_files), inputs.payments)
 
 
-def unanswered_payments(spark: SparkSession, data_dir: str, clock: datetime = datetime(2024, 4, 1)) -> DataFrame:
+def unanswered_payments(spark: SparkSession, data_dir: Data, clock: datetime = datetime(2024, 4, 1)) -> DataFrame:
     """Split payments stuck as submitted into those whose response was never applied and those never answered."""
     inputs = tables(spark, data_dir)
     return payment_audits.unanswered(inputs.payments, read_responses(inputs.response_files), clock)
 
 
-def response_file_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+def response_file_arrivals(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Show for each batch whether its confirmation came within the wait, and how many deliveries came later."""
     inputs = tables(spark, data_dir)
     return deadlines.response_arrivals(inputs.batch_runs, inputs.response_files)
 
 
-def json_field_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+def json_field_defaults(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Response step: both kinds of element, typed, with missing codes and invalid dates given their defaults."""
     return read_responses(tables(spark, data_dir).response_files)
 
 
-def apply_confirmations(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_confirmations(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Response step: the payments as confirmations alone would leave them."""
     inputs = tables(spark, data_dir)
     files = files_of_kind(inputs.response_files, CONFIRMATIONS)
     return payments.apply_responses(inputs.payments, read_responses(files))
 
 
-def apply_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_rejections(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Response step: the payments as rejections alone would leave them."""
     inputs = tables(spark, data_dir)
     files = files_of_kind(inputs.response_files, REJECTIONS)

@@ -1,5 +1,7 @@
 """DuckDB SQL for the results of the response queries."""
 
+from itertools import pairwise, starmap
+
 from remitflow.queries.common_sql import AMOUNT, RESPONSES, answered, weekdays_after
 
 READ_CONFIRMATIONS = f"SELECT * EXCLUDE (is_rejection, rejection_code) FROM {RESPONSES} WHERE NOT is_rejection"
@@ -18,6 +20,24 @@ FROM {RESPONSES} r LEFT JOIN payments p ON p.claim_id = r.claim_id AND payment_b
 WHERE rejection_code IN ('REJ-77', 'REJ-82')
 """
 
+
+def _sweep(since: str, clock: str) -> str:
+    before, after = (answered(kinds=f"received_at < TIMESTAMP '{moment}'") for moment in (since, clock))
+    return f"""
+    SELECT TIMESTAMP '{clock}' AS swept_at, batch_date, claim_id, status_before, status_after, settlement_date,
+           rejection_reason, coalesce(reviews, 0) AS manual_reviews
+    FROM (SELECT a.payment_batch_date AS batch_date, claim_id, b.payment_status AS status_before,
+                 a.payment_status AS status_after, a.settlement_date, a.rejection_reason,
+                 a IS DISTINCT FROM b AS changed
+          FROM {before} b JOIN {after} a USING (claim_id))
+    FULL JOIN (SELECT batch_date, claim_id, count(*) AS reviews FROM {RESPONSES}
+               WHERE rejection_code IN ('REJ-77', 'REJ-82')
+               AND received_at >= TIMESTAMP '{since}' AND received_at < TIMESTAMP '{clock}' GROUP BY ALL)
+    USING (batch_date, claim_id) WHERE changed OR reviews > 0"""
+
+
+RESPONSE_SWEEP = " UNION ALL ".join(starmap(_sweep, pairwise(["-infinity", "2024-03-01", "2024-03-27", "2024-04-15"])))
+
 RESPONSE_EXCEPTIONS = f"""
 SELECT batch_date, claim_id,
        CASE WHEN payment_batch_date IS NULL THEN 'UNKNOWN_CLAIM'

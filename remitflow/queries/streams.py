@@ -2,74 +2,73 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from remitflow.queries.common import scratch_store, tables
+from remitflow.queries.common import Data, feed, scratch_store, tables
 from remitflow.streaming import claims, ledger, records, responses
-from remitflow.streaming.runner import open_stream
 
 
-def stream_adjudication_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_adjudication_intake(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Land the claim feed exactly once, dropping redelivered rows and setting aside incomplete ones."""
     store = scratch_store(spark, "intake")
-    claims.start_intake(store, open_stream(spark, data_dir, "adjudications")).awaitTermination()
+    claims.start_intake(store, feed(spark, data_dir, "adjudications")).awaitTermination()
     return claims.accepted_adjudications(store)
 
 
-def stream_pending_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_pending_claims(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Keep the queue of claims ready for payment current as adjudications arrive."""
     inputs, store = tables(spark, data_dir), scratch_store(spark, "queue")
-    feed = open_stream(spark, data_dir, "adjudications")
-    claims.start_payment_queue(store, feed, inputs.provider_accounts, inputs.payments).awaitTermination()
-    return claims.queued_claims(store)
+    versions = feed(spark, data_dir, "adjudications")
+    claims.start_payment_queue(store, versions, inputs.provider_accounts).awaitTermination()
+    return claims.queued_claims(store, inputs.payments)
 
 
-def stream_hourly_liability(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_liability(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Show treasury hour by hour how much is being approved, ahead of the daily batch."""
     store = scratch_store(spark, "liability")
-    claims.start_hourly_liability(store, open_stream(spark, data_dir, "adjudications")).awaitTermination()
+    claims.start_hourly_liability(store, feed(spark, data_dir, "adjudications")).awaitTermination()
     return claims.hourly_liability(store)
 
 
-def stream_reprocessing_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_reprocessing_bursts(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Detect claims that are decided over and over, the usual source of duplicates in a batch."""
     store = scratch_store(spark, "bursts")
-    claims.start_burst_detection(store, open_stream(spark, data_dir, "adjudications")).awaitTermination()
+    claims.start_burst_detection(store, feed(spark, data_dir, "adjudications")).awaitTermination()
     return claims.reprocessing_bursts(store)
 
 
-def stream_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_responses(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Apply confirmation and rejection files to the payments as they arrive, however late."""
     store = scratch_store(spark, "status-updates")
     store.adopt_payments(tables(spark, data_dir).payments)
-    responses.start_status_updates(store, open_stream(spark, data_dir, "response_files")).awaitTermination()
+    responses.start_status_updates(store, feed(spark, data_dir, "response_files")).awaitTermination()
     return store.payments.read()
 
 
-def stream_confirmation_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_confirmation_timeouts(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Watch payments and responses together, and report the payments not answered within the wait."""
     store = scratch_store(spark, "response-watch")
-    payments, files = (open_stream(spark, data_dir, table) for table in ("payments", "response_files"))
+    payments, files = (feed(spark, data_dir, table) for table in ("payments", "response_files"))
     responses.start_response_watch(store, payments, files).awaitTermination()
     return responses.response_timeouts(store, tables(spark, data_dir).batch_runs)
 
 
-def stream_rejection_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rejection_alerts(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Raise an alert when one bank's share of rejections is high over a sliding day."""
     inputs, store = tables(spark, data_dir), scratch_store(spark, "rejection-watch")
-    files = open_stream(spark, data_dir, "response_files")
+    files = feed(spark, data_dir, "response_files")
     responses.start_rejection_watch(store, files, inputs.payments, inputs.provider_accounts).awaitTermination()
     return responses.rejection_alerts(store)
 
 
-def stream_gl_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_gl_reconciliation(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Keep the variance report current while ledger pages trickle in."""
     store = scratch_store(spark, "live-reconciliation")
-    pages = open_stream(spark, data_dir, "gl_pages")
+    pages = feed(spark, data_dir, "gl_pages")
     ledger.start_reconciliation(store, pages, tables(spark, data_dir).payments).awaitTermination()
     return ledger.live_report(store).read()
 
 
-def stream_payment_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_payment_records(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Merge the feed of payment records and corrections into a table of current states."""
     store = scratch_store(spark, "record-merge")
-    records.start_record_merge(store, open_stream(spark, data_dir, "payment_records")).awaitTermination()
+    records.start_record_merge(store, feed(spark, data_dir, "payment_records")).awaitTermination()
     return records.record_states(store).read()

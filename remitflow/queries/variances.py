@@ -3,63 +3,63 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from remitflow.analytics import ledger_matching, variance_search, variances
-from remitflow.queries.common import ledger_lines, tables
+from remitflow.queries.common import Data, ledger_lines, tables
 from remitflow.queries.reconciliation import reconcile_with_settled
 
 
-def variance_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+def variance_causes(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Split each mismatch into settled, returned, unrecorded and misdated money, and what stays unexplained."""
     inputs = tables(spark, data_dir)
     return variances.causes(inputs.payments, ledger_lines(inputs), inputs.adjudications)
 
 
-def variance_subset_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def variance_subset_search(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Propose, for each variance that settlement doesn't explain, the payments and lines that account for it."""
     inputs = tables(spark, data_dir)
     return variance_search.propose_explanations(inputs.payments, ledger_lines(inputs))
 
 
-def variance_timing_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def variance_timing_offsets(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Find variances that an opposite one cancels within a week, which finance can close as late postings."""
     return variances.timing_offsets(reconcile_with_settled(spark, data_dir))
 
 
-def variance_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def variance_streaks(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Find providers whose reconciliation fails again and again, which points to a lasting fault."""
     return variances.streaks(reconcile_with_settled(spark, data_dir))
 
 
-def provider_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_running_balance(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Keep each provider's balance of payments against net postings, and show since when it has been open."""
     inputs = tables(spark, data_dir)
     return variances.running_balances(inputs.payments, ledger_lines(inputs))
 
 
-def claim_gl_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def claim_gl_match(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Match each payment to its own ledger line, by claim id or else by provider, date and amount."""
     inputs = tables(spark, data_dir)
     return ledger_matching.match_payments(inputs.payments, ledger_lines(inputs))
 
 
-def duplicate_gl_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_gl_postings(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Find payments that the ledger debited more than once."""
     inputs = tables(spark, data_dir)
     return ledger_matching.duplicate_postings(ledger_lines(inputs), inputs.payments)
 
 
-def gl_mark_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def gl_mark_audit(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Test finance's marks, which the payment fact trusts, against the ledger's own lines."""
     inputs = tables(spark, data_dir)
     return ledger_matching.disputed_marks(inputs.payments, ledger_lines(inputs), inputs.gl_claim_status)
 
 
-def uncredited_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def uncredited_returns(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Find returned payments that the ledger still shows as spent, which overstates claim costs."""
     inputs = tables(spark, data_dir)
     return ledger_matching.uncredited_returns(inputs.payments, ledger_lines(inputs))
 
 
-def gl_fifo_clearing(spark: SparkSession, data_dir: str) -> DataFrame:
+def gl_fifo_clearing(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Clear each provider's payments against its debits, oldest first, and show what stays open."""
     inputs = tables(spark, data_dir)
     return ledger_matching.clear_oldest_first(inputs.payments, ledger_lines(inputs))
