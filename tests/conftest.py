@@ -1,13 +1,12 @@
 """The Spark session, a store and the sample data for all tests."""
 
-import os
-from pathlib import Path
+from contextlib import ExitStack
 
 import pytest
 
 from remitflow.plans.store import Store
-from remitflow.session import build_session
-from tests.rows import AS_IF_LARGE
+from remitflow.session import build_session, using_settings
+from tests.rows import AS_IF_LARGE, NO_SAMPLES, sample_folder
 
 
 @pytest.fixture(scope="session")
@@ -37,25 +36,14 @@ def store(spark, tmp_path):
 @pytest.fixture(scope="session")
 def sample_data():
     """The folder with the medium sample tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_folder() or pytest.fail(NO_SAMPLES, pytrace=False)
 
 
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    earlier = {}
-
-    def apply(settings):
-        for name, value in settings.items():
-            earlier.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield apply
-    for name, value in earlier.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(using_settings(spark, settings))
 
 
 @pytest.fixture

@@ -1,6 +1,7 @@
 """Builders of small input tables. Every claim, member, provider and bank number here is made up."""
 
 import json
+import os
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -16,6 +17,7 @@ from remitflow.sources.tables import Inputs
 
 DAY = date(2024, 1, 15)
 ROUTING = "012345672"
+NO_SAMPLES = "set TEST_DATA_DIR to the folder that holds the sample tables under sf0.01"
 
 # Settings that send small tables down the paths of large ones: many tasks, sliced groups, shuffled joins.
 AS_IF_LARGE = {
@@ -27,6 +29,11 @@ AS_IF_LARGE = {
 _PARSERS = {DecimalType: Decimal, DateType: date.fromisoformat, TimestampNTZType: datetime.fromisoformat}
 
 
+def sample_folder():
+    """The folder with the medium sample tables, if one is named."""
+    return os.environ.get("TEST_DATA_DIR") and str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
 def version(claim, amount="100", at="2024-01-15 10:00", provider="P1", decision="APPROVED", member="M1", network="IN"):
     return (claim, member, provider, amount, decision, network, at)
 
@@ -111,7 +118,7 @@ def deliver(folder, name, rows):
 def drop_file(folder, response_file):
     """Write a row of `response_files` as the JSON file that it stands for."""
     _, key, _, body = response_file
-    (folder / key).parent.mkdir(parents=True)
+    (folder / key).parent.mkdir(parents=True, exist_ok=True)
     (folder / key).write_text(body.replace(", ", ",\n"))
 
 
@@ -122,6 +129,27 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def everything_in(store):
+    """Every column of every row that a store's tables hold, and the text of every bank file."""
+    root = Path(store.root)
+    files = [path for path in root.rglob("*.parquet") if "/_" not in f"/{path.relative_to(root)}"]
+    rows = [(path.parent, repr(row)) for path in files for row in pq.ParquetFile(path).read().to_pylist()]
+    texts = [(path, path.read_text()) for path in root.glob("ach/*/*.ach")]
+    return sorted((str(path.relative_to(root)), content) for path, content in rows + texts)
+
+
+def stop_at(patch, owner, method, when=lambda *arguments: True):
+    """Make a method raise, as if the job were stopped there, whenever its arguments satisfy `when`."""
+    original = getattr(owner, method)
+
+    def stopping(*arguments, **options):
+        if when(*arguments):
+            raise OSError("stopped")
+        return original(*arguments, **options)
+
+    patch.setattr(owner, method, stopping)
+
+
 def values(frame, *columns):
     """Some columns as a sorted list of tuples, or of plain values for one column. Amounts and dates become text."""
 

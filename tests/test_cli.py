@@ -10,6 +10,7 @@ from remitflow.streaming.records import record_states
 from tests.rows import (
     account,
     confirmation_file,
+    deliver,
     drop_file,
     line,
     page,
@@ -92,6 +93,44 @@ def test_json_files_are_applied_as_they_land_and_an_earlier_rejection_holds(stor
     assert values(store.payments.read(), "payment_status", "settlement_date") == [("REJECTED", DAY)]
 
 
+def test_a_second_delivery_under_the_same_name_is_applied_and_an_empty_one_quarantined(store, job, tmp_path):
+    for claims in ([], "", [("C0", DAY)]):
+        drop_file(tmp_path / "inbox", confirmation_file(1, claims, "2024-01-12"))
+        assert job(f"stream status-updates --response-folder {tmp_path}/inbox") == 0
+    assert values(store.payments.read(), "payment_status") == ["SETTLED"]
+    assert values(store.quarantined_responses.read(), "reason") == ["EMPTY_BODY"]
+
+
+def test_a_released_batch_no_longer_counts_in_queries_and_checks_of_the_store(spark, store, data, job, tmp_path):
+    deliver(data, "provider_accounts", [account(number="99999")])
+    assert job(f"payment-day --date {DAY} --clock {DAY}T22:00 --net-debts {PAYER}") == EXIT_HELD
+    release = f"release --store {store.root} --clock 2024-01-16T14:00 {PAYER} --date".split()
+    assert [main([*release, day], spark) for day in ("2024-01-14", DAY)] == [EXIT_REFUSED, 0]
+
+    assert job(f"query ach_preflight_checks --set batch_date=2024-01-16 --output {tmp_path}/issues") == 0
+    assert values(spark.read.parquet(f"{tmp_path}/issues"), "issue", "claim_count") == [("AMBIGUOUS_ACCOUNT", 1)]
+    assert job(f"checks --date {DAY} --next-date 2024-01-16 --only PREFLIGHT --output {tmp_path}/findings") == 0
+    assert values(spark.read.parquet(f"{tmp_path}/findings"), "finding", "amount") == [("AMBIGUOUS_ACCOUNT", "100")]
+
+
+def test_a_rejection_is_swept_up_reissued_and_corrected_in_an_encrypted_store(spark, store, data, job, tmp_path):
+    # Made-up keys.
+    (tmp_path / "old").write_bytes(bytes(32))
+    (tmp_path / "new").write_bytes(bytes(range(32)))
+    deliver(data, "payments", [payment("C1")])
+    deliver(data, "response_files", [rejection_file(1, [("C1", "REJ-01")])])
+    assert job(f"sweep-responses --store-key {tmp_path}/old") == 0
+    rotation = f"rotate-key --store {store.root} --old-key {tmp_path}/old --new-key {tmp_path}/new"
+    assert main(rotation.split(), spark) == 0
+    assert job(f"load-ledger --store-key {tmp_path}/old") == job("load-ledger") == EXIT_REFUSED
+
+    reissue = f"reissue --date 2024-01-18 --clock 2024-01-18T14:00 {PAYER}"
+    for command in ("load-ledger", "draft-journal --date 2024-01-31", reissue, "compact"):
+        assert job(f"{command} --store-key {tmp_path}/new") == 0
+    assert [path.name for path in Path(store.root).glob("ach/*/*.ach")] == ["ACME_ACH_20240118_REISSUE.ach"]
+    assert len(list(Path(store.root).glob("journals/2024-01-31/page_no=1/*.json"))) == 1
+
+
 def test_every_query_is_documented_with_its_purpose():
     catalog = (Path(__file__).parent.parent / "docs" / "queries.md").read_text()
     assert [name for name, query in all_queries().items() if f"| `{name}` | {purpose(query)} |" not in catalog] == []

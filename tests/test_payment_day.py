@@ -4,21 +4,33 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from remitflow.errors import BatchHeld, ControlMismatch, RemitflowError
-from remitflow.plans.disbursement import PRICED, RECORDED, RELEASED, Disbursement, catch_up
+from remitflow.plans import payment_day
+from remitflow.plans.disbursement import Disbursement, catch_up
+from remitflow.plans.fact import load_fact
 from remitflow.plans.payment_day import run_payment_day
+from remitflow.plans.payout import PRICED, RECORDED, RELEASED
+from remitflow.plans.reissue import Reissue
+from remitflow.plans.runbook import run_checks
 from remitflow.plans.store import Store
 from remitflow.policy import EXAMPLE_ORIGINATOR
+from remitflow.schemas import AMOUNT
+from remitflow.sinks.tables import PartitionedTable
 from tests.rows import (
     DAY,
     account,
     confirmation_file,
+    everything_in,
     inputs_of,
     line,
     page,
     payment,
+    record,
     rejection_file,
+    run,
+    stop_at,
     table,
     values,
     version,
@@ -41,7 +53,7 @@ OUTCOMES = [
 ]
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def inputs(spark):
     return inputs_of(
         spark,
@@ -61,6 +73,14 @@ def run_day(store, inputs, clock=MORNING, day=DAY, run_id="scheduled__1"):
     return run_payment_day(Store(store.spark, store.root), inputs, day, run_id, clock, EXAMPLE_ORIGINATOR)
 
 
+@pytest.fixture(scope="module")
+def undisturbed(spark, inputs, tmp_path_factory):
+    """A store after one day that ran through."""
+    store = Store(spark, tmp_path_factory.mktemp("undisturbed"))
+    run_day(store, inputs)
+    return store
+
+
 def cents_sent(store):
     files = Path(store.bank_file_folder).glob("*/[!.]*")
     return sorted((path.parent.name, int(path.read_text().splitlines()[-1][27:39])) for path in files)
@@ -69,7 +89,11 @@ def cents_sent(store):
 def test_a_day_from_claims_to_summary_and_its_rerun(spark, store, inputs, caplog):
     with caplog.at_level("INFO", "remitflow"):
         assert values(run_day(store, inputs), *OUTCOME_COLUMNS) == OUTCOMES
-    assert "4 payable rows" in caplog.text
+    assert "4 payable rows" in caplog.text and "1 rejections need manual review" in caplog.text
+    assert values(store.manual_reviews.read(), "claim_id", "rejection_code", AMOUNT) == [("C2", "REJ-77", "20")]
+    first_run = everything_in(store)
+    run_day(store, inputs)
+    assert everything_in(store) == first_run
 
     grown = inputs.replacing(adjudications=table(spark, "adjudications", [*VERSIONS, version("C5")]))
     assert values(run_day(store, grown, datetime(2024, 1, 15, 23), run_id="manual__"), *OUTCOME_COLUMNS) == OUTCOMES
@@ -81,28 +105,117 @@ def test_a_day_from_claims_to_summary_and_its_rerun(spark, store, inputs, caplog
     ]
     assert cents_sent(store) == [("2024-01-15", 6000)]
     assert values(store.quarantined_claims.read(), "claim_id", "reason") == [("C4", "MISSING_AMOUNT")]
-    assert values(store.finance_summary.read(), "subject", "review_count", "outcome") == [
-        ("Claims Payment Batch Complete — 2024-01-15 (3 claims)", 1, "COMPLETE")
+    assert values(store.finance_summary.read(), "subject", "review_count", "waiting_rows", "outcome") == [
+        ("Claims Payment Batch Complete — 2024-01-15 (3 claims)", 1, 4, "COMPLETE")
     ]
 
 
-@pytest.mark.parametrize("step", [PRICED, RECORDED, RELEASED])
-def test_a_stop_before_a_step_is_noted_changes_nothing_in_the_end(store, inputs, monkeypatch, step):
-    mark_done = Store.mark_done
+STOPS = {
+    "priced": (Store, "mark_done", lambda _, step, days: step == PRICED),
+    "recorded": (Store, "mark_done", lambda _, step, days: step == RECORDED),
+    "released": (Store, "mark_done", lambda _, step, days: step == RELEASED),
+    "answered": (payment_day, "reconcile_date"),
+    "lines stored": (PartitionedTable, "add_partitions"),
+}
 
-    def stop_at_step(self, finished, days):
-        if finished == step:
-            raise OSError("stopped")
-        mark_done(self, finished, days)
 
+@pytest.mark.parametrize("stop", STOPS)
+def test_a_stop_before_a_step_is_noted_changes_nothing_in_the_end(store, inputs, undisturbed, monkeypatch, stop):
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Store, "mark_done", stop_at_step)
+        stop_at(patch, *STOPS[stop])
         run_day(store, inputs)
     assert values(store.finance_summary.read(), "outcome", "failure") == [("FAILED", "OSError('stopped')")]
 
     assert values(run_day(store, inputs), *OUTCOME_COLUMNS) == OUTCOMES
     assert values(store.payments.read(), "claim_id") == ["C0", "C1", "C2", "C3"]
     assert cents_sent(store) == [("2024-01-15", 6000)]
+    assert everything_in(store) == everything_in(undisturbed)
+
+
+def test_a_clock_that_reaches_the_cutoff_during_the_run_holds_the_file(store, inputs):
+    readings = iter([datetime(2024, 1, 15, 21, 59), datetime(2024, 1, 15, 22)])
+    with pytest.raises(BatchHeld):
+        run_day(store, inputs, lambda: next(readings))
+    assert cents_sent(store) == []
+
+    held = Disbursement(store, [DAY])
+    for hour in (14, 15):
+        held.send(datetime(2024, 1, 16, hour), EXAMPLE_ORIGINATOR)
+        assert cents_sent(store) == [("2024-01-15", 6000)]
+        assert held.was_held(DAY) and held.sent_at(DAY) == datetime(2024, 1, 16, 14)
+
+
+def test_the_checks_see_the_payments_of_the_day_and_change_nothing(spark, inputs, undisturbed):
+    later = [version("C3", at="2024-01-15 15:00"), *2 * [version("C6", "-1", "2024-01-15 15:00")]]
+    known = {"adjudications": 2 * VERSIONS[:4] + later, "batch_runs": [run()]}
+    before = everything_in(undisturbed)
+    grown = inputs.replacing(**{name: table(spark, name, rows) for name, rows in known.items()})
+    findings = run_checks(undisturbed, grown, DAY, NEXT_DAY)
+    assert values(findings, *findings.columns) == [
+        ("DUPLICATE", "2024-01-16", None, "C6", None, "-2"),
+        ("LATE", "2024-01-15", "P1", "C6", None, "-1"),
+        ("MISMATCH", "2024-01-15", None, None, "REVIEW", "7"),
+        ("PREFLIGHT", "2024-01-16", "P1", None, "NEGATIVE_TOTAL", "-1"),
+        ("REJECTED", "2024-01-15", "P1", "C2", "REJ-77", "20"),
+    ]
+    assert everything_in(undisturbed) == before
+
+
+def test_a_debt_is_netted_once_across_batches_and_reruns(spark, store, inputs):
+    amounts = {"2024-01-15": "30", "2024-01-16": "-5", "2024-01-17": "100", "2024-01-18": "100"}
+    versions = table(spark, "adjudications", [version(day, amount, f"{day} 09:00") for day, amount in amounts.items()])
+    history = table(spark, "payments", [payment("paid", "900", "2024-01-11"), payment("owed", "-50", "2024-01-12")])
+    indebted = inputs.replacing(adjudications=versions, payments=history)
+    for last in (15, 18, 18):
+        catch_up(store, indebted, DAY, date(2024, 1, last), MORNING, EXAMPLE_ORIGINATOR, net_debts=True)
+    assert values(store.provider_debts.read(), "batch_date", "debt_before", "debt_after") == [
+        ("2024-01-15", "50", "20"),
+        ("2024-01-16", "20", "25"),
+        ("2024-01-17", "25", "0"),
+        ("2024-01-18", "0", "0"),
+    ]
+    assert cents_sent(store) == [("2024-01-17", 7500), ("2024-01-18", 10000)]
+    assert dict(values(store.payments.read(), "claim_id", AMOUNT)).items() >= amounts.items()
+
+
+def test_a_reissue_pays_once_and_leaves_the_daily_batch_alone(spark, store, monkeypatch):
+    returned = {"again": "P1", "manual": "P1", "denied": "P1", "moved": "P2", "doubtful": "P2"}
+    inputs = inputs_of(
+        spark,
+        payments=[
+            payment(claim, day="2024-01-12", provider=npi, status="REJECTED", reason="REJ-77" * (claim == "manual"))
+            for claim, npi in returned.items()
+        ],
+        adjudications=[version("again", "2.665"), version("manual"), version("moved"), version("new", "7")]
+        + [version("denied", decision="DENIED"), version("doubtful", provider="P2")],
+        provider_accounts=[account(), account("P2", "1"), account("P2", "2")],
+    )
+    run_day(store, inputs)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        stop_at(patch, Store, "mark_done", lambda _, step, days: step.endswith(RECORDED))
+        Reissue(store, DAY).run(inputs, "manual__", MORNING, EXAMPLE_ORIGINATOR)
+    for day in (NEXT_DAY, DAY, DAY):
+        Reissue(store, day).run(inputs, "manual__", MORNING, EXAMPLE_ORIGINATOR)
+
+    assert values(Reissue(store, DAY).outcomes(EXAMPLE_ORIGINATOR), "claim_id", "outcome", "entry_cents") == [
+        ("again", "REISSUED", 266),
+        ("denied", "NOT_PAYABLE", None),
+        ("doubtful", "BAD_ACCOUNT", None),
+        ("manual", "MANUAL_REVIEW", None),
+        ("moved", "NOT_PAYABLE", None),
+    ]
+    assert cents_sent(store) == [("2024-01-15", 266), ("2024-01-15", 700)]
+    assert values(store.payment_records.read(), "claim_id", "ach_batch_id") == [("again", "ACH_20240115_manual__")]
+    assert values(store.payments.read([DAY]), "claim_id") == ["new"]
+
+
+def test_an_amount_with_more_decimals_is_rounded_once_and_kept_whole_in_the_fact(spark, store, inputs):
+    amount = F.lit("1.005010").cast("decimal(18,6)")
+    versions = table(spark, "adjudications", [version("C1")]).withColumn(AMOUNT, amount)
+    fine = inputs.replacing(adjudications=versions, payment_records=table(spark, "payment_records", [record("C1")]))
+    assert values(catch_up(store, fine, DAY, DAY, MORNING, EXAMPLE_ORIGINATOR), AMOUNT) == ["1.01"]
+    load_fact(store, fine, datetime(2024, 2, 1))
+    assert values(store.payment_fact.read(), AMOUNT) == ["1.00501"]
 
 
 def test_a_held_batch_keeps_its_claims_from_the_next_day(spark, store, inputs):
@@ -122,9 +235,9 @@ def test_a_file_that_would_pay_a_claim_again_is_withheld(spark, store, inputs):
     disbursement = Disbursement(store, [DAY])
     disbursement.price(inputs.adjudications, inputs.provider_accounts, "manual__")
     store.payments.insert_absent(table(spark, "payments", [payment("C3", "30", NEXT_DAY)]), ["claim_id"])
-    disbursement.record()
+    disbursement.record(MORNING)
     with pytest.raises(ControlMismatch):
-        disbursement.release(EXAMPLE_ORIGINATOR)
+        disbursement.release(MORNING, EXAMPLE_ORIGINATOR)
     assert cents_sent(store) == [] and disbursement.outstanding(RELEASED) == [DAY]
 
 

@@ -10,15 +10,15 @@ import pytest
 from remitflow.queries.catalog import all_queries
 from tests.awkward import awkward_tables
 from tests.crosscheck import assert_matches_sql, sql_for
-from tests.rows import AS_IF_LARGE, write_tables
+from tests.rows import AS_IF_LARGE, NO_SAMPLES, sample_folder, write_tables
 
 QUERIES = all_queries()
 
 
 @pytest.fixture(scope="module")
-def folders(sample_data, tmp_path_factory):
+def folders(tmp_path_factory):
     return {
-        "sample": sample_data,
+        "sample": sample_folder(),
         "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1)),
         "empty": write_tables(tmp_path_factory.mktemp("empty")),
     }
@@ -36,13 +36,14 @@ def results(request, spark, folders):
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(max_workers=5)
-    yield {(case["data"], case["name"]): pool.submit(compute, **case) for case in cases}
+    yield {(case["data"], case["name"]): pool.submit(compute, **case) for case in cases if folders[case["data"]]}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if sql_for(query)])
 @pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
 def test_result_equals_sql(results, folders, data, name):
+    assert folders[data], NO_SAMPLES
     assert_matches_sql(results[data, name].result(), sql_for(QUERIES[name]), folders[data])
 
 

@@ -5,8 +5,15 @@ from types import SimpleNamespace
 import pytest
 
 from remitflow.errors import RemitflowError
+from remitflow.operators import ach
+from remitflow.operators.keyed import BROADCAST_LIMIT_SETTING
+from remitflow.plans.payment_day import waiting_today
 from remitflow.queries.catalog import all_queries
 from remitflow.session import fresh_folder, shared_folder
+from remitflow.sinks.tables import PartitionedTable
+from remitflow.sources.ledger import read_entries
+from remitflow.sources.responses import read_responses
+from tests.rows import DAY, account, confirmation_file, line, page, payment, table, values, version
 
 
 @pytest.fixture
@@ -26,14 +33,61 @@ def test_selection_filters_reach_the_scan_and_only_paid_ids_are_read(plan_of):
 
 
 @pytest.mark.parametrize("name", ["reconcile", "variance_causes", "gl_fetch_completeness", "response_exceptions"])
-def test_each_document_is_parsed_once(plan_of, name):
+def test_each_document_is_parsed_once(plan_of, configure, name):
+    assert plan_of(name).count("parseJson") == plan_of(name).count("body:string>")
+    configure({BROADCAST_LIMIT_SETTING: "0"})
     assert plan_of(name).count("parseJson") == 1
 
 
-def test_reconciling_takes_one_shuffle_of_pages_and_one_of_totals(plan_of):
+def test_reconciling_takes_at_most_one_shuffle_of_pages_and_one_of_totals(plan_of, configure):
+    configure({BROADCAST_LIMIT_SETTING: "0"})
     assert plan_of("reconcile").count("hashpartitioning") == 2
 
 
+@pytest.fixture
+def shuffled(configure):
+    """How many rows with a given column cross a shuffle when nothing is broadcast unasked."""
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    def written(node, column):
+        counts = node.nodeName() == "Exchange" and column in node.schema().fieldNames()
+        below = sum(written(node.children().apply(place), column) for place in range(node.children().size()))
+        return below + (node.metrics().apply("shuffleRecordsWritten").value() if counts else 0)
+
+    def count(rows, column):
+        rows.collect()
+        return written(rows._jdf.queryExecution().executedPlan(), column)
+
+    return count
+
+
+def test_only_repeated_documents_are_shuffled_with_their_bodies(spark, shuffled):
+    ids = [*range(200), 7, 8]
+    pages = table(spark, "gl_pages", [page(number, [line("C1")]) for number in ids])
+    files = table(spark, "response_files", [confirmation_file(number, [("C1", None)]) for number in ids])
+    for rows in (read_entries(pages), read_responses(files)):
+        assert rows.count() == 200 and 2 <= shuffled(rows, "first") <= 4
+
+
+def test_counting_and_recording_a_day_do_not_shuffle_the_payment_history(spark, store, shuffled, monkeypatch):
+    store.adopt_payments(table(spark, "payments", [payment(f"C{number}") for number in range(5000)]))
+    versions = table(spark, "adjudications", [version("C1"), version("new")])
+    assert shuffled(waiting_today(versions, store.payments.read(), DAY), "_lookup_claim_id") == 1
+
+    appended = []
+    monkeypatch.setattr(PartitionedTable, "append", lambda _, rows: appended.append(rows))
+    store.payments.insert_absent(table(spark, "payments", [payment("C1"), payment("new")]), ["claim_id"])
+    assert values(appended[0], "claim_id") == ["new"] and shuffled(appended[0], "_lookup_claim_id") == 1
+
+
+def test_several_tasks_sort_the_claim_ids_of_a_dominant_provider(spark, many_tasks):
+    ids = [f"C{number}" for number in range(2000)]
+    paid = table(spark, "payments", [*map(payment, ids), payment("other", provider="P2")])
+    claims = ach.recorded_claims(paid, table(spark, "provider_accounts", [account(), account("P2")]))
+    assert max(len(run.claim_ids) for run in ach.sorted_claim_runs(claims).collect()) < len(ids) / 4
+    assert values(ach.entries_with_claim_lists(claims), "claim_ids") == [sorted(ids), ["other"]]
+
+
 def test_arrival_times_are_checked_without_reading_any_body(plan_of):
     assert "body" not in plan_of("response_file_arrivals")
 

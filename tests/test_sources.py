@@ -1,13 +1,13 @@
 """Reading tables and JSON documents. The documents are made up, and several are corrupt on purpose."""
 
-from datetime import date
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from remitflow.errors import SchemaMismatch
 from remitflow.plans.ingestion import load_gl_entries, take_responses
-from remitflow.schemas import ADJUDICATIONS, AMOUNT
+from remitflow.schemas import ADJUDICATIONS, AMOUNT, PAYMENTS
 from remitflow.sources import ledger, responses
 from remitflow.sources.tables import Inputs, conform
 from tests.rows import DAY, confirmation_file, drop_file, line, page, rejection_file, table, values, version
@@ -18,8 +18,9 @@ def test_unsafe_or_missing_columns_are_refused(spark):
     faulty = versions.withColumn(AMOUNT, F.col(AMOUNT).cast("double")).drop("member_id")
     with pytest.raises(SchemaMismatch, match=r"member_id .* missing; .* decimal\(18,4\) but is double"):
         conform(faulty, ADJUDICATIONS, "adjudications")
+    fractions_of_cents = table(spark, "payments", []).withColumn(AMOUNT, F.col(AMOUNT).cast("decimal(18,6)"))
     with pytest.raises(SchemaMismatch):
-        conform(versions.withColumn(AMOUNT, F.col(AMOUNT).cast("decimal(18,6)")), ADJUDICATIONS, "adjudications")
+        conform(fractions_of_cents, PAYMENTS, "payments")
 
 
 def test_safe_types_are_converted_and_extra_columns_dropped(spark):
@@ -91,7 +92,8 @@ def test_ledger_amounts_keep_every_digit_and_bad_pages_are_quarantined(spark, st
         {"enteredDebit": "-0.000001", "enteredCredit": 1e2, "description": "\\"\\u00e9\\"\\n"},
         {"enteredDebit": "1,000", "enteredCredit": true, "accountingDate": "15/01/2024"}]}"""
     pages = [page(1, body), page(1, body), page(2, '{"status": 429}'), page(3, body[:-9]), page(4, [])]
-    entries = load_gl_entries(store, table(spark, "gl_pages", pages))
+    load_gl_entries(store, table(spark, "gl_pages", pages), datetime(2024, 2, 1))
+    entries = store.gl_entries.read()
     assert values(entries, "position", "accounting_date", "description", "entered_debit", "entered_credit") == [
         (0, "2024-01-15", None, "123456789012345678.123456", "0"),
         (1, None, '"é"\n', "-0.000001", "100"),
@@ -100,15 +102,29 @@ def test_ledger_amounts_keep_every_digit_and_bad_pages_are_quarantined(spark, st
     assert values(store.quarantined_pages.read(), "page_id", "reason") == [(2, "ERROR_PAGE"), (3, "MALFORMED_JSON")]
 
 
-def test_no_page_with_a_line_of_the_date_is_skipped(spark):
-    other = date(2024, 1, 20)
-    pages = [
-        page(1, [line("C1")], other),
-        page(2, '{"items": [{"accountingDate": "2024\\u002d01-1\\u0035"}]}', other),
-        page(3, None),
-        page(4, [line("C2", day=other)], other),
-    ]
-    assert values(ledger.pages_bearing_on(table(spark, "gl_pages", pages), DAY, DAY), "page_id") == [1, 2, 3]
+@pytest.mark.parametrize(
+    ("kind", "array", "field"),
+    [
+        ("confirmations", "settled_claims", "claim_id"),
+        ("rejections", "rejected_claims", "claim_id"),
+        ("pages", "items", "description"),
+    ],
+)
+def test_repeated_keys_are_read_while_break_outs_and_empty_files_are_quarantined(spark, tmp_path, kind, array, field):
+    sound = f'{{"{array}": [{{"{field}": "first", "memo": 1, "memo": 2, "{field}": "last"}}]}}'
+    endings = ["", ',"x":1', '},{"x":1', ',"x"', ',"x"]', "]"]
+    folder = tmp_path / "in box" / kind / str(DAY)
+    folder.mkdir(parents=True)
+    for number, body in enumerate(["", *(sound + ending for ending in endings)]):
+        (folder / f"{number}.json").write_text(body)
+
+    plain_session, inbox = spark.newSession(), str(tmp_path / "in box")
+    if kind == "pages":
+        reader, parsed = ledger, ledger.parse_pages(ledger.read_page_folder(plain_session, inbox))
+    else:
+        reader, parsed = responses, responses.parse_files(responses.read_response_folder(plain_session, inbox))
+    assert values(reader.accepted(parsed), field) == ["last"]
+    assert values(reader.faults(parsed), "reason") == ["EMPTY_BODY"] + 5 * ["MALFORMED_JSON"]
 
 
 def test_ledger_pages_come_from_a_folder(spark, tmp_path):

@@ -4,11 +4,13 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from remitflow.cli import STREAMS
 from remitflow.plans.store import Store
 from remitflow.queries import streams_sql
+from remitflow.schemas import AMOUNT
 from remitflow.sources.tables import Inputs
 from remitflow.streaming import claims, ledger, records, responses
 from remitflow.streaming.runner import open_stream
@@ -28,13 +30,22 @@ from tests.rows import (
     write_tables,
 )
 
+
+def queue(store, inputs):
+    return claims.queued_claims(store, inputs.payments)
+
+
+def timeouts(store, inputs):
+    return responses.response_timeouts(store, inputs.batch_runs)
+
+
 RESULTS = {
     "intake": (lambda store, _: claims.accepted_adjudications(store), streams_sql.STREAM_ADJUDICATION_INTAKE),
-    "payment-queue": (lambda store, _: claims.queued_claims(store), streams_sql.STREAM_PENDING_CLAIMS),
+    "payment-queue": (queue, streams_sql.STREAM_PENDING_CLAIMS),
     "hourly-liability": (lambda store, _: claims.hourly_liability(store), streams_sql.STREAM_HOURLY_LIABILITY),
     "bursts": (lambda store, _: claims.reprocessing_bursts(store), streams_sql.STREAM_REPROCESSING_BURSTS),
     "status-updates": (lambda store, _: store.payments.read(), streams_sql.STREAM_RESPONSES),
-    "response-watch": (responses.response_timeouts, streams_sql.STREAM_CONFIRMATION_TIMEOUTS),
+    "response-watch": (timeouts, streams_sql.STREAM_CONFIRMATION_TIMEOUTS),
     "rejection-watch": (lambda store, _: responses.rejection_alerts(store), streams_sql.STREAM_REJECTION_ALERTS),
     "reconciliation": (lambda store, _: ledger.live_report(store).read(), streams_sql.STREAM_GL_RECONCILIATION),
     "record-merge": (lambda store, _: records.record_states(store).read(), streams_sql.STREAM_PAYMENT_RECORDS),
@@ -57,7 +68,7 @@ def forget_last_commit(store):
 
 
 def run_in_instalments(spark, folder, job):
-    """Deliver the followed tables in thirds, with a restart and a replayed micro-batch before the last."""
+    """Deliver the followed tables in thirds, with a restart, a compaction and a replay before the last."""
     tables, (_, followed, _) = awkward_tables(seed=3), STREAMS[job]
     store, data = Store(spark, folder / "store"), folder / "data"
     write_tables(data, **{name: rows[::3] if name in followed else rows for name, rows in tables.items()})
@@ -69,7 +80,9 @@ def run_in_instalments(spark, folder, job):
             deliver(data, name, tables[name][third::3])
         work_off(store, str(data), job)
         forget_last_commit(store)
-    return RESULTS[job][0](store, inputs.batch_runs).toArrow(), data
+        if third == 1 and job in ("payment-queue", "bursts"):
+            claims.compact(store, inputs.payments)
+    return RESULTS[job][0](store, inputs).toArrow(), data
 
 
 @pytest.fixture(scope="module")
@@ -85,17 +98,42 @@ def test_an_interrupted_stream_ends_with_the_batch_result(final_tables, job):
     assert_matches_sql(result, RESULTS[job][1], data)
 
 
-def test_the_queue_holds_no_superseded_version_and_no_claim_paid_since(store, tmp_path):
+def test_the_queue_holds_no_superseded_version_and_no_claim_paid_since(spark, store, tmp_path):
     data = write_tables(tmp_path / "data", adjudications=[version("C1"), version("C2")], provider_accounts=[account()])
     deliver(data, "adjudications", [version("C1", None, "2024-01-17 09:00")])
     work_off(store, data, "payment-queue")
     deliver(data, "adjudications", [version("C1", "5", "2024-01-16 09:00"), version("C2", "5", "2024-01-01 09:00")])
     work_off(store, data, "payment-queue")
-    assert values(claims.queued_claims(store), "claim_id", "final_payment_amount_usd") == [("C2", "100")]
+    assert values(queue(store, Inputs.from_folder(spark, data)), "claim_id", AMOUNT) == [("C2", "100")]
 
     deliver(data, "payments", [payment("C2")])
     work_off(store, data, "payment-queue")
-    assert claims.queued_claims(store).isEmpty()
+    assert queue(store, Inputs.from_folder(spark, data)).isEmpty()
+
+
+def rows_written_by(store, data, job):
+    earlier = set(Path(store.root).rglob("*.parquet"))
+    work_off(store, data, job)
+    return sum(pq.read_metadata(path).num_rows for path in set(Path(store.root).rglob("*.parquet")) - earlier)
+
+
+@pytest.mark.parametrize("job", ["intake", "payment-queue", "hourly-liability", "bursts"])
+def test_a_small_micro_batch_writes_few_rows_to_a_large_store(store, tmp_path, job):
+    versions = [version(f"C{n % 5000}", str(n)) for n in range(15000)]
+    data = write_tables(tmp_path / "data", provider_accounts=[account()], adjudications=versions)
+    assert rows_written_by(store, data, job) >= 5000
+    deliver(data, "adjudications", [version(f"C{n}", at="2024-01-15 11:00") for n in range(100)])
+    assert 100 <= rows_written_by(store, data, job) <= 200
+
+
+def test_a_response_rewrites_only_a_date_on_which_it_changes_something(spark, store, tmp_path):
+    days = ["2024-01-15", "2024-01-16", "2024-01-17"]
+    store.adopt_payments(table(spark, "payments", [payment(f"C{n}", day=days[n % 3]) for n in range(3000)]))
+    data = write_tables(tmp_path / "data", response_files=[confirmation_file(1, [("C0", "2024-01-17")])])
+    assert rows_written_by(store, data, "status-updates") == 1 + 1000
+    no_news = [confirmation_file(2, [("C0", "2024-01-17")]), confirmation_file(3, [("unknown", None)], days[1])]
+    deliver(data, "response_files", no_news)
+    assert rows_written_by(store, data, "status-updates") == 2
 
 
 def test_a_payment_is_not_overdue_before_its_deadline(spark, store, tmp_path):
@@ -129,3 +167,4 @@ def test_streams_quarantine_what_they_cannot_use(spark, store, tmp_path):
     assert values(claims.incomplete_adjudications(store).read(), "claim_id", "reason") == [("C1", "MISSING_AMOUNT")]
     assert values(store.quarantined_responses.read(), "file_id", "reason") == [(1, "MALFORMED_JSON")]
     assert values(store.quarantined_pages.read(), "page_id", "reason") == [(1, "ERROR_PAGE")]
+    assert any(Path(store.path("checkpoints/reconciliation/state")).rglob("*.changelog"))
