@@ -113,6 +113,17 @@ def look_around(batches: Batches, width: int) -> Batches:
             yield _offers(batch["node"].to_numpy()[visits[good]], ids[good], scores[good], width)
 
 
+def compare_all(batches: Batches, probes: pa.RecordBatch, width: int) -> Batches:
+    """Offer each of a few `probes` the best nodes of every batch, by brute force."""
+    own_scales, own_units = _decode(probes["code"])
+    for batch in batches:
+        scales, units = _decode(batch["code"])
+        scores = (own_units @ units.T) * np.outer(own_scales, scales)
+        best = np.argpartition(scores, -min(width, len(batch)), axis=1)[:, -width:]
+        owners, ids = np.repeat(probes["node"].to_numpy(), best.shape[1]), batch["node"].to_numpy()[best.ravel()]
+        yield _offers(owners, ids, np.take_along_axis(scores, best, axis=1).ravel(), width)
+
+
 def accept(batches: Batches, width: int) -> Batches:
     """Merge each node's list with its offers, which arrive sorted by node. Only what is newly accepted is fresh."""
     for batch in whole_groups(batches, "node"):

@@ -7,10 +7,12 @@ Tables of vectors have `vec_id` and `embedding`. Rows with a null id, and vector
 or non-finite component, take no part. A vector shorter than others counts as filled up with zeros.
 """
 
+import logging
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from remitflow.llm import neighbour_lists as lists
@@ -18,10 +20,14 @@ from remitflow.llm.batches import map_batches
 from remitflow.operators.keyed import lookup, stack
 from remitflow.session import FREE_SHUFFLES_EARLY, materialize, using_settings
 
+log = logging.getLogger(__name__)
+
 _RANDOM_MEETINGS = 3
 _INTRODUCTIONS = 3
 _ENTRY_POINTS = 1024
 _ENTRIES_PER_QUERY = 4
+# Scores from codes that differ by less than this share may be in the wrong order.
+_ROUNDING = 1e-4
 # Rows of the search carry the codes of a whole neighbourhood, so Arrow batches are kept small by their bytes.
 _LOOP_SETTINGS = FREE_SHUFFLES_EARLY | {"spark.sql.execution.arrow.maxBytesPerBatch": "16m"}
 
@@ -31,16 +37,32 @@ class NeighbourGraph:
     """An index of vectors. Equal vectors share one `node`, so a crowd of copies cannot fill anyone's list.
 
     vectors: `vec_id`, `vector`, `node` for every row that takes part.
+    codes: each `node` with its vector in a compact `code`.
     links: each node (`pivot`) with the `ids` and `codes` of its neighbourhood, so a step of the search is one join.
     entries: a bounded random choice of nodes from which searches start.
     """
 
     vectors: DataFrame
+    codes: DataFrame
     links: DataFrame
     entries: list[int]
     dimensions: int
 
 
+@dataclass(frozen=True)
+class SearchEffort:
+    """A query keeps the `beam` best nodes that it has seen. A wider beam finds more.
+
+    Up to `probes` of the queries are also answered by brute force, only to measure the recall. While that is below
+    `min_recall`, the search of all queries goes on with twice the beam, up to `max_beam`.
+    """
+
+    beam: int = 256
+    max_beam: int = 16_384
+    probes: int = 200
+    min_recall: float = 0.95
+
+
 def build_graph(rows: DataFrame, degree: int = 32, settled: float = 0.3, max_passes: int = 20) -> NeighbourGraph:
     """Link every vector to about its `degree` nearest.
 
@@ -63,18 +85,18 @@ def build_graph(rows: DataFrame, degree: int = 32, settled: float = 0.3, max_pas
         members = F.collect_list(F.struct("member", "code"))
         around = _neighbourhoods(graph, degree).groupBy("pivot")
         links = materialize(around.agg(members["member"].alias("ids"), members["code"].alias("codes")))
-    return NeighbourGraph(vectors, links, entries, dimensions)
+    return NeighbourGraph(vectors, graph.select("node", "code"), links, entries, dimensions)
 
 
-def search(graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam: int = 256) -> DataFrame:
+def search(graph: NeighbourGraph, queries: DataFrame, k: int = 20, effort: SearchEffort = SearchEffort()) -> DataFrame:
     """The `k` nearest vectors found for each query, or all if fewer: `query_id`, `rank` from 1, `vec_id`, `score`.
 
-    A query starts at its own vector, if that is indexed, and at a few entry points. It keeps the `beam` best nodes
-    seen and visits all new ones in each step, until the best quarter has no unvisited node. A wider beam finds more.
-    Scores are then computed in double precision from the original vectors, and ties go to the smaller `vec_id`.
-    A query never finds its own id. An id that occurs several times counts once, with its best score.
+    A query starts at its own vector, if that is indexed, and at a few entry points. In each step it visits the new
+    nodes of its beam, until the best quarter has none. Scores are then computed in double precision from the
+    original vectors, and ties go to the smaller `vec_id`. A query never finds its own id. An id that occurs several
+    times counts once, with its best score. The measured recall is logged, as a warning if it stays too low.
     """
-    beam, spark = max(beam, 2 * k), queries.sparkSession
+    width, spark = max(effort.beam, 2 * k), queries.sparkSession
     # Partitioned once, the links stay where they are in every step. A lost part is rebuilt from their checkpoint.
     links = graph.links.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "pivot")
     links = links.sortWithinPartitions("pivot").persist()
@@ -83,18 +105,47 @@ def search(graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam: int = 2
         with using_settings(spark, _LOOP_SETTINGS):
             asked = materialize(_usable(queries))
             beams = materialize(_empty_lists(asked, graph.dimensions))
-            visits = beams.withColumn("pivot", F.explode(_starting_points(graph.entries)))
-            while not visits.isEmpty():
-                visited = visits.select("pivot", "node", "code", "floor").join(links, "pivot")
-                beams = _accept(beams, map_batches(visited, partial(lists.look_around, width=beam), lists.LISTS), beam)
-                unfinished = beams.where(F.array_contains(F.slice("fresh", 1, max(beam // 4, k)), True))
-                unvisited = F.filter("ids", lambda _, place: F.col("fresh")[place])
-                visits = unfinished.withColumn("pivot", F.explode(unvisited))
+            truth = _true_neighbours(graph.codes, beams, effort.probes, k)
+            beams = _walk(links, beams, _starting_points(graph.entries), width, k)
+            while (recall := _recall(beams, truth)) < effort.min_recall and 2 * width <= effort.max_beam:
+                width *= 2
+                beams = _walk(links, beams, F.col("ids"), width, k)
     finally:
         links.unpersist()
+    level = logging.INFO if recall >= effort.min_recall else logging.WARNING
+    log.log(level, "a beam of %d finds %.1f%% of the true neighbours of the probes", width, 100 * recall)
     return _ranked_exactly(asked, beams, graph.vectors, k)
 
 
+def _walk(links: DataFrame, beams: DataFrame, starts: Column, width: int, k: int) -> DataFrame:
+    """The `beams` after a greedy search from their `starts`."""
+    visits = beams.withColumn("floor", F.lit(float("-inf"))).withColumn("pivot", F.explode(starts))
+    while not visits.isEmpty():
+        visited = visits.select("pivot", "node", "code", "floor").join(links, "pivot")
+        beams = _accept(beams, map_batches(visited, partial(lists.look_around, width=width), lists.LISTS), width)
+        unfinished = beams.where(F.array_contains(F.slice("fresh", 1, max(width // 4, k)), True))
+        visits = unfinished.withColumn("pivot", F.explode(F.filter("ids", lambda _, place: F.col("fresh")[place])))
+    return beams
+
+
+def _true_neighbours(codes: DataFrame, beams: DataFrame, count: int, k: int) -> list[Row]:
+    """The `k` best other nodes (`node`, `ids`, `scores`) for `count` of the queries, which meet all nodes in blocks."""
+    probes = beams.select("node", "code").orderBy("node").limit(count).toArrow().combine_chunks()
+    if not probes.num_rows:
+        return []
+    offers = map_batches(codes, partial(lists.compare_all, probes=probes.to_batches()[0], width=k + 1), lists.LISTS)
+    others = offers.select("node", F.inline(F.arrays_zip("ids", "scores"))).where(F.col("ids") != F.col("node"))
+    return _best_of(others, "node", [F.desc("scores"), "ids"], k).drop("rank").collect()
+
+
+def _recall(beams: DataFrame, truth: list[Row]) -> float:
+    """The share of the `truth` that is in its beam, or is no better than all of a full one."""
+    probed = beams.where(F.col("node").isin({row.node for row in truth})).select("node", "ids", "floor").collect()
+    found = {node: (set(ids), floor + _ROUNDING * abs(floor)) for node, ids, floor in probed}
+    hits = [other in found[node][0] or score <= found[node][1] for node, other, score in truth]
+    return sum(hits) / len(hits) if hits else 1.0
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     vector = F.col("embedding").cast("array<double>")
     is_finite = F.forall(vector, lambda part: F.abs(part) < float("inf"))
@@ -150,7 +201,7 @@ def _accept(current: DataFrame, offers: DataFrame, width: int) -> DataFrame:
 
 def _starting_points(entries: list[int]) -> Column:
     """A query's own node and a few of the `entries`, chosen by hash so that no entry point is a hot key."""
-    choices = F.split(F.lit(" ".join(map(str, entries or [0]))), " ").cast("array<long>")
+    choices = F.lit(np.array(entries or [0], np.int64))
     draws = (F.pmod(F.hash("node", F.lit(turn)), F.size(choices)) for turn in range(_ENTRIES_PER_QUERY))
     return F.array("node", *(choices[draw] for draw in draws))
 
@@ -158,7 +209,7 @@ def _starting_points(entries: list[int]) -> Column:
 def _ranked_exactly(asked: DataFrame, beams: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     """Score the rows behind each beam's best `2 * k` nodes, and behind those that codes cannot tell from these."""
     scores = F.col("scores")
-    rounding = 1e-4 * F.greatest(F.abs(F.array_max(scores)), F.abs(F.array_min(scores)))
+    rounding = _ROUNDING * F.greatest(F.abs(F.array_max(scores)), F.abs(F.array_min(scores)))
     cutoff = F.coalesce(F.get(scores, 2 * k - 1) - rounding, F.lit(float("-inf")))
     entries = beams.select("node", cutoff.alias("cutoff"), F.inline(F.arrays_zip("ids", "scores")))
     finalists = entries.where(scores >= F.col("cutoff")).groupBy("node").agg(F.collect_list("ids").alias("all"))

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from remitflow.llm import queries
-from remitflow.llm.neighbours import build_graph, search
+from remitflow.llm.neighbours import SearchEffort, build_graph, search
 from tests.llm.corpus import cluttered
 
 
@@ -42,10 +42,22 @@ def test_recall_with_clusters_unequal_norms_and_a_crowd_of_copies(spark, many_ta
 
     graph = build_graph(embeddings(spark, list(enumerate(vectors))), degree=16)
     assert graph.links.selectExpr("count(*)", "max(size(ids))").first() == (2001, 32)
-    found = ranked(search(graph, embeddings(spark, asked.items()), k=10, beam=64))
+    found = ranked(search(graph, embeddings(spark, asked.items()), 10, SearchEffort(beam=64, max_beam=64)))
     assert recall(found, vectors, asked, 10) >= 0.95
 
 
+def test_a_beam_that_is_measured_to_be_too_narrow_is_widened(spark, caplog):
+    vectors = np.random.default_rng(1).normal(size=(2000, 48)).astype(np.float32)
+    asked = dict(enumerate(vectors[:100]))
+    graph = build_graph(embeddings(spark, list(enumerate(vectors))), degree=8)
+    questions = embeddings(spark, asked.items())
+
+    narrow = recall(ranked(search(graph, questions, 10, SearchEffort(beam=40, max_beam=40))), vectors, asked, 10)
+    assert narrow < 0.9 and f"finds {narrow:.1%}" in caplog.text
+    widened = search(graph, questions, 10, SearchEffort(beam=40, min_recall=0.9))
+    assert recall(ranked(widened), vectors, asked, 10) >= 0.9
+
+
 def test_recall_on_the_sample_embeddings(spark, sample_data):
     vectors = np.array([row.embedding for row in sorted(queries.table(spark, sample_data, "embeddings").collect())])
     asked = {vec_id: vectors[vec_id] for vec_id in range(0, len(vectors), 20)}
