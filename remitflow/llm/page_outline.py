@@ -8,13 +8,19 @@ from itertools import accumulate
 
 from xxhash import xxh3_64_digest
 
-OUTLINE = "struct<blocks: array<string>, subtrees: array<struct<hash: long, first: int, end: int, prose: boolean>>>"
+OUTLINE = (
+    "struct<blocks: array<string>, aside: array<boolean>, "
+    "subtrees: array<struct<hash: long, first: int, end: int, prose: boolean>>>"
+)
 
 # Elements of running text, other elements that start a new line, and elements that have no end tag.
-_PROSE = set("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figcaption caption td th".split())
+_PROSE = set(
+    "p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd pre blockquote figure figcaption "
+    "table caption thead tbody tfoot tr td th".split()
+)
 _BLOCKS = _PROSE | set(
-    "address article aside body br center details dialog div dl fieldset figure footer form header hgroup hr html "
-    "legend main menu nav ol section summary table tbody tfoot thead tr ul".split()
+    "address article aside body br center details dialog div fieldset footer form header hgroup hr html legend main "
+    "menu nav section summary".split()
 )
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # The open elements that a start tag ends by itself.
@@ -48,30 +54,30 @@ _PAGE, _MAIN, _ARTICLE = range(3)
 
 
 def outline(html: str) -> dict[str, list]:
-    """The `blocks` that may belong to the article, and each subtree over them with its range of blocks.
+    """A page's visible text `blocks`, whether its markup sets each `aside`, and the `subtrees` over ranges of them.
 
-    Left out is what the page itself gives away, and what no count over a site could find because it differs from
-    page to page: anything outside a marked article, marked furniture such as adverts and comments, and link lists.
+    Set aside are marked furniture such as adverts and comments, link lists, and anything outside a marked article.
+    A subtree looks like `prose` if it is running text, lies in a marked article, or holds a title or most text.
     """
     reader = _Reader()
     reader.feed(_OVERLONG_REFERENCE.sub("�", html))
     reader.close()
     reader.end_all()
 
-    stays = [True] * len(reader.blocks)
     sizes = [0, *accumulate(len(text) for text, _ in reader.blocks)]
+
+    def holds_most(first: int, end: int) -> bool:
+        return 2 * (sizes[end] - sizes[first]) > sizes[-1]
+
+    marked = [False] * len(reader.blocks)
     for first, end, holds_title in reader.furniture:
-        wraps_article = holds_title and 2 * (sizes[end] - sizes[first]) > sizes[-1]
-        if not wraps_article:
-            stays[first:end] = [False] * (end - first)
-    best = max((region for (_, region), kept in zip(reader.blocks, stays) if kept), default=_PAGE)
-    stays = [kept and region == best for (_, region), kept in zip(reader.blocks, stays)]
-
-    places = [0, *accumulate(map(int, stays))]
-    ranges = ((hashed, places[first], places[end], prose) for hashed, first, end, prose in reader.subtrees)
+        if not (holds_title and holds_most(first, end)):
+            marked[first:end] = [True] * (end - first)
+    best = max((region for (_, region), furniture in zip(reader.blocks, marked) if not furniture), default=_PAGE)
     return {
-        "blocks": [text for (text, _), kept in zip(reader.blocks, stays) if kept],
-        "subtrees": [subtree for subtree in ranges if subtree[1] < subtree[2]],
+        "blocks": [text for text, _ in reader.blocks],
+        "aside": [furniture or region != best for (_, region), furniture in zip(reader.blocks, marked)],
+        "subtrees": [(hashed, *span, prose or holds_most(*span)) for hashed, *span, prose in reader.subtrees],
     }
 
 
@@ -83,7 +89,6 @@ class _Element:
     region: int = _PAGE
     unseen: bool = False
     furniture: bool = False
-    prose: bool = False
     first: int = 0
     letters: int = 0
     linked: int = 0
@@ -131,10 +136,9 @@ class _Reader(HTMLParser):
         unseen = bool(parent.unseen or tag in _UNSEEN or invisible or furniture and not is_block)
         is_main = tag == "main" or attributes.get("role") == "main"
         region = _ARTICLE if tag == "article" else max(parent.region, _MAIN if is_main else _PAGE)
-        prose = tag in _PROSE and "class" not in attributes and "id" not in attributes
 
         counts = (len(self.blocks), self._letters, self._linked, self._titles)
-        self._open.append(_Element(tag, region, unseen, furniture, prose, *counts))
+        self._open.append(_Element(tag, region, unseen, furniture, *counts))
         if is_block:
             self._open_blocks.append(self._open[-1])
         self._open_tags[tag] += 1
@@ -183,13 +187,14 @@ class _Reader(HTMLParser):
 
     def _record(self, element: _Element) -> None:
         """Hash a subtree from its tag, its text and the hashes of its children. Attributes often vary by page."""
-        digest = xxh3_64_digest(b"".join([element.tag.encode(), *element.content]), seed=element.prose)
+        digest = xxh3_64_digest(b"".join([element.tag.encode(), *element.content]))
         self._open_blocks[-1].content.append(digest)
-        span = (element.first, len(self.blocks))
-        self.subtrees.append((int.from_bytes(digest, signed=True), *span, element.prose))
+        span, holds_title = (element.first, len(self.blocks)), self._titles > element.titles
+        prose = element.tag in _PROSE or element.region == _ARTICLE or holds_title
+        self.subtrees.append((int.from_bytes(digest, signed=True), *span, prose))
 
         mostly_links = 4 * (self._linked - element.linked) > 3 * (self._letters - element.letters)
         is_link_list = mostly_links and element.region != _ARTICLE and element.tag in ("div", "ul", "ol", "table")
         if element.furniture or is_link_list:
             may_wrap = element.tag == "form" or element.tag not in _FURNITURE_TAGS
-            self.furniture.append((*span, may_wrap and self._titles > element.titles))
+            self.furniture.append((*span, may_wrap and holds_title))

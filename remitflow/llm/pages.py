@@ -20,48 +20,59 @@ _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
 class TemplateRule:
     """A subtree is part of a site's template if it is on `min_pages` of its pages and on `min_share` of them.
 
-    Articles also repeat each other's sentences, so a bare paragraph, heading, list item or cell has to
-    reach the higher limits for prose. Pages with the same text count as one.
+    The share is low because menus differ by section and adverts rotate. Articles also repeat each other's sentences,
+    so a subtree that looks like prose has to reach the higher limits. Pages with the same article count as one.
+    With `trust_markup`, what is left also loses the blocks that the page itself sets aside. No count can find
+    reader comments, or the template of a host with a single page.
     """
 
     min_pages: int = 3
-    min_share: float = 0.5
+    min_share: float = 0.01
     min_prose_pages: int = 5
     min_prose_share: float = 0.8
+    trust_markup: bool = True
 
 
 def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> DataFrame:
     """For every row of `pages` (`page_id`, `url`, `html`): its id and url, the article's `text` and its `n_chars`.
 
-    Character references are decoded, white space within a block becomes one space, and blocks are joined by line
-    feeds in page order. Null, empty or textless html gives an empty text; broken html is read as far as it goes.
-    A page without a host in its url, or with too few others on its host, has no template and is cleaned by its
-    own markup alone. Repeated rows get the same result. Each page is parsed once. The text is shuffled only if
-    Spark measures the templates to be too large to broadcast, and a dominant host is then split.
+    `n_template_blocks` counts the blocks that went with the site's template. Character references are decoded,
+    white space within a block becomes one space, and blocks are joined by line feeds in page order.
+    Null, empty or textless html gives an empty text; broken html is read as far as it goes. A page without a host
+    in its url has no template. Repeated rows get the same result. Each page is parsed once. The text is shuffled
+    only if Spark measures the templates to be too large to broadcast, and a dominant host is then split.
     """
     outlines = stored(page_outlines(pages), "page-outlines")
-    templates = stored(site_templates(outlines, rule), "site-templates")
+    templates = stored(site_templates(outlines, rule).hint("rebalance"), "site-templates")
 
-    def article(cuts: Column) -> Column:
+    def outside(cuts: Column) -> Column:
         def stays(_, place: Column) -> Column:
             return ~F.exists(cuts, lambda cut: (cut["first"] <= place) & (place < cut["end"]))
 
-        return F.array_join(F.filter("blocks", stays), "\n")
+        return F.filter(F.arrays_zip("blocks", "aside"), stays)
 
     recurring = F.filter("subtrees", lambda subtree: F.array_contains("template", subtree["hash"]))
     # Passing the recurring subtrees as an argument finds them once per page instead of once per block.
-    text = F.transform(F.array(recurring), article)[0].alias("text")
-    extracted = lookup(outlines, templates, ["host"]).select("page_id", "url", text)
-    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+    stripped = lookup(outlines, templates, ["host"]).withColumn("left", F.transform(F.array(recurring), outside)[0])
+    text = F.array_join(_article(F.col("left")) if rule.trust_markup else F.col("left.blocks"), "\n")
+    removed = (F.size("blocks") - F.size("left")).cast("long").alias("n_template_blocks")
+    extracted = stripped.select("page_id", "url", text.alias("text"), removed)
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "n_template_blocks")
+
+
+def _article(blocks: Column) -> Column:
+    return F.filter(blocks, lambda block: ~block["aside"])["blocks"]
 
 
 def page_outlines(pages: DataFrame) -> DataFrame:
-    """Each page's id, url and `host`, its `blocks` and hashed `subtrees`, and a hash of its `content`."""
+    """Each page's id, url and `host`, the fields of its `outline`, and a hash of its `content`."""
     kind = to_arrow_type(DataType.fromDDL(OUTLINE))
     parsed = per_text(pages, lambda html: pa.array(list(map(outline, html.to_pylist())), kind), OUTLINE, "html")
     host = F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit(""))
     outlines = pages.select("page_id", "url", host.alias("host"), parsed.alias("outline"))
-    return outlines.select("page_id", "url", "host", "outline.*", F.xxhash64("outline.blocks").alias("content"))
+    content = F.xxhash64(_article(F.arrays_zip("blocks", "aside")))
+    return outlines.select("page_id", "url", "host", "outline.*").withColumn("content", content)
 
 
 def site_templates(outlines: DataFrame, rule: TemplateRule = TemplateRule()) -> DataFrame:

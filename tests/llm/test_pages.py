@@ -7,7 +7,7 @@ import pytest
 
 from remitflow.llm import queries
 from remitflow.llm.page_outline import outline
-from remitflow.llm.pages import extract_main_text
+from remitflow.llm.pages import TemplateRule, extract_main_text
 from tests.llm.corpus import cluttered, ordered, plan_of, prose, tuples
 
 
@@ -44,7 +44,8 @@ def unmarked_page(number, *paragraphs):
     ids=range(13),
 )
 def test_blocks_of_one_page(page, blocks):
-    assert [block.removesuffix("<p") for block in outline(page)["blocks"]] == blocks
+    found = outline(page)
+    assert [block.removesuffix("<p") for block, aside in zip(found["blocks"], found["aside"]) if not aside] == blocks
 
 
 @pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
@@ -65,6 +66,17 @@ def test_a_hosts_template_goes_and_its_articles_stay(spark, configure, broadcast
     assert tuples(extracted, "page_id", "text") == ordered(expected)
 
 
+def test_counts_alone_remove_rotating_adverts_and_spare_an_article_that_is_copied(spark):
+    stories = [prose(max(number, 9)) for number in range(30)]
+    rows = [
+        (number, "//site.example", f"<div>Buy brand {number % 5}</div><div><p>{story}</div><footer>{number}</footer>")
+        for number, story in enumerate(stories)
+    ]
+    extracted = extract_main_text(pages_of(spark, rows), TemplateRule(trust_markup=False))
+    expected = ordered((number, f"{story}\n{number}", 1) for number, story in enumerate(stories))
+    assert tuples(extracted, "page_id", "text", "n_template_blocks") == expected
+
+
 def test_odd_pages(spark):
     deep = "".join(f"<div>😀{number}" for number in range(30_000))
     rows = [(None, None, None), (1, "", ""), (2, "//h", "<br>"), (3, "//h", deep)]
