@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from remitflow.llm import queries
+from remitflow.llm.__main__ import main
 from remitflow.session import stored
 from tests.llm.corpus import ODD_DOCS, SYLLABLES, cluttered, doc, documents, prose, tuples
 
@@ -44,6 +45,11 @@ def test_empty_tables_give_empty_results(spark, empty_tables, query):
     assert result.schema.simpleString().startswith(f"struct<{COLUMNS[query]}") and result.collect() == []
 
 
+def test_a_query_runs_from_the_command_line(spark, sample_data, tmp_path):
+    main(["license_matches", "--data", sample_data, "--output", str(tmp_path / "matches")], spark)
+    assert ("MIT",) in tuples(spark.read.parquet(str(tmp_path / "matches")), "license")
+
+
 def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     clean = {number: prose(number, 80, lang) for number, lang in enumerate(30 * list(SYLLABLES))}
     banner = "kata mino kura"
