@@ -100,7 +100,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
         for module in package.rglob("*.py"):
             archive.write(module, module.relative_to(package.parent))
-    folder, name = Folder(spark, fresh_folder(spark, "code")), f"{package.name}-modules.zip"
+    folder, name = Folder(spark, fresh_folder(spark, "code")), f"{package.name}-{uuid.uuid4().hex}.zip"
     folder.write(name, content.getvalue())
     spark.sparkContext.addPyFile(folder.uri(name))
     _contexts_with_package.add(spark.sparkContext)
