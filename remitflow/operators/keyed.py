@@ -56,9 +56,10 @@ def once_each(rows: DataFrame, key: str) -> DataFrame:
     """One row for each value of a 64-bit `key`, where rows with equal keys are copies and may be large.
 
     The repeated keys are found from that column alone. Unless they are too many to broadcast, only their
-    rows are shuffled.
+    rows are shuffled. A table of too few parts to keep the cores busy is shuffled whole, which spreads it.
     """
-    if rows.isStreaming or not few_enough(repeated := repeated_keys(rows, key).select(key)):
+    needs_shuffle = rows.isStreaming or rows.rdd.getNumPartitions() < rows.sparkSession.sparkContext.defaultParallelism
+    if needs_shuffle or not few_enough(repeated := repeated_keys(rows, key).select(key)):
         return rows.dropDuplicates([key])
     single, copies = (rows.join(F.broadcast(repeated), key, how) for how in ("left_anti", "left_semi"))
     return single.unionByName(copies.dropDuplicates([key]))

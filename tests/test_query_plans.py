@@ -33,14 +33,11 @@ def test_selection_filters_reach_the_scan_and_only_paid_ids_are_read(plan_of):
 
 
 @pytest.mark.parametrize("name", ["reconcile", "variance_causes", "gl_fetch_completeness", "response_exceptions"])
-def test_each_document_is_parsed_once(plan_of, configure, name):
-    assert plan_of(name).count("parseJson") == plan_of(name).count("body:string>")
-    configure({BROADCAST_LIMIT_SETTING: "0"})
+def test_each_document_is_parsed_once(plan_of, name):
     assert plan_of(name).count("parseJson") == 1
 
 
-def test_reconciling_takes_at_most_one_shuffle_of_pages_and_one_of_totals(plan_of, configure):
-    configure({BROADCAST_LIMIT_SETTING: "0"})
+def test_reconciling_takes_one_shuffle_of_pages_and_one_of_totals(plan_of):
     assert plan_of("reconcile").count("hashpartitioning") == 2
 
 
@@ -61,12 +58,15 @@ def shuffled(configure):
     return count
 
 
-def test_only_repeated_documents_are_shuffled_with_their_bodies(spark, shuffled):
+@pytest.mark.parametrize(("key_limit", "moved"), [("2", range(2, 5)), ("1", range(200, 203))])
+def test_only_repeated_documents_are_shuffled_unless_they_are_too_many(spark, configure, shuffled, key_limit, moved):
+    configure({BROADCAST_LIMIT_SETTING: key_limit})
     ids = [*range(200), 7, 8]
     pages = table(spark, "gl_pages", [page(number, [line("C1")]) for number in ids])
     files = table(spark, "response_files", [confirmation_file(number, [("C1", None)]) for number in ids])
     for rows in (read_entries(pages), read_responses(files)):
-        assert rows.count() == 200 and 2 <= shuffled(rows, "first") <= 4
+        # While copies are being dropped, a body travels in a column named "first".
+        assert rows.count() == 200 and shuffled(rows, "first") in moved
 
 
 def test_counting_and_recording_a_day_do_not_shuffle_the_payment_history(spark, store, shuffled, monkeypatch):
