@@ -29,7 +29,7 @@ _SHARPNESS_GRID = np.geomspace(0.01, 10, 61)
 # The length at which chance adds as much variance to a cross-entropy as the differences between texts do.
 _NOISY_LENGTH = 100
 # In bits per character. They keep a small or partly mislabelled sample from setting an absurd limit.
-_MISFIT_LIMITS = (1.0, 3.0)
+_MISFIT_LIMITS = (0.5, 3.0)
 
 
 @dataclass(frozen=True)
@@ -200,7 +200,7 @@ def _calibrated(identifier: LanguageIdentifier, unseen: DataFrame, training: Lan
     errors = [np.sum((np.exp(_log_posteriors(entropies, lengths, tried)) - softened) ** 2) for tried in _SHARPNESS_GRID]
 
     usual = pd.Series(entropies[is_label]).groupby(labels).median().reindex(range(count), fill_value=np.inf).to_numpy()
-    misfits = _misfits(entropies[is_label], usual[labels], lengths)
+    misfits = _misfits(entropies.min(axis=1), usual[entropies.argmin(axis=1)], lengths)
     limit = np.clip(np.quantile(misfits, 1 - training.false_rejections, method="higher"), *_MISFIT_LIMITS)
     return replace(identifier, sharpness=_SHARPNESS_GRID[np.argmin(errors)], usual_entropies=usual, max_misfit=limit)
 
