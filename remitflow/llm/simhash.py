@@ -99,11 +99,11 @@ def close_fingerprints(prints: DataFrame, max_distance: int, bucket_limit: int =
         entries = _keyed(_halved(entries, width), width)
         probes = _keyed(_around(_halved(probes, width), width, max_distance), width)
         crowded = materialize(entries.groupBy(*_BUCKET).count().where(F.col("count") > bucket_limit))
-        found.append(_verified(probes, lookup(entries, crowded, _BUCKET, "left_anti"), max_distance))
         if crowded.isEmpty():
             break
+        found.append(_verified(probes, lookup(entries, crowded, _BUCKET, "left_anti"), max_distance))
         entries, probes = (materialize(lookup(rows, crowded, _BUCKET, "left_semi")) for rows in (entries, probes))
-    return stack(*found)
+    return stack(*found, _verified(probes, entries, max_distance))
 
 
 def _shifted(bits: Column, places: str) -> Column:
