@@ -5,6 +5,7 @@ from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from itertools import accumulate
+from typing import NamedTuple
 
 from xxhash import xxh3_64_digest
 
@@ -56,7 +57,7 @@ _PAGE, _MAIN, _ARTICLE = range(3)
 def outline(html: str) -> dict[str, list]:
     """A page's visible text `blocks`, whether its markup sets each `aside`, and the `subtrees` over ranges of them.
 
-    Set aside are marked furniture such as adverts and comments, link lists, and anything outside a marked article.
+    Set aside are marked furniture such as adverts and comments, link lists, and anything outside the article.
     A subtree looks like `prose` if it is running text, lies in a marked article, or holds a title or most text.
     """
     reader = _Reader()
@@ -73,14 +74,40 @@ def outline(html: str) -> dict[str, list]:
     for first, end, holds_title in reader.furniture:
         if not (holds_title and holds_most(first, end)):
             marked[first:end] = [True] * (end - first)
-    best = max((region for (_, region), furniture in zip(reader.blocks, marked) if not furniture), default=_PAGE)
+    regions = _regions(reader, marked)
+    best = max((region for region, furniture in zip(regions, marked) if not furniture), default=_PAGE)
     return {
         "blocks": [text for text, _ in reader.blocks],
-        "aside": [furniture or region != best for (_, region), furniture in zip(reader.blocks, marked)],
+        "aside": [furniture or region != best for region, furniture in zip(regions, marked)],
         "subtrees": [(hashed, *span, prose or holds_most(*span)) for hashed, *span, prose in reader.subtrees],
     }
 
 
+def _regions(reader: "_Reader", marked: list[bool]) -> list[int]:
+    """The region of each block.
+
+    Where no article is marked, the box with the most text of its own counts as one if it also holds the title.
+    So do other boxes with its tag and class, since an article may come in parts.
+    """
+    regions = [region for _, region in reader.blocks]
+    fullest = max((box for box in reader.boxes if not marked[box.end - 1]), default=None)
+    if fullest and fullest.holds_title and (_ARTICLE, False) not in zip(regions, marked):
+        for box in reader.boxes:
+            if box.name == fullest.name:
+                regions[box.first : box.end] = [_ARTICLE] * (box.end - box.first)
+    return regions
+
+
+class _Box(NamedTuple):
+    """An element around running text, with the length of the text that no box inside it holds."""
+
+    own_text: int
+    first: int
+    end: int
+    holds_title: bool
+    name: tuple[str, str]
+
+
 @dataclass(slots=True)
 class _Element:
     """An open element. `first`, `letters`, `linked` and `titles` are the reader's counts when it opened."""
@@ -93,6 +120,8 @@ class _Element:
     letters: int = 0
     linked: int = 0
     titles: int = 0
+    attributes: dict[str, str] = field(default_factory=dict)
+    own_text: int = 0
     content: list[bytes] = field(default_factory=list)
 
 
@@ -115,6 +144,7 @@ class _Reader(HTMLParser):
         self.blocks: list[tuple[str, int]] = []
         self.subtrees: list[tuple[int, int, int, bool]] = []
         self.furniture: list[tuple[int, int, bool]] = []
+        self.boxes: list[_Box] = []
         self._open = [_Element("")]
         self._open_blocks = self._open.copy()
         self._open_tags = Counter()
@@ -138,7 +168,7 @@ class _Reader(HTMLParser):
         region = _ARTICLE if tag == "article" else max(parent.region, _MAIN if is_main else _PAGE)
 
         counts = (len(self.blocks), self._letters, self._linked, self._titles)
-        self._open.append(_Element(tag, region, unseen, furniture, *counts))
+        self._open.append(_Element(tag, region, unseen, furniture, *counts, attributes))
         if is_block:
             self._open_blocks.append(self._open[-1])
         self._open_tags[tag] += 1
@@ -172,6 +202,7 @@ class _Reader(HTMLParser):
             if text := " ".join("".join(self._text).split()):
                 self.blocks.append((text, self._open[-1].region))
                 self._open_blocks[-1].content.append(xxh3_64_digest(text.encode()))
+                self._open_blocks[-1].own_text += len(text)
             self._text.clear()
 
     def _end_element(self) -> str:
@@ -192,6 +223,11 @@ class _Reader(HTMLParser):
         span, holds_title = (element.first, len(self.blocks)), self._titles > element.titles
         prose = element.tag in _PROSE or element.region == _ARTICLE or holds_title
         self.subtrees.append((int.from_bytes(digest, signed=True), *span, prose))
+        if element.tag in _PROSE and element.tag != "td":
+            self._open_blocks[-1].own_text += element.own_text
+        else:
+            name = (element.tag, element.attributes.get("class", ""))
+            self.boxes.append(_Box(element.own_text, *span, holds_title, name))
 
         mostly_links = 4 * (self._linked - element.linked) > 3 * (self._letters - element.letters)
         is_link_list = mostly_links and element.region != _ARTICLE and element.tag in ("div", "ul", "ol", "table")

@@ -38,10 +38,12 @@ def unmarked_page(number, *paragraphs):
         ('<form><div class="sidebar-left"><h1>t</h1><p>a long story</p></div></form>', ["t", "a long story"]),
         ('<div class="has-sidebar"><p>a<p hidden>b<p style="display: none">c</div>', ["a"]),
         ('<div><a href="/">Home</a> <a href="/n">News</a></div><p>see <a>this</a></p>', ["see this"]),
+        ('<div class="a"><h1>t</h1>story</div><div class="a">more</div><div>reply</div>', ["t", "story", "more"]),
+        ('<div class="a"><h1>t</h1>by me</div><div class="b">the story</div>', ["t", "by me", "the story"]),
         ('</div></p><![odd]><p title="a>b">1 < 2<p', ["1 < 2"]),
         ("<p>&#" + "9" * 5000 + ";", ["�"]),
     ],
-    ids=range(13),
+    ids=range(15),
 )
 def test_blocks_of_one_page(page, blocks):
     found = outline(page)
