@@ -3,7 +3,6 @@
 import logging
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from remitflow.errors import WrongKey
 from remitflow.operators.privacy import ENCRYPTED_MEMBER, fingerprint, opens_with, reencrypted
