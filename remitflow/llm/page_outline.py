@@ -61,7 +61,7 @@ def outline(html: str) -> dict[str, list]:
     A subtree looks like `prose` if it is running text, lies in a marked article, or holds a title or most text.
     """
     reader = _Reader()
-    reader.feed(_OVERLONG_REFERENCE.sub("�", html))
+    reader.feed(_OVERLONG_REFERENCE.sub("\ufffd", html))
     reader.close()
     reader.end_all()
 

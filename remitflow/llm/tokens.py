@@ -28,15 +28,15 @@ _CACHED_WORDS = 1_000_000
 _CACHED_WORD_BYTES = 32
 _WORDS_PER_CALL = 4096
 # Made-up text with every kind of place at which `_cut_into_words` cuts, and some at which it must not.
-_PROBE = "It's one,  two.\n\nThree!? Über\tdéjà 12,5 a.b (x): y; z$$ w%% v&& u** t##   日本語 e ́ end \r\n"
+_PROBE = "It's one,  two.\n\nThree!? Über\tdéjà 12,5 a.b (x): y; z$$ w%% v&& u** t## \u00a0 日本語 e \u0301 end \r\n"
 
-_LETTER, _OTHER, _MARK, _SPACE = range(4)
+_LETTER, _OTHER, _MARK, _SPACE, _INSIDE_WIDE_SPACE = range(5)
 _KINDS = np.full(256, _OTHER, np.uint8)
 _KINDS[list(string.ascii_letters.encode())] = _LETTER
 _KINDS[list(b".,;:!?#$%&*")] = _MARK
 _KINDS[list(string.whitespace.encode())] = _SPACE
-# The first byte of the accented Latin letters, none of which is white space.
-_ACCENTED = 0xC3
+# The last byte but one of every white space character beyond ASCII is among these.
+_KINDS[[0x80, 0x81, 0x9A, 0xC2]] = _INSIDE_WIDE_SPACE
 
 
 def tokenizer_path(name: str = DEFAULT_TOKENIZER, folder: str | None = None) -> str:
@@ -106,8 +106,8 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """Cut before white space that follows a word, and between a letter and punctuation. No byte is left out."""
     data, bounds = from_binary(texts)
     kinds = _KINDS.take(data)
-    visible = (kinds != _SPACE) & (data > 0x20) & (data < 0x7F)
-    visible[1:] |= data[:-1] == _ACCENTED
+    visible = (data > 0x20) & (data != 0x7F)
+    visible[1:] &= kinds[:-1] != _INSIDE_WIDE_SPACE
     cuts = np.zeros(len(data) + 1, bool)
     cuts[1:-1] = visible[:-1] & (kinds[1:] == _SPACE) | (kinds[:-1] == _LETTER) & (kinds[1:] == _MARK)
     cuts[bounds] = True

@@ -39,7 +39,7 @@ ODD_DOCS = [
     doc(9002, ""),
     doc(9003, " \t\r\n\v\f"),
     doc(9004, "one"),
-    doc(9005, "ÉTÉ Two words\x1c\x00 😀 <|endoftext|>", lang=None, source=None),
+    doc(9005, "ÉTÉ Two\u00a0words\x1c\x00 😀 <|endoftext|>", lang=None, source=None),
     doc(None, prose("no id")),
     doc(None, None, lang=None, source=None),
     doc(9006, prose("repeated row")),

@@ -60,7 +60,7 @@ def test_new_texts_are_identified_and_foreign_ones_rejected(identifier):
 
 def test_odd_rows_and_whole_texts(spark, identifier):
     late = doc(1, prose(1, 3000, "ka") + " " + prose(2, 9000, "or"), "ka")
-    judged = identify_languages(cluttered(documents(spark, [*ODD_DOCS, late, doc(2, "12 ½ ́ ?")])), identifier)
+    judged = identify_languages(cluttered(documents(spark, [*ODD_DOCS, late, doc(2, "12 ½ \u0301 ?")])), identifier)
     assert "Exchange" not in plan_of(judged)
     found = tuples(judged, "doc_id", "lang_pred", "score", "rejected")
     assert len(found) == len(ODD_DOCS) + 2

@@ -24,7 +24,7 @@ def reshared_targets(sizes):
 
 
 def test_targets_are_reshared_and_met(spark, many_tasks, tmp_path):
-    sources = ["hot"] * 9 + ["Zed", "a", "b", "b", "é", "😀", "￿", None]
+    sources = ["hot"] * 9 + ["Zed", "a", "b", "b", "é", "😀", "\uffff", None]
     rows = [doc(number, prose(number, number % 90), source=source) for number, source in enumerate(sources * 12)]
     rows += [*ODD_DOCS[:-1], doc(500, "", source="silent")]
     sizes = [len(WORD.findall(row[1] or "")) for row in rows]

@@ -16,7 +16,8 @@ from remitflow.llm import packing, queries
 from remitflow.llm.tokens import Encoder, tokenizer_path
 from tests.llm.corpus import ODD_DOCS, cluttered, doc, documents, ordered, prose, tuples
 
-AWKWARD = [*"aZé'.,!|<1 \t\n\r\v\x1c\x85\xa0́ Σİ日😀", "'s", "ll", "<|endoftext|>", "<|ENDOFTEXT|>"]
+AWKWARD = [*"aZé'.,!|<1 \t\n\r\v\x1c\x85\xa0\u0301\u2003Σİ日😀\u1680\u205f\u3000р"]
+AWKWARD += ["'s", "ll", "<|endoftext|>", "<|ENDOFTEXT|>"]
 STOCKS = st.dictionaries(st.integers(1, 24), st.integers(1, 5), max_size=5)
 
 

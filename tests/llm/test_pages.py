@@ -41,7 +41,7 @@ def unmarked_page(number, *paragraphs):
         ('<div class="a"><h1>t</h1>story</div><div class="a">more</div><div>reply</div>', ["t", "story", "more"]),
         ('<div class="a"><h1>t</h1>by me</div><div class="b">the story</div>', ["t", "by me", "the story"]),
         ('</div></p><![odd]><p title="a>b">1 < 2<p', ["1 < 2"]),
-        ("<p>&#" + "9" * 5000 + ";", ["�"]),
+        ("<p>&#" + "9" * 5000 + ";", ["\ufffd"]),
     ],
     ids=range(15),
 )
