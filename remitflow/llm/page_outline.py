@@ -87,13 +87,13 @@ def _regions(reader: "_Reader", marked: list[bool]) -> list[int]:
     """The region of each block.
 
     Where no article is marked, the box with the most text of its own counts as one if it also holds the title.
-    So do other boxes with its tag and class, since an article may come in parts.
+    So do other boxes with its tag, class and region, since an article may come in parts.
     """
     regions = [region for _, region in reader.blocks]
     fullest = max((box for box in reader.boxes if not marked[box.end - 1]), default=None)
     if fullest and fullest.holds_title and (_ARTICLE, False) not in zip(regions, marked):
         for box in reader.boxes:
-            if box.name == fullest.name:
+            if box.kind == fullest.kind:
                 regions[box.first : box.end] = [_ARTICLE] * (box.end - box.first)
     return regions
 
@@ -105,7 +105,7 @@ class _Box(NamedTuple):
     first: int
     end: int
     holds_title: bool
-    name: tuple[str, str]
+    kind: tuple[str, str, int]
 
 
 @dataclass(slots=True)
@@ -226,8 +226,8 @@ class _Reader(HTMLParser):
         if element.tag in _PROSE and element.tag != "td":
             self._open_blocks[-1].own_text += element.own_text
         else:
-            name = (element.tag, element.attributes.get("class", ""))
-            self.boxes.append(_Box(element.own_text, *span, holds_title, name))
+            kind = (element.tag, element.attributes.get("class", ""), element.region)
+            self.boxes.append(_Box(element.own_text, *span, holds_title, kind))
 
         mostly_links = 4 * (self._linked - element.linked) > 3 * (self._letters - element.letters)
         is_link_list = mostly_links and element.region != _ARTICLE and element.tag in ("div", "ul", "ol", "table")

@@ -40,10 +40,11 @@ def unmarked_page(number, *paragraphs):
         ('<div><a href="/">Home</a> <a href="/n">News</a></div><p>see <a>this</a></p>', ["see this"]),
         ('<div class="a"><h1>t</h1>story</div><div class="a">more</div><div>reply</div>', ["t", "story", "more"]),
         ('<div class="a"><h1>t</h1>by me</div><div class="b">the story</div>', ["t", "by me", "the story"]),
+        ("<div>out</div><main><div><h1>t</h1>story</div></main>", ["t", "story"]),
         ('</div></p><![odd]><p title="a>b">1 < 2<p', ["1 < 2"]),
         ("<p>&#" + "9" * 5000 + ";", ["\ufffd"]),
     ],
-    ids=range(15),
+    ids=range(16),
 )
 def test_blocks_of_one_page(page, blocks):
     found = outline(page)
