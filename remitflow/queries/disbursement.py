@@ -85,8 +85,9 @@ def held_batch_release(
         day, known = started_at.date(), known_at(inputs, started_at)
         with suppress(BatchHeld):
             Disbursement(store, [day]).run(known, f"scheduled__{day}", sends_at, EXAMPLE_ORIGINATOR)
-    Disbursement(Store(spark, store.root), [late_run[0].date()]).send(released_at, EXAMPLE_ORIGINATOR)
-    return stack(*(_as_sent(store, started_at.date()) for started_at, _ in (late_run, next_run)))
+    days = [late_run[0].date(), next_run[0].date()]
+    Disbursement(Store(spark, store.root), days).send(released_at, EXAMPLE_ORIGINATOR)
+    return stack(*(_as_sent(store, day) for day in days))
 
 
 def _as_sent(store: Store, day: date) -> DataFrame:
