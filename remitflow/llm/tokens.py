@@ -11,6 +11,7 @@ from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -24,9 +25,8 @@ ID_TYPE = np.dtype("<u4")
 # Larger chunks repeat more words, so fewer have to be looked up.
 CHUNK_BYTES = 1 << 22
 
-_CACHED_WORDS = 1_000_000
-_CACHED_WORD_BYTES = 32
-_WORDS_PER_CALL = 4096
+_CACHE_BYTES = 40 << 20
+_TEXTS_PER_CALL = 1024
 # Made-up text with every kind of place at which `_cut_into_words` cuts, and some at which it must not.
 _PROBE = "It's one,  two.\n\nThree!? Über\tdéjà 12,5 a.b (x): y; z$$ w%% v&& u** t## \u00a0 日本語 e \u0301 end \r\n"
 
@@ -62,13 +62,13 @@ class Encoder:
 
     def __init__(self, path: str):
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._known: dict[bytes, bytes] = {}
+        self._known = pa.schema({"word": pa.large_binary(), "ids": pa.large_binary()}).empty_table()
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts`, and the bounds that divide them by text."""
         if self._treats_words_alone:
             return self._by_word(texts)
-        return from_binary(pa.array(self._encode(texts.to_pylist()), pa.large_binary()), ID_TYPE)
+        return from_binary(self._encode(texts), ID_TYPE)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -82,30 +82,34 @@ class Encoder:
     @cached_property
     def _treats_words_alone(self) -> bool:
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        probe = " ".join([_PROBE, *added, _PROBE])
-        return [self._by_word(pa.array([probe]))[0].tobytes()] == self._encode([probe])
+        probe = pa.array([" ".join([_PROBE, *added, _PROBE])])
+        return self._by_word(probe)[0].tobytes() == self._encode(probe)[0].as_py()
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [pack(f"<{len(encoding)}I", *encoding.ids) for encoding in encodings]
+    def _encode(self, texts: pa.Array) -> pa.Array:
+        parts = batched(texts.cast(pa.large_string()).to_numpy(zero_copy_only=False), _TEXTS_PER_CALL)
+        encoded = (own for part in parts for own in self._tokenizer.encode_batch_fast(part, add_special_tokens=False))
+        return pa.array([pack(f"<{len(own)}I", *own.ids) for own in encoded], pa.large_binary())
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, text_bounds = _cut_into_words(texts)
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self._known.get, distinct))
-        for places in batched((place for place, ids in enumerate(encoded) if ids is None), _WORDS_PER_CALL):
-            for place, ids in zip(places, self._encode([distinct[place].decode() for place in places])):
-                encoded[place] = ids
-                if len(self._known) < _CACHED_WORDS and len(distinct[place]) <= _CACHED_WORD_BYTES:
-                    self._known[distinct[place]] = ids
-        ids, word_bounds = from_binary(pa.array(encoded, pa.large_binary()).take(words.indices), ID_TYPE)
+        places = pc.index_in(self._known["word"], words.dictionary)
+        cached = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(words.dictionary)), cached)
+        new = words.dictionary.take(missing)
+        new = pa.table({"word": new, "ids": self._encode(new)})
+
+        distinct = pa.concat_arrays([*self._known["ids"].filter(places.is_valid()).chunks, *new["ids"].chunks])
+        if new.num_rows and self._known.nbytes < _CACHE_BYTES:
+            self._known = pa.concat_tables([self._known, new])
+        rows = np.argsort(np.concatenate([cached, missing]))
+        ids, word_bounds = from_binary(distinct.take(rows[words.indices]), ID_TYPE)
         return ids, word_bounds[text_bounds]
 
 
 def _cut_into_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """Cut before white space that follows a word, and between a letter and punctuation. No byte is left out."""
     data, bounds = from_binary(texts)
-    kinds = _KINDS.take(data)
+    kinds = np.frombuffer(data.tobytes().translate(_KINDS), np.uint8)
     visible = (data > 0x20) & (data != 0x7F)
     visible[1:] &= kinds[:-1] != _INSIDE_WIDE_SPACE
     cuts = np.zeros(len(data) + 1, bool)
