@@ -6,5 +6,6 @@ Operators take and return DataFrames, and share these rules:
 - Other columns never disturb an operator. One that adds columns to its input replaces those of the same name.
 - An empty table gives an empty result with the usual columns.
 - Texts are read whole. A task works on a few megabytes of text at a time, or on one text if that is longer.
+  To that end a session that has not set `spark.sql.execution.arrow.maxBytesPerBatch` is given a low value.
 - Whatever is computed once and read twice goes to the session's shared folder, so executors may be lost.
 """

@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitflow.llm.arrays import run_bounds
@@ -15,6 +15,8 @@ from remitflow.session import ship_package
 Batches = Iterator[pa.RecordBatch]
 
 CHUNK_BYTES = 1 << 19
+# Spark's default of 64 MB is held several times over by each task, mostly outside the Java heap.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 
 
 def readable(column: str) -> Column:
@@ -36,7 +38,7 @@ def per_text(
     chunk_bytes: int = CHUNK_BYTES,
 ) -> Column:
     """A column for `rows` in which `compute` turns each chunk of `readable` texts into one value per text."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
 
     @F.arrow_udf(data_type)
     def in_chunks(texts: pa.Array) -> pa.Array:
@@ -47,10 +49,17 @@ def per_text(
 
 def map_batches(rows: DataFrame, transform: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` for a function of this package."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(transform, schema)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Give the executors this package, and the session small Arrow batches unless it has chosen a size itself."""
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def whole_groups(batches: Batches, key: str) -> Batches:
     """Batches sorted by an integer `key`, cut anew so that no key is split. For groups of bounded size."""
     rest = []

@@ -28,8 +28,6 @@ _ENTRY_POINTS = 1024
 _ENTRIES_PER_QUERY = 4
 # Scores from codes that differ by less than this share may be in the wrong order.
 _ROUNDING = 1e-4
-# Rows of the search carry the codes of a whole neighbourhood, so Arrow batches are kept small by their bytes.
-_LOOP_SETTINGS = FREE_SHUFFLES_EARLY | {"spark.sql.execution.arrow.maxBytesPerBatch": "16m"}
 
 
 @dataclass(frozen=True)
@@ -70,7 +68,7 @@ def build_graph(rows: DataFrame, degree: int = 32, settled: float = 0.3, max_pas
     are then joined with their vectors and introduced to each other. This ends once a pass replaces less than
     the share `settled` of all links, since the search makes up for the rest.
     """
-    with using_settings(rows.sparkSession, _LOOP_SETTINGS):
+    with using_settings(rows.sparkSession, FREE_SHUFFLES_EARLY):
         vectors = materialize(_usable(rows))
         count, dimensions = vectors.agg(F.count_distinct("node"), F.max(F.size("vector"))).fillna(1).first()
         graph = materialize(_empty_lists(vectors, dimensions))
@@ -102,7 +100,7 @@ def search(graph: NeighbourGraph, queries: DataFrame, k: int = 20, effort: Searc
     links = links.sortWithinPartitions("pivot").persist()
     try:
         links.count()
-        with using_settings(spark, _LOOP_SETTINGS):
+        with using_settings(spark, FREE_SHUFFLES_EARLY):
             asked = materialize(_usable(queries))
             beams = materialize(_empty_lists(asked, graph.dimensions))
             truth = _true_neighbours(graph.codes, beams, effort.probes, k)
