@@ -98,9 +98,8 @@ def _frequent_at_boundaries(ranges: DataFrame, min_documents: int) -> dict[bytes
     """The first occurrence of each frequent key that opens or closes a range: at most two keys per range."""
     ends = ranges.groupBy("range").agg(F.array(F.min("key"), F.max("key")).alias("ends"))
     at_ends = ranges.join(F.broadcast(ends.select(F.explode("ends").alias("key"))), "key", "left_semi")
-    counted = at_ends.groupBy("key").agg(
-        F.count_distinct("digest").alias("documents"), F.min(F.struct(*_ORDER[1:])).alias("first")
-    )
+    firsts = at_ends.groupBy("key", "doc_id", "digest").agg(F.min("position").alias("position"))
+    counted = firsts.groupBy("key").agg(F.count("*").alias("documents"), F.min(F.struct(*_ORDER[1:])).alias("first"))
     frequent = counted.where(F.col("documents") >= min_documents).select("key", "first.digest", "first.position")
     return {bytes(key): (digest, position) for key, digest, position in frequent.collect()}
 
