@@ -1,5 +1,7 @@
 """Running NumPy and Arrow code in Spark's tasks, on pieces of bounded size."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -42,7 +44,9 @@ def per_text(
 
     @F.arrow_udf(data_type)
     def in_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[chunk]) for chunk in chunks(texts, chunk_bytes)])
+        values = pa.concat_arrays([compute(texts[chunk]) for chunk in chunks(texts, chunk_bytes)])
+        _release_memory()
+        return values
 
     return in_chunks(readable(column))
 
@@ -50,7 +54,19 @@ def per_text(
 def map_batches(rows: DataFrame, transform: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` for a function of this package."""
     _prepare(rows.sparkSession)
-    return rows.mapInArrow(transform, schema)
+
+    def run_task(batches: Batches) -> Batches:
+        yield from transform(batches)
+        _release_memory()
+
+    return rows.mapInArrow(run_task, schema)
+
+
+def _release_memory() -> None:
+    """Give freed memory back to the system. A worker outlives its task, and would idle at its peak size."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def _prepare(spark: SparkSession) -> None:
