@@ -7,6 +7,7 @@ window runs inside each slice, and the parts of a group are stitched together fr
 most two rows per slice.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -28,9 +29,14 @@ _SLICE = "_slice"
 _GROUP = "_group"
 
 
+def group_limit(rows: DataFrame) -> int:
+    """The most narrow rows that the session of `rows` lets one task be given as a group."""
+    return int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
+
+
 def large_groups(rows: DataFrame, keys: Sequence[str]) -> list[int] | None:
     """Key hashes of the groups too large for one task, judged from a sample; None if they are too many to list."""
-    limit = int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
+    limit = group_limit(rows)
     fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
     sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
     found = sizes.where(F.col("count") > limit * fraction).take(MAX_PICKED_GROUPS + 1)
@@ -73,10 +79,18 @@ def scan_in_order(
 
 
 def running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], totals: Mapping[str, Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    totals: Mapping[str, Column],
+    most_rows: float = math.inf,
 ) -> DataFrame:
-    """The `totals` of `scan_in_order` for groups that are known to be few and large, without the size check."""
-    return _Walk(keys, order, totals, (), ()).in_slices(rows)
+    """The `totals` of `scan_in_order` for groups that are few and may be large, without sampling their sizes.
+
+    They are sliced unless `most_rows`, a bound on the whole table that the caller has counted, fits one task.
+    """
+    walk = _Walk(keys, order, totals, (), ())
+    return walk.in_windows(rows) if most_rows <= group_limit(rows) else walk.in_slices(rows)
 
 
 @dataclass(frozen=True)
