@@ -135,18 +135,21 @@ class _Walk:
     def _carried_over(self, sliced: DataFrame) -> DataFrame:
         """What the first and last group of each slice inherit from their parts in other slices.
 
-        Both broadcasts in this module are bounded by twice the number of shuffle partitions.
+        Both summaries have at most twice as many rows as there are slices, so one task finishes each for its broadcast.
         """
         ends = sliced.groupBy(_SLICE).agg(F.array(F.min(_GROUP), F.max(_GROUP)).alias("_ends"))
-        ends = ends.select(_SLICE, F.explode("_ends").alias(_GROUP))
+        ends = ends.coalesce(1).select(_SLICE, F.explode("_ends").alias(_GROUP))
         parts = sliced.join(F.broadcast(ends), [_SLICE, _GROUP], "left_semi").groupBy(_SLICE, _GROUP)
 
         across = Window.partitionBy(_GROUP).orderBy(_SLICE)
         earlier = across.rowsBetween(Window.unboundedPreceding, -1)
         place = F.struct(*self.order)
-        inherited = [F.sum(F.sum(value)).over(earlier).alias(name) for name, value in self.totals.items()]
+        own = [F.sum(value).alias(name) for name, value in self.totals.items()]
+        inherited = {name: F.sum(name).over(earlier) for name in self.totals}
         if self.previous:
-            inherited.append(F.lag(F.max_by(F.struct(*self.previous), place)).over(across).alias("previous"))
+            own.append(F.max_by(F.struct(*self.previous), place).alias("previous"))
+            inherited["previous"] = F.lag("previous").over(across)
         if self.following:
-            inherited.append(F.lead(F.min_by(F.struct(*self.following), place)).over(across).alias("following"))
-        return parts.agg(*inherited)
+            own.append(F.min_by(F.struct(*self.following), place).alias("following"))
+            inherited["following"] = F.lead("following").over(across)
+        return parts.agg(*own).coalesce(1).withColumns(inherited)
