@@ -1,5 +1,6 @@
 """Connected components of a graph of any shape and size."""
 
+import math
 from collections.abc import Iterator
 from itertools import batched, count
 
@@ -9,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitflow.operators.keyed import lookup
-from remitflow.session import materialize
+from remitflow.operators.ordered import group_limit
+from remitflow.session import materialize, stored
 
 # A task merges this many Arrow batches at a time, which bounds its memory.
 _BATCHES_PER_MERGE = 50
@@ -27,17 +29,18 @@ def components_of_lists(links: DataFrame) -> DataFrame:
     joins the best-ranked root that any task gave it, and the edges between different roots form the
     next, smaller graph. Ranks are hashed anew in every pass, so the graph shrinks by a constant
     factor whatever its shape (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). Edges are spread by both ends, so a hub never lands in one task.
+    analysis", 2020). Edges are spread by both ends, so a hub never lands in one task. A contracted
+    graph is counted and gets no more tasks than it fills, because fuller tasks merge more in a pass.
     """
     levels = []
     for seed in count():
-        stars = materialize(_merge_within_tasks(links, seed))
+        stars = stored(_merge_within_tasks(links, seed), "stars")
         best_root = F.min_by("root", F.struct(_rank(F.col("root"), seed), "root"))
         levels.append(stars.groupBy("node").agg(best_root.alias("component")))
-        edges = materialize(_contracted(stars, levels[-1]))
-        if edges.isEmpty():
+        edges = stored(_contracted(stars, levels[-1]), "edges")
+        if not (left := edges.count()):
             break
-        links = _as_lists(edges)
+        links = _as_lists(edges).coalesce(math.ceil(left / group_limit(edges)))
 
     labels = levels.pop()
     while levels:
