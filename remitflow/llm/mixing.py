@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from remitflow.llm.documents import identity, take_copies
 from remitflow.llm.text import WORD_PATTERN
 from remitflow.operators.keyed import lookup
-from remitflow.operators.ordered import number_rows, running_totals
+from remitflow.operators.ordered import running_totals
 from remitflow.session import materialize
 
 _CONTENT = ("text", "source")
@@ -53,7 +53,8 @@ class Mix:
     sizes: `serial`, `document`, `source`, `size` for every row of the corpus.
     targets: `source`, `source_size`, `weight`, `target` in words.
     quotas: `source`, `shard`, and the `quota` of blocks that the source gives to the shard.
-    spans: `serial`, `doc_id`, `shard`, `epoch`, and the `words` to take from `first_word` on, counted from 0.
+    spans: a row's `serial`, `doc_id`, `document` and `size`, with the `words` that a `shard` takes of it in an `epoch`,
+        from `first_word` on, counted from 0.
     """
 
     block_size: int
@@ -90,7 +91,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> Mix:
 
 def mixed_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The mix as whole rows of `docs`, each as often as it is taken. A part counts as a copy from one half on."""
-    taken = mix_sources(docs, recipe).by_document().where(F.col("taken") > 0)
+    taken = mix_sources(docs, recipe).spans.groupBy("serial", "document", "size").agg(F.sum("words").alias("taken"))
     copies = F.sum(F.round(F.col("taken") / F.col("size"))).cast("long").alias("copies")
     return take_copies(docs, identity(*_CONTENT), taken.groupBy("document").agg(copies))
 
@@ -99,12 +100,13 @@ def _source_order() -> list[Column]:
     return [F.col("source").isNull(), F.col("source")]
 
 
-def _weighted(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:
+def _weighted(sources: DataFrame, count: int, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:
     if isinstance(weights, Mapping):
         listed = [F.when(F.col("source").eqNullSafe(name), float(weight)) for name, weight in weights.items()]
         return sources.withColumn("weight", F.coalesce(*listed, F.lit(0.0)))
     in_turn = F.get(F.lit([float(weight) for weight in weights]), ((F.col("place") - 1) % len(weights)).cast("int"))
-    return number_rows(sources, [], _source_order(), "place").withColumn("weight", in_turn).drop("place")
+    placed = running_totals(sources, [], _source_order(), {"place": F.lit(1)}, most_rows=count)
+    return placed.withColumn("weight", in_turn).drop("place")
 
 
 def _targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
@@ -113,14 +115,15 @@ def _targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
     Sources run out in the order of their size per weight. Supposing that all before a source have run out
     gives a number of words per weight that is never too high, and is right for one source: the largest is taken.
     """
-    sources = materialize(_weighted(sources, recipe.weights))
+    count = sources.count()
+    sources = materialize(_weighted(sources, count, recipe.weights))
     size, weight = F.col("source_size"), F.col("weight")
     ceiling = recipe.max_epochs * size
     wanted = weight > 0
     all_words, available = sources.agg(F.sum(size), F.sum(F.when(wanted, ceiling))).fillna(0).first()
 
-    last_to_run_out = [-size / weight, *_source_order()]
-    lasting = running_totals(sources.where(wanted), [], last_to_run_out, {"weights": weight, "ceilings": ceiling})
+    last_to_run_out, totals = [-size / weight, *_source_order()], {"weights": weight, "ceilings": ceiling}
+    lasting = running_totals(sources.where(wanted), [], last_to_run_out, totals, most_rows=count)
     left = recipe.budget * all_words - (available - F.col("ceilings"))
     per_weight = lasting.agg(F.max(left / F.col("weights"))).first()[0] or 0.0
     return sources.withColumn("target", F.least(weight * per_weight, ceiling.cast("double")))
@@ -140,7 +143,8 @@ def _quotas(targets: DataFrame, block_size: int, recipe: Recipe) -> DataFrame:
     last_seat = F.least(F.ceil(F.col("votes") * generous), recipe.max_epochs * F.col("blocks") - 1)
     candidates = parties.withColumn("seat", F.explode(F.sequence(F.lit(0), last_seat)))
     highest_first = [-F.col("votes") / (2 * F.col("seat") + 1), *_source_order()]
-    seats = number_rows(candidates, [], highest_first, "rank").where(F.col("rank") <= house)
+    ranked = running_totals(candidates, [], highest_first, {"rank": F.lit(1)}, most_rows=house + 3 * count)
+    seats = ranked.where(F.col("rank") <= house)
 
     shard = F.floor((F.col("rank") - 1) * recipe.shards / max(house, 1)).cast("int").alias("shard")
     return seats.groupBy("source", "blocks", shard).agg(F.count("*").alias("quota"), F.min("seat").alias("first_seat"))
@@ -164,6 +168,5 @@ def _spans(sizes: DataFrame, chosen: DataFrame, block_size: int, seed: int) -> D
     start = F.col("end") - F.col("size")
     first = F.greatest(start, F.col("block") * block_size)
     words = F.least("end", (F.col("block") + 1) * block_size) - first
-    return parts.select(
-        "serial", "document.doc_id", "shard", "epoch", (first - start).alias("first_word"), words.alias("words")
-    )
+    row = ["serial", "document.doc_id", "document", "size"]
+    return parts.select(*row, "shard", "epoch", (first - start).alias("first_word"), words.alias("words"))

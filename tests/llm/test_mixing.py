@@ -9,6 +9,7 @@ import pytest
 
 from remitflow.llm import queries
 from remitflow.llm.mixing import Recipe, mix_sources, mixed_documents
+from remitflow.operators.ordered import GROUP_LIMIT_SETTING
 from tests.llm.corpus import ODD_DOCS, WORD, cluttered, doc, documents, ordered, plan_of, prose, tuples
 
 
@@ -67,6 +68,18 @@ def test_quotas_follow_the_highest_quotients_and_spans_fill_them(spark):
     assert Counter((rows[doc_id][3], shard) for shard, doc_id, _ in words) == {key: 10 * n for key, n in seats.items()}
 
 
+def test_more_sources_than_fit_one_task_get_the_same_mix(spark, configure):
+    docs = documents(spark, [doc(n, prose(n, 5 + n % 40), source=f"site{n % 50}") for n in range(200)])
+    recipe = Recipe((5, 2, 1), budget=1.5, max_epochs=2, shards=4, shard_blocks=100)
+
+    def spans():
+        return tuples(mix_sources(docs, recipe).spans, "doc_id", "shard", "epoch", "first_word", "words")
+
+    in_one_window = spans()
+    configure({GROUP_LIMIT_SETTING: "10"})
+    assert in_one_window and spans() == in_one_window
+
+
 def test_the_seed_alone_decides_which_whole_documents_repeat(spark):
     rows = [doc(number, prose(number, 20)) for number in range(60)] + 2 * [doc(None, prose("twice", 20))]
     docs = cluttered(documents(spark, [*rows, doc(99, None)]))
