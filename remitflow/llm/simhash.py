@@ -17,14 +17,14 @@ from remitflow.llm.batches import per_text
 from remitflow.llm.documents import identity, take_copies
 from remitflow.operators.components import components_of_lists
 from remitflow.operators.keyed import lookup, stack
-from remitflow.session import materialize
+from remitflow.session import materialize, stored
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 BUCKET_LIMIT = 256
 _HASH_SEED = 42
 _SEGMENT_WIDTHS = (32, 16, 8, 4, 2, 1)
-_BUCKET = ["free_at", "key"]
+_BUCKET = ["width", "free_at", "key"]
 
 
 def fingerprint_of(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -53,7 +53,11 @@ def near_duplicate_groups(
     links like any other. A row without an id links too; a group with no id at all has a null `component_id`.
     Repeated rows get the same result. Copies are reduced to one fingerprint before the search.
     """
-    return _grouped(docs, shingle_words, max_distance).drop("component")
+    prints = materialize(_fingerprinted(docs, shingle_words))
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
+    labelled = materialize(_with_components(distinct, max_distance))
+    smallest = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return lookup(prints, lookup(labelled.drop("doc_id"), smallest, ["component"]), ["fingerprint"]).drop("component")
 
 
 def drop_near_duplicates(
@@ -63,21 +67,22 @@ def drop_near_duplicates(
 
     Among different texts with the same id, the one with the smallest hash stays.
     """
-    first = F.min(F.struct(F.col("doc_id").isNull(), "document"))["document"].alias("document")
-    chosen = _grouped(docs, shingle_words, max_distance).groupBy("component").agg(first)
+    first = F.min(F.struct(F.col("document.doc_id").isNull(), "document"))["document"].alias("document")
+    distinct = _fingerprinted(docs, shingle_words).groupBy("fingerprint").agg(first)
+    chosen = _with_components(distinct, max_distance).groupBy("component").agg(first)
     return take_copies(docs, identity("text"), chosen.select("document", F.lit(1).alias("copies")))
 
 
-def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
     fingerprint = per_text(docs, partial(_fingerprints, shingle_words=shingle_words), "long")
-    prints = materialize(docs.select("doc_id", identity("text"), fingerprint.alias("fingerprint")))
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))
+    return docs.select("doc_id", identity("text"), fingerprint.alias("fingerprint"))
+
 
+def _with_components(distinct: DataFrame, max_distance: int) -> DataFrame:
+    """Add to one row per `fingerprint` the `component` label that linked fingerprints share."""
+    distinct = stored(distinct, "fingerprints")
     linked = components_of_lists(close_fingerprints(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
-    labelled = distinct.join(linked, "fingerprint", "left")
-    labelled = materialize(labelled.withColumn("component", F.coalesce("component", "fingerprint")))
-    smallest = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return lookup(prints, lookup(labelled.drop("doc_id"), smallest, ["component"]), ["fingerprint"])
+    return distinct.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
 
 
 def close_fingerprints(prints: DataFrame, max_distance: int, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
@@ -89,21 +94,23 @@ def close_fingerprints(prints: DataFrame, max_distance: int, bucket_limit: int =
 
     A bucket with more than `bucket_limit` members is never gathered. It is indexed again in the same way, on
     the two halves of the bits that its key leaves free. This loses no pair, and it ends because a bucket with
-    n free bits has at most 2**n members.
+    n free bits has at most 2**n members. The tables of all levels are probed in one join.
     """
     if bucket_limit < 2:
         raise ValueError("bucket_limit must be at least 2")
     entries = prints.select("fingerprint", F.lit(0).alias("free_at"), F.lit(0).cast("long").alias("flipped"))
-    probes, found = entries, []
+    probes, earlier_probes, earlier_entries = entries, [], []
     for width in _SEGMENT_WIDTHS:
         entries = _keyed(_halved(entries, width), width)
         probes = _keyed(_around(_halved(probes, width), width, max_distance), width)
-        crowded = materialize(entries.groupBy(*_BUCKET).count().where(F.col("count") > bucket_limit))
+        # Spark sees the size of a stored table, and shuffles no probe for the joins below while it is small.
+        crowded = stored(entries.groupBy(*_BUCKET).count().where(F.col("count") > bucket_limit), "crowded-buckets")
         if crowded.isEmpty():
             break
-        found.append(_verified(probes, lookup(entries, crowded, _BUCKET, "left_anti"), max_distance))
+        earlier_probes.append(probes)
+        earlier_entries.append(lookup(entries, crowded, _BUCKET, "left_anti"))
         entries, probes = (materialize(lookup(rows, crowded, _BUCKET, "left_semi")) for rows in (entries, probes))
-    return stack(*found, _verified(probes, entries, max_distance))
+    return _verified(stack(*earlier_probes, probes), stack(*earlier_entries, entries), max_distance)
 
 
 def _shifted(bits: Column, places: str) -> Column:
@@ -133,7 +140,7 @@ def _around(probes: DataFrame, width: int, max_distance: int) -> DataFrame:
 def _keyed(rows: DataFrame, width: int) -> DataFrame:
     free = _shifted(F.lit(2**width - 1), "free_at")
     key = F.col("fingerprint").bitwiseXOR(F.col("flipped")).bitwiseAND(F.bitwise_not(free))
-    return rows.select("fingerprint", "free_at", "flipped", key.alias("key"))
+    return rows.select("fingerprint", F.lit(width).alias("width"), "free_at", "flipped", key.alias("key"))
 
 
 def _verified(probes: DataFrame, entries: DataFrame, max_distance: int) -> DataFrame:
