@@ -25,6 +25,7 @@ _VERDICT = "struct<lang_pred: string, score: double, cross_entropy: double, reje
 # Larger chunks repeat more n-grams, so fewer have to be looked up.
 _CHUNK_BYTES = 1 << 20
 _CALIBRATION_EVERY = 5
+_EXAMPLES_PER_TASK = 1000
 _SHARPNESS_GRID = np.geomspace(0.01, 10, 61)
 # The length at which chance adds as much variance to a cross-entropy as the differences between texts do.
 _NOISY_LENGTH = 100
@@ -138,7 +139,8 @@ def _sample(docs: DataFrame, training: LanguageTraining) -> DataFrame:
     thinned = labelled.where((draw < F.coalesce(*rates, F.lit(0.0))) & F.col("text").rlike(r"\p{L}"))
     texts = thinned.select("lang", readable("text").alias("text")).distinct()
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text")))
-    return texts.withColumn("place", place).where(F.col("place") <= training.sample_size).repartition("lang", "place")
+    tasks = 1 + sum(min(size, training.sample_size) for _, size in sizes) // _EXAMPLES_PER_TASK
+    return texts.withColumn("place", place).where(F.col("place") <= training.sample_size).repartition(tasks)
 
 
 def _folded(character: str) -> str:
