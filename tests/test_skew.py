@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from remitflow.errors import DuplicateKey
+from remitflow.operators.components import connected_components
 from remitflow.operators.keyed import lookup, newest_per_key, newest_row, require_unique
 from remitflow.operators.ordered import (
     DEFAULT_GROUP_LIMIT,
     GROUP_LIMIT_SETTING,
     large_groups,
     number_rows,
+    running_totals,
     scan_in_order,
 )
 from remitflow.operators.versions import VERSION_TIES
@@ -69,6 +71,23 @@ def test_a_hot_group_is_numbered_by_several_tasks(spark, many_tasks):
     assert len({row.task for row in hot}) > 1
 
 
+@pytest.mark.parametrize(("group_limit", "is_sliced"), [(300, False), (299, True)])
+def test_a_counted_table_is_sliced_only_beyond_the_limit(spark, many_tasks, configure, group_limit, is_sliced):
+    configure({GROUP_LIMIT_SETTING: group_limit})
+    summed = running_totals(spark.range(300), [], ["id"], {"so_far": F.col("id")}, most_rows=300)
+    _, sums, tasks = zip(*sorted(summed.withColumn("task", F.spark_partition_id()).collect()))
+    assert sums == tuple(accumulate(range(300))) and (len(set(tasks)) > 1) == is_sliced
+
+
+@pytest.mark.parametrize("group_limit", [DEFAULT_GROUP_LIMIT, 20])
+def test_a_chain_and_a_hub_are_found_however_few_edges_a_task_takes(spark, many_tasks, configure, group_limit):
+    configure({GROUP_LIMIT_SETTING: group_limit})
+    edges = [(node, node + 1) for node in range(199)] + [(200, node) for node in range(201, 300)]
+    found = connected_components(spark.createDataFrame(edges, "node long, other long"))
+    members = found.groupBy("component").agg(F.sort_array(F.collect_list("node")))
+    assert sorted(nodes for _, nodes in members.collect()) == [list(range(200)), list(range(200, 300))]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_splits_a_hot_key_even_between_two_aggregations(spark, configure, capsys, how):
     configure(
