@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitflow.llm import language, lines, mixing, packing, simhash
+from remitflow.llm.batches import spread
 from remitflow.llm.documents import boxed, unboxed
 from remitflow.llm.queries import STANDARD_MIX, held_out, table, with_checksums
 from remitflow.llm.tokens import tokenizer_path
@@ -55,7 +56,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table `documents`. Each result is written to the shared folder and read back."""
-    docs = table(spark, sf_dir, "documents")
+    docs = spread(table(spark, sf_dir, "documents"))
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs

@@ -26,6 +26,16 @@ def readable(column: str) -> Column:
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
+def spread(table: DataFrame) -> DataFrame:
+    """The same rows, dealt out to all cores if their files are too few and too small to give each core a task.
+
+    Any larger table stays where it lies, so at most one input split per core is ever shuffled.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    leaves_cores_idle = table.rdd.getNumPartitions() < cores and len(table.inputFiles()) < cores
+    return table.repartition(cores) if leaves_cores_idle else table
+
+
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     """Consecutive slices of whole texts. Each has at most `size` bytes besides its first text."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)

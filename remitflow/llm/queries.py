@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitflow.llm import language, licenses, lines, mixing, neighbours, packing, pages, quality, simhash, token_rollups
+from remitflow.llm.batches import spread
 from remitflow.llm.tokens import tokenizer_path
 from remitflow.session import fresh_folder
 
@@ -33,7 +34,7 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the smallest id in its group of near duplicates."""
-    groups = simhash.near_duplicate_groups(table(spark, data_dir, "documents"))
+    groups = simhash.near_duplicate_groups(spread(table(spark, data_dir, "documents")))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
@@ -46,37 +47,39 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page, without its site's template and other furniture."""
-    return pages.extract_main_text(table(spark, data_dir, "pages"))
+    return pages.extract_main_text(spread(table(spark, data_dir, "pages")))
 
 
 def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every license wording in every document, with its coverage and span; nulls for a document without one."""
-    return licenses.scan_licenses(table(spark, data_dir, "documents")).select("doc_id", F.inline_outer("matches"))
+    scanned = licenses.scan_licenses(spread(table(spark, data_dir, "documents")))
+    return scanned.select("doc_id", F.inline_outer("matches"))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2,048 tokens, with a checksum of its ids."""
-    pieces = packing.cut_pieces(table(spark, data_dir, "documents"), tokenizer_path())
+    pieces = packing.cut_pieces(spread(table(spark, data_dir, "documents")), tokenizer_path())
     return packing.place_pieces(with_checksums(pieces).drop("ids"))
 
 
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, by models learned from the three quarters that are not held out."""
     docs = table(spark, data_dir, "documents")
-    judged = language.identify_languages(docs, language.learn_languages(docs.where(~held_out())))
+    judged = language.identify_languages(spread(docs), language.learn_languages(docs.where(~held_out())))
     return judged.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "cross_entropy", "rejected")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality figures of every document, and whether the rules and the classifier keep it."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    return quality.judge_quality(docs, quality.learn_quality(docs, table(spark, data_dir, "labels"))).drop("text")
+    model = quality.learn_quality(docs, table(spark, data_dir, "labels"))
+    return quality.judge_quality(spread(docs), model).drop("text")
 
 
 def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents, tokens and bytes by source, language and tokenizer version, as the first batch of a new rollup."""
     rollup = token_rollups.TokenRollup(spark, fresh_folder(spark, "token-totals"))
-    counts = token_rollups.count_tokens(table(spark, data_dir, "documents"), tokenizer_path())
+    counts = token_rollups.count_tokens(spread(table(spark, data_dir, "documents")), tokenizer_path())
     rollup.commit(token_rollups.inserts(counts), "first-load")
     return rollup.totals()
 
