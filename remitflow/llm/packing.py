@@ -88,15 +88,22 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     return unboxed(table.join(places.hint("shuffle_hash"), "serial"), ["sequence_id", "offset"])
 
 
-def assemble_sequences(placed: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: its `ids` padded to the window, `n_tokens` before padding, and its `pieces` in order."""
+def assemble_sequences(
+    placed: DataFrame, window: int = WINDOW, pad_id: int = 0, pad_powers_of_two: bool = True
+) -> DataFrame:
+    """One row per sequence: its `ids` padded to the window, `n_tokens` before padding, and its `pieces` in order.
+
+    Without `pad_powers_of_two`, a sequence of such a length stays as it is, for trainers that batch by length.
+    """
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "start", "length", "ids")))
     grouped = placed.groupBy("sequence_id").agg(parts.alias("parts"), F.sum("length").alias("n_tokens"))
     joined = F.aggregate("parts", F.lit(b""), lambda ids, part: F.concat(ids, part["ids"]))
     padding = np.full(window, pad_id, tokens.ID_TYPE).tobytes()
+    padded = F.substring(F.concat(joined, F.lit(padding)), 1, len(padding))
+    needs_padding = F.lit(pad_powers_of_two) | (F.bit_count("n_tokens") > 1)
     return grouped.select(
         "sequence_id",
-        F.substring(F.concat(joined, F.lit(padding)), 1, len(padding)).alias("ids"),
+        F.when(needs_padding, padded).otherwise(joined).alias("ids"),
         "n_tokens",
         F.transform("parts", lambda part: part.dropFields("ids")).alias("pieces"),
     )

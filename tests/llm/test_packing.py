@@ -80,6 +80,13 @@ def test_assembled_sequences_give_back_every_document(spark, many_tasks):
     assert ordered(found) == ordered(expected)
 
 
+def test_a_sequence_of_a_power_of_two_can_stay_unpadded(spark):
+    pieces = [(length, 0, length, 0, length, bytes(4 * length)) for length in (1, 3, 4, 6, 8)]
+    placed = spark.createDataFrame(pieces, "sequence_id int, offset int, doc_id int, start int, length int, ids binary")
+    sequences = packing.assemble_sequences(placed, window=8, pad_powers_of_two=False).collect()
+    assert {sequence.n_tokens: len(sequence.ids) // 4 for sequence in sequences} == {1: 1, 3: 8, 4: 4, 6: 8, 8: 8}
+
+
 def test_the_sample_corpus_packs_tightly_and_the_same_each_time(spark, sample_data):
     placed = queries.packed_pieces(spark, sample_data)
     docs = queries.table(spark, sample_data, "documents")
