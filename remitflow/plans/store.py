@@ -18,7 +18,7 @@ from remitflow.sinks.tables import PartitionedTable
 from remitflow.sources.tables import Inputs
 
 _ADOPTED = "payments_adopted"
-_FACT_AMOUNT_TYPE = "fact_amount_type"
+_AMOUNT_TYPE = "fact_amount_type"
 
 
 class _Table:
@@ -69,12 +69,16 @@ class Store:
     @property
     def payment_fact(self) -> PartitionedTable:
         """The fact, whose unrounded amounts have the type noted by `note_amount_type`."""
-        kind = DataType.fromDDL(self.noted(_FACT_AMOUNT_TYPE) or schemas.UNROUNDED.simpleString())
-        return self.table("payment_fact", schemas.with_unrounded_type(schemas.PAYMENT_FACT, kind), "payment_batch_date")
+        return self.table("payment_fact", self.with_amount_type(schemas.PAYMENT_FACT), "payment_batch_date")
 
     def note_amount_type(self, adjudications: DataFrame) -> None:
-        """Give the fact the amount type of the claim feed that is loaded first."""
-        self.note(_FACT_AMOUNT_TYPE, adjudications.schema[schemas.AMOUNT].dataType.simpleString())
+        """Give all stored unrounded amounts the type of the claim feed that is loaded first."""
+        self.note(_AMOUNT_TYPE, adjudications.schema[schemas.AMOUNT].dataType.simpleString())
+
+    def with_amount_type(self, schema: StructType) -> StructType:
+        """`schema` with its unrounded amounts in the noted type."""
+        noted = self.noted(_AMOUNT_TYPE)
+        return schemas.with_unrounded_type(schema, DataType.fromDDL(noted)) if noted else schema
 
     def path(self, name: str) -> str:
         """The path of something in the store."""

@@ -1,5 +1,6 @@
 """Streams over the claim feed: intake, the payment queue, hourly liability and reprocessing bursts."""
 
+from collections.abc import Callable
 from datetime import date
 from math import ceil
 
@@ -58,8 +59,15 @@ def compact(store: Store, payments: DataFrame) -> None:
     _burst_spans(store).compact()
 
 
+def _follow(
+    adjudications: DataFrame, store: Store, name: str, handle: Callable[[DataFrame, int], None], every: str | None
+) -> StreamingQuery:
+    store.note_amount_type(adjudications)
+    return start(adjudications, store, name, handle, every)
+
+
 def _landing(store: Store, name: str) -> PartitionedTable:
-    return store.table(name, _LANDED, "adjudication_date")
+    return store.table(name, store.with_amount_type(_LANDED), "adjudication_date")
 
 
 def _land(table: PartitionedTable, rows: DataFrame, batch_id: int) -> list[date]:
@@ -86,7 +94,7 @@ def start_intake(store: Store, adjudications: DataFrame, every: str | None = Non
         incomplete = rows.withColumn("reason", fault).dropna(subset="reason").distinct()
         incomplete_adjudications(store).insert_absent(incomplete, ADJUDICATIONS.names)
 
-    return start(adjudications, store, "intake", handle, every)
+    return _follow(adjudications, store, "intake", handle, every)
 
 
 def accepted_adjudications(store: Store) -> DataFrame:
@@ -96,11 +104,11 @@ def accepted_adjudications(store: Store) -> DataFrame:
 
 def incomplete_adjudications(store: Store) -> PartitionedTable:
     """The quarantine of `start_intake`."""
-    return store.table("quarantine/intake", _INCOMPLETE, "reason")
+    return store.table("quarantine/intake", store.with_amount_type(_INCOMPLETE), "reason")
 
 
 def _queue_table(store: Store) -> PartitionedTable:
-    return store.table("payment_queue", _QUEUE, "log")
+    return store.table("payment_queue", store.with_amount_type(_QUEUE), "log")
 
 
 def _queue(store: Store) -> ChangeLog:
@@ -119,7 +127,7 @@ def start_payment_queue(
     def handle(rows: DataFrame, _: int) -> None:
         _queue(store).append(attach_bank_details(selection.payable(rows).dropna(subset="adjudicated_at"), accounts))
 
-    return start(adjudications, store, "payment_queue", handle, every)
+    return _follow(adjudications, store, "payment_queue", handle, every)
 
 
 def queued_claims(store: Store, payments: DataFrame) -> DataFrame:
@@ -162,7 +170,7 @@ def start_hourly_liability(store: Store, adjudications: DataFrame, every: str |
         sums = both.agg(*(F.sum(name).alias(name) for name in _HOURLY_FIGURES), F.max("batch_id").alias("batch_id"))
         kept.replace(sums.withColumn("month", month_start("hour_start")))
 
-    return start(adjudications, store, "liability", handle, every)
+    return _follow(adjudications, store, "liability", handle, every)
 
 
 def hourly_liability(store: Store) -> DataFrame:
@@ -215,7 +223,7 @@ def start_burst_detection(store: Store, adjudications: DataFrame, every: str | N
         runs = _chained(spans).withColumn("length", length)
         _burst_spans(store).append(runs.where(F.col("length") >= BURST_MIN_VERSIONS))
 
-    return start(adjudications, store, "bursts", handle, every)
+    return _follow(adjudications, store, "bursts", handle, every)
 
 
 def reprocessing_bursts(store: Store) -> DataFrame:

@@ -2,13 +2,16 @@
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from remitflow.filesystem import Folder
 from remitflow.plans.ingestion import not_yet_taken
 from remitflow.plans.store import Store
 from remitflow.schemas import INPUT_TABLES
+from remitflow.sources.tables import conform
 
 DEFAULT_BATCH_BYTES = 256 * 2**30
 
@@ -16,14 +19,26 @@ DEFAULT_BATCH_BYTES = 256 * 2**30
 def open_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """`<folder>/<table>.parquet`, one file or a folder that grows, as a stream with its declared schema.
 
+    The files already there are checked as for a batch job, and claims keep all the decimals that they have there.
     A backlog is worked off in micro-batches of bounded size, or of `files_per_batch` files.
     """
     path = f"{folder}/{table}.parquet"
+    schema = _schema_so_far(spark, path, table)
     if Folder(spark, path).is_file():
         # The file source takes a folder or a pattern, so a lone file is named by a pattern.
         path = f"{folder}/{{{table}.parquet}}"
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": DEFAULT_BATCH_BYTES}
-    return spark.readStream.schema(INPUT_TABLES[table]).options(**limit).parquet(path)
+    return spark.readStream.schema(schema).options(**limit).parquet(path)
+
+
+def _schema_so_far(spark: SparkSession, path: str, table: str) -> StructType:
+    try:
+        arrived = spark.read.parquet(path)
+    except AnalysisException as failure:
+        if failure.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return INPUT_TABLES[table]
+    return conform(arrived, INPUT_TABLES[table], table).schema
 
 
 def land(documents: DataFrame, folder: str, table: str) -> None:

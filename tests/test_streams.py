@@ -2,15 +2,18 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from remitflow.cli import STREAMS
+from remitflow.errors import SchemaMismatch
 from remitflow.plans.store import Store
 from remitflow.queries import streams_sql
-from remitflow.schemas import AMOUNT
+from remitflow.schemas import ADJUDICATIONS, AMOUNT
 from remitflow.sources.tables import Inputs
 from remitflow.streaming import claims, ledger, records, responses
 from remitflow.streaming.runner import open_stream
@@ -168,3 +171,29 @@ def test_streams_quarantine_what_they_cannot_use(spark, store, tmp_path):
     assert values(store.quarantined_responses.read(), "file_id", "reason") == [(1, "MALFORMED_JSON")]
     assert values(store.quarantined_pages.read(), "page_id", "reason") == [(1, "ERROR_PAGE")]
     assert any(Path(store.path("checkpoints/reconciliation/state")).rglob("*.changelog"))
+
+
+def write_feed(spark, folder, amount):
+    feed = table(spark, "adjudications", [version("A")]).withColumn(AMOUNT, amount)
+    feed.coalesce(1).write.parquet(f"{folder}/adjudications.parquet")
+    table(spark, "provider_accounts", [account()]).write.parquet(f"{folder}/provider_accounts.parquet")
+
+
+def test_claim_streams_keep_every_decimal_and_round_once(spark, store, tmp_path):
+    write_feed(spark, tmp_path, F.lit("1.005010").cast("decimal(18,6)"))
+    for job in ("intake", "payment-queue", "hourly-liability"):
+        work_off(store, str(tmp_path), job)
+    assert claims.accepted_adjudications(store).first()[AMOUNT] == Decimal("1.005010")
+    assert claims.queued_claims(store, table(spark, "payments", [])).first()[AMOUNT] == Decimal("1.01")
+    assert claims.hourly_liability(store).first().payable_amount == Decimal("1.01")
+
+
+def test_a_feed_of_inexact_amounts_is_refused_before_a_stream_starts(spark, tmp_path):
+    write_feed(spark, tmp_path, F.lit(1.005))
+    with pytest.raises(SchemaMismatch, match=AMOUNT):
+        open_stream(spark, str(tmp_path), "adjudications")
+
+
+def test_a_feed_without_files_yet_has_its_declared_schema(spark, tmp_path):
+    (tmp_path / "adjudications.parquet").mkdir()
+    assert open_stream(spark, str(tmp_path), "adjudications").schema == ADJUDICATIONS
