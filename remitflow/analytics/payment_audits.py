@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitflow import policy
-from remitflow.functions.dates import as_utc, business_days_between, utc_literal
+from remitflow.functions.dates import age_band, as_utc, business_days_between, utc_literal
 from remitflow.functions.findings import all_that_apply, first_that_applies
 from remitflow.functions.money import round_half_even
 from remitflow.functions.states import has_status, is_live, is_payable, is_returned
@@ -101,6 +101,32 @@ def reissue_candidates(payments: DataFrame, records: DataFrame, as_of: date) ->
     )
 
 
+def manual_review_aging(rejections: DataFrame, payments: DataFrame, records: DataFrame, clock: datetime) -> DataFrame:
+    """One case for each attempt that was rejected for manual review before the clock, with its state and age.
+
+    A case is closed, and has no age, once a later attempt for its claim is live.
+    """
+    now = utc_literal(clock)
+    manual = rejections.where(F.col("rejection_code").isin(*policy.MANUAL_REJECTION_CODES))
+    cases = (
+        keyed_by_attempt(manual.where(F.col("received_at") < now))
+        .groupBy(*ATTEMPT)
+        .agg(F.min("received_at").alias("opened_at"), F.count("*").alias("rejections"))
+    )
+    live = current_records(records.where(F.col("recorded_at") < now)).where(is_live())
+    last_live = live.groupBy("claim_id").agg(F.max("payment_batch_date").alias("last_live_date"))
+    is_closed = F.col("last_live_date") > F.col("payment_batch_date")
+    state = F.when(is_closed, "PAID_AGAIN").when(F.col(AMOUNT).isNull(), "NO_PAYMENT").otherwise("OPEN")
+    days_open = F.when(state != "PAID_AGAIN", F.datediff(now, "opened_at"))
+    return (
+        cases.join(payments.select(*ATTEMPT, "provider_npi", AMOUNT), ATTEMPT, "left")
+        .join(last_live, "claim_id", "left")
+        .withColumns({"state": state, "days_open": days_open})
+        .withColumn("age_band", F.when(F.col("days_open").isNotNull(), age_band(F.col("days_open"))))
+        .drop("last_live_date")
+    )
+
+
 def reissue_outcomes(candidates: DataFrame, adjudications: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each of some `reissue_candidates` with its `outcome`, and for those to pay again the amount and account.
 

@@ -1,5 +1,7 @@
 """Netting what a provider owes from negative totals against its later transfers."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +30,28 @@ def carry_forward(payments: DataFrame) -> DataFrame:
     )
 
 
+def aged_debts(payments: DataFrame, as_of: date, patience_days: int) -> DataFrame:
+    """Each provider in debt on a date: since when without a break, and when a batch last reduced that debt.
+
+    A debt `is_stale` once nothing has been netted off for `patience_days`. Further debt does not restart that count.
+    """
+    day, before, after = F.col("payment_batch_date"), F.col("debt_before"), F.col("debt_after")
+    reduced_on = F.col("last_reduced_on")
+    return (
+        carry_forward(payments.where(day <= as_of))
+        .groupBy("provider_npi")
+        .agg(
+            F.max_by(after, day).alias("debt"),
+            F.max(F.when(before == 0, day)).alias("owed_since"),
+            F.max(F.when(after < before, day)).alias("last_reduced_on"),
+        )
+        .where(F.col("debt") > 0)
+        .withColumn("last_reduced_on", F.when(reduced_on > F.col("owed_since"), reduced_on))
+        .withColumn("idle_days", F.datediff(F.lit(as_of), F.coalesce(reduced_on, "owed_since")))
+        .withColumn("is_stale", F.col("idle_days") >= patience_days)
+    )
+
+
 def debts_after(opening: DataFrame, payments: DataFrame) -> DataFrame:
     """The `debt` of each provider that has one, after some `balances` of one date and the payments since then."""
     carried = opening.select(

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from remitflow.analytics import banks, finance
-from remitflow.operators.netting import carry_forward
+from remitflow.operators.netting import aged_debts, carry_forward
 from remitflow.queries.common import Data, ledger_lines, tables
 
 
@@ -55,6 +55,13 @@ def negative_balance_carry_forward(spark: SparkSession, data_dir: Data) -> DataF
     return carry_forward(tables(spark, data_dir).payments)
 
 
+def debt_write_off(
+    spark: SparkSession, data_dir: Data, as_of: date = date(2024, 4, 15), patience_days: int = 90
+) -> DataFrame:
+    """Age each provider's carried debt, and mark what netting no longer recovers, to be invoiced or written off."""
+    return aged_debts(tables(spark, data_dir).payments, as_of, patience_days)
+
+
 def bank_rejection_rates(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Show week by week which receiving banks reject payments, and with which codes."""
     inputs = tables(spark, data_dir)

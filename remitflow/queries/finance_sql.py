@@ -93,6 +93,17 @@ SELECT provider_npi, payment_batch_date, net_amount, debt_before,
 FROM days JOIN debts USING (provider_npi, step)
 """
 
+DEBT_WRITE_OFF = f"""
+WITH spells AS (
+    SELECT *, count(*) FILTER (debt_before = 0) OVER (PARTITION BY provider_npi ORDER BY payment_batch_date) AS spell
+    FROM ({NEGATIVE_BALANCE_CARRY_FORWARD}) WHERE payment_batch_date <= DATE '2024-04-15'
+)
+SELECT provider_npi, last(debt_after ORDER BY payment_batch_date) AS debt, min(payment_batch_date) AS owed_since,
+       max(payment_batch_date) FILTER (net_amount > 0) AS last_reduced_on,
+       (DATE '2024-04-15' - coalesce(last_reduced_on, owed_since))::INT AS idle_days, idle_days >= 90 AS is_stale
+FROM spells GROUP BY provider_npi, spell HAVING debt > 0
+"""
+
 BANK_REJECTION_RATES = f"""
 SELECT routing_number, week_start, count(*) AS answered_count, count(*) FILTER (rejected) AS rejected_count,
        count(*) FILTER (rejected AND rejection_reason IN ('REJ-77', 'REJ-82')) AS manual_count,

@@ -56,6 +56,13 @@ def manual_review_queue(spark: SparkSession, data_dir: Data) -> DataFrame:
     return payments.manual_review_queue(rejected, inputs.payments)
 
 
+def manual_review_aging(spark: SparkSession, data_dir: Data, clock: datetime = BOOKS_CLOSED) -> DataFrame:
+    """Age the rejections that need a person, and close those whose claim has been paid again."""
+    inputs = tables(spark, data_dir)
+    rejected = read_responses(files_of_kind(inputs.response_files, REJECTIONS))
+    return payment_audits.manual_review_aging(rejected, inputs.payments, inputs.payment_records, clock)
+
+
 def response_exceptions(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Report responses that match no payment, name the wrong batch, contradict each other or repeat."""
     inputs = tables(spark, data_dir)

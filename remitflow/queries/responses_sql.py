@@ -2,7 +2,7 @@
 
 from itertools import pairwise, starmap
 
-from remitflow.queries.common_sql import AMOUNT, RESPONSES, answered, weekdays_after
+from remitflow.queries.common_sql import AMOUNT, IS_CURRENT_RECORD, LIVE, RESPONSES, age_band, answered, weekdays_after
 
 READ_CONFIRMATIONS = f"SELECT * EXCLUDE (is_rejection, rejection_code) FROM {RESPONSES} WHERE NOT is_rejection"
 
@@ -20,6 +20,24 @@ FROM {RESPONSES} r LEFT JOIN payments p ON p.claim_id = r.claim_id AND payment_b
 WHERE rejection_code IN ('REJ-77', 'REJ-82')
 """
 
+MANUAL_REVIEW_AGING = f"""
+WITH known AS (
+    SELECT * FROM payment_records WHERE recorded_at < TIMESTAMP '2024-04-15' QUALIFY {IS_CURRENT_RECORD}
+), cases AS (
+    SELECT claim_id, batch_date AS payment_batch_date, min(received_at) AS opened_at, count(*) AS rejections
+    FROM {RESPONSES} WHERE rejection_code IN ('REJ-77', 'REJ-82') AND received_at < TIMESTAMP '2024-04-15' GROUP BY ALL
+), states AS (
+    SELECT c.*, provider_npi, {AMOUNT},
+           CASE WHEN EXISTS (FROM known k WHERE k.claim_id = c.claim_id AND k.{LIVE}
+                             AND k.payment_batch_date > c.payment_batch_date) THEN 'PAID_AGAIN'
+                WHEN p.claim_id IS NULL THEN 'NO_PAYMENT' ELSE 'OPEN' END AS state
+    FROM cases c LEFT JOIN payments p USING (claim_id, payment_batch_date)
+)
+SELECT *, CASE WHEN state <> 'PAID_AGAIN' THEN (DATE '2024-04-15' - opened_at::DATE)::INT END AS days_open,
+       CASE WHEN days_open IS NOT NULL THEN {age_band("days_open")} END AS age_band
+FROM states
+"""
+
 
 def _sweep(since: str, clock: str) -> str:
     before, after = (answered(kinds=f"received_at < TIMESTAMP '{moment}'") for moment in (since, clock))

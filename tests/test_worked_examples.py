@@ -102,6 +102,47 @@ example(
         (2, 1, MON, "C2", "REJ-77", None, None),
     ],
 )
+example(
+    "manual_review_aging",
+    payments=[payment(claim) for claim in ("again", "open", "returned")],
+    payment_records=[
+        record("again", TUE),
+        record("open"),
+        record("open", TUE, at="2024-04-15 00:00"),
+        record("returned", TUE),
+        record("returned", TUE, at=f"{WED} 09:00", status="REJECTED"),
+    ],
+    response_files=2 * [rejection_file(1, [("again", "REJ-77"), ("open", "REJ-82"), ("automatic", "REJ-01")], at=LATER)]
+    + [
+        rejection_file(2, [("open", "REJ-77"), ("returned", "REJ-77")], at="2024-04-07 23:59"),
+        rejection_file(3, [("unknown", "REJ-77")], at="2024-04-08 00:00"),
+        rejection_file(4, [("not yet", "REJ-77")], at="2024-04-15 00:00"),
+    ],
+    expected=[
+        ("again", MON, LATER, 1, "P1", "100", "PAID_AGAIN", None, None),
+        ("open", MON, LATER, 2, "P1", "100", "OPEN", 90, "61+"),
+        ("returned", MON, "2024-04-07 23:59:00", 1, "P1", "100", "OPEN", 8, "8-30"),
+        ("unknown", MON, "2024-04-08 00:00:00", 1, None, None, "NO_PAYMENT", 7, "0-7"),
+    ],
+)
+example(
+    "debt_write_off",
+    payments=[
+        payment(f"{provider} {day}", amount, day, provider)
+        for provider, amounts in {
+            "anew": {MON: "-10", TUE: "10", WED: "-5"},
+            "cleared": {MON: "-10", TUE: "10"},
+            "growing": {TUE: "-10", WED: "0", FRI: "-5", "2024-04-16": "50"},
+            "shrinking": {MON: "-10", WED: "4"},
+        }.items()
+        for day, amount in amounts.items()
+    ],
+    expected=[
+        ("anew", "5", WED, None, 89, False),
+        ("growing", "15", TUE, None, 90, True),
+        ("shrinking", "6", MON, WED, 89, False),
+    ],
+)
 example(
     "response_exceptions",
     payments=[payment("once"), payment("twice"), payment("both"), payment("other", day=TUE)],
