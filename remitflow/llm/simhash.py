@@ -147,5 +147,6 @@ def _verified(probes: DataFrame, entries: DataFrame, max_distance: int) -> DataF
     buckets = entries.groupBy(*_BUCKET).agg(F.collect_list("fingerprint").alias("members"))
     own = F.col("fingerprint")
     close = F.filter("members", lambda member: F.bit_count(member.bitwiseXOR(own)).between(1, max_distance))
-    hits = lookup(probes, buckets, _BUCKET, "inner").select(own.alias("node"), close.alias("others"))
-    return hits.where(F.size("others") > 0)
+    # Spark takes exploded rows to be as few as those they came from, and would broadcast dozens for each fingerprint.
+    hits = lookup(probes, buckets.hint("merge"), _BUCKET, "inner")
+    return hits.select(own.alias("node"), close.alias("others")).where(F.size("others") > 0)

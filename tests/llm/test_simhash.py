@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from remitflow.llm import queries, simhash
-from tests.llm.corpus import ASCII_LOWER, ODD_DOCS, WORD, cluttered, doc, documents, ordered, prose, tuples
+from tests.llm.corpus import ASCII_LOWER, ODD_DOCS, WORD, cluttered, doc, documents, ordered, plan_of, prose, tuples
 
 
 def plain_fingerprint(text):
@@ -71,3 +71,16 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     kept = simhash.drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     assert tuples(kept, "doc_id", "text") == [(3, same.upper()), (8, None), (None, "alone")]
+
+
+@pytest.fixture
+def search_plans(monkeypatch):
+    """The plan of every search for close fingerprints."""
+    plans, components = [], simhash.components_of_lists
+    monkeypatch.setattr(simhash, "components_of_lists", lambda links: plans.append(plan_of(links)) or components(links))
+    return plans
+
+
+def test_dropping_near_duplicates_sends_neither_probes_nor_buckets_to_one_machine(spark, search_plans):
+    assert simhash.drop_near_duplicates(documents(spark, [doc(1, "one text"), doc(2, "One text")])).count() == 1
+    assert len(search_plans) == 1 and "Broadcast" not in search_plans[0]
