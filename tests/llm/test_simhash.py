@@ -84,3 +84,10 @@ def search_plans(monkeypatch):
 def test_dropping_near_duplicates_sends_neither_probes_nor_buckets_to_one_machine(spark, search_plans):
     assert simhash.drop_near_duplicates(documents(spark, [doc(1, "one text"), doc(2, "One text")])).count() == 1
     assert len(search_plans) == 1 and "Broadcast" not in search_plans[0]
+
+
+def test_grouping_shuffles_the_probes_however_much_may_be_broadcast(spark, configure, search_plans):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1g"})
+    groups = simhash.near_duplicate_groups(documents(spark, [doc(1, "one text"), doc(2, "One text"), doc(3, "other")]))
+    assert tuples(groups, "doc_id", "component_id") == [(1, 1), (2, 1), (3, 3)]
+    assert len(search_plans) == 1 and "Broadcast" not in search_plans[0]
