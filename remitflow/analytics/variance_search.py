@@ -6,8 +6,12 @@ does not need is struck out. If one or two items account for it, all others go t
 items and pairs that amount to nothing go, until no proposal of any size has one left to remove.
 """
 
+import math
 from decimal import Decimal
+from itertools import cycle
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,11 +21,11 @@ from remitflow.functions.identifiers import named_claim
 from remitflow.functions.money import ledger_total, total
 from remitflow.functions.states import is_live, is_returned
 from remitflow.operators.keyed import first_per_key, lookup, stack
-from remitflow.operators.ordered import number_rows, scan_in_order
+from remitflow.operators.ordered import group_limit, number_rows, scan_in_order
 from remitflow.operators.reconciliation import PROVIDER_DAY
 from remitflow.policy import STANDARD_BANDS
 from remitflow.schemas import AMOUNT, LEDGER_GAP
-from remitflow.session import materialize
+from remitflow.session import fresh_folder, materialize, stored
 
 _ADJUSTMENT = "ADJ"
 _IDENTITY = ["claim_id", "line"]
@@ -109,40 +113,86 @@ def _simplest(ranked: DataFrame, tolerance: Decimal) -> DataFrame:
 def _uncancelled(items: DataFrame, tolerance: Decimal) -> DataFrame:
     """The `items` left when no item and no pair can be removed without leaving more than the tolerance unexplained.
 
-    Equal amounts are counted together. A pass makes all removals of one sign that fit, so it takes few
-    passes however many items there are, and a variance with nothing to remove takes no part in later ones.
+    Equal amounts are counted together. A pass makes all removals of one sign that fit, and the signs take turns.
+    The closer the amounts lie, the more passes that takes, so a variance is finished inside one task as soon as
+    it fits there. Only larger ones take passes across the cluster.
     """
-    level = [*PROVIDER_DAY, "amount"]
+    spark, level = items.sparkSession, [*PROVIDER_DAY, "amount"]
     active = items.groupBy(*level, "gap").agg(F.count("*").alias("copies"), F.min("item_no").alias("first_no"))
-    active, settled, side = materialize(active), [], -1
-    while True:
-        removals = materialize(_removals(active, tolerance))
-        sides = [row.side for row in removals.select("side").distinct().collect()]
-        if not sides:
+    settled, fits_task = fresh_folder(spark, "settled-amounts"), F.col("level_count") <= group_limit(items)
+    for side in cycle((1, -1)):
+        # A checkpoint would keep Spark's estimate of its size, a number whose digits multiply with every pass.
+        active = stored(active, "amounts")
+        removals = stored(_removals(active, tolerance), "removals")
+        unsettled = _never_broadcast(removals.select(*PROVIDER_DAY, "level_count").distinct())
+        modest, large = (
+            lookup(active, unsettled.where(chosen), PROVIDER_DAY, "left_semi") for chosen in (fits_task, ~fits_task)
+        )
+        done = stack(lookup(active, unsettled, PROVIDER_DAY, "left_anti"), _finished_in_tasks(modest, side, tolerance))
+        done.drop("gap").write.parquet(settled, mode="append")
+        if removals.where(~fits_task).isEmpty():
             break
-        side = -side if -side in sides else side
-        unsettled = removals.select(*PROVIDER_DAY).distinct()
-        settled.append(lookup(active, unsettled, PROVIDER_DAY, "left_anti"))
-        removed = _made(removals.where(F.col("side") == side))
-        left = lookup(lookup(active, unsettled, PROVIDER_DAY, "left_semi"), removed, level)
+        left = lookup(large, _never_broadcast(_made(removals.where(~fits_task & (F.col("side") == side)))), level)
         left = left.withColumn("copies", F.col("copies") - F.coalesce("removed", F.lit(0))).drop("removed")
-        active = materialize(left.where(F.col("copies") > 0))
-    kept = lookup(items, stack(active, *settled).drop("gap"), level, "inner")
+        active = left.where(F.col("copies") > 0)
+    kept = lookup(items, _never_broadcast(spark.read.schema(active.drop("gap").schema).parquet(settled)), level, "inner")
     return kept.where(F.col("item_no") < F.col("first_no") + F.col("copies")).drop("first_no", "copies")
 
 
+def _never_broadcast(table: DataFrame) -> DataFrame:
+    """For rows from Parquet files, whose size Spark takes from the files although they unpack to many times that."""
+    return table.hint("merge")
+
+
+def _finished_in_tasks(levels: DataFrame, first_side: int, tolerance: Decimal) -> DataFrame:
+    """The `levels` left after all passes of `_removals` and `_made`, worked out in whole units of the last decimal."""
+    scale = levels.schema["amount"].dataType.scale
+
+    def units(amount: Decimal) -> int:
+        numerator, denominator = amount.as_integer_ratio()
+        return numerator * 10**scale // denominator
+
+    def finish(variance: pa.Table) -> pa.Table:
+        exact = np.array([units(amount) for amount in variance["amount"].to_pylist()], object)
+        order = np.argsort(2 * abs(exact) + (exact > 0))
+        variance, exact = variance.take(order), exact[order]
+        amounts = exact.astype(np.int64) if abs(exact[-1]) < 2**63 else exact
+        copies = variance["copies"].to_numpy().copy()
+        unexplained, side, idle_passes = units(variance["gap"][0].as_py()) - exact.dot(copies), first_side, 0
+        while idle_passes < 2:
+            left = np.flatnonzero(copies)
+            own, room = side * amounts[left], units(tolerance) - side * unexplained
+            partners = np.minimum(np.append(0, own[:-1]), 0)
+            costs = own + partners
+            offers = np.flatnonzero((own > 0) & (costs <= room))[::side]
+            for offer in offers[np.argsort(costs[offers], kind="stable")]:
+                if (cost := int(costs[offer])) > room:
+                    break
+                going = left[[offer - 1, offer] if partners[offer] else [offer]]
+                times = min(int(copies[going].min()), room // cost if cost else math.inf)
+                copies[going] -= times
+                room, unexplained = room - cost * times, unexplained + side * cost * times
+            side, idle_passes = -side, 0 if len(offers) else idle_passes + 1
+        return variance.drop_columns("copies").append_column("copies", pa.array(copies)).filter(copies > 0)
+
+    return levels.groupBy(*PROVIDER_DAY).applyInArrow(finish, levels.schema)
+
+
 def _removals(levels: DataFrame, tolerance: Decimal) -> DataFrame:
     """Each amount that can go, with the next smaller one if that has the other sign, and the `room` on its `side`.
 
     If any pair can be removed, then so can an item or two neighbours in this order. Removals of one side
     share no amount. Each uses up its `cost` of the room, and there are items for it `times` over.
     """
-    explained = levels.groupBy(*PROVIDER_DAY).agg(F.sum(F.col("amount") * F.col("copies")).alias("explained"))
+    explained = levels.groupBy(*PROVIDER_DAY).agg(
+        F.sum(F.col("amount") * F.col("copies")).alias("explained"), F.count("*").alias("level_count")
+    )
     walked = scan_in_order(levels, PROVIDER_DAY, [F.abs("amount"), "amount"], previous=["amount", "copies"])
     side = F.signum("amount").cast("int")
     partner = F.when(F.signum("previous.amount") != side, F.col("previous"))
-    offers = lookup(walked, explained, PROVIDER_DAY).select(
+    offers = lookup(walked, _never_broadcast(explained), PROVIDER_DAY).select(
         *PROVIDER_DAY,
+        "level_count",
         "amount",
         side.alias("side"),
         partner["amount"].alias("partner"),
@@ -208,4 +258,4 @@ def _with_item_kind(items: DataFrame, payments: DataFrame) -> DataFrame:
             "AMOUNT_DIFFERS": F.lit(True),
         }
     )
-    return lookup(items, named, ["claim_id"]).withColumn("item_kind", kind)
+    return lookup(items, _never_broadcast(named), ["claim_id"]).withColumn("item_kind", kind)

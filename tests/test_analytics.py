@@ -6,9 +6,11 @@ from itertools import combinations
 from random import Random
 
 from remitflow import policy
+from remitflow.analytics import variance_search
 from remitflow.analytics.amount_limits import normal_ranges
 from remitflow.analytics.variance_search import propose_explanations
 from remitflow.operators.components import connected_components
+from remitflow.operators.ordered import GROUP_LIMIT_SETTING
 from remitflow.operators.reconciliation import exceptions, gap, reconcile
 from remitflow.queries.common import ledger_lines
 from tests.awkward import awkward_tables
@@ -120,6 +122,41 @@ def test_no_proposal_of_any_size_holds_an_item_or_pair_that_could_be_removed(spa
     assert proposed["crowded"] == [5] * 10
 
 
+def test_hundreds_of_nearly_cancelling_pairs_take_one_pass_across_the_cluster(spark, monkeypatch):
+    removals, passes = variance_search._removals, []
+
+    def only_once(levels, tolerance):
+        assert not passes
+        passes.append(levels)
+        return removals(levels, tolerance)
+
+    monkeypatch.setattr(variance_search, "_removals", only_once)
+    pairs = [debit for n in range(100, 3100, 10) for debit in (f"{n}.9", f"-{n}", f"-{n + 5}.9", f"{n + 5}")]
+    debits = {"P1": [*pairs, "10", "20", "40"], "P2": [*pairs, "10", "20", "99999999999999999"]}
+    lines = [line("ADJ", debit, provider=npi) for npi, own in debits.items() for debit in own]
+    expected = [(npi, debit) for npi, own in debits.items() for debit in own[-3:]]
+    assert values(propose(spark, gl_pages=[page(1, lines)]), "provider_npi", "amount") == expected
+
+
+def test_a_variance_too_large_for_a_task_gets_the_same_proposal_from_plans_that_stay_small(
+    spark, configure, monkeypatch
+):
+    removals, sizes = variance_search._removals, []
+
+    def measured(levels, tolerance):
+        sizes.append(levels._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+        assert sizes[-1] < 10**6
+        return removals(levels, tolerance)
+
+    random = Random(7)
+    lines = [line("ADJ", str(random.randint(-60, 90) / 10), provider=f"P{n}") for n in range(40) for _ in range(14)]
+    in_tasks = propose(spark, gl_pages=[page(1, lines)])
+    configure({GROUP_LIMIT_SETTING: "7"})
+    monkeypatch.setattr(variance_search, "_removals", measured)
+    assert values(propose(spark, gl_pages=[page(1, lines)]), *in_tasks.columns) == values(in_tasks, *in_tasks.columns)
+    assert len(sizes) > 2
+
+
 def test_every_exception_gets_a_proposal_that_adds_up(spark):
     tables = awkward_tables(seed=4)
     inputs = inputs_of(spark, **tables)
