@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from remitflow.functions.dates import utc_literal
 from remitflow.functions.identifiers import payment_id
-from remitflow.operators.keyed import newest_per_key
+from remitflow.operators.keyed import newest_per_key, stack
+from remitflow.operators.ordered import large_groups
 from remitflow.operators.payments import ATTEMPT
 from remitflow.operators.versions import newest_versions
 from remitflow.schemas import PAYMENT_FACT
 
 RECORD_STATE = ("ach_batch_id", "payment_status", "settlement_date", "rejection_reason")
 MARK_KEY = ["claim_id", "ach_batch_id"]
+# Lets tables that are both partitioned by claim be joined on `MARK_KEY` without another shuffle.
+JOIN_WITHIN_CLAIMS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 
 def current_records(records: DataFrame) -> DataFrame:
@@ -48,12 +51,19 @@ def stamped(rows: DataFrame, loaded_at: datetime) -> DataFrame:
 
 def full_fact(adjudications: DataFrame, records: DataFrame, marks: DataFrame, loaded_at: datetime) -> DataFrame:
     """A fact row for every combination of version, record and mark, so `payment_id` can repeat."""
-    combined = attach_versions(with_payment_id(attach_marks(records, marks)), adjudications)
+    combined = with_payment_id(attach_versions(attach_marks(records, marks), adjudications))
     return stamped(combined, loaded_at).select(*PAYMENT_FACT.names)
 
 
 def current_fact(adjudications: DataFrame, records: DataFrame, marks: DataFrame, loaded_at: datetime) -> DataFrame:
-    """One fact row per `payment_id`, from the latest version, record and mark."""
+    """One fact row per `payment_id`, from the latest version, record and mark.
+
+    Under `JOIN_WITHIN_CLAIMS`, one shuffle of each table by claim serves all rankings and joins. If some claim is too
+    large for a task, each step has its own shuffle instead, before which every task drops its losing rows.
+    """
+    tables = adjudications, records, marks
+    if large_groups(stack(*(rows.select("claim_id") for rows in tables)), ["claim_id"]) == []:
+        adjudications, records, marks = (rows.repartition("claim_id") for rows in tables)
     return full_fact(newest_versions(adjudications), current_records(records), latest_marks(marks), loaded_at)
 
 

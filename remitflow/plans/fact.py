@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from remitflow.operators import fact
 from remitflow.operators.keyed import lookup, require_unique
 from remitflow.plans.store import Store
+from remitflow.session import using_settings
 from remitflow.sources.tables import Inputs
 
 
@@ -19,7 +20,8 @@ def build_fact(store: Store, inputs: Inputs, clock: datetime) -> None:
 
 def upsert_fact(store: Store, rows: DataFrame) -> None:
     """Replace or insert fact rows by `payment_id`, all or none. Refuses a load that repeats an id."""
-    store.payment_fact.upsert(rows, ["payment_id"], check=_require_unique_ids)
+    with using_settings(store.spark, fact.JOIN_WITHIN_CLAIMS):
+        store.payment_fact.upsert(rows, ["payment_id"], check=_require_unique_ids)
 
 
 def _require_unique_ids(load: DataFrame) -> None:
@@ -43,4 +45,5 @@ def load_fact(store: Store, inputs: Inputs, clock: datetime, lookback_days: int
     if lookback_days and newest_stored:
         upsert_fact(store, rows)
     else:
-        store.payment_fact.add_partitions(rows, check=_require_unique_ids)
+        with using_settings(store.spark, fact.JOIN_WITHIN_CLAIMS):
+            store.payment_fact.add_partitions(rows, check=_require_unique_ids)

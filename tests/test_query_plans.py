@@ -1,5 +1,6 @@
 """Properties of the physical plans that matter on a large cluster."""
 
+from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
@@ -7,13 +8,28 @@ import pytest
 from remitflow.errors import RemitflowError
 from remitflow.operators import ach
 from remitflow.operators.keyed import BROADCAST_LIMIT_SETTING
+from remitflow.operators.ordered import GROUP_LIMIT_SETTING
+from remitflow.plans.fact import load_fact
 from remitflow.plans.payment_day import waiting_today
 from remitflow.queries.catalog import all_queries
 from remitflow.session import fresh_folder, shared_folder
 from remitflow.sinks.tables import PartitionedTable
 from remitflow.sources.ledger import read_entries
 from remitflow.sources.responses import read_responses
-from tests.rows import DAY, account, confirmation_file, line, page, payment, table, values, version
+from tests.rows import (
+    DAY,
+    account,
+    confirmation_file,
+    inputs_of,
+    line,
+    mark,
+    page,
+    payment,
+    record,
+    table,
+    values,
+    version,
+)
 
 
 @pytest.fixture
@@ -80,6 +96,33 @@ def test_counting_and_recording_a_day_do_not_shuffle_the_payment_history(spark,
     assert values(appended[0], "claim_id") == ["new"] and shuffled(appended[0], "_lookup_claim_id") == 1
 
 
+@pytest.fixture
+def shuffled_by_load(spark, store, shuffled, monkeypatch):
+    """How many rows with a given column cross a shuffle while a first load of the fact forms its rows."""
+
+    def count(column, **tables):
+        counts = []
+        monkeypatch.setattr(
+            PartitionedTable, "add_partitions", lambda _, rows, check: counts.append(shuffled(rows, column))
+        )
+        load_fact(store, inputs_of(spark, **tables), datetime(2024, 2, 1))
+        return sum(counts)
+
+    return count
+
+
+def test_a_load_shuffles_each_version_record_and_mark_once(shuffled_by_load):
+    builders = {"adjudications": version, "payment_records": record, "gl_claim_status": mark}
+    tables = {name: [row(f"C{number}") for number in range(100)] for name, row in builders.items()}
+    assert shuffled_by_load("claim_id", **tables) == 300
+
+
+def test_the_versions_of_a_claim_too_large_for_a_task_are_ranked_before_the_shuffle(configure, shuffled_by_load):
+    configure({GROUP_LIMIT_SETTING: "100"})
+    versions = [version("C1", str(amount)) for amount in range(1000)]
+    assert 0 < shuffled_by_load("member_id", adjudications=versions, payment_records=[record("C1")]) < 100
+
+
 def test_several_tasks_sort_the_claim_ids_of_a_dominant_provider(spark, many_tasks):
     ids = [f"C{number}" for number in range(2000)]
     paid = table(spark, "payments", [*map(payment, ids), payment("other", provider="P2")])
