@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from remitflow.functions.dates import utc_literal
 from remitflow.functions.identifiers import payment_id
-from remitflow.operators.keyed import newest_per_key, stack
+from remitflow.operators.keyed import newest_per_key, sifted, stack
 from remitflow.operators.ordered import large_groups
 from remitflow.operators.payments import ATTEMPT
 from remitflow.operators.versions import newest_versions
@@ -58,12 +58,14 @@ def full_fact(adjudications: DataFrame, records: DataFrame, marks: DataFrame, lo
 def current_fact(adjudications: DataFrame, records: DataFrame, marks: DataFrame, loaded_at: datetime) -> DataFrame:
     """One fact row per `payment_id`, from the latest version, record and mark.
 
+    A load concerns only some claims, so the versions and marks are sifted for those while they are read.
     Under `JOIN_WITHIN_CLAIMS`, one shuffle of each table by claim serves all rankings and joins. If some claim is too
     large for a task, each step has its own shuffle instead, before which every task drops its losing rows.
     """
-    tables = adjudications, records, marks
-    if large_groups(stack(*(rows.select("claim_id") for rows in tables)), ["claim_id"]) == []:
-        adjudications, records, marks = (rows.repartition("claim_id") for rows in tables)
+    claims = stack(*(rows.select("claim_id") for rows in (adjudications, records, marks)))
+    adjudications, marks = (sifted(rows, records, ["claim_id"]) for rows in (adjudications, marks))
+    if large_groups(claims, ["claim_id"]) == []:
+        adjudications, records, marks = (rows.repartition("claim_id") for rows in (adjudications, records, marks))
     return full_fact(newest_versions(adjudications), current_records(records), latest_marks(marks), loaded_at)
 
 

@@ -12,6 +12,8 @@ from remitflow.schemas import UTC_TIME
 # The session setting for the most 64-bit keys that may be broadcast, and its default.
 BROADCAST_LIMIT_SETTING = "spark.remitflow.maxBroadcastKeys"
 DEFAULT_BROADCAST_LIMIT = 5_000_000
+# A sieve has at most this many words of 64 bits.
+_SIEVE_WORDS = 1 << 19
 
 
 def stack(*tables: DataFrame) -> DataFrame:
@@ -52,6 +54,18 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Data
     return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
 
 
+def sifted(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like `narrowed_to`, for a `wanted` of any size: a bitmap of bounded size, with a bit for each key, is broadcast.
+
+    No row with a match is lost. Of the others, 3% remain at a million wanted keys, and a quarter at ten million.
+    """
+    hashed = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(hashed, 6), _SIEVE_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, 64).cast("int"))
+    sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(sieve), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+
+
 def once_each(rows: DataFrame, key: str) -> DataFrame:
     """One row for each value of a 64-bit `key`, where rows with equal keys are copies and may be large.
 

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from remitflow.operators import fact
-from remitflow.operators.keyed import lookup, require_unique
+from remitflow.operators.keyed import require_unique
 from remitflow.plans.store import Store
 from remitflow.session import using_settings
 from remitflow.sources.tables import Inputs
@@ -31,17 +31,12 @@ def _require_unique_ids(load: DataFrame) -> None:
 def load_fact(store: Store, inputs: Inputs, clock: datetime, lookback_days: int = 0) -> None:
     """Load the batches after the newest stored one, or after `lookback_days` before it.
 
-    A later load concerns few claims, so the versions and marks are cut down to those claims before
-    they are ranked. Without a look-back all its dates are new, and are written only once.
+    Without a look-back all the load's dates are new, and are written only once.
     """
     store.note_amount_type(inputs.adjudications)
     newest_stored = max(store.payment_fact.partitions(), default=None)
     records = fact.records_due(inputs.payment_records, clock, newest_stored, lookback_days)
-    versions, marks = inputs.adjudications, inputs.gl_claim_status
-    if newest_stored is not None:
-        claims = records.select("claim_id").distinct()
-        versions, marks = (lookup(rows, claims, ["claim_id"], "left_semi") for rows in (versions, marks))
-    rows = fact.current_fact(versions, records, marks, clock)
+    rows = fact.current_fact(inputs.adjudications, records, inputs.gl_claim_status, clock)
     if lookback_days and newest_stored:
         upsert_fact(store, rows)
     else:

@@ -123,6 +123,22 @@ def test_the_versions_of_a_claim_too_large_for_a_task_are_ranked_before_the_shuf
     assert 0 < shuffled_by_load("member_id", adjudications=versions, payment_records=[record("C1")]) < 100
 
 
+def test_a_look_back_shuffles_no_version_of_older_claims(spark, store, shuffled, monkeypatch):
+    days = {f"C{number}": "2024-01-02" for number in range(200)} | {"recent": DAY}
+    inputs = inputs_of(
+        spark,
+        adjudications=[version(claim) for claim in days],
+        payment_records=[record(*paid) for paid in days.items()],
+        gl_claim_status=[mark(*paid) for paid in days.items()],
+    )
+    load_fact(store, inputs, datetime(2024, 2, 1))
+    loads = []
+    monkeypatch.setattr(PartitionedTable, "upsert", lambda _, rows, key, check: loads.append(rows))
+    load_fact(store, inputs, datetime(2024, 2, 2), lookback_days=3)
+    assert values(loads[0], "claim_id", "gl_reconciliation_status") == [("recent", "MATCHED")]
+    assert shuffled(loads[0], "member_id") == 1
+
+
 def test_several_tasks_sort_the_claim_ids_of_a_dominant_provider(spark, many_tasks):
     ids = [f"C{number}" for number in range(2000)]
     paid = table(spark, "payments", [*map(payment, ids), payment("other", provider="P2")])
