@@ -115,7 +115,9 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
 
 
 def require_unique(rows: DataFrame, key: str) -> None:
-    """Raise `DuplicateKey` if any value of `key` occurs twice."""
+    """Raise `DuplicateKey` if any value of `key` occurs twice. The values are shuffled only if their hashes repeat."""
+    if repeated_keys(rows.select(F.xxhash64(key).alias("hash")), "hash").count() == 0:
+        return
     found = repeated_keys(rows, key).agg(F.count("*").alias("keys"), F.min(key).alias("example")).first()
     if found["keys"]:
         raise DuplicateKey(f"{found['keys']} values of {key} occur more than once, such as {found['example']!r}")

@@ -23,6 +23,8 @@ _PUBLISHED = "_PUBLISHED"
 # What Spark calls the partition of the null value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PARSERS = {DateType(): date.fromisoformat, IntegerType(): int}
+# Spark's default, Snappy, cannot shrink ids made of random digits.
+_COMPRESSION = "zstd"
 
 # Names the work folder of Hadoop's output committer.
 _ATTEMPT_SETTING = "mapreduce.job.application.attempt.id"
@@ -149,14 +151,15 @@ class PartitionedTable:
                 check(new)
             touched = self.partitions_of(new) if self.exists() else []
             if self._stored(touched):
-                lookup(self._scan(touched), new.select(*key), key, "left_anti").write.parquet(staging, mode="append")
+                kept = lookup(self._scan(touched), new.select(*key), key, "left_anti")
+                kept.write.parquet(staging, mode="append", compression=_COMPRESSION)
 
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:
         """Write `rows` to a staging folder and yield its path. What it then holds replaces its partitions."""
         staging = StagingFolder(self.spark, f"{self.path}/{_STAGED}")
         try:
-            self._typed(rows).write.parquet(staging.path)
+            self._typed(rows).write.parquet(staging.path, compression=_COMPRESSION)
             yield staging.path
         except Exception:
             staging.discard()
@@ -176,7 +179,7 @@ class PartitionedTable:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
         balanced = self._typed(rows).hint("rebalance", self.partition_column)
-        return balanced.write.partitionBy(self.partition_column)
+        return balanced.write.option("compression", _COMPRESSION).partitionBy(self.partition_column)
 
     def _publish(self, rows: DataFrame) -> None:
         self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")

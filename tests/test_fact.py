@@ -1,10 +1,12 @@
 """Building and loading the payment fact."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
 from remitflow.errors import DuplicateKey
+from remitflow.operators.fact import current_fact
 from remitflow.plans.fact import build_fact, load_fact, upsert_fact
 from remitflow.sinks.tables import PartitionedTable
 from tests.rows import inputs_of, mark, record, values, version
@@ -67,3 +69,17 @@ def test_a_look_back_load_that_stored_only_its_newest_date_still_finishes(store,
     expected = [("C1", "SUBMITTED"), ("C2", "SETTLED"), ("C4", "SUBMITTED")]
     assert stored(store) == expected
     assert values(store.spark.read.parquet(store.payment_fact.path), "claim_id", "payment_status") == expected
+
+
+def test_a_fact_row_takes_fewer_bytes_than_its_id_has_digits_staged_and_in_place(spark, store, monkeypatch):
+    publish, sizes, claims = PartitionedTable._publish, [], [f"C{number}" for number in range(20_000)]
+
+    def publish_and_measure(self, rows):
+        publish(self, rows)
+        for copy in ("_staged/*", "payment_batch_date=*"):
+            sizes.append(sum(path.stat().st_size for path in Path(self.path).glob(f"{copy}/*.parquet")))
+
+    feeds = inputs_of(spark, adjudications=[*map(version, claims)], payment_records=[*map(record, claims)])
+    monkeypatch.setattr(PartitionedTable, "_publish", publish_and_measure)
+    upsert_fact(store, current_fact(feeds.adjudications, feeds.payment_records, feeds.gl_claim_status, FIRST_LOAD))
+    assert len(sizes) == 2 and all(16 < size / len(claims) < 32 for size in sizes)

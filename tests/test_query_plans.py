@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from remitflow.errors import RemitflowError
-from remitflow.operators import ach
+from remitflow.operators import ach, keyed
 from remitflow.operators.keyed import BROADCAST_LIMIT_SETTING
 from remitflow.operators.ordered import GROUP_LIMIT_SETTING
 from remitflow.plans.fact import load_fact
@@ -139,6 +139,13 @@ def test_a_look_back_shuffles_no_version_of_older_claims(spark, store, shuffled,
     assert shuffled(loads[0], "member_id") == 1
 
 
+def test_unique_ids_are_checked_without_shuffling_them(spark, shuffled, monkeypatch):
+    searches, repeated = [], keyed.repeated_keys
+    monkeypatch.setattr(keyed, "repeated_keys", lambda rows, key: searches.append(repeated(rows, key)) or searches[-1])
+    keyed.require_unique(table(spark, "payments", [payment("C1"), payment("C2")]), "claim_id")
+    assert [shuffled(search, "claim_id") for search in searches] == [0]
+
+
 def test_several_tasks_sort_the_claim_ids_of_a_dominant_provider(spark, many_tasks):
     ids = [f"C{number}" for number in range(2000)]
     paid = table(spark, "payments", [*map(payment, ids), payment("other", provider="P2")])
