@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from remitflow.errors import WrongKey
 from remitflow.operators.privacy import ENCRYPTED_MEMBER, fingerprint, opens_with, reencrypted
@@ -65,11 +66,18 @@ class KeyRotation(Store):
         ]
 
     def _outdated(self, table: PartitionedTable) -> list[Partition]:
+        """The partitions with ids under the old key. Every id is checked, first with the key of the table's first.
+
+        Spark raises and catches an exception for each id that a key does not open, which costs far more than
+        decrypting it.
+        """
         if not table.partitions():
             return []
         rows = table.read().dropna(subset=ENCRYPTED_MEMBER)
         is_old, is_new = (opens_with(rows, ENCRYPTED_MEMBER, key) for key in (self._old_key, self._new_key))
-        found = rows.where(~is_new).select(table.partition_column, is_old).distinct().collect()
-        if unreadable := [str(partition) for partition, opens in found if not opens]:
+        starts_old = any(opens for (opens,) in rows.select(is_old).take(1))
+        under_old = F.when(is_old, True).when(is_new, False) if starts_old else F.when(is_new, False).when(is_old, True)
+        found = rows.select(table.partition_column, under_old).distinct().collect()
+        if unreadable := [str(partition) for partition, outdated in found if outdated is None]:
             raise WrongKey(f"{table.path} holds ids that neither key decrypts, in {', '.join(sorted(unreadable))}")
-        return [partition for partition, _ in found]
+        return [partition for partition, outdated in found if outdated]

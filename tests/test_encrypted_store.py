@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from remitflow.errors import RemitflowError, WrongKey
-from remitflow.operators.privacy import ENCRYPTED_MEMBER, MEMBER, opens_with
+from remitflow.operators.privacy import ENCRYPTED_MEMBER, MEMBER, encrypt_columns, opens_with
+from remitflow.plans import key_rotation
 from remitflow.plans.fact import load_fact
 from remitflow.plans.key_rotation import KeyRotation
 from remitflow.plans.payment_day import run_payment_day
@@ -110,3 +111,23 @@ def test_an_id_under_neither_key_stops_a_rotation_before_it_changes_anything(spa
     with pytest.raises(WrongKey, match="neither key"):
         KeyRotation(spark, sealed.root, OLD, NEW).run()
     assert everything_in(Store(spark, tmp_path, OLD)) == before
+
+
+def test_a_table_under_one_key_is_checked_without_trying_the_other_on_every_id(spark, tmp_path, monkeypatch):
+    def strictly(rows, name, key):
+        return F.when(opens_with(rows, name, key), True).when(F.col("claim_id") == "P0", False).otherwise(refusal)
+
+    refusal = F.raise_error("the wrong key was tried").cast("boolean")
+    Store(spark, tmp_path, OLD).adopt_payments(table(spark, "payments", PAID).coalesce(1))
+    monkeypatch.setattr(key_rotation, "opens_with", strictly)
+    for _ in range(2):
+        KeyRotation(spark, tmp_path, OLD, NEW).run()
+    assert values(Store(spark, tmp_path, NEW).payments.read(), "claim_id", MEMBER) == [row[:2] for row in PAID]
+
+
+def test_a_partition_with_ids_under_both_keys_is_rotated(spark, tmp_path):
+    sealed = Store(spark, tmp_path, OLD)
+    sealed.adopt_payments(table(spark, "payments", PAID[:1]))
+    sealed.payments.append(encrypt_columns(table(spark, "payments", PAID[1:]), [MEMBER], NEW))
+    KeyRotation(spark, tmp_path, OLD, NEW).run()
+    assert values(Store(spark, tmp_path, NEW).payments.read(), "claim_id", MEMBER) == [row[:2] for row in PAID]
