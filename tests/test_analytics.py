@@ -132,7 +132,7 @@ def test_hundreds_of_nearly_cancelling_pairs_take_one_pass_across_the_cluster(sp
 
     monkeypatch.setattr(variance_search, "_removals", only_once)
     pairs = [debit for n in range(100, 3100, 10) for debit in (f"{n}.9", f"-{n}", f"-{n + 5}.9", f"{n + 5}")]
-    debits = {"P1": [*pairs, "10", "20", "40"], "P2": [*pairs, "10", "20", "99999999999999999"]}
+    debits = {"P1": [*pairs, "10", "20", "9000"], "P2": [*pairs, "10", "20", "99999999999999999"]}
     lines = [line("ADJ", debit, provider=npi) for npi, own in debits.items() for debit in own]
     expected = [(npi, debit) for npi, own in debits.items() for debit in own[-3:]]
     assert values(propose(spark, gl_pages=[page(1, lines)]), "provider_npi", "amount") == expected
