@@ -2,6 +2,9 @@
 
 Charikar, "Similarity estimation techniques from rounding algorithms", 2002; Norouzi, Punjani and Fleet,
 "Fast search in Hamming space with multi-index hashing", 2012.
+
+Tables with a row for each fingerprint or group are joined by sorting and merging. Their rows are so narrow that Spark
+would broadcast those of a whole corpus, as hash tables that take several times the size that it measured.
 """
 
 from functools import partial
@@ -57,7 +60,8 @@ def near_duplicate_groups(
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
     labelled = materialize(_with_components(distinct, max_distance))
     smallest = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return lookup(prints, lookup(labelled.drop("doc_id"), smallest, ["component"]), ["fingerprint"]).drop("component")
+    groups = lookup(labelled.drop("doc_id"), smallest.hint("merge"), ["component"]).drop("component")
+    return lookup(prints, groups.hint("merge"), ["fingerprint"])
 
 
 def drop_near_duplicates(
@@ -70,7 +74,7 @@ def drop_near_duplicates(
     first = F.min(F.struct(F.col("document.doc_id").isNull(), "document"))["document"].alias("document")
     distinct = _fingerprinted(docs, shingle_words).groupBy("fingerprint").agg(first)
     chosen = _with_components(distinct, max_distance).groupBy("component").agg(first)
-    return take_copies(docs, identity("text"), chosen.select("document", F.lit(1).alias("copies")))
+    return take_copies(docs, identity("text"), chosen.select("document", F.lit(1).alias("copies")).hint("merge"))
 
 
 def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -82,7 +86,8 @@ def _with_components(distinct: DataFrame, max_distance: int) -> DataFrame:
     """Add to one row per `fingerprint` the `component` label that linked fingerprints share."""
     distinct = stored(distinct, "fingerprints")
     linked = components_of_lists(close_fingerprints(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
-    return distinct.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    labelled = distinct.join(linked.hint("merge"), "fingerprint", "left")
+    return labelled.withColumn("component", F.coalesce("component", "fingerprint"))
 
 
 def close_fingerprints(prints: DataFrame, max_distance: int, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:

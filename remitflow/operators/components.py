@@ -31,6 +31,7 @@ def components_of_lists(links: DataFrame) -> DataFrame:
     factor whatever its shape (Bögeholz, Brand and Todor, "In-database connected component
     analysis", 2020). Edges are spread by both ends, so a hub never lands in one task. A contracted
     graph is counted and gets no more tasks than it fills, because fuller tasks merge more in a pass.
+    Links and labels are never broadcast: their compressed size says little about the memory that they take.
     """
     levels = []
     for seed in count():
@@ -45,7 +46,7 @@ def components_of_lists(links: DataFrame) -> DataFrame:
     labels = levels.pop()
     while levels:
         above = labels.select(F.col("node").alias("component"), F.col("component").alias("merged_into"))
-        resolved = lookup(levels.pop(), above, ["component"])
+        resolved = lookup(levels.pop(), above.hint("merge"), ["component"])
         labels = materialize(resolved.select("node", F.coalesce("merged_into", "component").alias("component")))
     return labels
 
@@ -60,6 +61,7 @@ def _as_lists(edges: DataFrame) -> DataFrame:
 
 def _contracted(stars: DataFrame, labels: DataFrame) -> DataFrame:
     """The links from nodes to roots, with both ends replaced by their labels, where those differ."""
+    labels = labels.hint("merge")
     one_end = lookup(stars, labels, ["node"]).select(F.col("root").alias("node"), F.col("component").alias("other"))
     both_ends = lookup(one_end, labels, ["node"]).select(F.col("component").alias("node"), "other")
     return both_ends.where(F.col("node") != F.col("other"))

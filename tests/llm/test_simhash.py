@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from remitflow import session
 from remitflow.llm import queries, simhash
 from tests.llm.corpus import ASCII_LOWER, ODD_DOCS, WORD, cluttered, doc, documents, ordered, plan_of, prose, tuples
 
@@ -91,3 +92,34 @@ def test_grouping_shuffles_the_probes_however_much_may_be_broadcast(spark, confi
     groups = simhash.near_duplicate_groups(documents(spark, [doc(1, "one text"), doc(2, "One text"), doc(3, "other")]))
     assert tuples(groups, "doc_id", "component_id") == [(1, 1), (2, 1), (3, 3)]
     assert len(search_plans) == 1 and "Broadcast" not in search_plans[0]
+
+
+@pytest.fixture
+def step_plans(monkeypatch):
+    """The plan, as it was run, of every table that the search or the contraction of its links puts aside."""
+    plans = []
+
+    def recording(keep):
+        def record(rows, *purpose):
+            rows.collect()
+            plans.append(plan_of(rows))
+            return keep(rows, *purpose)
+
+        return record
+
+    for module in ("remitflow.llm.simhash", "remitflow.operators.components"):
+        for keep in (session.stored, session.materialize):
+            monkeypatch.setattr(f"{module}.{keep.__name__}", recording(keep))
+    return plans
+
+
+@pytest.mark.parametrize(
+    ("operator", "first_id"),
+    [(simhash.near_duplicate_groups, "component_id"), (simhash.drop_near_duplicates, "doc_id")],
+)
+def test_no_step_broadcasts_fingerprints_links_or_groups(spark, many_tasks, configure, step_plans, operator, first_id):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1g"})
+    near_copies = [doc(number, edited(prose("long", 2000), number, 2)) for number in range(20)]
+    found = operator(documents(spark, [*near_copies, doc(20, prose("other"))]))
+    assert {row[first_id] for row in found.collect()} == {0, 20}
+    assert step_plans and not [plan for plan in [*step_plans, plan_of(found)] if "Broadcast" in plan]
